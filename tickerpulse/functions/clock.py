@@ -85,6 +85,11 @@ def period_start(time: Column | str, unit: str) -> Column:
     raise ValueError(f"unknown period unit {unit!r}")
 
 
+def week_start(time: Column | str) -> Column:
+    """The column `week_start`: the Monday on or before the time."""
+    return F.trunc(date_of(time), "week").alias("week_start")
+
+
 def each_period(time: Column | str, units: tuple[str, ...], as_type: str = "timestamp_ntz") -> Column:
     """For a `select`: one row per unit, with the columns `unit` and `period_start`."""
     periods = [

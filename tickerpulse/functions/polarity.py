@@ -13,6 +13,8 @@ BOOST = 0.293
 BOOST_BY_DISTANCE = (1.0, 0.95, 0.9)
 NEGATION = -0.74
 ALPHA = 15
+# This word negates the one right after it, without being listed as a modifier.
+LEAST = "least"
 
 # Scores closer to zero than this are neutral.
 NEUTRAL_BAND = 0.05
@@ -45,7 +47,7 @@ def word_effect(word: Column, valence: Column, kind: Column) -> Column:
         F.when(step.isNull(), valence).alias("valence"),
         F.coalesce(F.when(modifies, step), F.lit(0.0)).alias("boost"),
         F.when(modifies & (kind == "negator"), NEGATION).otherwise(1.0).alias("factor"),
-        F.when(modifies & (word == "least"), NEGATION).otherwise(1.0).alias("next_factor"),
+        F.when(modifies & (word == LEAST), NEGATION).otherwise(1.0).alias("next_factor"),
     )
 
 

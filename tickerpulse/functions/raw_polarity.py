@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import polarity, text
-from tickerpulse.functions.polarity import BOOST, BOOST_BY_DISTANCE, NEGATION, strengthen
+from tickerpulse.functions.polarity import BOOST, BOOST_BY_DISTANCE, LEAST, NEGATION, strengthen
 
 # The method's constants: emphasis from capitals, from each of up to four exclamation marks, from each
 # of two or three question marks and from more; the weights before and after "but"; and "never so".
@@ -46,7 +46,7 @@ def valence_in_context(match: Column, words: Column, first_but: Column) -> Colum
     for distance, (neighbour, weight) in enumerate(zip(before, BOOST_BY_DISTANCE), 1):
         following = F.get(words, place - distance + 1)["word"]
         valence = strengthen(valence, _boost(neighbour, following) * weight) * _factor(neighbour, following)
-    is_least = (before[0]["word"] == "least") & ~F.coalesce(before[1]["word"], F.lit("")).isin("at", "very")
+    is_least = (before[0]["word"] == LEAST) & ~F.coalesce(before[1]["word"], F.lit("")).isin("at", "very")
     contrast = F.when(first_but < 0, 1.0).when(place < first_but, BEFORE_BUT).otherwise(AFTER_BUT)
     return valence * F.when(is_least, NEGATION).otherwise(1.0) * contrast
 

@@ -14,21 +14,17 @@ from tickerpulse.operators.word_table import INLINE_LIMIT, WordTable
 Scorer = Callable[[str], float | None]
 
 
-def valences_and_kinds(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """One row per `token` of either table, with its `valence` and its modifier `kind`."""
-    both = lexicon.select("token", "valence").unionByName(
-        modifiers.select("token", "kind"), allowMissingColumns=True
-    )
-    return both.groupBy("token").agg(F.max("valence").alias("valence"), F.max("kind").alias("kind"))
-
-
 def scoring_rules(lexicon: DataFrame, modifiers: DataFrame, inline_limit: int = INLINE_LIMIT) -> WordTable:
     """Prepare a lexicon and its boosters, dampeners and negators for `with_sentiment`."""
-    effect = polarity.word_effect(F.col("token"), F.col("valence"), F.col("kind"))
-    entries = valences_and_kinds(lexicon, modifiers).select(
-        F.col("token").alias("word"), effect.alias("value")
+    least = lexicon.sparkSession.range(1).select(F.lit(polarity.LEAST).alias("token"))
+    effect = polarity.word_effect(F.col("token"), F.max("valence"), F.max("kind"))
+    entries = (
+        lexicon.unionByName(modifiers, allowMissingColumns=True)
+        .unionByName(least, allowMissingColumns=True)
+        .groupBy("token")
+        .agg(effect.alias("value"))
     )
-    return WordTable(entries, inline_limit)
+    return WordTable(entries.withColumnRenamed("token", "word"), inline_limit)
 
 
 def with_sentiment(comments: DataFrame, rules: WordTable) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import clock
@@ -38,7 +38,7 @@ def distinct_authors(daily_sketches: DataFrame) -> DataFrame:
 
 def sentiment_quantiles(mentions: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Low, middle and high sentiment per ticker and week."""
-    return mentions.groupBy("ticker", _week_start()).agg(
+    return mentions.groupBy("ticker", clock.week_start("created_est")).agg(
         count_rows("mentions"), *percentiles("sentiment", (10, 50, 90), accuracy)
     )
 
@@ -50,7 +50,7 @@ def heavy_tokens(comments: DataFrame, share: float = 0.01, error: float = 0.001)
     The sketch is sized for that from the mean number of tokens per comment. Should that call for more
     than Spark allows, tokens are counted exactly instead.
     """
-    weekly = materialize(comments.select(_week_start(), F.array_distinct("tokens").alias("tokens")))
+    weekly = materialize(comments.select(clock.week_start("created_est"), F.array_distinct("tokens").alias("tokens")))
     weeks = materialize(
         weekly.groupBy("week_start").agg(count_rows("week_comments"), F.avg(F.size("tokens")).alias("length"))
     )
@@ -113,7 +113,3 @@ def shared_audiences(
         .select("ticker_a", "ticker_b", "authors_a", "authors_b", F.least(both / either, F.lit(1.0)).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
-
-
-def _week_start() -> Column:
-    return clock.period_start("created_est", "week").cast("date").alias("week_start")

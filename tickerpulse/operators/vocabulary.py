@@ -32,10 +32,15 @@ def token_frequencies(comments: DataFrame, listings: DataFrame, lexicon: DataFra
     return flagged.join(lexicon.select("token", "valence"), "token", "left")
 
 
+def with_terms(comments: DataFrame, listed: WordTable) -> DataFrame:
+    """Add `terms`: the distinct tokens that are no single character, no number and no listed ticker."""
+    wordy = F.filter(F.array_distinct("tokens"), lambda word: (F.length(word) > 1) & word.rlike(r"\D"))
+    return listed.drop_known(comments, wordy, "terms")
+
+
 def top_terms(comments: DataFrame, listed: WordTable, top: int = 10, min_together: int = 3) -> DataFrame:
     """The words most tied to each ticker: common beside it, and seldom used without it."""
-    wordy = F.filter(F.array_distinct("tokens"), lambda word: (F.length(word) > 1) & word.rlike(r"\D"))
-    termed = materialize(listed.drop_known(comments, wordy, "terms").select("tickers", "terms"))
+    termed = materialize(with_terms(comments, listed).select("tickers", "terms"))
     everywhere = termed.select(F.explode("terms").alias("term")).groupBy("term").agg(count_rows("term_comments"))
     weighted = (
         one_row_per_word(termed, "tickers", "ticker")
@@ -107,16 +112,22 @@ def propagate_valences(
     return values.where(F.col("comments") >= min_comments)
 
 
+def with_labels(comments: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the `label` and `fold` of comments on which a reader has decided."""
+    decided = labels.where(F.col("label").isin(*LABELS)).select(F.col("comment_id").alias("id"), "label", "fold")
+    return comments.join(decided, "id", how)
+
+
 def label_agreement(comments: DataFrame, labels: DataFrame) -> DataFrame:
     """The confusion table of readers' labels against the verdicts of `sentiment`: always nine rows."""
-    judged = comments.join(labels.where(F.col("label").isin(*LABELS)), F.col("id") == F.col("comment_id"))
     every_cell = (
         comments.sparkSession.range(1)
         .select(F.explode(F.lit(list(LABELS))).alias("label"))
         .select("label", F.explode(F.lit(list(LABELS))).alias("predicted"))
     )
     cells = (
-        judged.select("label", verdict(F.col("sentiment")).alias("predicted"), "id")
+        with_labels(comments, labels)
+        .select("label", verdict(F.col("sentiment")).alias("predicted"), "id")
         .unionByName(every_cell, allowMissingColumns=True)
         .groupBy("label", "predicted")
         .agg(F.count("id").alias("comments"))
