@@ -4,6 +4,8 @@ The functions take an array with one entry per word, null for a word that the le
 and fold it within the row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,29 +55,24 @@ def word_effect(word: Column, valence: Column, kind: Column) -> Column:
 
 def rule_score(effects: Column) -> Column:
     """The score of an array of `word_effect` entries, with boosters, dampeners and negation."""
-    no_word = F.lit(None).cast("struct<valence double, boost double, factor double, next_factor double>")
-
-    def state(total: Column, *behind: Column) -> Column:
-        return F.struct(total.alias("total"), F.array(*behind).alias("behind"))
 
-    def in_context(valence: Column, behind: Column) -> Column:
-        for place, weight in enumerate(BOOST_BY_DISTANCE):
-            boosted = strengthen(valence, F.coalesce(behind[place]["boost"], F.lit(0.0)) * weight)
-            valence = boosted * F.coalesce(behind[place]["factor"], F.lit(1.0))
-        return valence * F.coalesce(behind[0]["next_factor"], F.lit(1.0))
+    def in_context(effect: Column, place: Column) -> Column:
+        def apply_neighbour(valence: Column, distance: Column) -> Column:
+            neighbour = F.get(effects, place - distance)
+            boost = neighbour["boost"] * F.element_at(F.lit(list(BOOST_BY_DISTANCE)), distance)
+            return F.when(neighbour.isNull(), valence).otherwise(strengthen(valence, boost) * neighbour["factor"])
 
-    def read_word(so_far: Column, effect: Column) -> Column:
-        valence, behind = effect["valence"], so_far["behind"]
-        added = F.when(valence.isNull(), 0.0).otherwise(in_context(valence, behind))
-        return state(so_far["total"] + added, effect, behind[0], behind[1])
+        distances = F.sequence(F.lit(1), F.lit(len(BOOST_BY_DISTANCE)))
+        modified = F.aggregate(distances, effect["valence"], apply_neighbour)
+        last_factor = F.coalesce(F.get(effects, place - 1)["next_factor"], F.lit(1.0))
+        return F.when(effect["valence"].isNull(), 0.0).otherwise(modified * last_factor)
 
-    start = state(F.lit(0.0), no_word, no_word, no_word)
-    return F.aggregate(effects, start, read_word, lambda end: normalise(end["total"]))
+    return array_sum(F.transform(effects, in_context), finish=normalise)
 
 
-def array_sum(values: Column) -> Column:
-    """The sum of an array of doubles from left to right; 0 for an empty one."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def array_sum(values: Column, finish: Callable[[Column], Column] | None = None) -> Column:
+    """The sum of an array of doubles from left to right, 0 for an empty one; or `finish` of that sum."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, finish)
 
 
 def phrases_at_each_word(words: Column, lengths: list[int]) -> Column:

@@ -25,7 +25,9 @@ def strip_specials(text: Column | str) -> Column:
 
 def prose(body: Column | str) -> Column:
     """The body without handles and links: what its author says in their own words."""
-    return strip_links(strip_handles(body))
+    # Most bodies have neither, and searching their bytes is far cheaper than running two patterns.
+    may_have_any = F.contains(body, F.lit("@")) | F.contains(body, F.lit("http"))
+    return F.coalesce(F.when(may_have_any, strip_links(strip_handles(body))), body)
 
 
 def clean(body: Column | str) -> Column:
@@ -33,10 +35,10 @@ def clean(body: Column | str) -> Column:
     return strip_specials(prose(body))
 
 
-def split_words(cleaned: Column | str) -> Column:
-    """The lower-case words of a cleaned text; none for an empty or null one."""
-    words = F.array_remove(F.split(F.lower(cleaned), " "), "")
-    return F.coalesce(words, F.array().cast("array<string>"))
+def split_words(text: Column | str) -> Column:
+    """The runs of ASCII letters, digits and underscores, in lower case; none for a null text."""
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\w ]+", " ")
+    return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
 def join_words(words: Column | str) -> Column:

@@ -29,7 +29,7 @@ def stop_list(stop_words: DataFrame, inline_limit: int = INLINE_LIMIT) -> WordTa
 
 def with_tokens(comments: DataFrame, stop_words: WordTable) -> DataFrame:
     """Add `tokens`, the body's lower-case words without stop words, and `final`, the same as one text."""
-    tokenised = stop_words.drop_known(comments, text.split_words(text.clean("body")), "tokens")
+    tokenised = stop_words.drop_known(comments, text.split_words(text.prose("body")), "tokens")
     return tokenised.withColumn("final", text.join_words("tokens"))
 
 

@@ -61,7 +61,7 @@ def symbol_usage(comments: DataFrame, listings: DataFrame, stop_words: DataFrame
     tags = F.regexp_extract_all("prose", F.lit(r"\$([A-Za-z]{1,5})(?!\w)"))
     capitals = F.regexp_extract_all("prose", F.lit(r"(?<!\w)([A-Z0-9_]++)(?!\w)"))
     forms = {
-        "comments": text.strip_specials("prose"),
+        "comments": F.col("prose"),
         "tagged_comments": text.join_words(tags),
         "upper_comments": text.join_words(capitals),
     }

@@ -18,6 +18,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SCALAR = r'[^\s",\[\]{}]++'
 _VERBATIM_DEPTH = 4
+# Found in every message with a nested member or a number that can be written in several ways.
+_MAY_BE_REFORMATTED = r":\s*+(?:[\[{]|-0|-?\d++[.eE])"
 
 
 def encode(rows: DataFrame, fields: Sequence[str], key: str | None = None, nulls: bool = False) -> DataFrame:
@@ -42,7 +44,7 @@ def decode(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
         messages,
         _objects=F.from_json(bracketed, f"array<struct<{schemas.as_text(fields)}>>", _STRICT_JSON),
         _closed=F.btrim(text, F.lit(" \t\r\n")).endswith("}"),
-        _reformatted=text.rlike(rf'"(?:{"|".join(fields)})"\s*:\s*(?:[\[{{]|-0|-?\d++[.eE])'),
+        _reformatted=text.rlike(_MAY_BE_REFORMATTED),
     )
     members = F.when(F.col("_closed") & (F.size("_objects") == 1), F.get("_objects", 0))
     parsed = parsed.withColumn("_members", members).withColumn("malformed", F.isnull("_members"))
