@@ -80,4 +80,4 @@ def _original_text(message: Column, member: str) -> Column:
         nested = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{nested})*+[\]}}]'
     other_members = rf'(?:(?!"{member}"){_STRING}\s*:\s*(?:{_STRING}|{_SCALAR}|{nested})\s*,\s*)*+'
     found = F.regexp_extract(message, rf'\A\s*\{{\s*{other_members}"{member}"\s*:\s*({_SCALAR}|{nested})', 1)
-    return F.when(found != "", found)
+    return F.when(~found.isin("", "null"), found)
