@@ -24,7 +24,8 @@ NEUTRAL_BAND = 0.05
 
 def normalise(total: Column) -> Column:
     """Squash a sum of valences into the range from -1 to 1, to four decimals."""
-    return F.round(total / F.sqrt(total * total + ALPHA), 4)
+    # `round` takes every double through its decimal text. Adding zero turns -0.0 into 0.0.
+    return F.rint(total / F.sqrt(total * total + ALPHA) * 10_000) / 10_000 + 0.0
 
 
 def verdict(sentiment: Column) -> Column:

@@ -46,7 +46,7 @@ def join_words(words: Column | str) -> Column:
 
 
 def without_single_characters(words: Column | str) -> Column:
-    return F.filter(words, lambda word: F.length(word) > 1)
+    return F.filter(words, lambda word: F.octet_length(word) > 1)
 
 
 def fingerprint(*columns: Column | str) -> Column:

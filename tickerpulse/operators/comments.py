@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions import clock, parsing
 from tickerpulse.functions.aggregates import count_rows
+from tickerpulse.functions.text import fingerprint
 from tickerpulse.operators import wire
-from tickerpulse.operators.frames import with_columns_once
+from tickerpulse.operators.frames import first_per_group, with_columns_once
 from tickerpulse.schemas import COMMENT_FIELDS
 
 
@@ -61,26 +62,22 @@ def valid_comments(messages: DataFrame) -> DataFrame:
 def current_versions(deliveries: DataFrame) -> DataFrame:
     """Reduce deliveries to one row per `id`: the one with the highest `seq`.
 
-    Columns derived from the body may be added beforehand. Each column is its own aggregate, so Spark
-    drops those that nobody reads, and the bodies then never enter the shuffle.
+    Columns derived from the body are best added beforehand, so that the bodies never enter the shuffle.
     """
-    return deliveries.groupBy("id").agg(*_newest_values(deliveries))
+    return first_per_group(deliveries, ["id"], [F.desc("seq")]).drop("seq")
 
 
 def current_with_history(deliveries: DataFrame) -> DataFrame:
     """Like `current_versions`, with each comment's number of `deliveries` and of body `versions`."""
-    return deliveries.groupBy("id").agg(
-        *_newest_values(deliveries),
-        count_rows("deliveries"),
-        F.count_distinct(F.struct("body")).alias("versions"),
+    repeated = (
+        deliveries.groupBy("id")
+        .agg(count_rows("deliveries"), F.count_distinct(fingerprint("body")).alias("versions"))
+        .where(F.col("deliveries") > 1)
     )
+    return current_versions(deliveries).join(repeated, "id", "left").fillna(1, ["deliveries", "versions"])
 
 
 def split_first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Add `is_first`: whether the row is the delivery of its `id` with the lowest `seq`."""
     firsts = deliveries.groupBy("id").agg(F.min("seq").alias("seq")).select("seq", F.lit(True).alias("is_first"))
     return deliveries.join(firsts, "seq", "left").fillna(False, "is_first")
-
-
-def _newest_values(deliveries: DataFrame) -> list:
-    return [F.max_by(name, "seq").alias(name) for name in deliveries.columns if name not in ("id", "seq")]

@@ -8,14 +8,6 @@ from pyspark.sql import functions as F
 from tickerpulse.workspace import materialize
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that would leave most cores idle. Large inputs and streams are left as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
-
-
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for costly values that a filter will test.
 
@@ -27,19 +19,20 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(values)))
 
 
-def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep each key's greatest row by `order`, nulls lowest. Every task reduces its own rows first."""
-    rest = [name for name in rows.columns if name not in key]
-    winners = rows.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("winner"))
-    return winners.select(*[name if name in key else f"winner.{name}" for name in rows.columns])
-
-
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """Each group's first `k` rows with their `position`. Spark applies the limit before it shuffles."""
+    """Each group's first `k` rows with their `position`.
+
+    Spark plans this as a `WindowGroupLimit`: every task passes at most `k` rows per group to the shuffle.
+    """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
+def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each group's first row. As in `top_per_group`, every task reduces its own rows before the shuffle."""
+    return top_per_group(rows, group, order, 1).drop("position")
+
+
 def with_overall_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 in a total order, without passing them through one task.
 

@@ -27,9 +27,15 @@ def scoring_rules(lexicon: DataFrame, modifiers: DataFrame, inline_limit: int =
     return WordTable(entries.withColumnRenamed("token", "word"), inline_limit)
 
 
-def with_sentiment(comments: DataFrame, rules: WordTable) -> DataFrame:
-    """Add `sentiment`, from -1 to 1: the valences of the `tokens`, changed by the three words before each."""
-    looked_up = rules.look_up(comments, without_single_characters("tokens"), "effects")
+def with_sentiment(comments: DataFrame, rules: WordTable, only_where: Column | None = None) -> DataFrame:
+    """Add `sentiment`, from -1 to 1: the valences of the `tokens`, changed by the three words before each.
+
+    With `only_where`, the other rows are spared the work and get 0.
+    """
+    words = without_single_characters("tokens")
+    if only_where is not None:
+        words = F.when(only_where, words).otherwise(F.array())
+    looked_up = rules.look_up(comments, words, "effects")
     return looked_up.withColumn("sentiment", polarity.rule_score(F.col("effects"))).drop("effects")
 
 

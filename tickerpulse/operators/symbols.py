@@ -52,6 +52,6 @@ def mentions(comments: DataFrame) -> DataFrame:
 
 
 def mentions_with_listing(comments: DataFrame, listed: DataFrame) -> DataFrame:
-    """Join tokenised comments, static or streaming, to `listings`: one row per comment and `symbol`."""
+    """Join comments `with_tickers`, static or streaming, to `listings`: one row per comment and `symbol`."""
     details = listed.select(F.col("ticker").alias("symbol"), "name", "sector", "venue")
-    return one_row_per_word(comments, "tokens", "symbol").join(details, "symbol")
+    return one_row_per_word(comments, "tickers", "symbol").join(details, "symbol")

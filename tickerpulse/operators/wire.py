@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse import schemas
+from tickerpulse.functions.parsing import blank_to_null
 from tickerpulse.operators.frames import with_columns_once
 
 COMMENT_TOPIC = "comments"
@@ -39,21 +40,25 @@ def decode(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     text = F.col("value").cast("string")
     # `from_json` ignores whatever follows the first value. Inside brackets it has to read to the end.
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
+    bracketed = F.when(text.endswith("}") | text.rlike(r"\}\s++\z"), F.concat(F.lit("["), text, F.lit("]")))
+    may_be_reformatted = text.rlike(_MAY_BE_REFORMATTED)
     parsed = with_columns_once(
         messages,
         _objects=F.from_json(bracketed, f"array<struct<{schemas.as_text(fields)}>>", _STRICT_JSON),
-        _closed=F.btrim(text, F.lit(" \t\r\n")).endswith("}"),
-        _reformatted=text.rlike(_MAY_BE_REFORMATTED),
-    )
-    members = F.when(F.col("_closed") & (F.size("_objects") == 1), F.get("_objects", 0))
-    parsed = parsed.withColumn("_members", members).withColumn("malformed", F.isnull("_members"))
-    needs_original = F.col("_reformatted") & ~F.col("malformed")
+        _written=F.when(may_be_reformatted, _members_as_written(text)),
+    ).selectExpr("*", "IF(size(_objects) = 1, _objects[0], NULL) AS _members")
     as_written = [
-        F.coalesce(F.when(needs_original, _original_text(text, name)), F.col("_members")[name]).alias(name)
+        f"""CASE WHEN _written IS NULL OR _members.{name} IS NULL THEN _members.{name}
+                 ELSE coalesce(get(_written.texts, int(array_position(_written.names, '"{name}"')) - 1), _members.{name})
+            END AS {name}"""
         for name in fields
     ]
-    return parsed.select(*messages.columns, *as_written, "malformed")
+    return parsed.selectExpr(*messages.columns, *as_written, "_members IS NULL AS malformed")
+
+
+def peek(member: str) -> Column:
+    """One member of a message's `value` as text, unchecked. This costs a fraction of `decode`."""
+    return F.from_json(F.col("value").cast("string"), schemas.as_text([member]))[member]
 
 
 def first_fault(**faults: Column) -> Column:
@@ -70,14 +75,14 @@ def rejected(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("status") != OK).select("msg_offset", "value", "status")
 
 
-def _original_text(message: Column, member: str) -> Column:
-    """A top-level member that is no string, as its sender wrote it; otherwise null.
+def _members_as_written(message: Column) -> Column:
+    """The quoted `names` of a message's members, last first, and the `texts` of those that are no string.
 
-    `from_json` would print it anew, turning `1.50` into `1.5` and dropping the spaces of a nested value.
+    `from_json` would print these anew, turning `1.50` into `1.5` and dropping the spaces of a nested value.
     """
     nested = r"(?!)"
     for _ in range(_VERBATIM_DEPTH):
         nested = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{nested})*+[\]}}]'
-    other_members = rf'(?:(?!"{member}"){_STRING}\s*:\s*(?:{_STRING}|{_SCALAR}|{nested})\s*,\s*)*+'
-    found = F.regexp_extract(message, rf'\A\s*\{{\s*{other_members}"{member}"\s*:\s*({_SCALAR}|{nested})', 1)
-    return F.when(~found.isin("", "null"), found)
+    member = F.lit(rf"\G\s*+[{{,]\s*+({_STRING})\s*+:\s*+(?:{_STRING}|({_SCALAR}|{nested}))")
+    names, texts = (F.reverse(F.regexp_extract_all(message, member, group)) for group in (1, 2))
+    return F.struct(names.alias("names"), F.transform(texts, blank_to_null).alias("texts"))

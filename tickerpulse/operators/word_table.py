@@ -13,7 +13,9 @@ from tickerpulse.functions.text import fingerprint
 
 # Up to this many entries, a few megabytes, travel with the query plan.
 INLINE_LIMIT = 100_000
-_WORDS_PER_BUCKET = 8
+# `isin` is the fastest test, but Catalyst plans a long list of its values slowly.
+_SHORT_LIST = 500
+_WORDS_PER_BUCKET = 3
 
 
 class WordTable:
@@ -33,42 +35,52 @@ class WordTable:
         """A plain set of words."""
         return cls(rows.select(word.alias("word"), F.lit(True).alias("value")), inline_limit)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within its `inline_limit`."""
+        return self._inlined is not None
+
     def look_up(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
         """Add the array `name` with each word's value, or null for an unknown word."""
-        if self._value_of:
-            return rows.withColumn(name, F.transform(words, self._value_of))
-        return self._joined(rows, words, name, lambda found: found["value"])
+        if not self.is_small:
+            return self._joined(rows, words, name, lambda found: found["value"])
+        return rows.withColumn(name, F.transform(words, self._value_of))
 
     def keep_known(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
         """Add the array `name` with the words that are in the table, in order and with repeats."""
-        return self._filtered(rows, words, name, F.isnotnull)
+        return self._filtered(rows, words, name, known=True)
 
     def drop_known(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
         """Add the array `name` with the words that are not in the table, in order and with repeats."""
-        return self._filtered(rows, words, name, F.isnull)
+        return self._filtered(rows, words, name, known=False)
 
-    def _filtered(
-        self, rows: DataFrame, words: Column, name: str, keep: Callable[[Column], Column]
-    ) -> DataFrame:
-        if self._value_of:
-            return rows.withColumn(name, F.filter(words, lambda word: keep(self._value_of(word))))
-        return self._joined(
-            rows, words, name, lambda found: F.filter(found, lambda entry: keep(entry["value"]))["word"]
-        )
+    def _filtered(self, rows: DataFrame, words: Column, name: str, known: bool) -> DataFrame:
+        def wanted(found: Column) -> Column:
+            return F.filter(found, lambda entry: entry["value"].isNotNull() == known)["word"]
+
+        if not self.is_small:
+            return self._joined(rows, words, name, wanted)
+        return rows.withColumn(name, F.filter(words, lambda word: self._contains(word) == known))
 
     @cached_property
-    def _value_of(self) -> Callable[[Column], Column] | None:
-        """The expression for a word's value, or None if the table is too large for a literal."""
-        entries = self.entries.limit(self.inline_limit + 1).toArrow().to_pydict()
-        if len(entries["word"]) > self.inline_limit:
-            return None
+    def _inlined(self) -> dict[str, object] | None:
+        """The values by word, or None if there are too many for a literal."""
+        entries = self.entries.limit(self.inline_limit + 1).toArrow()
+        return dict(zip(*entries.to_pydict().values())) if len(entries) <= self.inline_limit else None
+
+    def _contains(self, word: Column) -> Column:
+        if len(self._inlined) <= _SHORT_LIST:
+            return word.isin(list(self._inlined))
+        return self._value_of(word).isNotNull()
+
+    def _value_of(self, word: Column) -> Column:
         # Spark searches a map key by key, so the words go into many small maps, chosen by checksum.
-        buckets = [{} for _ in range(len(entries["word"]) // _WORDS_PER_BUCKET + 1)]
-        for word, value in zip(entries["word"], entries["value"]):
-            buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
+        buckets = [{} for _ in range(len(self._inlined) // _WORDS_PER_BUCKET + 1)]
+        for known, value in self._inlined.items():
+            buckets[zlib.crc32(known.encode()) % len(buckets)][known] = value
         shape = ArrayType(MapType(StringType(), self.entries.schema["value"].dataType))
         literal = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), shape)
-        return lambda word: F.try_element_at(literal[F.crc32(word.cast("binary")) % len(buckets)], word)
+        return F.try_element_at(literal[F.crc32(word.cast("binary")) % len(buckets)], word)
 
     def _joined(
         self, rows: DataFrame, words: Column, name: str, result: Callable[[Column], Column]

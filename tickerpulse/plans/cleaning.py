@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerpulse.operators import audits, comments, quotes, symbols, wire
-from tickerpulse.operators.frames import use_all_cores
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.schemas import COMMENT_FIELDS, QUOTE_FIELDS
+from tickerpulse.sources.scans import use_all_cores
 from tickerpulse.sources.symbol_csv import read_symbols, write_symbols
 from tickerpulse.streaming.event_time import Lateness
 from tickerpulse.workspace import new_folder

@@ -3,11 +3,12 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerpulse import schemas
 from tickerpulse.operators import comments, quotes, sentiment, symbols, text
-from tickerpulse.operators.frames import use_all_cores
 from tickerpulse.operators.word_table import WordTable
+from tickerpulse.sources.scans import use_all_cores
 from tickerpulse.sources.topics import FolderTopic
 
 # `quote_downloads` is missing here: its columns are whichever tickers were watched.
@@ -86,4 +87,7 @@ class Inputs:
 
     def mentions(self, scored: bool = True) -> DataFrame:
         """One row per current comment and listed ticker that it names."""
-        return symbols.mentions(self.current_comments(tickers=True, scored=scored))
+        rows = self.deliveries(tickers=True)
+        if scored:
+            rows = sentiment.with_sentiment(rows, self.rules, only_where=F.size("tickers") > 0)
+        return symbols.mentions(comments.current_versions(rows))

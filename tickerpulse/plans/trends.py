@@ -9,9 +9,9 @@ from tickerpulse.sources import layouts
 from tickerpulse.sources.tables import Table
 from tickerpulse.streaming import trends as live
 from tickerpulse.streaming.alerts import price_alert_stream
+from tickerpulse.streaming.backlog import latest_event
 from tickerpulse.streaming.board import BOARD_COLUMNS, board_stream
 from tickerpulse.streaming.bursts import burst_stream
-from tickerpulse.streaming.facts import latest_event
 from tickerpulse.streaming.runner import run
 from tickerpulse.workspace import materialize, new_folder
 

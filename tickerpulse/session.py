@@ -22,3 +22,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("tickerpulse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that differs from `spark` in these settings only. The caller's stays as it is."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**inherited, **settings}.items():
+        session.conf.set(name, value)
+    return session

@@ -1,7 +1,7 @@
 """The tables that the jobs keep."""
 
 from tickerpulse import schemas
-from tickerpulse.sources.tables import Layout, daily_log
+from tickerpulse.sources.tables import Layout, daily_log, one_piece
 
 # Every fact that the stream emits.
 FACT_LOG = daily_log("facts", schemas.FACT, "datetime")
@@ -77,8 +77,9 @@ PRICE_ALERTS = Layout(
     "ticker string, datetime timestamp_ntz, quote double, previous_quote double, move double, "
     "mentions bigint, mean_sentiment double",
 )
-TICKER_SECONDS = daily_log(
-    "ticker_seconds",
-    "ticker string, datetime timestamp_ntz, quote double, mentions bigint, sentiment_sum double",
-    "datetime",
+
+# What streams carry from one delivery to the next.
+RECENT_QUOTES = one_piece("recent_quotes", schemas.QUOTE)
+RECENT_SECONDS = one_piece(
+    "recent_seconds", "ticker string, datetime timestamp_ntz, quote double, mentions bigint, sentiment_sum double"
 )

@@ -6,7 +6,9 @@ under the same name. `Table.append` and `Topic.publish` are sinks, too.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tickerpulse.workspace import temporary_table
 
 Sink = Callable[[DataFrame, str], None]
 
@@ -19,24 +21,39 @@ def connector(source: str, **options: str) -> Sink:
     return lambda rows, _delivery: rows.write.format(source).options(**options).mode("append").save()
 
 
-def console(shown: int = 20) -> Sink:
-    """Print the first rows of each delivery."""
+def staged(spark: SparkSession, sink: Sink) -> Sink:
+    """Hand `sink` each non-empty delivery as a written table in the session `spark`.
+
+    A stateful stream needs its rows read exactly once, and its own session has adaptive execution off.
+    A sink behind this one may read them in part or several times, and its skewed joins are split.
+    """
+
+    def write(batch: DataFrame, delivery: str) -> None:
+        with temporary_table(batch, spark) as rows:
+            if not rows.isEmpty():
+                sink(rows, delivery)
+
+    return write
+
+
+def console(spark: SparkSession, shown: int = 20) -> Sink:
+    """Print the size and the first rows of each delivery."""
 
     def show(rows: DataFrame, delivery: str) -> None:
-        print(f"Delivery {delivery}")
+        print(f"Delivery {delivery}: {rows.count()} rows")
         rows.show(shown)
 
-    return show
+    return staged(spark, show)
 
 
-def all_of(*sinks: Sink) -> Sink:
-    """Hand each delivery to several sinks in turn."""
+def all_of(spark: SparkSession, *sinks: Sink) -> Sink:
+    """Compute each delivery once and hand it to several sinks in turn."""
 
     def write(rows: DataFrame, delivery: str) -> None:
         for sink in sinks:
             sink(rows, delivery)
 
-    return write
+    return staged(spark, write)
 
 
 def after(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:

@@ -17,6 +17,7 @@ from tickerpulse.workspace import unique_name
 
 # The partition column of tables that grow by appending: the name of the write that added the row.
 DELIVERY = "delivery"
+WHOLE = ("whole",)
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,11 @@ def daily_log(name: str, schema: str, time: str) -> Layout:
     return Layout(name, schema, ("event_date", DELIVERY), derived={"event_date": f"CAST({time} AS DATE)"})
 
 
+def one_piece(name: str, schema: str) -> Layout:
+    """The layout of a table that is always rewritten as a whole: its only partition is `WHOLE`."""
+    return Layout(name, schema, ("piece",), derived={"piece": _quoted(WHOLE[0])})
+
+
 class Table:
     """An external table whose files lie below `folder`. It is known to the catalog as `name`."""
 

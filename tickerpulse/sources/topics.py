@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse import schemas
 from tickerpulse.sources.files import Location
+from tickerpulse.sources.scans import use_all_cores
 from tickerpulse.workspace import unique_name
 
 
@@ -62,7 +63,7 @@ class FolderTopic:
         reader = self.spark.readStream
         if self._files_per_delivery:
             reader = reader.option("maxFilesPerTrigger", self._files_per_delivery)
-        return self._load(reader, self.folder)
+        return use_all_cores(self._load(reader, self.folder), sized_like=self.read())
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Add a delivery as one subfolder, which appears whole or not at all, and never twice."""

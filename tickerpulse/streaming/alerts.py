@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import aggregates
-from tickerpulse.functions.clock import MINUTE, date_of, moment, shift, slot, to_seconds
+from tickerpulse.functions.clock import DAY, MINUTE, date_of, slot, to_seconds
 from tickerpulse.operators import quotes
 from tickerpulse.operators.matching import slots_covering
-from tickerpulse.sources import layouts
+from tickerpulse.sources import layouts, sinks
 from tickerpulse.sources.sinks import Sink
-from tickerpulse.sources.tables import Table
 from tickerpulse.sources.topics import Topic
 from tickerpulse.streaming.event_time import (
     EVENT_TIME,
@@ -18,6 +17,7 @@ from tickerpulse.streaming.event_time import (
     distinct_when_final,
     to_wall_clock,
 )
+from tickerpulse.streaming.recent import RecentRows, time_span
 from tickerpulse.streaming.runner import Stream
 
 
@@ -33,12 +33,15 @@ def price_alert_stream(
     """Emit each quote that differs by `min_move` or more from the ticker's previous one of that date.
 
     The stream settles each ticker's seconds: their price and the totals of their `live_mentions`. These
-    are released in order of event time into a table beside the saved progress. A delivery finds what
-    went before it there, reading only its own days.
+    are released in order of event time, and remembered for as long as a later alert can refer to them.
     """
+
+    def needed_from(second: int) -> int:
+        return min(second - second % DAY, second - talk_seconds)
+
     spark = mentions.sparkSession
-    clock = EventClock(spark, progress, reach=1)
-    history = Table(spark, f"{progress}/seconds", layouts.TICKER_SECONDS).create()
+    clock = EventClock(spark, progress, reach=0)
+    history = RecentRows(spark, progress, layouts.RECENT_SECONDS, needed_from)
     talk = clock.watermarked(mentions, "created_est", lateness.comments).select(
         EVENT_TIME, F.col("symbol").alias("ticker"), "comment_key", "sentiment"
     )
@@ -54,18 +57,15 @@ def price_alert_stream(
             F.count("comment_key").alias("mentions"),
             F.sum("sentiment").alias("sentiment_sum"),
         )
-        .withColumn("datetime", to_wall_clock(EVENT_TIME))
-        .drop(EVENT_TIME)
     )
 
     def emit(settled: DataFrame, delivery: str) -> None:
-        history.append(settled, delivery)
-        start = moment(settled.agg(F.min("datetime")).first()[0])
-        recent = history.read(F.col("event_date") >= date_of(shift(start, -talk_seconds)))
-        jumps = _price_jumps(recent, min_move).where(F.col("datetime") >= start)
+        first, last = time_span(settled)
+        recent = history.extend(settled.withColumn("datetime", to_wall_clock(EVENT_TIME)).drop(EVENT_TIME), first, last)
+        jumps = _price_jumps(recent, min_move).where(to_seconds("datetime") >= first)
         sink(_with_talk_before(jumps, recent, talk_seconds), delivery)
 
-    return Stream(seconds, emit, progress, clock)
+    return Stream(seconds, sinks.staged(spark, emit), progress, clock)
 
 
 def _price_jumps(seconds: DataFrame, min_move: float) -> DataFrame:

@@ -11,9 +11,9 @@ from tickerpulse.functions import clock
 from tickerpulse.operators import quotes
 from tickerpulse.sources.tables import Table
 from tickerpulse.sources.topics import Topic
-from tickerpulse.streaming.event_time import first_copies
+from tickerpulse.streaming.event_time import first_comments
 from tickerpulse.streaming.runner import Stream
-from tickerpulse.workspace import cached
+from tickerpulse.workspace import temporary_table
 
 BOARD_COLUMNS = ("ticker", "quote", "quote_time", "mentions", "last_mention", "heat", "sentiment")
 
@@ -28,9 +28,9 @@ def board_stream(
 ) -> Stream:
     """Keep one row per ticker in `table` from `live_mentions` and quotes.
 
-    A mention's weight halves every `half_life` seconds. For `forget_after`, see `first_copies`.
+    A mention's weight halves every `half_life` seconds. For `forget_after`, see `first_comments`.
     """
-    talk = first_copies(mentions, ["comment_key", "symbol"], "created_est", forget_after).select(
+    talk = first_comments(mentions.drop("author"), ["comment_key", "symbol"], forget_after).select(
         F.col("symbol").alias("ticker"), "created_est", "sentiment"
     )
     prices = quotes.valid_quotes(quote_topic.stream()).select(
@@ -44,7 +44,7 @@ def board_stream(
             pending = new.join(done, "ticker", "left_anti")
             return _combine(stored.unionByName(pending), half_life, delivery)
 
-        with cached(_combine(_summaries(events, half_life), half_life, delivery)) as changes:
+        with temporary_table(_combine(_summaries(events, half_life), half_life, delivery), table.spark) as changes:
             table.upsert(changes, merge)
 
     return Stream(talk.unionByName(prices, allowMissingColumns=True), upsert, progress)

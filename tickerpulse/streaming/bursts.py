@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions import aggregates
 from tickerpulse.functions.clock import HOUR, slot, to_seconds
 from tickerpulse.operators.matching import slots_covering
-from tickerpulse.sources import layouts
+from tickerpulse.sources import layouts, sinks
 from tickerpulse.sources.sinks import Sink
 from tickerpulse.sources.tables import Table
 from tickerpulse.streaming.event_time import EVENT_TIME, EventClock, Lateness
@@ -54,7 +54,7 @@ def burst_stream(
         if earliest := bursts.agg(F.min("first_at")).first()[0]:
             sink(_with_authors(bursts, author_runs.read(F.col("event_date") >= earliest.date())), delivery)
 
-    return Stream(sessions, emit, progress, clock)
+    return Stream(sessions, sinks.staged(spark, emit), progress, clock)
 
 
 def _with_authors(bursts: DataFrame, author_runs: DataFrame) -> DataFrame:

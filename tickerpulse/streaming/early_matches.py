@@ -1,20 +1,22 @@
 """The low-delay match: a watermarked interval join that emits as soon as any quote fits."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions import clock as market_clock
+from tickerpulse.functions import clock
 from tickerpulse.functions.text import fingerprint
-from tickerpulse.operators import comments, quotes
+from tickerpulse.operators import comments, quotes, symbols
 from tickerpulse.operators.matching import LOOK_BACK, slots_covering
 from tickerpulse.operators.text import one_row_per_word, with_tokens
 from tickerpulse.operators.word_table import WordTable
 from tickerpulse.schemas import COMMENT_FIELDS
 from tickerpulse.sources.sinks import Sink
 from tickerpulse.sources.topics import Topic
-from tickerpulse.streaming.event_time import EVENT_TIME, Lateness, to_event_time
+from tickerpulse.streaming import backlog
+from tickerpulse.streaming.event_time import EVENT_TIME, Lateness, first_copies, with_watermark
 from tickerpulse.streaming.runner import Stream
 
-_SLOT_SECONDS = 5 * market_clock.MINUTE
+_SLOT_SECONDS = 5 * clock.MINUTE
 
 
 def early_match_stream(
@@ -32,37 +34,49 @@ def early_match_stream(
     lane and each comment to one, which spreads a popular ticker's present minute over as many tasks.
     `lanes` must stay the same for the life of the saved progress.
     """
-    written = (
-        comments.valid_comments(comment_topic.stream())
-        .select(*COMMENT_FIELDS, fingerprint(*COMMENT_FIELDS).alias("comment_key"))
-        .withColumn(EVENT_TIME, to_event_time("created_est"))
-        .withWatermark(EVENT_TIME, f"{lateness.comments} seconds")
-        .dropDuplicates(["comment_key", EVENT_TIME])
+    written = with_tokens(comments.valid_comments(comment_topic.stream()), stop_words)
+    keyed = written.withColumn("comment_key", fingerprint(*COMMENT_FIELDS))
+    possible = _one_row_per_possible_ticker(keyed, comment_topic, quote_topic, lateness)
+    mention_key = ["comment_key", "word", EVENT_TIME]
+    words = first_copies(with_watermark(possible, "created_est", lateness.comments), mention_key).withColumns(
+        {"word_lane": F.pmod(F.hash("comment_key"), lanes), "word_slot": clock.slot("created_est", _SLOT_SECONDS)}
     )
-    words = (
-        one_row_per_word(with_tokens(written, stop_words), "tokens", "word")
-        .drop("tokens")
-        .withColumn("word_lane", F.pmod(F.hash("comment_key"), lanes))
-        .withColumn("word_slot", market_clock.slot("created_est", _SLOT_SECONDS))
-    )
-    second = market_clock.to_seconds("datetime")
+    quoted = quotes.valid_quotes(quote_topic.stream()).select("ticker", "datetime", F.col("quote").cast("float"))
+    second = clock.to_seconds("datetime")
     prices = (
-        quotes.valid_quotes(quote_topic.stream())
-        .select("ticker", "datetime", F.col("quote").cast("float"), to_event_time("datetime").alias("quoted_at"))
-        .withWatermark("quoted_at", f"{lateness.quotes} seconds")
-        .dropDuplicates(["ticker", "quoted_at"])
+        with_watermark(quoted, "datetime", lateness.quotes)
+        .dropDuplicates(["ticker", EVENT_TIME])
+        .withColumnRenamed(EVENT_TIME, "quoted_at")
         .withColumn("slot", slots_covering(second, second + LOOK_BACK, _SLOT_SECONDS))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
-    same_key = F.expr("word = ticker AND word_slot = slot AND word_lane = lane")
-    is_current = F.col("quoted_at").between(
-        F.col(EVENT_TIME) - F.expr(f"INTERVAL {LOOK_BACK} SECONDS"), F.col(EVENT_TIME)
-    )
-    matches = (
-        words.join(prices, same_key & is_current)
-        # Only one watermarked column may reach the next stateful step; `datetime` still tells the time.
-        .drop("quoted_at")
-        .dropDuplicates(["comment_key", "ticker", EVENT_TIME])
-        .select(*COMMENT_FIELDS, "final", "ticker", "datetime", "quote")
+    is_current = F.expr(
+        "word = ticker AND word_slot = slot AND word_lane = lane AND "
+        f"quoted_at <= {EVENT_TIME} AND quoted_at >= {EVENT_TIME} - INTERVAL {LOOK_BACK} SECONDS"
     )
-    return Stream(matches, sink, progress)
+    # Only one watermarked column may reach the next stateful step; `datetime` still tells the quote's time.
+    matches = words.join(prices, is_current).drop("quoted_at").dropDuplicates(mention_key)
+    described = with_tokens(matches, stop_words).select(*COMMENT_FIELDS, "final", "ticker", "datetime", "quote")
+    return Stream(described, sink, progress)
+
+
+def _one_row_per_possible_ticker(
+    written: DataFrame, comment_topic: Topic, quote_topic: Topic, lateness: Lateness
+) -> DataFrame:
+    """Each comment once per `word` that has to wait for a quote.
+
+    In a recent comment that is every token, since any may yet be quoted. But no new quote can be in time
+    for the older part of a backlog, so there only the tickers that the quote topic already holds count.
+    """
+    possible = F.col("tokens")
+    last_comment, last_quote = backlog.latest_event(comment_topic), backlog.latest_event(quote_topic=quote_topic)
+    quoted = backlog.quoted_tickers(quote_topic)
+    if last_comment and last_quote and quoted.is_small:
+        watermark = F.least(
+            clock.shift(clock.moment(last_comment), -lateness.comments),
+            clock.shift(clock.moment(last_quote), -lateness.quotes),
+        )
+        written = symbols.with_tickers(written, quoted)
+        possible = F.when(F.col("created_est") <= watermark, F.col("tickers")).otherwise(possible)
+    words = one_row_per_word(written.withColumn("possible", possible), "possible", "word")
+    return words.select("msg_offset", "comment_key", *COMMENT_FIELDS, "word")

@@ -21,6 +21,8 @@ EVENT_TIME = "event_time"
 # 1970 and would drop older rows; event times therefore run exactly 2,000 years ahead.
 _AHEAD = 730_485 * clock.DAY
 
+_COPY_LANES = 4096
+
 
 @dataclass(frozen=True)
 class Lateness:
@@ -75,22 +77,35 @@ class EventClock:
         return clock.EPOCH + dt.timedelta(seconds=(self._folder / names[-1]).read_json()["tick"])
 
 
+def with_watermark(rows: DataFrame, time: str, lateness: int) -> DataFrame:
+    """Like `EventClock.watermarked`, for streams that hold no result back and so need no ticks."""
+    return rows.withColumn(EVENT_TIME, to_event_time(time)).withWatermark(EVENT_TIME, f"{lateness} seconds")
+
+
 def distinct_when_final(rows: DataFrame) -> DataFrame:
     """Each distinct watermarked row once, with its number of `copies`, when the watermark has passed it.
 
-    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle, so a flood of one message
-    does not land on one task.
+    Deliveries thus follow each other in event time. Copies are merged before the shuffle.
     """
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def first_copies(rows: DataFrame, key: list[str], time: str, forget_after: int | None) -> DataFrame:
-    """Pass on the first row of each key at once.
+def first_copies(messages: DataFrame, key: list[str]) -> DataFrame:
+    """Pass on the first message of each key at once, without its `msg_offset`.
+
+    A stream's `dropDuplicates` merges nothing before it shuffles, so a flood of one message would land
+    on one task. A first step spreads copies over lanes by their offset, and only one per lane goes on.
+    """
+    in_lanes = messages.withColumn("_lane", F.pmod(F.hash("msg_offset"), _COPY_LANES)).drop("msg_offset")
+    return in_lanes.dropDuplicates([*key, "_lane"]).drop("_lane").dropDuplicates(key)
+
+
+def first_comments(messages: DataFrame, key: list[str], forget_after: int | None) -> DataFrame:
+    """The `first_copies` of comments or their mentions.
 
-    By default no row is too late, and the state keeps every key for good. With `forget_after`, keys are
-    forgotten, and new rows dropped, when their `time` is that many seconds behind the newest.
+    By default none is too late, and the state keeps every key for good. With `forget_after`, keys are
+    forgotten, and new rows dropped, when their `created_est` is that many seconds behind the newest.
     """
     if forget_after is None:
-        return rows.dropDuplicates(key)
-    timed = rows.withColumn(EVENT_TIME, to_event_time(time)).withWatermark(EVENT_TIME, f"{forget_after} seconds")
-    return timed.dropDuplicates([*key, EVENT_TIME]).drop(EVENT_TIME)
+        return first_copies(messages, key)
+    return first_copies(with_watermark(messages, "created_est", forget_after), [*key, EVENT_TIME]).drop(EVENT_TIME)

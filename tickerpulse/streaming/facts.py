@@ -2,29 +2,29 @@
 
 The closest quote is only known once no closer one can arrive, so comments have to wait. A join of the
 two streams would keep every comment once per word, and key its state by ticker, which is skewed.
-Here each comment and quote waits just once, keyed by its own content. They are released minute by
-minute, each minute of comments together with all quotes that could match it. Every delivery is thus
+Here each comment and quote waits just once, keyed by its own content, until the watermark passes it.
+A delivery then holds a stretch of time in full. With the last minute of quotes before it, it is
 complete in itself, and the batch matcher turns it into facts.
 """
 
-import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.aggregates import count_rows
 from tickerpulse.operators import comments, facts, matching, quotes, symbols, wire
 from tickerpulse.operators.matching import LOOK_BACK
 from tickerpulse.operators.text import one_row_per_word, with_tokens
 from tickerpulse.operators.word_table import WordTable
 from tickerpulse.schemas import COMMENT_FIELDS, QUOTE_FIELDS
-from tickerpulse.sources import sinks
+from tickerpulse.sources import layouts, sinks
 from tickerpulse.sources.sinks import Sink
 from tickerpulse.sources.tables import Table
 from tickerpulse.sources.topics import Topic
-from tickerpulse.streaming.event_time import EVENT_TIME, EventClock, Lateness
+from tickerpulse.streaming.event_time import EVENT_TIME, EventClock, Lateness, distinct_when_final
+from tickerpulse.streaming.recent import RecentRows, time_span
 from tickerpulse.streaming.runner import Stream
-from tickerpulse.workspace import cached
+from tickerpulse.workspace import temporary_table
 
 
 def fact_stream(
@@ -38,14 +38,12 @@ def fact_stream(
     prefer: tuple[str, ...] = facts.LATEST_MESSAGE,
 ) -> Stream:
     """Emit one fact per distinct comment and ticker with a current quote, once it is final."""
-    clock = EventClock(comment_topic.spark, progress, reach=2 * LOOK_BACK)
-    written = comments.valid_comments(comment_topic.stream()).select("msg_offset", *COMMENT_FIELDS)
 
-    def to_facts(minutes: DataFrame) -> DataFrame:
-        return facts.match_comments(*_comments_and_quotes(minutes, prefer), stop_words, rules)
+    def to_facts(final_comments: DataFrame, bars: DataFrame) -> DataFrame:
+        return facts.score_matches(facts.match_comments(final_comments, bars, stop_words), rules)
 
-    minutes = _complete_minutes(written, quote_topic, clock, lateness)
-    return Stream(minutes, sinks.after(to_facts, sink), progress, clock)
+    written = comments.valid_comments(comment_topic.stream()).select(*COMMENT_FIELDS)
+    return _match_when_final(written, quote_topic, to_facts, sink, progress, lateness, prefer)
 
 
 def unmatched_stream(
@@ -58,18 +56,14 @@ def unmatched_stream(
     lateness: Lateness = Lateness(),
 ) -> Stream:
     """Emit `id`, `created_est` and `symbol` of the mentions for which no quote can arrive any more."""
-    clock = EventClock(comment_topic.spark, progress, reach=2 * LOOK_BACK)
-    tokenised = with_tokens(comments.valid_comments(comment_topic.stream()), stop_words)
-    written = symbols.with_tickers(tokenised, listed).select("msg_offset", "id", "created_est", "tickers")
 
-    def without_quote(minutes: DataFrame) -> DataFrame:
-        naming, bars = _comments_and_quotes(minutes, facts.LATEST_MESSAGE)
-        matched = matching.current_quote(one_row_per_word(naming, "tickers", "ticker"), bars, how="left")
-        lost = matched.where(F.isnull("datetime"))
-        return lost.select("id", "created_est", F.col("ticker").alias("symbol")).distinct()
+    def without_quote(final_mentions: DataFrame, bars: DataFrame) -> DataFrame:
+        lost = matching.current_quote(final_mentions, bars, how="left_anti")
+        return lost.withColumnRenamed("ticker", "symbol")
 
-    minutes = _complete_minutes(written, quote_topic, clock, lateness)
-    return Stream(minutes, sinks.after(without_quote, sink), progress, clock)
+    naming = symbols.with_tickers(with_tokens(comments.valid_comments(comment_topic.stream()), stop_words), listed)
+    mentions = one_row_per_word(naming, "tickers", "ticker").select("id", "created_est", "ticker")
+    return _match_when_final(mentions, quote_topic, without_quote, sink, progress, lateness, facts.LATEST_MESSAGE)
 
 
 def quarantine_stream(comment_topic: Topic, quote_topic: Topic, sink: Sink, progress: str) -> Stream:
@@ -86,49 +80,37 @@ def hourly_upsert(table: Table) -> Sink:
     """A sink that keeps each ticker's latest fact per hour, whatever the order of deliveries."""
 
     def upsert(new_facts: DataFrame, _delivery: str) -> None:
-        with cached(facts.latest_per_hour(new_facts)) as changes:
+        with temporary_table(facts.latest_per_hour(new_facts), table.spark) as changes:
             table.upsert(changes, lambda stored, new: facts.latest_per_hour(stored.unionByName(new)))
 
     return upsert
 
 
-def latest_event(comment_topic: Topic, quote_topic: Topic | None = None) -> dt.datetime | None:
-    """The time of the latest valid message: where the input ends when whole topics are replayed."""
-    times = comments.valid_comments(comment_topic.read()).select("created_est")
-    if quote_topic:
-        times = times.union(quotes.valid_quotes(quote_topic.read()).select("datetime"))
-    return times.agg(F.max("created_est")).first()[0]
-
-
-def _complete_minutes(written: DataFrame, quote_topic: Topic, clock: EventClock, lateness: Lateness) -> DataFrame:
-    """Rows of either a `comment` or a `quote`, each released when its window can gain no more."""
-    content = [name for name in written.columns if name != "msg_offset"]
+def _match_when_final(
+    written: DataFrame,
+    quote_topic: Topic,
+    match: Callable[[DataFrame, DataFrame], DataFrame],
+    sink: Sink,
+    progress: str,
+    lateness: Lateness,
+    prefer: tuple[str, ...],
+) -> Stream:
+    """Emit `match` of the distinct `written` rows that are final, and of all bars that could fit them."""
+    spark = written.sparkSession
+    clock = EventClock(spark, progress, reach=0)
+    last_minute = RecentRows(spark, progress, layouts.RECENT_QUOTES, lambda second: second - LOOK_BACK)
     comment_rows = clock.watermarked(written, "created_est", lateness.comments).select(
-        EVENT_TIME, "msg_offset", F.lit(True).alias("is_comment"), F.struct(*content).alias("comment")
-    )
-    quoted = quotes.valid_quotes(quote_topic.stream())
-    quote_rows = clock.watermarked(quoted, "datetime", lateness.quotes).select(
-        EVENT_TIME,
-        "msg_offset",
-        F.lit(False).alias("is_comment"),
-        F.struct(*QUOTE_FIELDS, "msg_offset").alias("quote"),
-    )
-    # A window would judge lateness by its end. This step judges, and counts, each message by its own time.
-    on_time = comment_rows.unionByName(quote_rows, allowMissingColumns=True).dropDuplicates(
-        ["is_comment", "msg_offset", EVENT_TIME]
+        EVENT_TIME, F.struct(*written.columns).alias("comment")
     )
-    # A window spans two minutes. It takes the quotes of both, and the comments of the second.
-    window = F.window(EVENT_TIME, f"{2 * LOOK_BACK} seconds", f"{LOOK_BACK} seconds")
-    in_second_half = F.unix_seconds(EVENT_TIME) - F.unix_seconds("window.start") >= LOOK_BACK
-    return (
-        on_time.withColumn("window", window)
-        .where(in_second_half | ~F.col("is_comment"))
-        .groupBy("window", "comment", "quote")
-        .agg(count_rows("copies"))
-        .select("comment", "quote")
+    quote_rows = clock.watermarked(quotes.valid_quotes(quote_topic.stream()), "datetime", lateness.quotes).select(
+        EVENT_TIME, F.struct(*QUOTE_FIELDS, "msg_offset").alias("quote")
     )
 
+    def emit(released: DataFrame, delivery: str) -> None:
+        final_comments = released.select("comment.*").where(F.isnotnull("created_est"))
+        final_quotes = released.select("quote.*").where(F.isnotnull("datetime"))
+        with temporary_table(facts.one_quote_per_time(final_quotes, prefer)) as bars:
+            sink(match(final_comments, last_minute.extend(bars, *time_span(released))), delivery)
 
-def _comments_and_quotes(minutes: DataFrame, prefer: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    quoted = minutes.where(F.isnotnull("quote")).select("quote.*")
-    return minutes.where(F.isnotnull("comment")).select("comment.*"), facts.one_quote_per_time(quoted, prefer)
+    final = distinct_when_final(comment_rows.unionByName(quote_rows, allowMissingColumns=True))
+    return Stream(final, sinks.staged(spark, emit), progress, clock)

@@ -123,7 +123,6 @@ class MarketDays:
             comments.valid_comments(self.comment_topic.read()).where(clock.is_on("created_est", days)),
             quotes.valid_quotes(self.quote_topic.read()).where(clock.is_on("datetime", days)),
             self.stop_words,
-            self.rules,
             prefer=facts.HIGHEST_PRICE,
         )
-        hourly_upsert(self.table)(replayed, "replay")
+        hourly_upsert(self.table)(facts.score_matches(replayed, self.rules), "replay")

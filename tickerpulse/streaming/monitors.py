@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions.text import fingerprint
 from tickerpulse.operators import comments, symbols, wire
-from tickerpulse.operators.frames import greatest_per_key
+from tickerpulse.operators.frames import first_per_group
 from tickerpulse.operators.sentiment import with_sentiment
 from tickerpulse.operators.text import with_tokens
 from tickerpulse.operators.word_table import WordTable
@@ -15,8 +15,9 @@ from tickerpulse.sources.sinks import Sink
 from tickerpulse.sources.symbol_csv import read_symbols
 from tickerpulse.sources.tables import DELIVERY, Table
 from tickerpulse.sources.topics import Topic
-from tickerpulse.streaming.event_time import first_copies
+from tickerpulse.streaming.event_time import first_comments
 from tickerpulse.streaming.runner import Stream
+from tickerpulse.workspace import materialize
 
 
 def quote_monitor(quote_topic: Topic, sink: Sink, progress: str) -> Stream:
@@ -36,21 +37,18 @@ def mention_monitor(
 ) -> Stream:
     """Emit each distinct comment once per listed symbol that it names, with the listing and sentiment.
 
-    `symbol_list` is a table or the path of a CSV file. For `forget_after`, see `first_copies`.
+    `symbol_list` is a table or the path of a CSV file. For `forget_after`, see `first_comments`.
     """
-    listed = symbols.listings(read_symbols(comment_topic.spark, symbol_list))
-    written = comments.valid_comments(comment_topic.stream()).select(
-        *COMMENT_FIELDS, fingerprint(*COMMENT_FIELDS).alias("comment_key")
+    symbol_rows = read_symbols(comment_topic.spark, symbol_list)
+    tokenised = with_tokens(comments.valid_comments(comment_topic.stream()), stop_words)
+    scored = with_sentiment(symbols.naming_any(tokenised, symbols.listed_tickers(symbol_rows)), rules)
+    keyed = scored.select(
+        "msg_offset", fingerprint(*COMMENT_FIELDS).alias("comment_key"), *COMMENT_FIELDS, "final", "tickers", "sentiment"
     )
-
-    def to_mentions(new_comments: DataFrame) -> DataFrame:
-        scored = with_sentiment(with_tokens(new_comments, stop_words), rules)
-        return symbols.mentions_with_listing(scored, listed).select(
-            *COMMENT_FIELDS, "final", "symbol", "name", "sector", "venue", "sentiment"
-        )
-
-    distinct = first_copies(written, ["comment_key"], "created_est", forget_after).drop("comment_key")
-    return Stream(distinct, sinks.after(to_mentions, sink), progress)
+    distinct = first_comments(keyed, ["comment_key"], forget_after)
+    mentions = symbols.mentions_with_listing(distinct, materialize(symbols.listings(symbol_rows)))
+    shown = mentions.select(*COMMENT_FIELDS, "final", "symbol", "name", "sector", "venue", "sentiment")
+    return Stream(shown, sink, progress)
 
 
 def comment_landing(comment_topic: Topic, table: Table, progress: str) -> Stream:
@@ -63,8 +61,8 @@ def comment_landing(comment_topic: Topic, table: Table, progress: str) -> Stream
     def land(messages: DataFrame, delivery: str) -> None:
         lowest, highest = messages.agg(F.min("id"), F.max("id")).first()
         known = table.read((F.col(DELIVERY) != delivery) & F.col("id").between(lowest, highest))
-        firsts = greatest_per_key(messages, ["id"], [-F.col("msg_offset")])
+        firsts = first_per_group(messages, ["id"], ["msg_offset"])
         table.append(firsts.join(known, "id", "left_anti"), delivery)
 
     valid = comments.valid_comments(comment_topic.stream()).select(*COMMENT_FIELDS, "msg_offset")
-    return Stream(valid, land, progress)
+    return Stream(valid, sinks.staged(table.spark, land), progress)

@@ -1,0 +1,38 @@
+"""A short memory for streams that release their rows in order of event time."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerpulse.functions.clock import to_seconds
+from tickerpulse.sources.tables import WHOLE, Layout, Table
+from tickerpulse.streaming.event_time import EVENT_TIME, to_wall_clock
+
+
+def time_span(released: DataFrame) -> tuple[int, int]:
+    """The first and the last `event_time` of a delivery, in seconds on the wall clock."""
+    second = to_seconds(to_wall_clock(EVENT_TIME))
+    return tuple(released.agg(F.min(second), F.max(second)).first())
+
+
+class RecentRows:
+    """The newest rows that a stream has released, by `datetime`, in a table beside its saved progress.
+
+    `needed_from` tells for a second how far back rows from then on can refer. Older rows are forgotten.
+    """
+
+    def __init__(self, spark: SparkSession, progress: str, layout: Layout, needed_from: Callable[[int], int]):
+        self.table = Table(spark, f"{progress}/recent", layout).create()
+        self.needed_from = needed_from
+
+    def extend(self, released: DataFrame, first: int, last: int) -> DataFrame:
+        """Take in a delivery with its `time_span`, and return it together with the earlier rows it needs.
+
+        Those stay stored until the next delivery, so repeating this one gives the same rows.
+        """
+        second = to_seconds("datetime")
+        just_before = second.between(self.needed_from(first), first - 1)
+        newest = released.where(second >= self.needed_from(last))
+        self.table.rewrite([WHOLE], lambda stored: stored.where(just_before).unionByName(newest))
+        return self.table.read(just_before).unionByName(released)

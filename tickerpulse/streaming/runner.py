@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerpulse.sources.sinks import Sink
 from tickerpulse.streaming.event_time import EventClock
-from tickerpulse.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -41,20 +40,9 @@ class Stream:
         return (writer if follow else writer.trigger(availableNow=True)).start()
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.rows.sparkSession
         # The query's id survives restarts, and differs for each checkpoint that writes to the same sink.
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
-        delivery = f"{query_id}_{batch_id:08d}"
-        # A stream's own session has adaptive execution off. The view moves the rows to the caller's
-        # session, where the sink's joins are split if they are skewed.
-        view = f"delivery_{delivery}"
-        batch.createOrReplaceGlobalTempView(view)
-        try:
-            with cached(spark.table(f"global_temp.{view}")) as rows:
-                if rows.count():
-                    self.sink(rows, delivery)
-        finally:
-            spark.catalog.dropGlobalTempView(view)
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.sink(batch, f"{query_id.replace('-', '')}_{batch_id:08d}")
 
 
 @dataclass(frozen=True)

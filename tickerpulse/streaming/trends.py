@@ -7,7 +7,7 @@ from tickerpulse.functions.aggregates import count_rows, mean_sentiment, opinion
 from tickerpulse.functions.clock import CALENDAR_UNITS, HOUR, MINUTE, each_period
 from tickerpulse.functions.text import fingerprint
 from tickerpulse.operators import comments, symbols
-from tickerpulse.operators.frames import greatest_per_key, top_per_group
+from tickerpulse.operators.frames import first_per_group, top_per_group
 from tickerpulse.operators.sentiment import with_sentiment
 from tickerpulse.operators.text import one_row_per_word, with_tokens
 from tickerpulse.operators.word_table import WordTable
@@ -21,7 +21,7 @@ from tickerpulse.streaming.event_time import (
     EventClock,
     Lateness,
     distinct_when_final,
-    first_copies,
+    first_comments,
     to_wall_clock,
 )
 from tickerpulse.streaming.runner import Stream
@@ -36,13 +36,13 @@ def live_mentions(comment_topic: Topic, stop_words: WordTable, listed: WordTable
     scored = with_sentiment(symbols.naming_any(tokenised, listed), rules)
     keyed = scored.withColumn("comment_key", fingerprint(*COMMENT_FIELDS))
     return one_row_per_word(keyed, "tickers", "symbol").select(
-        "comment_key", "symbol", "author", "created_est", "sentiment"
+        "msg_offset", "comment_key", "symbol", "author", "created_est", "sentiment"
     )
 
 
 def final_mentions(mentions: DataFrame, clock: EventClock, lateness: Lateness) -> DataFrame:
     """Each of the `live_mentions` once, as soon as no earlier one can arrive."""
-    return distinct_when_final(clock.watermarked(mentions, "created_est", lateness.comments))
+    return distinct_when_final(clock.watermarked(mentions.drop("msg_offset"), "created_est", lateness.comments))
 
 
 def hourly_ranking(
@@ -95,17 +95,17 @@ def period_totals(mentions: DataFrame, table: Table, progress: str, forget_after
     """Keep day, week and month totals per symbol in `table`. Late comments still correct them.
 
     A delivery carries whole totals, not increments, so applying it twice does no harm.
-    For `forget_after`, see `first_copies`.
+    For `forget_after`, see `first_comments`.
     """
     key = ["unit", "period_start", "symbol"]
     totals = (
-        first_copies(mentions, ["comment_key", "symbol"], "created_est", forget_after)
+        first_comments(mentions.drop("author"), ["comment_key", "symbol"], forget_after)
         .select("symbol", "created_est", "sentiment", each_period("created_est", CALENDAR_UNITS, "date"))
         .groupBy(*key)
         .agg(count_rows("mentions"), mean_sentiment(), F.max("created_est").alias("last_mention"))
     )
 
     def upsert(changed: DataFrame, _delivery: str) -> None:
-        table.upsert(changed, lambda stored, new: greatest_per_key(stored.unionByName(new), key, ["mentions"]))
+        table.upsert(changed, lambda stored, new: first_per_group(stored.unionByName(new), key, [F.desc("mentions")]))
 
-    return Stream(totals, upsert, progress, output_mode="update")
+    return Stream(totals, sinks.staged(table.spark, upsert), progress, output_mode="update")

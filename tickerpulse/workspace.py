@@ -49,20 +49,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     This serves results that are read more than once or that feed the next pass of a loop. Unlike a
     cache, the table survives lost executors, and its true size lets Spark decide whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = f"{_scratch(spark, shared_root(spark))}/{unique_name('step')}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, rows.sparkSession, _scratch_path(rows.sparkSession))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in Spark's cache for a `with` block. Their lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+def temporary_table(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, for streams that run for days: the table lasts for one `with` block.
+
+    It is read back in the session `spark`, by default that of the rows.
+    """
+    spark = spark or rows.sparkSession
+    path = _scratch_path(spark)
     try:
-        yield rows
+        yield _written(rows, spark, path)
     finally:
-        rows.unpersist()
+        Location(spark, path).remove()
+
+
+def _written(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    return f"{_scratch(spark, shared_root(spark))}/{unique_name('step')}"
 
 
 @cache
