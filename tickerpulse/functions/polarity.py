@@ -76,32 +76,25 @@ def array_sum(values: Column, finish: Callable[[Column], Column] | None = None)
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, finish)
 
 
-def phrases_at_each_word(words: Column, lengths: list[int]) -> Column:
-    """For each word in turn, the phrases of the given lengths that start there; null past the end."""
-
-    def phrases(_word: Column, place: Column) -> Column:
-        return F.array(
-            *[
-                F.when(place + length <= F.size(words), F.array_join(F.slice(words, place + 1, length), " "))
-                for length in lengths
-            ]
-        )
-
-    return F.flatten(F.transform(words, phrases))
+def leftmost_matches(words: Column, candidates: Column) -> Column:
+    """The phrases in an array of words, taken from left to right without overlap, each with its `place`.
 
+    `candidates` holds, for each word, the phrases that start with it: structs of `phrase`, its number of
+    `words` and its `valence`, longest first.
+    """
 
-def leftmost_matches(entries: Column, per_word: int) -> Column:
-    """Choose matches from left to right without overlap.
+    def longest_fitting(phrases: Column, place: Column) -> Column:
+        def fits(entry: Column) -> Column:
+            found = F.array_join(F.slice(words, place + 1, entry["words"]), " ")
+            return (entry["words"] == 1) | (found == entry["phrase"])
 
-    `entries` holds a struct of `phrase`, `words` and `valence`, or null, for each element of
-    `phrases_at_each_word`. At each word the first entry wins. The chosen ones gain their `place`.
-    """
-    placed = F.transform(entries, lambda entry, index: entry.withField("place", (index / per_word).cast("int")))
+        return F.when(phrases.isNotNull(), F.struct(F.get(F.filter(phrases, fits), 0).alias("entry"), place.alias("at")))
 
-    def take_if_free(taken: Column, entry: Column) -> Column:
-        last = F.try_element_at(taken, F.lit(-1))
-        overlaps = entry["place"] < last["place"] + last["words"]
-        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(entry)))
+    def take_if_free(taken: Column, found: Column) -> Column:
+        last, entry = F.try_element_at(taken, F.lit(-1)), found["entry"]
+        match = F.struct(*[entry[name].alias(name) for name in ("phrase", "words", "valence")], found["at"].alias("place"))
+        return F.when(found["at"] < last["place"] + last["words"], taken).otherwise(F.concat(taken, F.array(match)))
 
+    fitting = F.filter(F.transform(candidates, longest_fitting), lambda found: found["entry"].isNotNull())
     none = F.array().cast("array<struct<phrase string, words int, valence double, place int>>")
-    return F.aggregate(F.filter(placed, lambda entry: entry.isNotNull()), none, take_if_free)
+    return F.aggregate(fitting, none, take_if_free)

@@ -3,10 +3,12 @@
 Cleaning throws away what these rules feed on: capitals, punctuation, emoticons, "but" and "not".
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerpulse.functions import polarity, text
+from tickerpulse.functions import polarity
 from tickerpulse.functions.polarity import BOOST, BOOST_BY_DISTANCE, LEAST, NEGATION, strengthen
 
 # The method's constants: emphasis from capitals, from each of up to four exclamation marks, from each
@@ -24,69 +26,88 @@ NEVER_SO = 1.25
 _TOKEN = r"[\p{L}\p{N}_]++(?:['-][\p{L}\p{N}_]++)*+|[:;=]['-]?(?:[()\[\]/|]|[DPp]\b)|</?3(?!\d)|\p{So}"
 
 
-def raw_words(body: Column | str) -> Column:
-    """The body's words, emoticons and emoji in their own case, without handles and links."""
-    straight_apostrophes = F.replace(F.coalesce(text.prose(body), F.lit("")), F.lit("’"), F.lit("'"))
-    return F.regexp_extract_all(straight_apostrophes, F.lit(_TOKEN), 0)
+class Context(NamedTuple):
+    """The columns that describe one text. The first three are arrays with an element per word."""
+
+    typed: Column
+    lowered: Column
+    modifier_kinds: Column
+    has_lower_case: Column
+    # The place of the first "but", or -1.
+    first_but: Column
 
+    def emphasis(self, place: Column) -> Column:
+        """What the word at `place` gains by standing in capitals within an otherwise normal text."""
+        word = F.get(self.typed, place)
+        shouted = (word != F.get(self.lowered, place)) & (F.length(word) > 1) & (F.upper(word) == word)
+        return F.when(shouted & self.has_lower_case, CAPITALS).otherwise(0.0)
 
-def is_shouted(word: Column) -> Column:
-    return (F.length(word) > 1) & (F.upper(word) == word) & (F.lower(word) != word)
 
+def raw_words(prose: Column | str) -> Column:
+    """The text's words, emoticons and emoji in their own case."""
+    return F.regexp_extract_all(F.replace(prose, F.lit("’"), F.lit("'")), F.lit(_TOKEN), 0)
 
-def valence_in_context(match: Column, words: Column, first_but: Column) -> Column:
-    """The valence of one lexicon match after all rules.
 
-    `words` has a struct per word of the text: `word` in lower case, its modifier `kind`, and whether it is
-    `stressed` by capitals in an otherwise normal text. `first_but` is the place of that word, or -1.
-    """
+def valence_in_context(match: Column, text: Context) -> Column:
+    """The valence of one of `polarity.leftmost_matches` after all rules."""
     place = match["place"]
-    before = [F.get(words, place - distance) for distance in (1, 2, 3)]
-    valence = strengthen(match["valence"], F.when(F.get(words, place)["stressed"], CAPITALS).otherwise(0.0))
-    for distance, (neighbour, weight) in enumerate(zip(before, BOOST_BY_DISTANCE), 1):
-        following = F.get(words, place - distance + 1)["word"]
-        valence = strengthen(valence, _boost(neighbour, following) * weight) * _factor(neighbour, following)
-    is_least = (before[0]["word"] == LEAST) & ~F.coalesce(before[1]["word"], F.lit("")).isin("at", "very")
-    contrast = F.when(first_but < 0, 1.0).when(place < first_but, BEFORE_BUT).otherwise(AFTER_BUT)
-    return valence * F.when(is_least, NEGATION).otherwise(1.0) * contrast
 
+    def apply_neighbour(valence: Column, distance: Column) -> Column:
+        weight = F.element_at(F.lit(list(BOOST_BY_DISTANCE)), distance)
+        return strengthen(valence, _boost(text, place - distance) * weight) * _factor(text, place - distance)
+
+    distances = F.sequence(F.lit(1), F.lit(len(BOOST_BY_DISTANCE)))
+    modified = F.aggregate(distances, strengthen(match["valence"], text.emphasis(place)), apply_neighbour)
+    two_before = F.coalesce(F.get(text.lowered, place - 2), F.lit(""))
+    is_least = (F.get(text.lowered, place - 1) == LEAST) & ~two_before.isin("at", "very")
+    contrast = F.when(text.first_but < 0, 1.0).when(place < text.first_but, BEFORE_BUT).otherwise(AFTER_BUT)
+    return modified * F.when(is_least, NEGATION).otherwise(1.0) * contrast
 
-def punctuation_emphasis(body: Column | str) -> Column:
+
+def punctuation_emphasis(prose: Column) -> Column:
     """How much exclamation and question marks add to whatever the text says."""
-    prose = F.coalesce(text.prose(body), F.lit(""))
-    exclamations, questions = (F.regexp_count(prose, F.lit(mark)) for mark in ("!", r"\?"))
-    from_questions = F.when(questions > 3, MANY_QUESTIONS).when(questions > 1, questions * QUESTION).otherwise(0.0)
+    exclamations, questions = (F.octet_length(prose) - F.octet_length(F.replace(prose, F.lit(mark))) for mark in "!?")
+    from_questions = F.when(questions < 2, 0.0).when(questions > 3, MANY_QUESTIONS).otherwise(questions * QUESTION)
     return F.least(exclamations, F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION + from_questions
 
 
-def scores(valences: Column, emphasis: Column, neutral_words: Column) -> dict[str, Column]:
-    """`sentiment` from -1 to 1, and the `positive`, `negative` and `neutral` shares of the text."""
-    total = polarity.array_sum(valences)
-    # Opposite valences cancel only up to floating-point noise, which must not attract the emphasis.
-    leaning = F.signum(F.round(total, 9))
+def scores(valences: Column, emphasis: Column, neutral_words: Column) -> Column:
+    """A struct of `sentiment` from -1 to 1, and the `positive`, `negative` and `neutral` shares of the text."""
+
+    def sums(total: Column, positive: Column, negative: Column) -> Column:
+        return F.struct(total.alias("total"), positive.alias("positive"), negative.alias("negative"))
+
+    def add(so_far: Column, valence: Column) -> Column:
+        return sums(
+            so_far["total"] + valence,
+            so_far["positive"] + F.when(valence > 0, 1 + valence).otherwise(0.0),
+            so_far["negative"] + F.when(valence < 0, 1 - valence).otherwise(0.0),
+        )
 
-    def weight(sign: int) -> Column:
-        own = F.filter(valences, lambda valence: valence * sign > 0)
-        return F.abs(polarity.array_sum(own)) + F.size(own) + F.when(leaning == sign, emphasis).otherwise(0.0)
+    def finish(found: Column) -> Column:
+        # Opposite valences cancel only up to floating-point noise, which must not attract the emphasis.
+        upward, downward = (F.when(found["total"] * sign > 1e-9, emphasis).otherwise(0.0) for sign in (1, -1))
+        positive, negative = found["positive"] + upward, found["negative"] + downward
+        whole = F.greatest(positive + negative + neutral_words, F.lit(1.0))
+        return F.struct(
+            polarity.normalise(found["total"] + upward - downward).alias("sentiment"),
+            (positive / whole).alias("positive"),
+            (negative / whole).alias("negative"),
+            (1 - (positive + negative) / whole).alias("neutral"),
+        )
 
-    weights = {"positive": weight(1), "negative": weight(-1), "neutral": neutral_words}
-    whole = sum(weights.values())
-    shares = {
-        name: F.coalesce(F.try_divide(part, whole), F.lit(float(name == "neutral")))
-        for name, part in weights.items()
-    }
-    return {"sentiment": polarity.normalise(total + leaning * emphasis), **shares}
+    return F.aggregate(valences, sums(F.lit(0.0), F.lit(0.0), F.lit(0.0)), add, finish)
 
 
-def _boost(neighbour: Column, following: Column) -> Column:
-    step = BOOST + F.when(neighbour["stressed"], CAPITALS).otherwise(0.0)
-    hedges = (neighbour["kind"] == "dampener") | (neighbour["word"].isin("kind", "sort") & (following == "of"))
-    return F.when(neighbour["kind"] == "booster", step).when(hedges, -step).otherwise(0.0)
+def _boost(text: Context, place: Column) -> Column:
+    kind, step = F.get(text.modifier_kinds, place), BOOST + text.emphasis(place)
+    is_kind_of = F.get(text.lowered, place).isin("kind", "sort") & (F.get(text.lowered, place + 1) == "of")
+    return F.when(kind == "booster", step).when((kind == "dampener") | is_kind_of, -step).otherwise(0.0)
 
 
-def _factor(neighbour: Column, following: Column) -> Column:
-    word = neighbour["word"]
-    negates = (neighbour["kind"] == "negator") | word.endswith("n't") | word.isin("no", "nor", "cannot")
+def _factor(text: Context, place: Column) -> Column:
+    word, following = F.get(text.lowered, place), F.get(text.lowered, place + 1)
+    negates = (F.get(text.modifier_kinds, place) == "negator") | word.endswith("n't") | word.isin("no", "nor", "cannot")
     return (
         F.when((word == "never") & following.isin("so", "this"), NEVER_SO)
         .when((word == "without") & (following == "doubt"), 1.0)

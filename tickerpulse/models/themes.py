@@ -5,15 +5,16 @@ are therefore pooled into a document (Mehrotra et al., SIGIR 2013). Pooling is a
 popular ticker's document is only one count per word of the vocabulary.
 """
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.aggregates import count_rows
 from tickerpulse.functions.clock import week_start
+from tickerpulse.models import contexts
 from tickerpulse.models.store import ModelFolder
+from tickerpulse.operators.frames import no_rows
 from tickerpulse.operators.text import one_row_per_word
 from tickerpulse.operators.vocabulary import with_terms
 from tickerpulse.operators.word_table import WordTable
@@ -21,6 +22,9 @@ from tickerpulse.workspace import materialize
 
 _DOCUMENT = ["ticker", "week_start"]
 _RESULT = "ticker string, week_start date, theme int, words array<string>, share double, mentions bigint"
+# Longer documents are scaled down to this many words, or one popular ticker would shape every theme.
+_FULL_WEIGHT = 300
+_WORDS_SHOWN = 8
 
 
 def weekly_themes(
@@ -28,7 +32,7 @@ def weekly_themes(
     listed: WordTable,
     folder: ModelFolder,
     themes: int = 8,
-    vocabulary_size: int = 2000,
+    vocabulary_size: int = 300,
     passes: int = 25,
 ) -> DataFrame:
     """Per ticker, week and `theme`: the theme's leading `words`, its `share`, and the week's `mentions`.
@@ -36,63 +40,34 @@ def weekly_themes(
     A week's shares add up to 1. Weeks in which no word of the vocabulary stands beside the ticker have no
     rows. The folder gets the model, its `vocabulary` and the `themes`.
     """
-    termed = materialize(with_terms(comments, listed).select(week_start("created_est"), "tickers", "terms"))
+    naming = with_terms(comments.where(F.size("tickers") > 0), listed)
+    termed = materialize(naming.select(week_start("created_est"), "tickers", "terms"))
     mentions = one_row_per_word(termed, "tickers", "ticker")
-    counts = materialize(
-        mentions.select(*_DOCUMENT, F.explode("terms").alias("term")).groupBy(*_DOCUMENT, "term").agg(count_rows("uses"))
-    )
-    vocabulary = folder.keep_table(_telling_terms(counts, vocabulary_size), "vocabulary")
+    counts = materialize(contexts.term_counts(mentions, _DOCUMENT))
+    vocabulary = folder.keep_table(contexts.telling_terms(counts, vocabulary_size), "vocabulary")
     size = vocabulary.count()
     if not size:
-        return comments.sparkSession.createDataFrame([], _RESULT)
+        return no_rows(comments.sparkSession, _RESULT)
 
-    documents = materialize(_as_vectors(counts.join(vocabulary, "term"), size))
+    scale = F.least(_FULL_WEIGHT / F.sum("uses").over(Window.partitionBy(*_DOCUMENT)), F.lit(1.0))
+    weights = counts.join(vocabulary, "term").withColumn("weight", F.col("uses") * scale)
+    documents = contexts.as_vectors(weights, _DOCUMENT, size)
     learner = LDA(k=themes, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=1)
     model = folder.keep_model(learner.fit(documents))
-    words = (
-        model.describeTopics(8)
-        .select(F.col("topic").alias("theme"), F.posexplode("termIndices").alias("rank", "index"))
-        .join(vocabulary, "index")
-        .groupBy("theme")
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "term")))["term"].alias("words"))
-    )
     return (
         model.transform(documents)
         .select(*_DOCUMENT, F.posexplode(vector_to_array("topicDistribution")).alias("theme", "share"))
-        .join(folder.keep_table(words, "themes"), "theme")
+        .join(folder.keep_table(_leading_words(model, vocabulary), "themes"), "theme")
         .join(mentions.groupBy(*_DOCUMENT).agg(count_rows("mentions")), _DOCUMENT)
         .select(*_DOCUMENT, "theme", "words", "share", "mentions")
     )
 
 
-def _telling_terms(counts: DataFrame, size: int, min_uses: int = 5) -> DataFrame:
-    """The `size` terms whose use differs most between tickers, each with its `index`.
-
-    A term's evidence is the log-likelihood ratio of its own spread over the tickers against that of all
-    terms, less the Bayesian information criterion's charge for each ticker it needs.
-    """
-    uses = F.sum("uses")
-    tickers = counts.groupBy("ticker").agg(uses.alias("all_uses"))
-    shares = tickers.select("ticker", (F.col("all_uses") / counts.agg(uses).scalar()).alias("share"))
-    gain = F.sum(F.col("uses") * F.log(F.col("uses") / F.col("share"))) - uses * F.log(uses)
-    terms = (
-        counts.groupBy("ticker", "term")
-        .agg(uses.alias("uses"))
-        .join(shares, "ticker")
-        .groupBy("term")
-        .agg(uses.alias("all_uses"), (gain - F.count("ticker") * F.log(uses) / 2).alias("evidence"))
-        .where(F.col("all_uses") >= min_uses)
+def _leading_words(model: LDAModel, vocabulary: DataFrame) -> DataFrame:
+    return (
+        model.describeTopics(_WORDS_SHOWN)
+        .select(F.col("topic").alias("theme"), F.posexplode("termIndices").alias("rank", "index"))
+        .join(vocabulary, "index")
+        .groupBy("theme")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("words"))
     )
-    chosen = terms.orderBy(F.desc("evidence"), "term").limit(size)
-    in_order = chosen.agg(F.sort_array(F.collect_list("term")).alias("terms"))
-    return in_order.select(F.posexplode("terms").alias("index", "term"))
-
-
-def _as_vectors(counts: DataFrame, size: int) -> DataFrame:
-    @F.udf(VectorUDT(), useArrow=True)
-    def to_vector(indices: list[int], values: list[float]) -> SparseVector:
-        return SparseVector(size, indices, values)
-
-    entries = F.array_sort(F.collect_list(F.struct("index", F.col("uses").cast("double").alias("uses"))))
-    pooled = counts.groupBy(*_DOCUMENT).agg(entries.alias("entries"))
-    return pooled.select(*_DOCUMENT, to_vector("entries.index", "entries.uses").alias("features"))

@@ -1,101 +1,107 @@
-"""Word vectors for tickers, and the tickers that are discussed in the most similar words."""
+"""Word vectors for tickers, and the tickers that are discussed in the most similar words.
+
+The vectors are the principal components of positive pointwise mutual information, which is what
+skip-gram training approximates (Levy and Goldberg, NIPS 2014). Unlike skip-grams, it needs only one pass
+of counting over the comments; all further work depends on the number of tickers alone.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Word2Vec
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import PCA, Normalizer, StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.aggregates import count_rows
-from tickerpulse.functions.polarity import array_sum
+from tickerpulse.models import contexts
 from tickerpulse.models.store import ModelFolder
-from tickerpulse.operators.frames import top_per_group, with_columns_once, with_overall_position
+from tickerpulse.operators.frames import no_rows, top_per_group
+from tickerpulse.operators.text import one_row_per_word
+from tickerpulse.operators.vocabulary import with_terms
 from tickerpulse.operators.word_table import WordTable
 from tickerpulse.workspace import materialize
 
+_VECTORS = "ticker string, vector array<double>"
 _NEIGHBOURS = "ticker string, similar_ticker string, similarity double"
+_ROWS_PER_PRODUCT = 256
 
 
 def learn_ticker_vectors(
     comments: DataFrame,
+    listed: WordTable,
     folder: ModelFolder,
-    dimensions: int = 32,
-    min_uses: int = 5,
-    context_words: int = 50_000,
-    passes: int = 3,
+    dimensions: int = 12,
+    context_words: int = 300,
+    min_texts: int = 5,
 ) -> DataFrame:
-    """`ticker` and `vector` for tickers used `min_uses` times, from skip-grams of the texts that name any.
+    """`ticker` and a `vector` of length 1 for the tickers that at least `min_texts` different texts name.
 
-    Pasted texts count once. The model holds the tickers and the `context_words` commonest words, which
-    bounds its size however large the forum's vocabulary grows.
+    Pasted texts count once. The folder gets the tables `vocabulary` and `vectors`.
     """
-    texts = materialize(comments.where(F.size("tickers") > 0).select("tokens", "tickers").distinct())
-
-    def frequent(words: str) -> DataFrame:
-        counts = texts.select(F.explode(words).alias("word")).groupBy("word").agg(count_rows("uses"))
-        return counts.where(F.col("uses") >= min_uses)
-
-    tickers = materialize(frequent("tickers"))
-    if tickers.isEmpty():
-        return tickers.select(F.col("word").alias("ticker"), F.array(F.lit(0.0)).alias("vector"))
-    kept = tickers.union(frequent("tokens").orderBy(F.desc("uses"), "word").limit(context_words))
-    sentences = WordTable.of_words(kept, F.col("word")).keep_known(texts, F.col("tokens"), "sentence")
-    learner = Word2Vec(
-        inputCol="sentence",
-        vectorSize=dimensions,
-        minCount=1,
-        windowSize=8,
-        maxIter=passes,
-        numPartitions=comments.sparkSession.sparkContext.defaultParallelism,
-        seed=1,
-    )
-    vectors = folder.keep_model(learner.fit(sentences)).getVectors()
-    return vectors.join(tickers, "word").select(F.col("word").alias("ticker"), vector_to_array("vector").alias("vector"))
+    naming = with_terms(comments.where(F.size("tickers") > 0), listed)
+    mentions = one_row_per_word(materialize(naming.select("tickers", "terms").distinct()), "tickers", "ticker")
+    counts = materialize(contexts.term_counts(mentions, ["ticker"]))
+    vocabulary = folder.keep_table(contexts.telling_terms(counts, context_words), "vocabulary")
+    regular = mentions.groupBy("ticker").agg(count_rows("texts")).where(F.col("texts") >= min_texts)
+    size = vocabulary.count()
+    profiles = contexts.as_vectors(_associations(counts, vocabulary).join(regular, "ticker"), ["ticker"], size)
+    if profiles.count() < 2:
+        return no_rows(comments.sparkSession, _VECTORS)
+
+    steps = [
+        Normalizer(inputCol="features", outputCol="scaled"),
+        StandardScaler(inputCol="scaled", outputCol="centred", withMean=True, withStd=False),
+        PCA(inputCol="centred", outputCol="reduced", k=min(dimensions, size)),
+        Normalizer(inputCol="reduced", outputCol="vector"),
+    ]
+    vectors = Pipeline(stages=steps).fit(profiles).transform(profiles)
+    return folder.keep_table(vectors.select("ticker", vector_to_array("vector").alias("vector")), "vectors")
 
 
 def nearest_tickers(vectors: DataFrame, top: int = 5, block_size: int = 20_000) -> DataFrame:
-    """Each ticker's `top` neighbours by cosine, after removing the mean vector that all tickers share.
+    """Each ticker's `top` neighbours by the cosine of vectors of length 1.
 
     The search is exact. Tasks multiply their own vectors with one broadcast block of at most `block_size`
     candidates at a time and keep only the best, so pairs never become rows.
     """
-    numbered = materialize(with_overall_position(_centred_unit_vectors(vectors), ["ticker"]))
-    found = vectors.sparkSession.createDataFrame([], _NEIGHBOURS)
-    for first in range(1, numbered.count() + 1, block_size):
-        block = numbered.where(F.col("position").between(first, first + block_size - 1))
-        found = found.union(_best_in_block(numbered, block, top))
+    found, remaining = no_rows(vectors.sparkSession, _NEIGHBOURS), vectors
+    while block := remaining.select("ticker", "vector").orderBy("ticker").take(block_size):
+        names, matrix = map(np.array, zip(*block))
+        found = found.union(_best_in_block(vectors, names, matrix, top))
+        remaining = vectors.where(F.col("ticker") > block[-1].ticker)
     ranked = top_per_group(found, ["ticker"], [F.desc("similarity"), "similar_ticker"], top)
     return ranked.select("ticker", "position", "similar_ticker", "similarity")
 
 
-def _centred_unit_vectors(vectors: DataFrame) -> DataFrame:
-    means = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col")).collect()
-    centre = F.lit([mean for _, mean in sorted(means)]).cast("array<double>")
-    centred = vectors.withColumn("vector", F.zip_with("vector", centre, lambda value, mean: value - mean))
-    measured = with_columns_once(centred, length=F.sqrt(array_sum(F.transform("vector", lambda value: value**2))))
-    return measured.where(F.col("length") > 0).select(
-        "ticker", F.transform("vector", lambda value: value / F.col("length")).alias("vector")
+def _associations(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The `weight` of each term for each ticker beside which it stands more often than by chance."""
+    tickers = counts.groupBy("ticker").agg(F.sum("uses").alias("ticker_uses"))
+    by_chance = F.col("ticker_uses") / counts.agg(F.sum("uses")).scalar() * F.col("term_uses")
+    return (
+        counts.join(vocabulary, "term")
+        .join(tickers, "ticker")
+        .select("ticker", "index", F.log(F.col("uses") / by_chance).alias("weight"))
+        .where(F.col("weight") > 0)
     )
 
 
-def _best_in_block(vectors: DataFrame, block: DataFrame, top: int) -> DataFrame:
-    candidates = block.toPandas().sort_values("ticker")
-    shared = vectors.sparkSession.sparkContext.broadcast((candidates["ticker"].to_numpy(), np.stack(candidates["vector"])))
+def _best_in_block(vectors: DataFrame, names: np.ndarray, matrix: np.ndarray, top: int) -> DataFrame:
+    block = vectors.sparkSession.sparkContext.broadcast((names, matrix))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, matrix = shared.value
+        candidates, candidate_vectors = block.value
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                chunk = batch[start : start + 256]
-                cosines = np.stack(chunk["vector"]) @ matrix.T
+            for start in range(0, len(batch), _ROWS_PER_PRODUCT):
+                chunk = batch[start : start + _ROWS_PER_PRODUCT]
+                cosines = np.clip(np.stack(chunk["vector"]) @ candidate_vectors.T, -1, 1)
                 best = np.argsort(-cosines, axis=1, kind="stable")[:, : top + 1]
                 yield pd.DataFrame(
                     {
                         "ticker": chunk["ticker"].to_numpy().repeat(best.shape[1]),
-                        "similar_ticker": names[best].ravel(),
+                        "similar_ticker": candidates[best].ravel(),
                         "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
                     }
                 )

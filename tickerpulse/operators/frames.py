@@ -2,12 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerpulse.workspace import materialize
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. Unlike `createDataFrame([])`, it starts no Python worker when it is read."""
+    fields = StructType.fromDDL(schema).fields
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for costly values that a filter will test.
 

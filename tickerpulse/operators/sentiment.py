@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import polarity, raw_polarity
-from tickerpulse.functions.text import without_single_characters
+from tickerpulse.functions.text import prose, without_single_characters
 from tickerpulse.operators.frames import with_columns_once
 from tickerpulse.operators.word_table import INLINE_LIMIT, WordTable
 
@@ -44,10 +44,11 @@ def with_plain_sentiment(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     Adds `hits`, `positive_sum`, `negative_sum`, the `strongest` word and `sentiment`.
     """
-    looked_up = _phrase_table(lexicon).look_up(comments, without_single_characters("tokens"), "found")
+    entries = WordTable(lexicon.select(F.col("token").alias("word"), F.struct("token", "valence").alias("value")))
+    looked_up = entries.look_up(comments, without_single_characters("tokens"), "found")
     found = F.col("found")
     by_strength = F.transform(
-        found, lambda hit: F.struct((-F.abs(hit["valence"])).alias("rank"), hit["phrase"].alias("word"))
+        found, lambda hit: F.struct((-F.abs(hit["valence"])).alias("rank"), hit["token"].alias("word"))
     )
     return (
         looked_up.withColumn("found", F.array_compact(found))
@@ -64,17 +65,20 @@ def with_plain_sentiment(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def with_phrase_matches(rows: DataFrame, words: Column, lexicon: DataFrame) -> DataFrame:
-    """Add `matches`: the lexicon's entries in the words, longest first and without overlap."""
-    phrase_lengths = lexicon.agg(F.collect_set(_word_count(F.col("token")))).first()[0]
-    lengths = sorted(phrase_lengths, reverse=True) or [1]
-    looked_up = _phrase_table(lexicon).look_up(rows, polarity.phrases_at_each_word(words, lengths), "matches")
-    return looked_up.withColumn("matches", polarity.leftmost_matches(F.col("matches"), len(lengths)))
+def with_phrase_matches(rows: DataFrame, words: str, lexicon: DataFrame) -> DataFrame:
+    """Add `matches`: the lexicon's entries in the array `words`, longest first and without overlap."""
+    parts = F.split("token", " ")
+    entry = F.struct(F.size(parts).alias("words"), F.col("token").alias("phrase"), "valence")
+    by_first_word = lexicon.groupBy(parts[0].alias("word")).agg(
+        F.sort_array(F.collect_list(entry), asc=False).alias("value")
+    )
+    looked_up = WordTable(by_first_word).look_up(rows, F.col(words), "matches")
+    return looked_up.withColumn("matches", polarity.leftmost_matches(F.col(words), F.col("matches")))
 
 
 def with_idiom_sentiment(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Score so that an idiom's valence replaces its words'. Adds `idioms`, `hits` and `sentiment`."""
-    matched = with_phrase_matches(comments, F.col("tokens"), lexicon.where(F.length("token") > 1))
+    matched = with_phrase_matches(comments, "tokens", lexicon.where(F.length("token") > 1))
     return (
         matched.withColumns(
             {
@@ -97,30 +101,25 @@ def with_raw_text_sentiment(comments: DataFrame, lexicon: DataFrame, modifiers:
     scoring = lexicon.where(F.col("valence") != 0).join(
         modifiers.where(F.col("kind") != "negator"), "token", "left_anti"
     )
-    split = with_columns_once(comments, typed=raw_polarity.raw_words("body"))
-    split = with_columns_once(
-        split, lowered=F.transform("typed", lambda word: F.lower(word)), calm=F.col("body").rlike(r"\p{Ll}")
-    )
-    found = with_phrase_matches(kinds.look_up(split, F.col("lowered"), "kinds"), F.col("lowered"), scoring)
-
-    def describe(word: Column, kind: Column) -> Column:
-        stressed = F.col("calm") & raw_polarity.is_shouted(word)
-        return F.struct(F.lower(word).alias("word"), kind.alias("kind"), stressed.alias("stressed"))
-
-    context = with_columns_once(
-        found, words=F.zip_with("typed", "kinds", describe), first_but=F.array_position("lowered", "but") - 1
+    split = (
+        comments.withColumn("prose", F.coalesce(prose("body"), F.lit("")))
+        .withColumn("typed", raw_polarity.raw_words("prose"))
+        .withColumn("lowered", F.transform("typed", lambda word: F.lower(word)))
     )
-    weighed = with_columns_once(
-        context,
-        valences=F.transform(
-            "matches", lambda match: raw_polarity.valence_in_context(match, F.col("words"), F.col("first_but"))
-        ),
-        emphasis=raw_polarity.punctuation_emphasis("body"),
-        unmatched=F.size("words") - polarity.array_sum(F.col("matches.words")),
+    found = with_phrase_matches(kinds.look_up(split, F.col("lowered"), "kinds"), "lowered", scoring)
+    context = raw_polarity.Context(*map(F.col, ("typed", "lowered", "kinds", "calm", "first_but")))
+    weighed = found.withColumns(
+        {"calm": F.col("prose").rlike(r"\p{Ll}"), "first_but": F.array_position("lowered", "but") - 1}
+    ).withColumns(
+        {
+            "valences": F.transform("matches", lambda match: raw_polarity.valence_in_context(match, context)),
+            "emphasis": raw_polarity.punctuation_emphasis(F.col("prose")),
+            "unmatched": F.size("typed") - polarity.array_sum(F.col("matches.words")),
+        }
     )
     scores = raw_polarity.scores(F.col("valences"), F.col("emphasis"), F.col("unmatched"))
-    return weighed.withColumns(scores).select(
-        *comments.columns, *scores, F.size("matches").cast("bigint").alias("hits")
+    return with_columns_once(weighed, scores=scores).select(
+        *comments.columns, "scores.*", F.size("matches").cast("bigint").alias("hits")
     )
 
 
@@ -159,13 +158,3 @@ def word_balance_scorer(lexicon: DataFrame, limit: int = 10 * INLINE_LIMIT) -> C
         return balance
 
     return make_scorer
-
-
-def _word_count(phrase: Column) -> Column:
-    return F.size(F.split(phrase, " "))
-
-
-def _phrase_table(lexicon: DataFrame) -> WordTable:
-    token = F.col("token")
-    entry = F.struct(token.alias("phrase"), _word_count(token).alias("words"), "valence")
-    return WordTable(lexicon.select(token.alias("word"), entry.alias("value")))

@@ -2,4 +2,7 @@
 
 Jobs that write tables, topics or models also take `work_dir`. Given the same folder again, they continue
 from what they saved there. Without one, they use a new folder below `spark.checkpoint.dir`.
+
+Streaming jobs that wait for late messages take `input_ended`. By default the topics count as complete and
+every result is released. With `input_ended=False`, the last hours stay in the saved state for the next run.
 """

@@ -15,7 +15,7 @@ from tickerpulse.sources.tables import Table
 from tickerpulse.sources.topics import FolderTopic
 from tickerpulse.streaming import monitors, publishers
 from tickerpulse.streaming.quote_feed import QuoteFeed
-from tickerpulse.streaming.runner import run
+from tickerpulse.streaming.runner import run, run_for
 from tickerpulse.workspace import new_folder, unique_name
 
 FIRST_OPEN = dt.datetime(2023, 10, 9, 9, 30)
@@ -78,27 +78,26 @@ def download_final_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.final_bars(Inputs(spark, data_dir).table("quote_downloads"))
 
 
-def quote_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Follow the quote topic to its end, and store every message as nine raw fields."""
+def quote_monitor(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: float | None = None
+) -> DataFrame:
+    """Follow the quote topic to its end, or for some `seconds`, and store every message as nine raw fields."""
     work = work_dir or new_folder(spark, "quote-monitor")
     table = Table(spark, f"{work}/raw_quotes", layouts.RAW_QUOTES).create()
-    run(monitors.quote_monitor(Inputs(spark, data_dir).quote_topic, table.append, f"{work}/progress"))
+    run_for(seconds, monitors.quote_monitor(Inputs(spark, data_dir).quote_topic, table.append, f"{work}/progress"))
     return table.read()
 
 
-def symbol_mention_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Follow the comment topic to its end, and store each mention once with its listing and sentiment."""
+def symbol_mention_monitor(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: float | None = None
+) -> DataFrame:
+    """Follow the comment topic to its end, or for some `seconds`, and store each mention once with its listing."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "mention-monitor")
     table = Table(spark, f"{work}/mentions", layouts.LISTED_MENTIONS).create()
     monitor = monitors.mention_monitor(
-        data.comment_topic,
-        data.table("ticker_symbols"),
-        data.stop_words,
-        data.rules,
-        table.append,
-        f"{work}/progress",
+        data.comment_topic, data.table("ticker_symbols"), data.stop_words, data.rules, table.append, f"{work}/progress"
     )
-    run(monitor)
+    run_for(seconds, monitor)
     return table.read()
 
 

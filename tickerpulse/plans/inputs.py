@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerpulse import schemas
 from tickerpulse.operators import comments, quotes, sentiment, symbols, text
 from tickerpulse.operators.word_table import WordTable
+from tickerpulse.sources.files import Location
 from tickerpulse.sources.scans import use_all_cores
 from tickerpulse.sources.topics import FolderTopic
 
@@ -48,7 +49,9 @@ class Inputs:
 
     @cached_property
     def stop_words(self) -> WordTable:
-        return text.stop_list(self.table("stop_words"))
+        """The folder's own stop list, or an English one if it has none."""
+        has_own = Location(self.spark, self.path("stop_words")).exists()
+        return text.stop_list(self.table("stop_words") if has_own else text.english_stop_words(self.spark))
 
     @cached_property
     def listed(self) -> WordTable:

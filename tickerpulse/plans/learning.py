@@ -62,8 +62,8 @@ def discussion_themes(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def similar_tickers_by_context(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """For each ticker, the five that are discussed in the most similar words."""
-    comments = Inputs(spark, data_dir).current_comments(tickers=True)
-    vectors = ticker_vectors.learn_ticker_vectors(comments, _folder(spark, "ticker-vectors", work_dir))
+    data, folder = Inputs(spark, data_dir), _folder(spark, "ticker-vectors", work_dir)
+    vectors = ticker_vectors.learn_ticker_vectors(data.current_comments(tickers=True), data.listed, folder)
     return ticker_vectors.nearest_tickers(vectors)
 
 

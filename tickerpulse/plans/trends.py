@@ -67,21 +67,25 @@ def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.sentiment_quantiles(Inputs(spark, data_dir).mentions())
 
 
-def stream_trending_hourly(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_trending_hourly(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, input_ended: bool = True
+) -> DataFrame:
     """The ten most discussed symbols of each hour of the comment stream."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "hourly-ranking")
     table = Table(spark, f"{work}/ranking", layouts.HOURLY_RANKING).create()
     stream = live.hourly_ranking(_live_mentions(data), table.append, f"{work}/progress")
-    run(stream, complete_through=latest_event(data.comment_topic))
+    run(stream, complete_through=latest_event(data.comment_topic) if input_ended else None)
     return table.read()
 
 
-def stream_sliding_sentiment(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_sliding_sentiment(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, input_ended: bool = True
+) -> DataFrame:
     """Each symbol's sentiment over 15 minutes of the comment stream, renewed every 5."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "sliding-sentiment")
     table = Table(spark, f"{work}/windows", layouts.SENTIMENT_WINDOWS).create()
     stream = live.sliding_sentiment(_live_mentions(data), table.append, f"{work}/progress")
-    run(stream, complete_through=latest_event(data.comment_topic))
+    run(stream, complete_through=latest_event(data.comment_topic) if input_ended else None)
     return table.read()
 
 
@@ -101,21 +105,25 @@ def stream_ticker_board(spark: SparkSession, data_dir: str, work_dir: str | None
     return table.read().select(*BOARD_COLUMNS)
 
 
-def stream_ticker_bursts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_ticker_bursts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, input_ended: bool = True
+) -> DataFrame:
     """Bursts of unbroken talk about a symbol in the comment stream."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "bursts")
     table = Table(spark, f"{work}/bursts", layouts.BURSTS).create()
     stream = burst_stream(_live_mentions(data), table.append, f"{work}/progress")
-    run(stream, complete_through=latest_event(data.comment_topic))
+    run(stream, complete_through=latest_event(data.comment_topic) if input_ended else None)
     return table.read()
 
 
-def stream_price_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_price_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, input_ended: bool = True
+) -> DataFrame:
     """An alert for each streamed price that jumps by 1 percent, with the talk of the 15 minutes before."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "alerts")
     table = Table(spark, f"{work}/alerts", layouts.PRICE_ALERTS).create()
     stream = price_alert_stream(_live_mentions(data), data.quote_topic, table.append, f"{work}/progress")
-    run(stream, complete_through=latest_event(data.comment_topic, data.quote_topic))
+    run(stream, complete_through=latest_event(data.comment_topic, data.quote_topic) if input_ended else None)
     return table.read()
 
 

@@ -27,6 +27,17 @@ from tickerpulse.streaming.runner import Stream
 from tickerpulse.workspace import temporary_table
 
 
+def main_job(
+    comment_topic: Topic, quote_topic: Topic, stop_words: WordTable, rules: WordTable, sink: Sink, folder: str
+) -> list[Stream]:
+    """The `fact_stream` and the `quarantine_stream`. Their progress and the quarantine lie in `folder`."""
+    quarantine = Table(comment_topic.spark, f"{folder}/quarantine", layouts.REJECTED_MESSAGES).create()
+    return [
+        fact_stream(comment_topic, quote_topic, stop_words, rules, sink, f"{folder}/progress/matching"),
+        quarantine_stream(comment_topic, quote_topic, quarantine.append, f"{folder}/progress/quarantine"),
+    ]
+
+
 def fact_stream(
     comment_topic: Topic,
     quote_topic: Topic,

@@ -126,8 +126,10 @@ def run(*streams: Stream, complete_through: dt.datetime | None = None) -> list[R
         return started.reports()
 
 
-def run_for(seconds: float, *streams: Stream) -> list[Report]:
-    """Follow the input for a while, then finish the work that is pending and stop."""
+def run_for(seconds: float | None, *streams: Stream) -> list[Report]:
+    """Follow the input for so many seconds, if any, then finish the work that is pending and stop."""
+    if not seconds:
+        return run(*streams)
     with running(*streams) as started:
         started.wait(seconds)
         followed = started.reports()
