@@ -1,8 +1,12 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tests import made_up, odd_tables
+from tickerpulse.plans.inputs import Inputs
 from tickerpulse.session import build_session
 
 
@@ -23,6 +27,34 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample data in its three sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dirs(spark, tmp_path_factory) -> dict[str, Path]:
+    """Complete folders of input tables: the 'sample' data, small tables of 'odd' rows, and 'empty' ones."""
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
+    odd_tables.write(odd)
+    for table in made_up.TABLES:
+        made_up.add_rows(empty, table, [])
+    return {"sample": Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", "odd": odd, "empty": empty}
+
+
+@pytest.fixture(scope="session")
+def words(spark, tmp_path_factory) -> Inputs:
+    """The stop words, symbols, lexicon and modifiers of `made_up`."""
+    folder = tmp_path_factory.mktemp("words")
+    made_up.add_word_tables(folder)
+    return Inputs(spark, folder)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start a check for each selected case of a parametrized test, since one small job leaves most cores idle.
+
+    Gives the futures by the case's parameters.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(test: Callable, check: Callable) -> dict[frozenset, Future]:
+        cases = [item.callspec.params for item in request.session.items if item.function is test]
+        return {frozenset(case.values()): pool.submit(check, **case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

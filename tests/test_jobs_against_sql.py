@@ -1,4 +1,4 @@
-"""Every exactly defined job returns what its SQL statement returns."""
+"""Every exactly defined job returns what its SQL statement returns: on sample data, odd rows and no rows."""
 
 import pytest
 
@@ -9,7 +9,21 @@ from tickerpulse.plans.catalog import JOBS
 STATED = [name for name in JOBS if name in sql.names()]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dirs, side_by_side):
+    def compare(name: str, data: str) -> int:
+        return assert_matches_sql(JOBS[name](spark, str(data_dirs[data])), name, data_dirs[data])
+
+    return side_by_side(test_job_matches_its_statement, compare)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert assert_matches_sql(JOBS[name](spark, str(data_dir)), name, data_dir) > 0
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+def test_job_matches_its_statement(comparisons, name, data):
+    rows = comparisons[frozenset({name, data})].result()
+    assert rows > 0 or data == "empty"
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_other_jobs_give_no_rows_without_input(spark, data_dirs, name):
+    assert JOBS[name](spark, str(data_dirs["empty"])).collect() == []

@@ -24,7 +24,7 @@ NEUTRAL_BAND = 0.05
 
 def normalise(total: Column) -> Column:
     """Squash a sum of valences into the range from -1 to 1, to four decimals."""
-    # `round` takes every double through its decimal text. Adding zero turns -0.0 into 0.0.
+    # `F.round()` takes every double through its decimal text. Adding zero turns -0.0 into 0.0.
     return F.rint(total / F.sqrt(total * total + ALPHA) * 10_000) / 10_000 + 0.0
 
 
@@ -88,13 +88,15 @@ def leftmost_matches(words: Column, candidates: Column) -> Column:
             found = F.array_join(F.slice(words, place + 1, entry["words"]), " ")
             return (entry["words"] == 1) | (found == entry["phrase"])
 
-        return F.when(phrases.isNotNull(), F.struct(F.get(F.filter(phrases, fits), 0).alias("entry"), place.alias("at")))
+        longest = F.get(F.filter(phrases, fits), 0)
+        return F.when(phrases.isNotNull(), F.struct(longest.alias("entry"), place.alias("place")))
 
     def take_if_free(taken: Column, found: Column) -> Column:
-        last, entry = F.try_element_at(taken, F.lit(-1)), found["entry"]
-        match = F.struct(*[entry[name].alias(name) for name in ("phrase", "words", "valence")], found["at"].alias("place"))
-        return F.when(found["at"] < last["place"] + last["words"], taken).otherwise(F.concat(taken, F.array(match)))
+        last = F.try_element_at(taken, F.lit(-1))
+        overlaps = found["place"] < last["place"] + last["words"]
+        match = found["entry"].withField("place", found["place"])
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(match)))
 
     fitting = F.filter(F.transform(candidates, longest_fitting), lambda found: found["entry"].isNotNull())
-    none = F.array().cast("array<struct<phrase string, words int, valence double, place int>>")
+    none = F.array().cast("array<struct<words int, phrase string, valence double, place int>>")
     return F.aggregate(fitting, none, take_if_free)

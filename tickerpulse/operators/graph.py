@@ -72,10 +72,6 @@ def _chebyshev_weights(radius: float, tolerance: float) -> list[float]:
     return weights
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
     least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
@@ -93,5 +89,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other."""
-    nodes = _both_ways(edges).groupBy("node").agg(count_rows("links"), F.bool_or(F.expr("neighbour < node")).alias("leaf"))
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg(count_rows("links"), F.bool_or("is_high").alias("leaf"))
     return nodes.where(F.col("leaf") & (F.col("links") > 1)).isEmpty()

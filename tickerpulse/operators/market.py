@@ -44,6 +44,19 @@ def match_coverage(mentions: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def look_back_coverage(
+    mentions: DataFrame, bars: DataFrame, look_backs: Sequence[int] = (30, 60, 120, 300, 900)
+) -> DataFrame:
+    """Per ticker and look-back in seconds: how many mentions in trading hours get a quote, and how old it is."""
+    priced = with_last_known_price(mentions.where(clock.is_trading_time("created_est")), bars)
+    age = F.when(F.col("age_seconds") <= F.col("look_back"), F.col("age_seconds"))
+    return (
+        priced.withColumn("look_back", F.explode(F.lit(list(look_backs))))
+        .groupBy("ticker", "look_back")
+        .agg(count_rows("mentions"), F.count(age).alias("matched"), F.avg(age).alias("mean_age_seconds"))
+    )
+
+
 def forward_returns(mentions: DataFrame, bars: DataFrame, horizons: Sequence[int] = (5, 30, 60)) -> DataFrame:
     """For each mention with a current price, and each horizon in minutes: the price then, and the return."""
     bars = _price_table(bars)
@@ -84,13 +97,8 @@ def lagged_correlations(mentions: DataFrame, bars: DataFrame, max_lag: int = 3,
         .withColumn("lag_hours", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))))
         .withColumn("period_start", clock.shift("hour", F.col("lag_hours") * HOUR))
     )
-    returns = (
-        prices.candles(bars, ("hour",))
-        .where(F.col("bars") >= 2)
-        .withColumn("return", F.col("close") / F.col("open") - 1)
-    )
     return (
-        moods.join(returns, ["ticker", "period_start"])
+        moods.join(prices.open_to_close_returns(bars, "hour"), ["ticker", "period_start"])
         .groupBy("ticker", "lag_hours")
         .agg(count_rows("pairs"), aggregates.correlation("mean_sentiment", "return"))
         .where(F.col("pairs") >= min_pairs)
@@ -99,16 +107,55 @@ def lagged_correlations(mentions: DataFrame, bars: DataFrame, max_lag: int = 3,
 
 def overnight_talk(mentions: DataFrame, bars: DataFrame) -> DataFrame:
     """Each overnight price gap with the mentions made between the close and the next open."""
-    gaps = materialize(prices.overnight_gaps(bars))
-    nights = gaps.withColumn("day", F.explode(F.sequence(clock.slot("close_time", DAY), clock.slot("open_time", DAY))))
-    talk = (
-        mentions.withColumn("day", clock.slot("created_est", DAY))
-        .join(nights, ["ticker", "day"])
-        .where((F.col("created_est") > F.col("close_time")) & (F.col("created_est") < F.col("open_time")))
-        .groupBy("ticker", "open_date")
-        .agg(count_rows("mentions"), mean_sentiment())
+    return _with_talk_between(prices.overnight_gaps(bars), "close_time", "open_time", mentions, DAY)
+
+
+def outage_talk(mentions: DataFrame, bars: DataFrame, min_seconds: int = 10 * MINUTE) -> DataFrame:
+    """Each of the `prices.outages` with the mentions made while it lasted."""
+    return _with_talk_between(prices.outages(bars, min_seconds), "last_bar", "next_bar", mentions, HOUR)
+
+
+def spike_reactions(spikes: DataFrame, bars: DataFrame, max_offset: int = 2) -> DataFrame:
+    """The returns of the hours around each of the `trends.spikes`, and their excess over the mean of all tickers."""
+    returns = materialize(prices.open_to_close_returns(bars, "hour"))
+    whole_market = returns.groupBy("period_start").agg(F.avg("return").alias("market_return"))
+    return (
+        spikes.withColumn("offset_hours", F.explode(F.sequence(F.lit(-max_offset), F.lit(max_offset))))
+        .withColumn("period_start", clock.shift("hour_start", F.col("offset_hours") * HOUR))
+        .join(returns, ["ticker", "period_start"])
+        .join(whole_market, "period_start")
+        .select(
+            "ticker",
+            "hour_start",
+            "offset_hours",
+            "mentions",
+            "mean_sentiment",
+            F.col("return").alias("hour_return"),
+            (F.col("return") - F.col("market_return")).alias("excess_return"),
+        )
+    )
+
+
+def overnight_backtest(mentions: DataFrame, bars: DataFrame, min_mentions: int = 3) -> DataFrame:
+    """Per date, the return of holding tickers from open to close in the direction of their overnight mood.
+
+    All positions weigh the same and trading is free. `market_return` is that of buying all of `tickers`.
+    """
+    bars = _price_table(bars)
+    days = prices.open_to_close_returns(bars, "day").withColumn("open_date", clock.date_of("period_start"))
+    side = F.when(F.col("mentions") >= min_mentions, verdict(F.round("mean_sentiment", 6))).otherwise(0)
+    return (
+        overnight_talk(mentions, bars)
+        .join(days, ["ticker", "open_date"])
+        .groupBy("open_date")
+        .agg(
+            count_rows("tickers"),
+            F.count_if(side == 1).alias("bought"),
+            F.count_if(side == -1).alias("sold"),
+            F.avg(F.when(side != 0, side * F.col("return"))).alias("strategy_return"),
+            F.avg("return").alias("market_return"),
+        )
     )
-    return gaps.join(talk, ["ticker", "open_date"], "left").fillna(0, "mentions")
 
 
 def daily_buzz(mentions: DataFrame, bars: DataFrame) -> DataFrame:
@@ -146,5 +193,20 @@ def pair_correlations(pairs: DataFrame, bars: DataFrame, min_together: int = 5,
     )
 
 
+def _with_talk_between(spans: DataFrame, start: str, end: str, mentions: DataFrame, slot_length: int) -> DataFrame:
+    """Add `mentions` and `mean_sentiment` of the talk strictly between the times `start` and `end` of each span."""
+    spans = materialize(spans)
+    covered = matching.slots_covering(clock.to_seconds(start), clock.to_seconds(end), slot_length)
+    talk = (
+        mentions.withColumn("slot", clock.slot("created_est", slot_length))
+        .join(spans.withColumn("slot", covered), ["ticker", "slot"])
+        .where((F.col("created_est") > F.col(start)) & (F.col("created_est") < F.col(end)))
+        .groupBy("ticker", start)
+        .agg(count_rows("mentions"), mean_sentiment())
+    )
+    counted = spans.join(talk, ["ticker", start], "left").fillna(0, "mentions")
+    return counted.select(*spans.columns, "mentions", "mean_sentiment")
+
+
 def _price_table(bars: DataFrame) -> DataFrame:
     return materialize(bars.select("ticker", "datetime", "quote"))

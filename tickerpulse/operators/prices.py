@@ -92,13 +92,33 @@ def overnight_gaps(bars: DataFrame) -> DataFrame:
     )
 
 
+def outages(bars: DataFrame, min_seconds: int) -> DataFrame:
+    """Pauses of `min_seconds` or more between a ticker's bars in one day's trading hours, with the `move` across."""
+    same_day = Window.partitionBy("ticker", clock.date_of("datetime")).orderBy("datetime")
+    pauses = bars.where(clock.is_trading_time("datetime")).select(
+        "ticker",
+        F.lag("datetime").over(same_day).alias("last_bar"),
+        F.col("datetime").alias("next_bar"),
+        (F.col("quote") / F.lag("quote").over(same_day) - 1).alias("move"),
+    )
+    measured = pauses.withColumn("seconds", clock.seconds_between("last_bar", "next_bar"))
+    return measured.where(F.col("seconds") >= min_seconds)
+
+
+def open_to_close_returns(bars: DataFrame, unit: str) -> DataFrame:
+    """`ticker`, `period_start` and `return` of the candles that have at least two bars."""
+    moved = candles(bars, (unit,)).where(F.col("bars") >= 2)
+    return moved.select("ticker", "period_start", (F.col("close") / F.col("open") - 1).alias("return"))
+
+
 def period_returns(bars: DataFrame, length: int) -> DataFrame:
     """The close-to-close `return` of each `period` of `length` seconds that directly follows another."""
     closes = bars.groupBy("ticker", clock.slot("datetime", length).alias("period")).agg(
         F.max_by("quote", "datetime").alias("close")
     )
+    this_and_next = F.expr("stack(2, period, close, NULL, period + 1, NULL, close) AS (period, now, before)")
     return (
-        closes.select("ticker", F.expr("stack(2, period, close, NULL, period + 1, NULL, close) AS (period, now, before)"))
+        closes.select("ticker", this_and_next)
         .groupBy("ticker", "period")
         .agg((F.max("now") / F.max("before") - 1).alias("return"))
         .where(F.isnotnull("return"))

@@ -107,9 +107,10 @@ def shared_audiences(
     )
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b"))
+    similarity = F.least(both / either, F.lit(1.0)).alias("similarity")
     return (
         proposed.join(audiences.toDF("ticker_a", "authors_a", "sketch_a"), "ticker_a")
         .join(audiences.toDF("ticker_b", "authors_b", "sketch_b"), "ticker_b")
-        .select("ticker_a", "ticker_b", "authors_a", "authors_b", F.least(both / either, F.lit(1.0)).alias("similarity"))
+        .select("ticker_a", "ticker_b", "authors_a", "authors_b", similarity)
         .where(F.col("similarity") >= min_similarity)
     )

@@ -33,6 +33,27 @@ def trending(
     )
 
 
+def trending_by_authors(mentions: DataFrame, top: int = 10) -> DataFrame:
+    """The `top` tickers of each day when every account has one voice, however much it posts.
+
+    `mean_sentiment` is the mean of the authors' own means. `loudest_share` is the part of the `mentions`
+    that the most active author wrote. Mentions without an author are left out.
+    """
+    voices = (
+        mentions.where(F.isnotnull("author"))
+        .groupBy(clock.date_of("created_est").alias("mention_date"), "ticker", "author")
+        .agg(count_rows("mentions"), F.avg("sentiment").alias("sentiment"))
+    )
+    tickers = voices.groupBy("mention_date", "ticker").agg(
+        count_rows("authors"),
+        F.sum("mentions").alias("mentions"),
+        (F.max("mentions") / F.sum("mentions")).alias("loudest_share"),
+        mean_sentiment(),
+    )
+    ranked = top_per_group(tickers, ["mention_date"], [F.desc("authors"), "ticker"], top)
+    return ranked.select("mention_date", "position", *tickers.columns[1:])
+
+
 def hourly_series(mentions: DataFrame) -> DataFrame:
     """Each ticker's hours from its first mention to its last, silent ones included, with 24-hour figures."""
     in_order = Window.partitionBy("ticker").orderBy("hour")

@@ -47,13 +47,7 @@ def decode(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
         _objects=F.from_json(bracketed, f"array<struct<{schemas.as_text(fields)}>>", _STRICT_JSON),
         _written=F.when(may_be_reformatted, _members_as_written(text)),
     ).selectExpr("*", "IF(size(_objects) = 1, _objects[0], NULL) AS _members")
-    as_written = [
-        f"""CASE WHEN _written IS NULL OR _members.{name} IS NULL THEN _members.{name}
-                 ELSE coalesce(get(_written.texts, int(array_position(_written.names, '"{name}"')) - 1), _members.{name})
-            END AS {name}"""
-        for name in fields
-    ]
-    return parsed.selectExpr(*messages.columns, *as_written, "_members IS NULL AS malformed")
+    return parsed.selectExpr(*messages.columns, *map(_member_sql, fields), "_members IS NULL AS malformed")
 
 
 def peek(member: str) -> Column:
@@ -75,6 +69,13 @@ def rejected(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("status") != OK).select("msg_offset", "value", "status")
 
 
+def _member_sql(name: str) -> str:
+    """The member from `_members_as_written` where that has it, and otherwise as it was parsed."""
+    parsed = f"_members.{name}"
+    written = f"""get(_written.texts, int(array_position(_written.names, '"{name}"')) - 1)"""
+    return f"IF({parsed} IS NULL, NULL, coalesce({written}, {parsed})) AS {name}"
+
+
 def _members_as_written(message: Column) -> Column:
     """The quoted `names` of a message's members, last first, and the `texts` of those that are no string.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerpulse.operators import co_mentions, market, prices
+from tickerpulse.operators import co_mentions, market, prices, trends
 from tickerpulse.plans.inputs import Inputs
 
 
@@ -28,6 +28,18 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.match_coverage(data.mentions(scored=False), data.bars())
 
 
+def look_back_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a shorter or longer look-back than one minute would gain in matches and lose in freshness."""
+    data = Inputs(spark, data_dir)
+    return market.look_back_coverage(data.mentions(scored=False), data.bars())
+
+
+def quote_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Halts and feed failures: ten minutes or more without a quote, with the talk and the price move meanwhile."""
+    data = Inputs(spark, data_dir)
+    return market.outage_talk(data.mentions(), data.bars())
+
+
 def mention_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price moved 5, 30 and 60 minutes after each mention."""
     data = Inputs(spark, data_dir)
@@ -61,6 +73,18 @@ def overnight_sentiment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.overnight_talk(data.mentions(), data.bars())
 
 
+def overnight_sentiment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading each day on the mood of the night before would have returned, beside the market."""
+    data = Inputs(spark, data_dir)
+    return market.overnight_backtest(data.mentions(), data.bars())
+
+
+def spike_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the price moved against the market in the hours before, during and after each spike of talk."""
+    data = Inputs(spark, data_dir)
+    return market.spike_reactions(trends.spikes(data.mentions()), data.bars())
+
+
 def daily_buzz_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's daily talk and disagreement beside its return, volatility and drawdown."""
     data = Inputs(spark, data_dir)

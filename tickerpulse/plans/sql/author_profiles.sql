@@ -1,6 +1,7 @@
 -- uses: symbol_mentions
 WITH pauses AS (
-    SELECT *, date_diff('second', lag(created_est) OVER (PARTITION BY author ORDER BY created_est), created_est) AS pause
+    SELECT *,
+           date_diff('second', lag(created_est) OVER (PARTITION BY author ORDER BY created_est), created_est) AS pause
     FROM scored_comments WHERE author IS NOT NULL
 ), focus AS (
     SELECT author, sum(n)::BIGINT AS named, count(*) AS different, first(ticker ORDER BY n DESC, ticker) AS top_ticker

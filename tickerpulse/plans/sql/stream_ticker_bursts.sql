@@ -1,6 +1,7 @@
 -- uses: symbol_mention_monitor
 WITH pauses AS (
-    SELECT *, date_diff('second', lag(created_est) OVER (PARTITION BY symbol ORDER BY created_est), created_est) AS pause
+    SELECT *,
+           date_diff('second', lag(created_est) OVER (PARTITION BY symbol ORDER BY created_est), created_est) AS pause
     FROM symbol_mention_monitor
 )
 SELECT symbol, min(created_est) AS first_at, max(created_est) AS last_at, count(*) AS mentions,

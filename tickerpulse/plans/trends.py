@@ -38,6 +38,11 @@ def trending_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trending(Inputs(spark, data_dir).mentions())
 
 
+def trending_by_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten tickers that most people discuss each day, which no single account can push up."""
+    return trends.trending_by_authors(Inputs(spark, data_dir).mentions())
+
+
 def ticker_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless hourly series of mentions and sentiment per ticker, with 24-hour moving figures."""
     return trends.hourly_series(Inputs(spark, data_dir).mentions())

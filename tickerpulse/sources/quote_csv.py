@@ -1,9 +1,12 @@
 """The watched folder of quote CSV files: `<yyyyMMdd>/<number>.csv`, possibly below a collector's name."""
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,35 +87,37 @@ class QuoteFolder:
         )
 
     def restore(self, archive: DataFrame) -> None:
-        """Put archived files, rows of `file_path` and `content`, back in place. Existing files stay."""
-        root = str(self.folder)
+        """Put archived files, rows of `file_path` and `content`, back in place. Existing files stay.
 
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            from urllib.parse import quote
-            from uuid import uuid4
-
-            from pyarrow import fs
+        The tasks write them, each under a hidden name first.
+        """
+        root = quote(str(self.folder).replace("s3a:", "s3:", 1), safe=":/@")
 
-            system, base = fs.FileSystem.from_uri(quote(root.replace("s3a:", "s3:", 1), safe=":/@"))
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, base = fs.FileSystem.from_uri(root)
             for batch in batches:
                 for path, content in zip(*batch.to_pydict().values()):
-                    if ".." in path.split("/"):
-                        raise ValueError(f"archived path {path!r} leaves the folder")
                     target = f"{base}/{path}"
                     if system.get_file_info(target).type == fs.FileType.NotFound:
                         folder = target.rpartition("/")[0]
-                        unfinished = f"{folder}/_{uuid4().hex}"
+                        unfinished = f"{folder}/_{uuid.uuid4().hex}"
                         system.create_dir(folder)
                         with system.open_output_stream(unfinished) as file:
                             file.write(content.encode())
                         system.move(unfinished, target)
             yield from ()
 
-        files = archive.select("file_path", "content").mapInArrow(write_files, "file_path string")
-        files.write.format("noop").mode("append").save()
+        files = archive.select(_safe_path("file_path").alias("path"), "content")
+        files.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
 
     @staticmethod
     def _load(reader, paths: str | list[str]) -> DataFrame:
         options = {**DIALECT, "header": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
         rows = reader.schema(schemas.as_text(schemas.QUOTE_FIELDS)).options(**options).csv(paths)
         return rows.select("*", F.col("_metadata.file_path").alias("origin"))
+
+
+def _safe_path(path: str) -> Column:
+    """The path percent-encoded. So is a leading `_` or `.`, which would hide a folder or lead out of it."""
+    encoded = F.replace(F.url_encode(path), F.lit("%2F"), F.lit("/"))
+    return F.regexp_replace(F.regexp_replace(encoded, r"(^|/)_", "$1%5F"), r"(^|/)\.", "$1%2E")

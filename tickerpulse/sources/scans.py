@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 def use_all_cores(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Spread a scan that has few partitions; a large one is left as it is.
 
-    A stream has no size, so it is judged by `sized_like`, a batch scan of the same files.
+    A stream has no size, so `sized_like`, a batch scan of the same files, stands in for it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = (rows if sized_like is None else sized_like).rdd.getNumPartitions()

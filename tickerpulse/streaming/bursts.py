@@ -58,9 +58,8 @@ def burst_stream(
 
 
 def _with_authors(bursts: DataFrame, author_runs: DataFrame) -> DataFrame:
-    hours = bursts.select(
-        "symbol", "first_at", "last_at", slots_covering(to_seconds("first_at"), to_seconds("last_at"), HOUR).alias("hour")
-    )
+    covered = slots_covering(to_seconds("first_at"), to_seconds("last_at"), HOUR)
+    hours = bursts.select("symbol", "first_at", "last_at", covered.alias("hour"))
     authors = (
         author_runs.select("symbol", "author", F.col("first_at").alias("at"), slot("first_at", HOUR).alias("hour"))
         .join(hours, ["symbol", "hour"])

@@ -52,7 +52,12 @@ class EventClock:
         """Add `event_time`, taken from the column `time`, with a watermark `lateness` seconds behind."""
         tick = F.timestamp_seconds(F.col("tick") + (self._reach + lateness + _AHEAD))
         ticks = self._ticks.select(tick.alias("_tick"), tick.alias(EVENT_TIME))
-        mixed = rows.withColumn(EVENT_TIME, to_event_time(time)).unionByName(ticks, allowMissingColumns=True)
+        # A batch without ticks is planned without their nulls, and saved state may not change its nullability.
+        nullable = {
+            field.name: F.when(F.isnotnull(time), F.col(field.name)) for field in rows.schema if not field.nullable
+        }
+        timed = rows.withColumns({**nullable, EVENT_TIME: to_event_time(time)})
+        mixed = timed.unionByName(ticks, allowMissingColumns=True)
         # A filter that did not name the event time would be pushed in front of the watermark.
         is_tick = F.col(EVENT_TIME).eqNullSafe(F.col("_tick"))
         return mixed.withWatermark(EVENT_TIME, f"{lateness} seconds").where(~is_tick).drop("_tick")

@@ -42,9 +42,8 @@ def mention_monitor(
     symbol_rows = read_symbols(comment_topic.spark, symbol_list)
     tokenised = with_tokens(comments.valid_comments(comment_topic.stream()), stop_words)
     scored = with_sentiment(symbols.naming_any(tokenised, symbols.listed_tickers(symbol_rows)), rules)
-    keyed = scored.select(
-        "msg_offset", fingerprint(*COMMENT_FIELDS).alias("comment_key"), *COMMENT_FIELDS, "final", "tickers", "sentiment"
-    )
+    key = fingerprint(*COMMENT_FIELDS).alias("comment_key")
+    keyed = scored.select("msg_offset", key, *COMMENT_FIELDS, "final", "tickers", "sentiment")
     distinct = first_comments(keyed, ["comment_key"], forget_after)
     mentions = symbols.mentions_with_listing(distinct, materialize(symbols.listings(symbol_rows)))
     shown = mentions.select(*COMMENT_FIELDS, "final", "symbol", "name", "sector", "venue", "sentiment")
