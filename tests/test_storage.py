@@ -49,7 +49,8 @@ def test_a_rewrite_touches_only_its_partitions_and_may_empty_them(table, rows):
     assert_rows(table.read(), [("a", 2), ("c", 1)])
 
 
-def test_an_interrupted_rewrite_is_completed_once(table, rows, monkeypatch):
+@pytest.mark.parametrize("go_on", [Table.create, lambda table: table.rewrite([("b",)], lambda stored: stored)])
+def test_an_interrupted_rewrite_is_completed_once(table, rows, monkeypatch, go_on):
     def fail(*_arguments):
         raise OSError("lost")
 
@@ -57,7 +58,8 @@ def test_an_interrupted_rewrite_is_completed_once(table, rows, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(table, "replace_partitions", fail)
         table.upsert(rows(("a", 2)), lambda stored, new: stored.union(new))
-    assert_rows(table.create().read(), [("a", 1), ("a", 2), ("b", 1)])
+    go_on(table)
+    assert_rows(table.read(), [("a", 1), ("a", 2), ("b", 1)])
     table.replace_partitions(rows(("a", 3)))
     assert_rows(table.create().read(), [("a", 3), ("b", 1)])
 

@@ -144,6 +144,17 @@ def test_early_matches_come_at_once_and_only_once(scene):
     assert scene.matches() == [("10:04:59", "10:04:10")]
 
 
+def test_early_matches_forget_what_the_lateness_has_passed(scene):
+    scene.comments("10:00:30", "10:59:00", "14:00:00", body="ZORQ")
+    scene.quotes("10:00:00", "14:00:00")
+    stream = early_match_stream(*scene.topics, scene.data.stop_words, scene.sink, scene.progress, lanes=1)
+    query = stream.start(follow=False)
+    query.awaitTermination()
+    assert len(scene.emitted) == 2
+    # Only the last comment and quote remain: one of them in each dedup step, and both in the join.
+    assert sorted(step.numRowsTotal for step in query.lastProgress.stateOperators) == [1, 1, 1, 1, 1, 2]
+
+
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_early_matches_are_the_facts_with_any_fitting_quote(spark, data_dirs, data):
     matches = results.match_any_quote(spark, str(data_dirs[data]))

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import frame
-from tickerpulse.operators import sentiment, symbols, text
+from tickerpulse.operators import sentiment, symbols, text, vocabulary
 from tickerpulse.operators.word_table import WordTable
 from tickerpulse.plans.inputs import Inputs
 
@@ -41,6 +41,12 @@ def test_mentions_do_not_depend_on_whether_the_word_tables_are_joined(spark, dat
     assert_rows(sentiment.with_sentiment(naming, rules), data.deliveries(tickers=True, scored=True))
 
 
+def test_propagation_does_not_depend_on_how_much_of_the_vocabulary_is_joined(spark, data_dirs):
+    data = Inputs(spark, data_dirs["odd"])
+    valences = vocabulary.propagate_valences(data.current_comments(), data.table("sentiment_lexicon"), inline_limit=10)
+    assert_matches_sql(valences, "lexicon_propagation", data_dirs["odd"])
+
+
 def test_a_stream_refuses_a_word_table_that_is_too_large(spark, data_dirs):
     data = Inputs(spark, data_dirs["odd"])
     bodies = data.comment_topic.stream().select(F.col("value").cast("string").alias("body"))

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.aggregates import count_rows
-from tickerpulse.functions.polarity import array_sum
 from tickerpulse.functions.text import without_single_characters
 from tickerpulse.operators.vocabulary import with_labels
-from tickerpulse.operators.word_table import WordTable
+from tickerpulse.operators.word_table import with_word_sums
 from tickerpulse.workspace import materialize
 
 # MLlib sends all weights to every task. Beyond this many words they stay in a table instead.
@@ -29,7 +28,8 @@ def fit_word_weights(
     The weights minimise the squared errors plus `penalty` times the squared weights, with no intercept.
     """
     words = without_single_characters(F.array_distinct("tokens")).alias("words")
-    examples = materialize(with_labels(comments, labels).select(words, F.col("label").cast("double")))
+    text_id = F.monotonically_increasing_id().alias("text_id")
+    examples = materialize(with_labels(comments, labels).select(text_id, words, F.col("label").cast("double")))
     vocabulary = materialize(
         examples.select(F.explode("words").alias("token"), "label")
         .groupBy("token")
@@ -78,10 +78,9 @@ def _fit_as_table(
         if (squares or 0.0) / penalty <= tolerance * loss:
             return state.select("token", "weight")
         state = state.withColumn("direction", scaled + progress / previous * direction)
-        directions = WordTable(state.select(F.col("token").alias("word"), direction.alias("value")))
+        directions = state.select(F.col("token").alias("word"), direction.alias("value"), "comments")
         responses = (
-            directions.look_up(examples, F.col("words"), "values")
-            .select("words", array_sum(F.array_compact("values")).alias("predicted"))
+            with_word_sums(examples, "words", directions, "predicted")
             .select(F.explode("words").alias("token"), "predicted")
             .groupBy("token")
             .agg(F.sum("predicted").alias("response"))

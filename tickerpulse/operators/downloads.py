@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import clock
+from tickerpulse.operators.frames import first_per_group
 from tickerpulse.workspace import materialize
 
 PRICE_FIELDS = ("open", "high", "low", "close", "adj_close")
@@ -84,12 +85,13 @@ def load_with_ticker_marks(downloads: DataFrame, stored: DataFrame) -> DataFrame
     Only the first poll that shows a bar can load it, and it does unless an earlier poll has shown a later
     bar of that ticker. `recovered` flags the bars that one shared mark would have lost.
     """
-    first_showing = F.min(F.struct("polled_at", (-F.col("close")).alias("negated")))
-    shown = materialize(
+    bar = ["run_date", "ticker", "datetime"]
+    revisions = (
         unpivot(with_run_date(downloads))
-        .groupBy("run_date", "ticker", "datetime")
-        .agg(first_showing["polled_at"].alias("polled_at"), (-first_showing["negated"]).alias("quote"))
+        .groupBy(*bar, F.col("close").alias("quote"))
+        .agg(F.min("polled_at").alias("polled_at"))
     )
+    shown = materialize(first_per_group(revisions, bar, ["polled_at", F.desc("quote")]))
     own_marks = stored.groupBy("run_date", "ticker").agg(F.max("datetime").alias("own_mark"))
     shared_marks = (
         shown.groupBy("run_date", "polled_at")
@@ -103,7 +105,7 @@ def load_with_ticker_marks(downloads: DataFrame, stored: DataFrame) -> DataFrame
         .join(own_marks, ["run_date", "ticker"], "left")
         .where(~F.col("overtaken") & (F.col("datetime") > F.greatest(_opening(), "own_mark")))
         .join(shared_marks, "polled_at")
-        .select(*shown.columns, (F.col("datetime") <= F.col("shared_mark")).alias("recovered"))
+        .select(*bar, "polled_at", "quote", (F.col("datetime") <= F.col("shared_mark")).alias("recovered"))
     )
 
 

@@ -1,6 +1,6 @@
 """The words of the forum: how common they are, what they are tied to, and where matching misleads."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import text
@@ -8,7 +8,7 @@ from tickerpulse.functions.aggregates import count_rows
 from tickerpulse.functions.polarity import array_sum, verdict
 from tickerpulse.operators.frames import top_per_group
 from tickerpulse.operators.text import one_row_per_word
-from tickerpulse.operators.word_table import WordTable
+from tickerpulse.operators.word_table import INLINE_LIMIT, WordTable, with_word_sums
 from tickerpulse.workspace import materialize
 
 LABELS = (-1, 0, 1)
@@ -80,36 +80,34 @@ def symbol_usage(comments: DataFrame, listings: DataFrame, stop_words: DataFrame
 
 
 def propagate_valences(
-    comments: DataFrame, lexicon: DataFrame, passes: int = 5, min_comments: int = 5
+    comments: DataFrame, lexicon: DataFrame, passes: int = 5, min_comments: int = 5, inline_limit: int = INLINE_LIMIT
 ) -> DataFrame:
     """Valences for words outside the lexicon, spread from known words through shared comments.
 
     In each pass a comment takes the mean value of its distinct words, and then each unknown word takes
-    the mean value of its comments. Comments with the same words are one row with a weight.
+    the mean value of its comments.
     """
-    words = F.sort_array(text.without_single_characters(F.array_distinct("tokens")))
-    texts = comments.groupBy(words.alias("words")).agg(count_rows("copies"))
-    known = WordTable(lexicon.select(F.col("token").alias("word"), F.col("valence").alias("value")))
-    texts = known.drop_known(known.look_up(texts, F.col("words"), "values"), F.col("words"), "unknown")
+    known = WordTable(lexicon.select(F.col("token").alias("word"), F.col("valence").alias("value")), inline_limit)
+    worded = comments.select(text.without_single_characters(F.array_distinct("tokens")).alias("words"))
+    split = known.drop_known(known.look_up(worded, F.col("words"), "values"), F.col("words"), "unknown")
     texts = materialize(
-        texts.select("copies", "unknown", F.size("words").alias("size"), _sum_of("values").alias("known_sum"))
-    )
-    values = None
-    for _ in range(passes):
-        valued = texts.withColumn("total", F.col("known_sum"))
-        if values is not None:
-            learned = WordTable(values.select(F.col("token").alias("word"), F.col("valence").alias("value")))
-            valued = learned.look_up(texts, F.col("unknown"), "values").withColumn(
-                "total", F.col("known_sum") + _sum_of("values")
-            )
-        weighted = F.col("copies") * F.col("total") / F.col("size")
-        values = materialize(
-            valued.select("copies", weighted.alias("weighted"), "unknown")
-            .select("copies", "weighted", F.explode("unknown").alias("token"))
-            .groupBy("token")
-            .agg(F.sum("copies").alias("comments"), (F.sum("weighted") / F.sum("copies")).alias("valence"))
+        split.select(
+            F.monotonically_increasing_id().alias("text_id"),
+            "unknown",
+            F.size("words").alias("size"),
+            array_sum(F.array_compact("values")).alias("known_sum"),
         )
-    return values.where(F.col("comments") >= min_comments)
+    )
+
+    def word_means(valued: DataFrame) -> DataFrame:
+        means = valued.select("unknown", F.try_divide(F.col("known_sum") + F.col("unknown_sum"), "size").alias("mean"))
+        uses = means.select(F.explode("unknown").alias("word"), "mean")
+        return materialize(uses.groupBy("word").agg(count_rows("comments"), F.avg("mean").alias("value")))
+
+    values = word_means(texts.withColumn("unknown_sum", F.lit(0.0)))
+    for _ in range(passes - 1):
+        values = word_means(with_word_sums(texts, "unknown", values, "unknown_sum", inline_limit))
+    return values.where(F.col("comments") >= min_comments).toDF("token", "comments", "valence")
 
 
 def with_labels(comments: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
@@ -140,10 +138,6 @@ def label_agreement(comments: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _sum_of(values: str) -> Column:
-    return array_sum(F.array_compact(values))
-
-
 def _with_flag(rows: DataFrame, word: str, members: DataFrame, flag: str) -> DataFrame:
     marked = members.toDF(word).distinct().withColumn(flag, F.lit(True))
     return rows.join(marked, word, "left").fillna(False, flag)

@@ -7,15 +7,16 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
+from tickerpulse.functions.polarity import array_sum
 from tickerpulse.functions.text import fingerprint
 
 # Up to this many entries, a few megabytes, travel with the query plan.
 INLINE_LIMIT = 100_000
-# `isin` is the fastest test, but Catalyst plans a long list of its values slowly.
+# `IN` is the fastest test, but Catalyst plans a long list of values slowly.
 _SHORT_LIST = 500
-_WORDS_PER_BUCKET = 3
+_WORDS_PER_BUCKET = 8
 
 
 class WordTable:
@@ -24,10 +25,11 @@ class WordTable:
     A table within `inline_limit` becomes a literal in the plan. Texts are then handled within the scan:
     they are never exploded, shuffled or sent to Python, and the same expression works on a stream.
     A larger table is joined to the words of the distinct texts instead, with equal results.
+    Empty entries and those with a comma are no words, and are ignored.
     """
 
     def __init__(self, entries: DataFrame, inline_limit: int = INLINE_LIMIT):
-        self.entries = entries.select("word", "value").where(F.col("word").isNotNull())
+        self.entries = entries.select("word", "value").where("word != '' AND NOT contains(word, ',')")
         self.inline_limit = inline_limit
 
     @classmethod
@@ -60,6 +62,11 @@ class WordTable:
 
         if not self.is_small:
             return self._joined(rows, words, name, wanted)
+        if 0 < len(self._inlined) <= _SHORT_LIST:
+            # As one SQL text the list reaches the JVM in one call, and in hexadecimal it needs no escaping.
+            listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in self._inlined)
+            kept = F.expr(f"filter({name}, word -> (word IN ({listed})) = {known})")
+            return rows.withColumn(name, words).withColumn(name, kept)
         return rows.withColumn(name, F.filter(words, lambda word: self._contains(word) == known))
 
     @cached_property
@@ -68,23 +75,30 @@ class WordTable:
         entries = self.entries.limit(self.inline_limit + 1).toArrow()
         return dict(zip(*entries.to_pydict().values())) if len(entries) <= self.inline_limit else None
 
+    @cached_property
+    def _buckets(self) -> list[dict[str, object]]:
+        """Spark searches a map literal key by key, so the words are spread over short lists by checksum."""
+        buckets = [{} for _ in range(len(self._inlined) // _WORDS_PER_BUCKET + 1)]
+        for word, value in self._inlined.items():
+            buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
+        return buckets
+
+    def _from_bucket(self, word: Column, part: Callable[[dict], object], kind: DataType) -> Column:
+        parts = F.from_json(F.lit(json.dumps([part(bucket) for bucket in self._buckets])), ArrayType(kind))
+        return parts[F.crc32(word.cast("binary")) % len(self._buckets)]
+
+    def _place_in_bucket(self, word: Column) -> Column:
+        return F.find_in_set(word, self._from_bucket(word, ",".join, StringType()))
+
     def _contains(self, word: Column) -> Column:
-        if len(self._inlined) <= _SHORT_LIST:
-            return word.isin(list(self._inlined))
-        return self._value_of(word).isNotNull()
+        return (self._place_in_bucket(word) > 0) & (word != "")
 
     def _value_of(self, word: Column) -> Column:
-        # Spark searches a map key by key, so the words go into many small maps, chosen by checksum.
-        buckets = [{} for _ in range(len(self._inlined) // _WORDS_PER_BUCKET + 1)]
-        for known, value in self._inlined.items():
-            buckets[zlib.crc32(known.encode()) % len(buckets)][known] = value
-        shape = ArrayType(MapType(StringType(), self.entries.schema["value"].dataType))
-        literal = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), shape)
-        return F.try_element_at(literal[F.crc32(word.cast("binary")) % len(buckets)], word)
-
-    def _joined(
-        self, rows: DataFrame, words: Column, name: str, result: Callable[[Column], Column]
-    ) -> DataFrame:
+        place, kind = self._place_in_bucket(word), ArrayType(self.entries.schema["value"].dataType)
+        values = self._from_bucket(word, lambda bucket: list(bucket.values()), kind)
+        return F.when(place > 0, F.try_element_at(values, place))
+
+    def _joined(self, rows: DataFrame, words: Column, name: str, result: Callable[[Column], Column]) -> DataFrame:
         if rows.isStreaming:
             raise ValueError(
                 f"a word table of more than {self.inline_limit} entries cannot be applied to a stream; "
@@ -106,3 +120,28 @@ class WordTable:
             .withColumn(name, F.coalesce("_result", empty))
             .drop("_words", "_text", "_result")
         )
+
+
+def with_word_sums(
+    texts: DataFrame, words: str, vocabulary: DataFrame, name: str, inline_limit: int = INLINE_LIMIT
+) -> DataFrame:
+    """Add `name`, the sum of the values of the array `words`, to rows with a unique `text_id`.
+
+    `vocabulary` has `word`, `value` and the number of `comments` with the word, and may be of any size.
+    Its commonest words are looked up within the scan. Only the rare rest is joined, so no key is crowded.
+    """
+    whole = WordTable(vocabulary, inline_limit)
+    by_frequency = vocabulary.orderBy(F.desc("comments"), "word")
+    commonest = whole if whole.is_small else WordTable(by_frequency.limit(inline_limit), inline_limit)
+    summed = commonest.look_up(texts, F.col(words), name).withColumn(name, array_sum(F.array_compact(name)))
+    if whole.is_small:
+        return summed
+    rare_sums = (
+        commonest.drop_known(texts, F.col(words), "rare")
+        .select("text_id", F.explode("rare").alias("word"))
+        .join(vocabulary, "word")
+        .groupBy("text_id")
+        .agg(F.sum("value").alias("rare_sum"))
+    )
+    whole_sum = F.col(name) + F.coalesce("rare_sum", F.lit(0.0))
+    return summed.join(rare_sums, "text_id", "left").withColumn(name, whole_sum).drop("rare_sum")

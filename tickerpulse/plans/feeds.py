@@ -11,6 +11,7 @@ from tickerpulse.plans.inputs import Inputs
 from tickerpulse.schemas import COMMENT_FIELDS, QUOTE_FIELDS
 from tickerpulse.sources import layouts
 from tickerpulse.sources.quote_csv import QuoteFolder, run_date_of
+from tickerpulse.sources.scans import use_all_cores
 from tickerpulse.sources.tables import Table
 from tickerpulse.sources.topics import FolderTopic
 from tickerpulse.streaming import monitors, publishers
@@ -30,7 +31,7 @@ def comment_publish(
     topic = FolderTopic(spark, f"{work}/comment_topic").create()
     run(publishers.comment_publisher(records, topic, f"{work}/progress", start))
     return (
-        wire.decode(topic.read(), COMMENT_FIELDS)
+        wire.decode(use_all_cores(topic.read()), COMMENT_FIELDS)
         .withColumn("score", parse_int(F.col("score")))
         .select(F.col("key").cast("string"), F.col("value").cast("string"), *COMMENT_FIELDS)
     )

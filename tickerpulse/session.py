@@ -1,8 +1,9 @@
 """A Spark session set up for these jobs. The library also runs on any session of the caller's."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,3 +32,13 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     for name, value in {**inherited, **settings}.items():
         session.conf.set(name, value)
     return session
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows of another session as rows of `spark`. A stream started on them shows in `spark.streams`."""
+    view = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

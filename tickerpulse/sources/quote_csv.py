@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse import schemas
 from tickerpulse.functions import clock, parsing
-from tickerpulse.session import with_settings
+from tickerpulse.session import in_session, with_settings
 from tickerpulse.sources.files import Location
 from tickerpulse.workspace import unique_name
 
@@ -42,7 +42,7 @@ class QuoteFolder:
         # By default Spark starts a task for each new file just to look up its size, and these files are tiny.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         session = with_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
-        return self._load(session.readStream, str(self.folder))
+        return in_session(self.spark, self._load(session.readStream, str(self.folder)))
 
     def write(self, rows: DataFrame) -> None:
         """Write one file per `run_date` and `file_no` of typed quote rows.

@@ -107,11 +107,12 @@ class Table:
     def rewrite(self, partitions: list[tuple[str, ...]], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the given partitions by `change(their stored rows)`, even where that leaves none.
 
-        The new content is saved in full before any partition is touched. If the application dies while
-        partitions are swapped, the next `create` completes the swap from that copy.
+        The new content is saved in full before any partition is touched. If the swap of partitions is
+        interrupted, the next `create` or `rewrite` completes it from that copy.
         """
         if not partitions:
             return
+        self._finish_interrupted_rewrites()
         label = F.concat_ws("/", *self._partition_values())
         stored = self.read(label.isin(["/".join(values) for values in partitions]))
         if stored.isEmpty():

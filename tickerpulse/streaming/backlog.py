@@ -1,6 +1,7 @@
 """What a topic already holds when a stream starts on it. Only single members are read, and not checked."""
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +14,14 @@ from tickerpulse.sources.topics import Topic
 
 def latest_event(comment_topic: Topic | None = None, quote_topic: Topic | None = None) -> dt.datetime | None:
     """The latest wall-clock time in the given topics: where the input ends when they are replayed."""
-    latest = [
-        _latest(topic.read(), member)
+    texts = [
+        topic.read().select(wire.peek(member).alias("text"))
         for topic, member in ((comment_topic, "created_est"), (quote_topic, "datetime"))
         if topic
     ]
-    return max(filter(None, latest), default=None)
+    return reduce(DataFrame.union, texts).agg(F.max(parsing.parse_market_time(F.col("text")))).first()[0]
 
 
 def quoted_tickers(quote_topic: Topic) -> WordTable:
     tickers = quote_topic.read().select(wire.peek("ticker").alias("ticker")).distinct()
     return WordTable.of_words(tickers, parsing.parse_ticker(F.col("ticker")))
-
-
-def _latest(messages: DataFrame, member: str) -> dt.datetime | None:
-    times = messages.select(wire.peek(member).alias("text"))
-    return times.agg(F.max(parsing.parse_market_time(F.col("text")))).first()[0]

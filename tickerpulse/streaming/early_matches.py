@@ -41,11 +41,12 @@ def early_match_stream(
     words = first_copies(with_watermark(possible, "created_est", lateness.comments), mention_key).withColumns(
         {"word_lane": F.pmod(F.hash("comment_key"), lanes), "word_slot": clock.slot("created_est", _SLOT_SECONDS)}
     )
-    quoted = quotes.valid_quotes(quote_topic.stream()).select("ticker", "datetime", F.col("quote").cast("float"))
+    quoted = quotes.valid_quotes(quote_topic.stream()).select(
+        "msg_offset", "ticker", "datetime", F.col("quote").cast("float")
+    )
     second = clock.to_seconds("datetime")
     prices = (
-        with_watermark(quoted, "datetime", lateness.quotes)
-        .dropDuplicates(["ticker", EVENT_TIME])
+        first_copies(with_watermark(quoted, "datetime", lateness.quotes), ["ticker", EVENT_TIME])
         .withColumnRenamed(EVENT_TIME, "quoted_at")
         .withColumn("slot", slots_covering(second, second + LOOK_BACK, _SLOT_SECONDS))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))

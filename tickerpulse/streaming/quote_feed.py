@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.clock import is_closing_minute
+from tickerpulse.functions.clock import is_closing_minute, moment
 from tickerpulse.operators import downloads
 from tickerpulse.sources.quote_csv import QuoteFolder
 from tickerpulse.sources.topics import Topic
@@ -34,9 +34,14 @@ class QuoteFeed:
         self.stop_at_close = stop_at_close
         self._run_dates: list[dt.date] = []
 
-    def load(self) -> DataFrame:
-        """Write a file for each poll that goes beyond the stored marks, and return the rows written."""
+    def load(self, since: dt.date | None = None) -> DataFrame:
+        """Write a file for each poll that goes beyond the stored marks, and return the rows written.
+
+        With `since`, the polls of earlier dates are not read.
+        """
         polled = self.read_downloads()
+        if since:
+            polled = polled.where(F.col("polled_at") >= moment(since))
         polls = materialize(downloads.newest_per_poll(polled))
         self._run_dates = sorted(polls.agg(F.collect_set("run_date")).first()[0])
         stored_marks = self.files.marks(self._run_dates)
@@ -54,7 +59,7 @@ class QuoteFeed:
         """Keep loading while `streams` run, until the latest day has closed or the input has ended."""
         latest, idle_since = None, time.monotonic()
         while True:
-            self.load()
+            self.load(since=latest.run_date if latest else None)
             previous, latest = latest, self.runs().orderBy(F.desc("run_date")).first()
             if latest != previous:
                 idle_since = time.monotonic()
