@@ -3,6 +3,7 @@
 import dataclasses
 import itertools
 import json
+import shutil
 import threading
 from pathlib import Path
 
@@ -11,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_rows, sql_records
 from tests.made_up import add_rows, add_word_tables, at, comment_json, download, message, quote_json, record
-from tickerpulse.plans import results, trends
+from tickerpulse.operators.word_table import INLINE_LIMIT
+from tickerpulse.plans import feeds, results, trends
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.sources import layouts
 from tickerpulse.sources.tables import Table
@@ -22,7 +24,6 @@ from tickerpulse.streaming.facts import fact_stream
 from tickerpulse.streaming.market_day import Locations, MarketDays
 from tickerpulse.streaming.quote_feed import Polling
 from tickerpulse.streaming.runner import RunningStreams, Stream, run, run_for
-from tickerpulse.streaming.trends import live_mentions
 
 
 class Scene:
@@ -105,8 +106,7 @@ def test_a_crash_after_writing_neither_repeats_nor_loses_facts(spark, scene):
 def test_the_board_does_not_count_a_repeated_delivery(spark, data_dirs, tmp_path):
     data = Inputs(spark, data_dirs["odd"])
     table = Table(spark, tmp_path / "board", layouts.TICKER_BOARD).create()
-    mentions = live_mentions(data.comment_topic, data.stop_words, data.listed, data.rules)
-    stream = board_stream(mentions, data.quote_topic, table, str(tmp_path))
+    stream = board_stream(data.live_mentions(str(tmp_path)), data.quote_topic, table, str(tmp_path))
     with pytest.raises(StreamingQueryException, match="lost"):
         run(failing_after_delivery(stream, 0))
     run(stream)
@@ -184,6 +184,13 @@ def test_a_monitor_can_forget_old_comments_and_takes_its_symbols_from_csv(scene)
     assert {(row.symbol, row["name"], row.sector) for row in scene.emitted} == {("zorq", "Zorq, Inc.", None)}
 
 
+@pytest.mark.parametrize("job", [trends.stream_period_totals, feeds.symbol_mention_monitor])
+def test_streams_cope_with_a_symbol_list_beyond_the_inline_limit(spark, data_dirs, tmp_path, job):
+    shutil.copytree(data_dirs["odd"], tmp_path, dirs_exist_ok=True)
+    add_rows(tmp_path, "ticker_symbols", [(f"UNUSED{number}", None, None, None) for number in range(INLINE_LIMIT)])
+    assert_matches_sql(job(spark, str(tmp_path)), job.__name__, data_dirs["odd"])
+
+
 def test_a_timed_run_takes_what_arrives_meanwhile_and_stops(spark, scene):
     scene.quotes("10:00:00")
     threading.Timer(1, scene.quotes, ["10:01:00"]).start()

@@ -11,6 +11,8 @@ from tickerpulse.operators.word_table import WordTable
 from tickerpulse.sources.files import Location
 from tickerpulse.sources.scans import use_all_cores
 from tickerpulse.sources.topics import FolderTopic
+from tickerpulse.streaming.mentions import MentionLog, live_mentions
+from tickerpulse.streaming.runner import run
 
 # `quote_downloads` is missing here: its columns are whichever tickers were watched.
 SCHEMAS = {
@@ -94,3 +96,15 @@ class Inputs:
         if scored:
             rows = sentiment.with_sentiment(rows, self.rules, only_where=F.size("tickers") > 0)
         return symbols.mentions(comments.current_versions(rows))
+
+    def live_mentions(self, work_dir: str, scored: bool = True) -> DataFrame:
+        """The stream of the comment topic's mentions.
+
+        Word tables that are too large for a stream are first applied in a `MentionLog` within `work_dir`.
+        """
+        word_tables = self.stop_words, self.listed, self.rules if scored else None
+        if all(table.is_small for table in word_tables if table):
+            return live_mentions(self.comment_topic.stream(), *word_tables)
+        log = MentionLog(self.spark, f"{work_dir}/mention_log")
+        run(log.writer(self.comment_topic, *word_tables))
+        return log.stream()

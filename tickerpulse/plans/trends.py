@@ -78,7 +78,7 @@ def stream_trending_hourly(
     """The ten most discussed symbols of each hour of the comment stream."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "hourly-ranking")
     table = Table(spark, f"{work}/ranking", layouts.HOURLY_RANKING).create()
-    stream = live.hourly_ranking(_live_mentions(data), table.append, f"{work}/progress")
+    stream = live.hourly_ranking(data.live_mentions(work), table.append, f"{work}/progress")
     run(stream, complete_through=latest_event(data.comment_topic) if input_ended else None)
     return table.read()
 
@@ -89,7 +89,7 @@ def stream_sliding_sentiment(
     """Each symbol's sentiment over 15 minutes of the comment stream, renewed every 5."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "sliding-sentiment")
     table = Table(spark, f"{work}/windows", layouts.SENTIMENT_WINDOWS).create()
-    stream = live.sliding_sentiment(_live_mentions(data), table.append, f"{work}/progress")
+    stream = live.sliding_sentiment(data.live_mentions(work), table.append, f"{work}/progress")
     run(stream, complete_through=latest_event(data.comment_topic) if input_ended else None)
     return table.read()
 
@@ -98,7 +98,7 @@ def stream_period_totals(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Running day, week and month totals per symbol, which comments of any lateness still correct."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "period-totals")
     table = Table(spark, f"{work}/totals", layouts.PERIOD_TOTALS).create()
-    run(live.period_totals(_live_mentions(data), table, f"{work}/progress"))
+    run(live.period_totals(data.live_mentions(work), table, f"{work}/progress"))
     return table.read()
 
 
@@ -106,7 +106,7 @@ def stream_ticker_board(spark: SparkSession, data_dir: str, work_dir: str | None
     """A live board of each ticker's latest price and fading sentiment."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "board")
     table = Table(spark, f"{work}/board", layouts.TICKER_BOARD).create()
-    run(board_stream(_live_mentions(data), data.quote_topic, table, f"{work}/progress"))
+    run(board_stream(data.live_mentions(work), data.quote_topic, table, f"{work}/progress"))
     return table.read().select(*BOARD_COLUMNS)
 
 
@@ -116,7 +116,7 @@ def stream_ticker_bursts(
     """Bursts of unbroken talk about a symbol in the comment stream."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "bursts")
     table = Table(spark, f"{work}/bursts", layouts.BURSTS).create()
-    stream = burst_stream(_live_mentions(data), table.append, f"{work}/progress")
+    stream = burst_stream(data.live_mentions(work), table.append, f"{work}/progress")
     run(stream, complete_through=latest_event(data.comment_topic) if input_ended else None)
     return table.read()
 
@@ -127,10 +127,6 @@ def stream_price_alerts(
     """An alert for each streamed price that jumps by 1 percent, with the talk of the 15 minutes before."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "alerts")
     table = Table(spark, f"{work}/alerts", layouts.PRICE_ALERTS).create()
-    stream = price_alert_stream(_live_mentions(data), data.quote_topic, table.append, f"{work}/progress")
+    stream = price_alert_stream(data.live_mentions(work), data.quote_topic, table.append, f"{work}/progress")
     run(stream, complete_through=latest_event(data.comment_topic, data.quote_topic) if input_ended else None)
     return table.read()
-
-
-def _live_mentions(data: Inputs) -> DataFrame:
-    return live.live_mentions(data.comment_topic, data.stop_words, data.listed, data.rules)

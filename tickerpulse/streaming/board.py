@@ -11,8 +11,8 @@ from tickerpulse.functions import clock
 from tickerpulse.operators import quotes
 from tickerpulse.sources.tables import Table
 from tickerpulse.sources.topics import Topic
-from tickerpulse.streaming.event_time import first_comments
 from tickerpulse.streaming.runner import Stream
+from tickerpulse.streaming.trends import first_mentions
 from tickerpulse.workspace import temporary_table
 
 BOARD_COLUMNS = ("ticker", "quote", "quote_time", "mentions", "last_mention", "heat", "sentiment")
@@ -30,9 +30,7 @@ def board_stream(
 
     A mention's weight halves every `half_life` seconds. For `forget_after`, see `first_comments`.
     """
-    talk = first_comments(mentions.drop("author"), ["comment_key", "symbol"], forget_after).select(
-        F.col("symbol").alias("ticker"), "created_est", "sentiment"
-    )
+    talk = first_mentions(mentions, forget_after).select(F.col("symbol").alias("ticker"), "created_est", "sentiment")
     prices = quotes.valid_quotes(quote_topic.stream()).select(
         "ticker", "quote", F.col("datetime").alias("quote_time"), F.col("msg_offset").alias("quote_offset")
     )

@@ -35,7 +35,7 @@ def burst_stream(
     # A null author stands for everybody: those sessions are the bursts.
     everybody_and_author = F.explode(F.array_distinct(F.array(F.lit(None), "author")))
     sessions = (
-        final_mentions(mentions, clock, lateness)
+        final_mentions(mentions, clock, lateness, "author")
         .withColumn("author", everybody_and_author)
         .groupBy(EVENT_TIME, "created_est", "symbol", "author")
         .agg(*aggregates.mention_totals())

@@ -12,9 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.operators import comments, facts, matching, quotes, symbols, wire
+from tickerpulse.operators import comments, facts, matching, quotes, wire
 from tickerpulse.operators.matching import LOOK_BACK
-from tickerpulse.operators.text import one_row_per_word, with_tokens
 from tickerpulse.operators.word_table import WordTable
 from tickerpulse.schemas import COMMENT_FIELDS, QUOTE_FIELDS
 from tickerpulse.sources import layouts, sinks
@@ -58,23 +57,16 @@ def fact_stream(
 
 
 def unmatched_stream(
-    comment_topic: Topic,
-    quote_topic: Topic,
-    stop_words: WordTable,
-    listed: WordTable,
-    sink: Sink,
-    progress: str,
-    lateness: Lateness = Lateness(),
+    mentions: DataFrame, quote_topic: Topic, sink: Sink, progress: str, lateness: Lateness = Lateness()
 ) -> Stream:
-    """Emit `id`, `created_est` and `symbol` of the mentions for which no quote can arrive any more."""
+    """Emit `id`, `created_est` and `symbol` of the `live_mentions` for which no quote can arrive any more."""
 
     def without_quote(final_mentions: DataFrame, bars: DataFrame) -> DataFrame:
         lost = matching.current_quote(final_mentions, bars, how="left_anti")
         return lost.withColumnRenamed("ticker", "symbol")
 
-    naming = symbols.with_tickers(with_tokens(comments.valid_comments(comment_topic.stream()), stop_words), listed)
-    mentions = one_row_per_word(naming, "tickers", "ticker").select("id", "created_est", "ticker")
-    return _match_when_final(mentions, quote_topic, without_quote, sink, progress, lateness, facts.LATEST_MESSAGE)
+    named = mentions.select("id", "created_est", F.col("symbol").alias("ticker"))
+    return _match_when_final(named, quote_topic, without_quote, sink, progress, lateness, facts.LATEST_MESSAGE)
 
 
 def quarantine_stream(comment_topic: Topic, quote_topic: Topic, sink: Sink, progress: str) -> Stream:

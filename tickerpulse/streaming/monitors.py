@@ -40,14 +40,21 @@ def mention_monitor(
     `symbol_list` is a table or the path of a CSV file. For `forget_after`, see `first_comments`.
     """
     symbol_rows = read_symbols(comment_topic.spark, symbol_list)
-    tokenised = with_tokens(comments.valid_comments(comment_topic.stream()), stop_words)
-    scored = with_sentiment(symbols.naming_any(tokenised, symbols.listed_tickers(symbol_rows)), rules)
-    key = fingerprint(*COMMENT_FIELDS).alias("comment_key")
-    keyed = scored.select("msg_offset", key, *COMMENT_FIELDS, "final", "tickers", "sentiment")
-    distinct = first_comments(keyed, ["comment_key"], forget_after)
-    mentions = symbols.mentions_with_listing(distinct, materialize(symbols.listings(symbol_rows)))
-    shown = mentions.select(*COMMENT_FIELDS, "final", "symbol", "name", "sector", "venue", "sentiment")
-    return Stream(shown, sink, progress)
+    listed, listings = symbols.listed_tickers(symbol_rows), materialize(symbols.listings(symbol_rows))
+
+    def to_mentions(new_comments: DataFrame) -> DataFrame:
+        scored = with_sentiment(symbols.naming_any(with_tokens(new_comments, stop_words), listed), rules)
+        return symbols.mentions_with_listing(scored, listings).select(
+            *COMMENT_FIELDS, "final", "symbol", "name", "sector", "venue", "sentiment"
+        )
+
+    written = comments.valid_comments(comment_topic.stream()).select(
+        "msg_offset", fingerprint(*COMMENT_FIELDS).alias("comment_key"), *COMMENT_FIELDS
+    )
+    distinct = first_comments(written, ["comment_key"], forget_after)
+    if all(table.is_small for table in (stop_words, listed, rules)):
+        return Stream(to_mentions(distinct), sink, progress)
+    return Stream(distinct, sinks.staged(comment_topic.spark, sinks.after(to_mentions, sink)), progress)
 
 
 def comment_landing(comment_topic: Topic, table: Table, progress: str) -> Stream:

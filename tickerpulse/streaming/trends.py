@@ -5,17 +5,10 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions.aggregates import count_rows, mean_sentiment, opinion_counts
 from tickerpulse.functions.clock import CALENDAR_UNITS, HOUR, MINUTE, each_period
-from tickerpulse.functions.text import fingerprint
-from tickerpulse.operators import comments, symbols
 from tickerpulse.operators.frames import first_per_group, top_per_group
-from tickerpulse.operators.sentiment import with_sentiment
-from tickerpulse.operators.text import one_row_per_word, with_tokens
-from tickerpulse.operators.word_table import WordTable
-from tickerpulse.schemas import COMMENT_FIELDS
 from tickerpulse.sources import sinks
 from tickerpulse.sources.sinks import Sink
 from tickerpulse.sources.tables import Table
-from tickerpulse.sources.topics import Topic
 from tickerpulse.streaming.event_time import (
     EVENT_TIME,
     EventClock,
@@ -27,22 +20,16 @@ from tickerpulse.streaming.event_time import (
 from tickerpulse.streaming.runner import Stream
 
 
-def live_mentions(comment_topic: Topic, stop_words: WordTable, listed: WordTable, rules: WordTable) -> DataFrame:
-    """The stream that the trend jobs start from: one narrow row per message and symbol that it names.
-
-    Copies of a comment share their `comment_key`. The text itself goes no further than the scan.
-    """
-    tokenised = with_tokens(comments.valid_comments(comment_topic.stream()), stop_words)
-    scored = with_sentiment(symbols.naming_any(tokenised, listed), rules)
-    keyed = scored.withColumn("comment_key", fingerprint(*COMMENT_FIELDS))
-    return one_row_per_word(keyed, "tickers", "symbol").select(
-        "msg_offset", "comment_key", "symbol", "author", "created_est", "sentiment"
-    )
+def final_mentions(mentions: DataFrame, clock: EventClock, lateness: Lateness, *more_columns: str) -> DataFrame:
+    """Each of the `live_mentions` once, as soon as no earlier one can arrive."""
+    needed = mentions.select("comment_key", "symbol", "created_est", "sentiment", *more_columns)
+    return distinct_when_final(clock.watermarked(needed, "created_est", lateness.comments))
 
 
-def final_mentions(mentions: DataFrame, clock: EventClock, lateness: Lateness) -> DataFrame:
-    """Each of the `live_mentions` once, as soon as no earlier one can arrive."""
-    return distinct_when_final(clock.watermarked(mentions.drop("msg_offset"), "created_est", lateness.comments))
+def first_mentions(mentions: DataFrame, forget_after: int | None) -> DataFrame:
+    """Each of the `live_mentions` once, at once and however late. For `forget_after`, see `first_comments`."""
+    needed = mentions.select("msg_offset", "comment_key", "symbol", "created_est", "sentiment")
+    return first_comments(needed, ["comment_key", "symbol"], forget_after)
 
 
 def hourly_ranking(
@@ -51,7 +38,7 @@ def hourly_ranking(
     """Emit the most discussed symbols of each hour when the hour is complete."""
     clock = EventClock(mentions.sparkSession, progress, reach=HOUR)
     hours = (
-        final_mentions(mentions.drop("author"), clock, lateness)
+        final_mentions(mentions, clock, lateness)
         .groupBy(F.window(EVENT_TIME, "1 hour"), "symbol")
         .agg(count_rows("mentions"), mean_sentiment())
         .select(to_wall_clock("window.start").alias("hour_start"), "symbol", "mentions", "mean_sentiment")
@@ -75,7 +62,7 @@ def sliding_sentiment(
     """Emit each symbol's mentions and mood for windows of `length` seconds, one starting `every` so many."""
     clock = EventClock(mentions.sparkSession, progress, reach=length)
     windows = (
-        final_mentions(mentions.drop("author"), clock, lateness)
+        final_mentions(mentions, clock, lateness)
         .groupBy("symbol", F.window(EVENT_TIME, f"{length} seconds", f"{every} seconds"))
         .agg(count_rows("mentions"), *opinion_counts(), mean_sentiment())
         .select(
@@ -99,7 +86,7 @@ def period_totals(mentions: DataFrame, table: Table, progress: str, forget_after
     """
     key = ["unit", "period_start", "symbol"]
     totals = (
-        first_comments(mentions.drop("author"), ["comment_key", "symbol"], forget_after)
+        first_mentions(mentions, forget_after)
         .select("symbol", "created_est", "sentiment", each_period("created_est", CALENDAR_UNITS, "date"))
         .groupBy(*key)
         .agg(count_rows("mentions"), mean_sentiment(), F.max("created_est").alias("last_mention"))
