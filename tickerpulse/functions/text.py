@@ -35,10 +35,10 @@ def clean(body: Column | str) -> Column:
     return strip_specials(prose(body))
 
 
-def split_words(text: Column | str) -> Column:
-    """The runs of ASCII letters, digits and underscores, in lower case; none for a null text."""
+def split_words(text: Column | str, keep_case: bool = False) -> Column:
+    """The runs of ASCII letters, digits and underscores, by default in lower case; none for a null text."""
     spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\w ]+", " ")
-    return F.array_remove(F.split(F.lower(spaced), " "), "")
+    return F.array_remove(F.split(spaced if keep_case else F.lower(spaced), " "), "")
 
 
 def join_words(words: Column | str) -> Column:

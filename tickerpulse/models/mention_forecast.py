@@ -4,7 +4,7 @@ import datetime as dt
 import math
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +12,7 @@ from tickerpulse.functions import clock
 from tickerpulse.functions.aggregates import count_rows
 from tickerpulse.functions.clock import HOUR
 from tickerpulse.models.store import ModelFolder
+from tickerpulse.operators.frames import spread_by
 from tickerpulse.workspace import materialize
 
 _DAY, _WEEK = 24, 168
@@ -22,20 +23,22 @@ def forecast_mentions(
 ) -> DataFrame:
     """One-hour-ahead forecasts from `test_from` on, beside the `actual` count and the `naive` one of a day ago.
 
-    One Poisson regression, fitted to the earlier hours of all tickers with `min_mentions` by then, gives
-    each hour's expected count. The forecast is that distribution's median, which has the least absolute error.
+    One linear regression is fitted to the earlier hours of all tickers with `min_mentions` by then. It works
+    on square roots of counts, whose noise is the same for quiet and popular tickers, and takes one pass.
     """
     first_test_hour = (test_from - clock.EPOCH.date()).days * _DAY
     examples = materialize(_with_history(_hourly_counts(mentions, first_test_hour, min_mentions)))
-    examples = examples.withColumn("features", array_to_vector(F.concat("history", _calendar("hour_start"))))
+    by_calendar = F.array(*[F.sqrt("usual") * term for term in _calendar("hour_start")])
+    features = array_to_vector(F.concat("history", by_calendar))
+    examples = examples.withColumns({"features": features, "label": F.sqrt("actual")})
     training, test = (examples.where((F.col("hour") < first_test_hour) == wanted) for wanted in (True, False))
     shown = ["ticker", "hour_start", "actual", "naive"]
     if training.isEmpty():
         return test.select(*shown, F.lit(0.0).alias("forecast"))
 
-    learner = GeneralizedLinearRegression(labelCol="actual", family="poisson", regParam=1e-3, tol=1e-2)
-    predicted = folder.keep_model(learner.fit(training)).transform(test)
-    forecasts = predicted.select(*shown, _poisson_median(F.col("prediction")).alias("forecast"))
+    predicted = folder.keep_model(LinearRegression(solver="normal", regParam=1e-4).fit(training)).transform(test)
+    # Counts are whole numbers, so the forecast with the least absolute error is one, too.
+    forecasts = predicted.select(*shown, F.rint(F.greatest("prediction", F.lit(0.0)) ** 2).alias("forecast"))
     errors = forecasts.agg(
         *[F.avg(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error") for name in ("forecast", "naive")]
     )
@@ -52,7 +55,8 @@ def _hourly_counts(mentions: DataFrame, first_test_hour: int, min_mentions: int)
     in_training = F.sum(F.when(F.col("hour") < first_test_hour, F.col("actual"))).over(ticker)
     until = F.coalesce(F.lead("hour").over(ticker.orderBy("hour")) - 1, F.col("last_hour"))
     return (
-        counts.withColumn("last_hour", counts.agg(F.max("hour")).scalar())
+        spread_by(counts, "ticker")
+        .withColumn("last_hour", counts.agg(F.max("hour")).scalar())
         .withColumns({"in_training": in_training, "until": until})
         .where(F.col("in_training") >= min_mentions)
         .select("ticker", "actual", F.posexplode(F.sequence("hour", "until")).alias("silent_for", "hour"))
@@ -61,20 +65,20 @@ def _hourly_counts(mentions: DataFrame, first_test_hour: int, min_mentions: int)
 
 
 def _with_history(counts: DataFrame) -> DataFrame:
-    """Add `naive` and the array `history`, both from earlier hours only."""
+    """Add `naive`, the `usual` count and the array `history` of recent means, all from earlier hours only."""
     in_order = Window.partitionBy("ticker").orderBy("hour")
     counts = counts.withColumn("so_far", F.sum("actual").over(in_order) - F.col("actual"))
-    usual = (F.col("so_far") + 1) / (F.row_number().over(in_order) + _DAY)
+    hours_so_far = F.row_number().over(in_order) - 1
 
-    def against_usual(total: Column, hours: int) -> Column:
-        return F.log((total + 1) / (usual * hours + 1))
+    def root_of_mean(total: Column, wanted: int, known: Column) -> Column:
+        return F.sqrt(total / F.greatest(F.least(F.lit(wanted), known), F.lit(1)))
 
     def same_hour_every(hours: int, times: int) -> Column:
         earlier = [F.lag("actual", hours * (step + 1), 0).over(in_order) for step in range(times)]
-        return against_usual(sum(earlier), times)
+        return root_of_mean(sum(earlier), times, F.floor(hours_so_far / hours))
 
     recent = [
-        against_usual(F.col("so_far") - F.lag("so_far", hours, 0).over(in_order), hours)
+        root_of_mean(F.col("so_far") - F.lag("so_far", hours, 0).over(in_order), hours, hours_so_far)
         for hours in (1, 3, _DAY, _WEEK)
     ]
     return counts.select(
@@ -83,17 +87,15 @@ def _with_history(counts: DataFrame) -> DataFrame:
         clock.from_seconds(F.col("hour") * HOUR).alias("hour_start"),
         "actual",
         F.lag("actual", _DAY, 0).over(in_order).alias("naive"),
-        F.array(F.log(usual), *recent, same_hour_every(_DAY, 7), same_hour_every(_WEEK, 2)).alias("history"),
+        (F.col("so_far") / F.greatest(hours_so_far, F.lit(_DAY))).alias("usual"),
+        F.array(*recent, same_hour_every(_DAY, 7), same_hour_every(_WEEK, 2)).alias("history"),
     )
 
 
-def _calendar(hour_start: str) -> Column:
+def _calendar(hour_start: str) -> list[Column]:
+    """The shape of a day as a few waves, once for all days and once more for weekdays, and the trading hours."""
     angle = F.hour(hour_start) * (2 * math.pi / _DAY)
-    daily_cycle = [wave(angle * harmonic) for harmonic in (1, 2) for wave in (F.sin, F.cos)]
-    flags = [clock.is_weekday(hour_start), clock.is_trading_time(clock.shift(hour_start, HOUR // 2))]
-    return F.array(*daily_cycle, *[flag.cast("double") for flag in flags])
-
-
-def _poisson_median(mean: Column) -> Column:
-    """The usual closed approximation, after Choi (1994)."""
-    return F.when(mean > math.log(2), F.floor(mean + 1 / 3 - 0.02 / mean)).otherwise(0).cast("double")
+    daily_cycle = [F.lit(1.0), *[wave(angle * harmonic) for harmonic in (1, 2) for wave in (F.sin, F.cos)]]
+    weekday = clock.is_weekday(hour_start).cast("double")
+    trading = clock.is_trading_time(clock.shift(hour_start, HOUR // 2)).cast("double")
+    return [*daily_cycle, *[weekday * wave for wave in daily_cycle], trading]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions.aggregates import count_rows
 from tickerpulse.operators import graph
+from tickerpulse.operators.frames import spread_by
 from tickerpulse.workspace import materialize
 
 
@@ -32,7 +33,8 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
     """
     later = F.slice("basket", F.col("place") + 2, F.size("basket"))
     return (
-        baskets.select("*", F.posexplode("basket").alias("place", "ticker_a"))
+        spread_by(baskets.where(F.size("basket") > 1), "basket")
+        .select("*", F.posexplode("basket").alias("place", "ticker_a"))
         .select("ticker_a", F.explode(later).alias("ticker_b"), "comments")
         .groupBy("ticker_a", "ticker_b")
         .agg(F.sum("comments").alias("together"))

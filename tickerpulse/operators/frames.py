@@ -15,6 +15,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
 
 
+def spread_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition few rows for a step that multiplies them. Adaptive execution would put them into one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for costly values that a filter will test.
 

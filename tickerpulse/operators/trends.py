@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions import aggregates, clock
 from tickerpulse.functions.aggregates import count_rows, mean_of_totals, mean_sentiment
 from tickerpulse.functions.clock import HOUR
-from tickerpulse.operators.frames import top_per_group
+from tickerpulse.operators.frames import spread_by, top_per_group
 from tickerpulse.workspace import materialize
 
 
@@ -62,6 +62,7 @@ def hourly_series(mentions: DataFrame) -> DataFrame:
     gapless = (
         mentions.groupBy("ticker", clock.slot("created_est", HOUR).alias("hour"))
         .agg(*aggregates.mention_totals())
+        .transform(spread_by, "ticker")
         .withColumn("hours", F.sequence("hour", last_silent_hour))
         .select("ticker", "mentions", "sentiment_sum", F.posexplode("hours").alias("silent_for", "hour"))
         .withColumns({name: F.when(active, F.col(name)).otherwise(0) for name in ("mentions", "sentiment_sum")})

@@ -59,15 +59,15 @@ def top_terms(comments: DataFrame, listed: WordTable, top: int = 10, min_togethe
 def symbol_usage(comments: DataFrame, listings: DataFrame, stop_words: DataFrame) -> DataFrame:
     """For each listed or dollar-tagged word: in how many comments it occurs, as a tag, and in capitals."""
     tags = F.regexp_extract_all("prose", F.lit(r"\$([A-Za-z]{1,5})(?!\w)"))
-    capitals = F.regexp_extract_all("prose", F.lit(r"(?<!\w)([A-Z0-9_]++)(?!\w)"))
     forms = {
-        "comments": F.col("prose"),
-        "tagged_comments": text.join_words(tags),
-        "upper_comments": text.join_words(capitals),
+        "comments": F.col("written"),
+        "tagged_comments": F.when(F.col("prose").contains("$"), tags),
+        "upper_comments": F.filter("written", lambda word: word == F.upper(word)),
     }
-    word_sets = F.array(*[F.array_distinct(text.split_words(words)) for words in forms.values()])
+    word_sets = F.array(*[F.array_distinct(F.transform(words, lambda word: F.lower(word))) for words in forms.values()])
     counts = (
         comments.select(text.prose("body").alias("prose"))
+        .withColumn("written", text.split_words("prose", keep_case=True))
         .select(F.posexplode(word_sets).alias("form", "words"))
         .select("form", F.explode("words").alias("word"))
         .groupBy("word")
