@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
-        # Generated code runs only briefly here, so the optimising compiler would cost more than it saves.
+        # Generated code runs only briefly here, so the JVM's quick compiler is enough.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Neither UTC nor New York, and it skips an hour on 1 October 2023, in the middle of the sample data.

@@ -130,6 +130,8 @@ def _comment_messages(chance: random.Random) -> Iterator[tuple[dt.datetime, str]
     for number, members in enumerate(odd_members):
         usual = json.loads(comment_json(f"odd{number}", at("14:50:30"), "ZORQ good"))
         yield at("14:50:30"), f" {json.dumps(usual | members, ensure_ascii=False)}\n"
+    for number in range(5):
+        yield at("12:00"), comment_json(f"ancient{number}", "0001-01-02 00:00:00", "ZORQ")
     yield from [(at("14:59:50"), comment_json("flood", at("14:59:50"), "ZORQ bad"))] * 300
 
 

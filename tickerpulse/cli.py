@@ -7,6 +7,7 @@ import argparse
 import datetime as dt
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from zoneinfo import ZoneInfo
 
@@ -47,8 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(arguments)
     if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+        sys.stdout.write("".join(f"{name:30} {inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()))
         return
     if args.command == "run":
         for name in _job_options(args).keys() - inspect.signature(JOBS[args.job]).parameters.keys():

@@ -1,5 +1,6 @@
 """The input tables of a data folder, and the derived tables that many jobs start from."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tickerpulse.sources.topics import FolderTopic
 from tickerpulse.streaming.mentions import MentionLog, live_mentions
 from tickerpulse.streaming.runner import run
 
+logger = logging.getLogger(__name__)
+
 # `quote_downloads` is missing here: its columns are whichever tickers were watched.
 SCHEMAS = {
     "forum_comments": schemas.API_COMMENT,
@@ -52,8 +55,10 @@ class Inputs:
     @cached_property
     def stop_words(self) -> WordTable:
         """The folder's own stop list, or an English one if it has none."""
-        has_own = Location(self.spark, self.path("stop_words")).exists()
-        return text.stop_list(self.table("stop_words") if has_own else text.english_stop_words(self.spark))
+        if Location(self.spark, self.path("stop_words")).exists():
+            return text.stop_list(self.table("stop_words"))
+        logger.warning("%s does not exist; using the English stop list", self.path("stop_words"))
+        return text.stop_list(text.english_stop_words(self.spark))
 
     @cached_property
     def listed(self) -> WordTable:

@@ -1,7 +1,8 @@
 """Sinks for streams.
 
 A sink is a function of a delivery's rows and its name. After a failure the last delivery comes again
-under the same name. `Table.append` and `Topic.publish` are sinks, too.
+under the same name. `Table.append` and `Topic.publish` are sinks, too. A sink that does not read all of
+its rows exactly once belongs behind `staged`.
 """
 
 from collections.abc import Callable

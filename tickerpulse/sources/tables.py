@@ -17,6 +17,7 @@ from tickerpulse.workspace import unique_name
 
 # The partition column of tables that grow by appending: the name of the write that added the row.
 DELIVERY = "delivery"
+# The only partition of a table in `one_piece`.
 WHOLE = ("whole",)
 
 
@@ -40,7 +41,7 @@ def daily_log(name: str, schema: str, time: str) -> Layout:
 
 
 def one_piece(name: str, schema: str) -> Layout:
-    """The layout of a table that is always rewritten as a whole: its only partition is `WHOLE`."""
+    """The layout of a table that is always rewritten as a whole."""
     return Layout(name, schema, ("piece",), derived={"piece": _quoted(WHOLE[0])})
 
 

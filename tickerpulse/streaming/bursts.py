@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import aggregates
-from tickerpulse.functions.clock import HOUR, slot, to_seconds
+from tickerpulse.functions.clock import HOUR, date_of, moment, slot, to_seconds
 from tickerpulse.operators.matching import slots_covering
 from tickerpulse.sources import layouts, sinks
 from tickerpulse.sources.sinks import Sink
@@ -52,7 +52,8 @@ def burst_stream(
         author_runs.append(closed.where(F.isnotnull("author")), delivery)
         bursts = closed.where(F.isnull("author") & (F.col("mentions") >= min_mentions)).drop("author")
         if earliest := bursts.agg(F.min("first_at")).first()[0]:
-            sink(_with_authors(bursts, author_runs.read(F.col("event_date") >= earliest.date())), delivery)
+            runs_since = author_runs.read(F.col("event_date") >= date_of(moment(earliest)))
+            sink(_with_authors(bursts, runs_since), delivery)
 
     return Stream(sessions, sinks.staged(spark, emit), progress, clock)
 
