@@ -1,9 +1,21 @@
 """Ready-made jobs that apply each corpus operator to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm import exact_dedup, mixing, quality, sentence_pieces, simhash
+from tickerpulse.llm import (
+    chat,
+    exact_dedup,
+    html_extraction,
+    mixing,
+    quality,
+    secret_scan,
+    sentence_pieces,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
+from tickerpulse.workspace import new_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +32,53 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentence_pieces.encode(table(spark, data_dir, "documents"), sentence_pieces.load_model())
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one, and a digest of what remains."""
+    return substring_dedup.remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without its site's template."""
+    return html_extraction.extract_text(table(spark, data_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a classifier that never saw the labels of the held-out fifth."""
+    docs = table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = toxicity.fit(docs, table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Where every document holds credentials. Given the same `ledger_dir` again, only new texts are scanned.
+
+    The counts and the digest cover the three base rules, and `spans` all of them.
+    """
+    found = secret_scan.scan(table(spark, data_dir, "documents"), ledger_dir or new_folder(spark, "secret-ledger"))
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda one: one["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    return found.select(
+        "path.doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics, and whether the fixed rules and its language and source accept them."""
     return quality.assess(table(spark, data_dir, "documents"))
@@ -31,6 +90,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs)).usage()
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format these conversations and read them back. One shuffle orders the turns for both steps."""
+    return chat.read_back(chat.format_conversations(turns, section_turns=None), in_order=True)
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint in hex, and the smallest id among the documents that it links to."""
     groups = simhash.near_copy_groups(table(spark, data_dir, "documents"))
