@@ -96,11 +96,11 @@ def test_heavy_tokens(spark, data_dir):
     assert_heavy_tokens(rows, sql_records("scored_comments", data_dir))
 
 
-@pytest.mark.parametrize("error", [0.001, 0.000001], ids=["sketched", "counted exactly"])
-def test_heavy_tokens_among_more_words_than_the_sketch_holds(spark, error):
+@pytest.mark.parametrize("error, length", [(0.001, 5), (0.000001, 5), (0.001, 500)])
+def test_heavy_tokens_among_more_words_than_the_sketch_holds(spark, error, length):
     tokens = "array('rare' || id, 'scarce' || id, 'heavy' || id % 99, 'light' || id % 130, 'heavy0')"
     comments = spark.range(40_000).select(moment(at("10:00")).alias("created_est"), F.expr(tokens).alias("tokens"))
-    assert_heavy_tokens(sketches.heavy_tokens(comments, error=error).collect(), comments.collect())
+    assert_heavy_tokens(sketches.heavy_tokens(comments, error=error, length=length).collect(), comments.collect())
 
 
 def assert_shared_audiences(rows: list, mentions: list) -> None:

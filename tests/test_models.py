@@ -13,11 +13,13 @@ from pytest import approx
 
 from tests.comparing import assert_rows, sql_records
 from tests.made_up import at, frame
+from tickerpulse.functions.clock import week_start
 from tickerpulse.models import price_direction, sentiment_classifier, ticker_vectors, word_weights
 from tickerpulse.models.author_segments import TRAITS, segment_authors
 from tickerpulse.models.mention_forecast import forecast_mentions
 from tickerpulse.models.store import ModelFolder
 from tickerpulse.models.themes import weekly_themes
+from tickerpulse.operators.vocabulary import with_terms
 from tickerpulse.operators.word_table import WordTable
 from tickerpulse.plans import learning
 from tickerpulse.plans.inputs import Inputs
@@ -91,13 +93,13 @@ def test_learned_valences_reach_the_least_loss(spark, data_dirs, tmp_path, data)
     assert_rows(stored.select("token", "valence"), weights.select("token", "weight"))
 
 
-@pytest.mark.parametrize("labels, vector_limit", [([1], 100), ([0], 100), ([-1, 0, 1], 2)])
-def test_valences_for_constant_labels_and_for_more_words_than_a_vector_may_hold(spark, labels, vector_limit):
+@pytest.mark.parametrize("labels", [[1], [0], [-1, 0, 1]])
+def test_valences_for_constant_and_for_random_labels(spark, labels):
     chance = random.Random(5)
     examples = [(chance.choices(["up", "down", "flat", "x"], k=size % 4), chance.choice(labels)) for size in range(60)]
     comments = frame(spark, "id string, tokens array<string>", [(str(n), row[0]) for n, row in enumerate(examples)])
     verdicts = frame(spark, "comment_labels", [(str(n), row[1], 0) for n, row in enumerate(examples)])
-    weights = word_weights.fit_word_weights(comments, verdicts, vector_limit=vector_limit)
+    weights = word_weights.fit_word_weights(comments, verdicts)
     assert_least_squares(weights.collect(), examples)
 
 
@@ -202,6 +204,8 @@ def two_trades(spark):
 
 def test_themes_find_the_two_trades(two_trades, folder):
     rows = weekly_themes(*two_trades, folder(), themes=2).collect()
+    assert [row.share for row in rows if row.ticker == "lonely"] == [0.5, 0.5]
+    rows = [row for row in rows if row.ticker != "lonely"]
     leading = [row for row in rows if row.share > 0.8]
     assert sum(row.share for row in rows) == approx(len(leading)) and len(leading) == 8 * 3
     assert sum(row.mentions for row in leading) == 800
@@ -216,18 +220,29 @@ def test_tickers_of_one_trade_are_neighbours(two_trades, folder):
     assert all(row.ticker[:-1] == row.similar_ticker[:-1] for row in rows)
 
 
-def test_the_neighbour_search_is_exact_across_blocks(spark):
+def test_the_neighbour_search_finds_the_nearest_across_blocks(spark):
     points = np.random.default_rng(0).normal(size=(25, 4))
     vectors = {f"t{number}": point / np.linalg.norm(point) for number, point in enumerate(points)}
     expected = []
     for name, vector in vectors.items():
         others = sorted(vectors.keys() - {name}, key=lambda other: -vectors[other] @ vector)
         expected += [(name, place, other, float(vectors[other] @ vector)) for place, other in enumerate(others[:5], 1)]
-    table = frame(spark, "ticker string, vector array<double>", vectors.items())
-    assert_rows(ticker_vectors.nearest_tickers(table, block_size=10), expected)
+    table = frame(spark, "ticker string, vector array<double>", vectors.items()).withColumn("texts", F.lit(1))
+    assert_rows(ticker_vectors.nearest_tickers(table, block_size=10).drop("texts"), expected)
 
 
 def test_neighbours_in_the_sample_mostly_share_a_sector_that_the_model_never_saw(spark, data_dirs):
     sectors = dict(Inputs(spark, data_dirs["sample"]).listings().select("ticker", "sector").collect())
     rows = learning.similar_tickers_by_context(spark, str(data_dirs["sample"])).collect()
-    assert np.mean([sectors[row.ticker] == sectors[row.similar_ticker] for row in rows]) > 0.5
+    assert np.mean([sectors[row.ticker] == sectors[row.similar_ticker] for row in rows if row.texts >= 5]) > 0.5
+    data = Inputs(spark, data_dirs["sample"])
+    with_context = with_terms(data.current_comments(tickers=True), data.listed).where(F.size("terms") > 0)
+    expected = {row[0]: 5 for row in with_context.select(F.explode("tickers")).collect()}
+    assert Counter(row.ticker for row in rows) == expected
+
+
+def test_every_week_of_every_ticker_in_the_sample_has_themes(spark, data_dirs):
+    weeks = learning.discussion_themes(spark, str(data_dirs["sample"])).groupBy("ticker", "week_start", "mentions")
+    mentions = Inputs(spark, data_dirs["sample"]).mentions(scored=False)
+    expected = mentions.groupBy("ticker", week_start("created_est")).count().withColumn("shares", F.lit(1.0))
+    assert_rows(weeks.agg(F.sum("share")), expected)

@@ -1,58 +1,64 @@
-"""The words around tickers as vectors: the input of the theme model and of the ticker vectors."""
+"""The words around tickers as vectors: the input of the theme model and of the ticker vectors.
+
+Terms are hashed to the vectors' places, so every term counts while the models keep a fixed size.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerpulse.functions.aggregates import count_rows
 from tickerpulse.sources.scans import use_all_cores
 from tickerpulse.workspace import materialize
 
+# The weight of a term that is used alike beside all tickers, where the most telling ones have 1.
+_LEAST_SALIENCE = 0.02
+_HALF_SALIENT_EVIDENCE = 5
+
 
 def term_counts(mentions: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per `key` and `term`: in how many of the mentions, which carry their comment's `terms`, it has `uses`."""
     return mentions.select(*key, F.explode("terms").alias("term")).groupBy(*key, "term").agg(count_rows("uses"))
 
 
-def telling_terms(counts: DataFrame, size: int, min_uses: int = 5) -> DataFrame:
-    """The `size` terms whose use differs most between tickers, each with its `index` and `term_uses`.
+def vocabulary(counts: DataFrame, size: int) -> DataFrame:
+    """Every `term` with its hashed `index` below `size`, its `term_uses`, and a `salience` above 0 and up to 1.
 
-    A term's evidence is the log-likelihood ratio of its own spread over the tickers against that of all
-    terms, less the Bayesian information criterion's charge for each ticker it needs.
+    Salience grows with the evidence that a term's use differs between tickers: the log-likelihood ratio of its own
+    spread over them against that of all terms, less the Bayesian information criterion's charge for each ticker.
     """
     uses = F.sum("uses")
+    pairs = counts.groupBy("ticker", "term").agg(uses.alias("uses"))
     tickers = counts.groupBy("ticker").agg(uses.alias("ticker_uses"))
     shares = tickers.select("ticker", (F.col("ticker_uses") / counts.agg(uses).scalar()).alias("share"))
     gain = F.sum(F.col("uses") * F.log(F.col("uses") / F.col("share"))) - uses * F.log(uses)
-    terms = (
-        counts.groupBy("ticker", "term")
-        .agg(uses.alias("uses"))
-        .join(shares, "ticker")
+    evidence = F.greatest(gain - F.count("ticker") * F.log(uses) / 2 + F.log(F.min("share")), F.lit(0.0))
+    salience = _LEAST_SALIENCE + (1 - _LEAST_SALIENCE) * evidence / (evidence + _HALF_SALIENT_EVIDENCE)
+    return (
+        pairs.join(shares, "ticker")
         .groupBy("term")
-        .agg(uses.alias("term_uses"), (gain - F.count("ticker") * F.log(uses) / 2).alias("evidence"))
-        .where(F.col("term_uses") >= min_uses)
+        .agg(uses.alias("term_uses"), salience.alias("salience"))
+        .withColumn("index", F.pmod(F.hash("term"), F.lit(size)))
     )
-    chosen = terms.orderBy(F.round("evidence", 6).desc(), "term").limit(size)
-    in_order = chosen.agg(F.sort_array(F.collect_list(F.struct("term", "term_uses"))).alias("terms"))
-    return in_order.select(F.posexplode("terms").alias("index", "entry")).select("index", "entry.*")
 
 
 def as_vectors(weights: DataFrame, key: Sequence[str], size: int) -> DataFrame:
-    """One vector of `features` per `key`, from rows of `index` and `weight`, laid out for a fit."""
-
-    def with_zeros_before(entry: Column, place: Column) -> Column:
-        previous = F.coalesce(F.get("entries", place - 1)["index"], F.lit(-1))
-        return F.array_append(F.array_repeat(F.lit(0.0), entry["index"] - previous - 1), entry["weight"])
-
-    zeros_after = F.array_repeat(F.lit(0.0), size - 1 - F.element_at("entries", -1)["index"])
-    dense = F.concat(F.flatten(F.transform("entries", with_zeros_before)), zeros_after)
+    """One sparse vector of `features` per `key`, from rows of `index` and `weight`, laid out for a fit."""
     vectors = (
-        weights.groupBy(*key)
+        weights.groupBy(*key, "index")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(*key)
         .agg(F.sort_array(F.collect_list(F.struct("index", "weight"))).alias("entries"))
-        .select(*key, array_to_vector(dense).alias("dense", metadata={"ml_attr": {"num_attrs": size}}))
+        .select(*key, _sparse_vector(size, F.col("entries.index"), F.col("entries.weight")).alias("features"))
     )
-    sparse = VectorAssembler(inputCols=["dense"], outputCol="features").transform(vectors).drop("dense")
-    return use_all_cores(materialize(sparse))
+    return use_all_cores(materialize(vectors))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes one, but reads it from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]

@@ -2,19 +2,19 @@
 
 Single comments are too short to show which words belong together. All comments on one ticker in one week
 are therefore pooled into a document (Mehrotra et al., SIGIR 2013). Pooling is a sum, so even the most
-popular ticker's document is only one count per word of the vocabulary.
+popular ticker's document is only one count per term. A week's comments without a ticker form a document too.
 """
 
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.aggregates import count_rows
 from tickerpulse.functions.clock import week_start
 from tickerpulse.models import contexts
 from tickerpulse.models.store import ModelFolder
-from tickerpulse.operators.frames import no_rows
+from tickerpulse.operators.frames import first_per_group, no_rows
 from tickerpulse.operators.text import one_row_per_word
 from tickerpulse.operators.vocabulary import with_terms
 from tickerpulse.operators.word_table import WordTable
@@ -22,8 +22,7 @@ from tickerpulse.workspace import materialize
 
 _DOCUMENT = ["ticker", "week_start"]
 _RESULT = "ticker string, week_start date, theme int, words array<string>, share double, mentions bigint"
-# Longer documents are scaled down to this many words, or one popular ticker would shape every theme.
-_FULL_WEIGHT = 300
+_NO_TICKER = ""
 _WORDS_SHOWN = 8
 
 
@@ -32,42 +31,44 @@ def weekly_themes(
     listed: WordTable,
     folder: ModelFolder,
     themes: int = 8,
-    vocabulary_size: int = 300,
+    places: int = 1 << 14,
     passes: int = 25,
 ) -> DataFrame:
     """Per ticker, week and `theme`: the theme's leading `words`, its `share`, and the week's `mentions`.
 
-    A week's shares add up to 1. Weeks in which no word of the vocabulary stands beside the ticker have no
-    rows. The folder gets the model, its `vocabulary` and the `themes`.
+    A week's shares add up to 1, and are equal if no term stands beside the ticker. A term weighs by its salience
+    and the logarithm of its uses, or one popular ticker would shape every theme. The folder gets the model, its
+    `vocabulary` and the `themes`.
     """
-    naming = with_terms(comments.where(F.size("tickers") > 0), listed)
-    termed = materialize(naming.select(week_start("created_est"), "tickers", "terms"))
+    tickers = F.when(F.size("tickers") > 0, F.col("tickers")).otherwise(F.array(F.lit(_NO_TICKER))).alias("tickers")
+    termed = materialize(with_terms(comments, listed).select(week_start("created_est"), tickers, "terms"))
     mentions = one_row_per_word(termed, "tickers", "ticker")
     counts = materialize(contexts.term_counts(mentions, _DOCUMENT))
-    vocabulary = folder.keep_table(contexts.telling_terms(counts, vocabulary_size), "vocabulary")
-    size = vocabulary.count()
-    if not size:
+    vocabulary = folder.keep_table(contexts.vocabulary(counts, places), "vocabulary")
+    if vocabulary.isEmpty():
         return no_rows(comments.sparkSession, _RESULT)
 
-    scale = F.least(_FULL_WEIGHT / F.sum("uses").over(Window.partitionBy(*_DOCUMENT)), F.lit(1.0))
-    weights = counts.join(vocabulary, "term").withColumn("weight", F.col("uses") * scale)
-    documents = contexts.as_vectors(weights, _DOCUMENT, size)
+    weights = counts.join(vocabulary, "term").withColumn("weight", F.col("salience") * F.log2(1 + F.col("uses")))
+    documents = contexts.as_vectors(weights, _DOCUMENT, places)
     learner = LDA(k=themes, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=1)
     model = folder.keep_model(learner.fit(documents))
+    weeks = mentions.where(F.col("ticker") != _NO_TICKER).groupBy(*_DOCUMENT).agg(count_rows("mentions"))
+    mixes = model.transform(documents).select(*_DOCUMENT, vector_to_array("topicDistribution").alias("shares"))
     return (
-        model.transform(documents)
-        .select(*_DOCUMENT, F.posexplode(vector_to_array("topicDistribution")).alias("theme", "share"))
+        weeks.join(mixes, _DOCUMENT, "left")
+        .select("*", F.posexplode(F.coalesce("shares", F.lit([1 / themes] * themes))).alias("theme", "share"))
         .join(folder.keep_table(_leading_words(model, vocabulary), "themes"), "theme")
-        .join(mentions.groupBy(*_DOCUMENT).agg(count_rows("mentions")), _DOCUMENT)
         .select(*_DOCUMENT, "theme", "words", "share", "mentions")
     )
 
 
 def _leading_words(model: LDAModel, vocabulary: DataFrame) -> DataFrame:
+    """Each of a theme's heaviest places is shown as the weightiest term that is hashed to it."""
+    shown = first_per_group(vocabulary, ["index"], [(F.col("salience") * F.col("term_uses")).desc(), "term"])
     return (
         model.describeTopics(_WORDS_SHOWN)
         .select(F.col("topic").alias("theme"), F.posexplode("termIndices").alias("rank", "index"))
-        .join(vocabulary, "index")
+        .join(shown, "index", "left")
         .groupBy("theme")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("words"))
+        .agg(F.array_compact(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]).alias("words"))
     )

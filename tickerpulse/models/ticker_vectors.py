@@ -5,105 +5,112 @@ skip-gram training approximates (Levy and Goldberg, NIPS 2014). Unlike skip-gram
 of counting over the comments; all further work depends on the number of tickers alone.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, Normalizer, StandardScaler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.aggregates import count_rows
+from tickerpulse.functions.polarity import array_sum
 from tickerpulse.models import contexts
 from tickerpulse.models.store import ModelFolder
-from tickerpulse.operators.frames import no_rows, top_per_group
+from tickerpulse.operators.frames import no_rows, top_per_group, with_overall_position
 from tickerpulse.operators.text import one_row_per_word
 from tickerpulse.operators.vocabulary import with_terms
 from tickerpulse.operators.word_table import WordTable
 from tickerpulse.workspace import materialize
 
-_VECTORS = "ticker string, vector array<double>"
-_NEIGHBOURS = "ticker string, similar_ticker string, similarity double"
-_ROWS_PER_PRODUCT = 256
+_VECTORS = "ticker string, texts bigint, vector array<double>"
+_NEIGHBOURS = "ticker string, texts bigint, similar_ticker string, similarity double"
+_HALF_TRUSTED_TEXTS = 3
 
 
 def learn_ticker_vectors(
-    comments: DataFrame,
-    listed: WordTable,
-    folder: ModelFolder,
-    dimensions: int = 12,
-    context_words: int = 300,
-    min_texts: int = 5,
+    comments: DataFrame, listed: WordTable, folder: ModelFolder, dimensions: int = 12, places: int = 512
 ) -> DataFrame:
-    """`ticker` and a `vector` of length 1 for the tickers that at least `min_texts` different texts name.
+    """`ticker`, its number of different `texts` and a `vector`, for every ticker that has a term beside it.
 
-    Pasted texts count once. The folder gets the tables `vocabulary` and `vectors`.
+    A vector's length is below 1 and grows with the texts, so that a chance likeness of a seldom named ticker counts
+    for little. Pasted texts count once. The folder gets the tables `vocabulary` and `vectors`.
     """
     naming = with_terms(comments.where(F.size("tickers") > 0), listed)
     mentions = one_row_per_word(materialize(naming.select("tickers", "terms").distinct()), "tickers", "ticker")
     counts = materialize(contexts.term_counts(mentions, ["ticker"]))
-    vocabulary = folder.keep_table(contexts.telling_terms(counts, context_words), "vocabulary")
-    regular = mentions.groupBy("ticker").agg(count_rows("texts")).where(F.col("texts") >= min_texts)
-    size = vocabulary.count()
-    profiles = contexts.as_vectors(_associations(counts, vocabulary).join(regular, "ticker"), ["ticker"], size)
+    vocabulary = folder.keep_table(contexts.vocabulary(counts, places), "vocabulary")
+    weights = materialize(_associations(counts, vocabulary))
+    tickers = mentions.groupBy("ticker").agg(count_rows("texts"))
+    lengths = weights.groupBy("ticker").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    trust = F.col("texts") / (F.col("texts") + _HALF_TRUSTED_TEXTS)
+    scaled = weights.join(lengths.join(tickers, "ticker"), "ticker").withColumn(
+        "weight", trust * F.col("weight") / F.col("length")
+    )
+    profiles = contexts.as_vectors(scaled, ["ticker", "texts"], places)
     if profiles.count() < 2:
         return no_rows(comments.sparkSession, _VECTORS)
 
     steps = [
-        Normalizer(inputCol="features", outputCol="scaled"),
-        StandardScaler(inputCol="scaled", outputCol="centred", withMean=True, withStd=False),
-        PCA(inputCol="centred", outputCol="reduced", k=min(dimensions, size)),
-        Normalizer(inputCol="reduced", outputCol="vector"),
+        PCA(inputCol="features", outputCol="reduced", k=dimensions),
+        StandardScaler(inputCol="reduced", outputCol="centred", withMean=True, withStd=False),
+        Normalizer(inputCol="centred", outputCol="direction"),
     ]
-    vectors = Pipeline(stages=steps).fit(profiles).transform(profiles)
-    return folder.keep_table(vectors.select("ticker", vector_to_array("vector").alias("vector")), "vectors")
+    directions = Pipeline(stages=steps).fit(profiles).transform(profiles)
+    vector = F.transform(vector_to_array("direction"), lambda value: trust * value)
+    return folder.keep_table(directions.select("ticker", "texts", vector.alias("vector")), "vectors")
 
 
-def nearest_tickers(vectors: DataFrame, top: int = 5, block_size: int = 20_000) -> DataFrame:
-    """Each ticker's `top` neighbours by the cosine of vectors of length 1.
+def nearest_tickers(vectors: DataFrame, top: int = 5, block_size: int = 1000, orders: int = 24) -> DataFrame:
+    """Each ticker's `top` neighbours by the product of their vectors, with its own number of `texts`.
 
-    The search is exact. Tasks multiply their own vectors with one broadcast block of at most `block_size`
-    candidates at a time and keep only the best, so pairs never become rows.
+    The tickers are put into several orders, each by the sides of some random planes that they lie on (Charikar,
+    2002), so that like ones end up close. Each order is cut into blocks of at most `block_size`, in which products
+    are exact and only the best leave the task. The work thus grows in proportion to the tickers.
     """
-    found, remaining = no_rows(vectors.sparkSession, _NEIGHBOURS), vectors
-    while block := remaining.select("ticker", "vector").orderBy("ticker").take(block_size):
-        names, matrix = map(np.array, zip(*block))
-        found = found.union(_best_in_block(vectors, names, matrix, top))
-        remaining = vectors.where(F.col("ticker") > block[-1].ticker)
+    count, dimensions = vectors.agg(count_rows("tickers"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    blocks = count // block_size + 1
+    planes = np.random.default_rng(0).normal(size=(orders, blocks.bit_length() + 4, dimensions))
+    keyed = vectors.select("*", F.posexplode(_literal(planes)).alias("order", "planes")).select(
+        "ticker", "texts", "vector", "order", F.transform("planes", _is_above).alias("sides")
+    )
+    block = F.floor((F.col("position") - 1) * blocks / max(count, 1))
+
+    def best_in_block(members: pd.DataFrame) -> pd.DataFrame:
+        matrix = np.stack(members["vector"])
+        products = matrix @ matrix.T
+        np.fill_diagonal(products, -np.inf)
+        names = np.broadcast_to(members["ticker"].rank(), products.shape)
+        best = np.lexsort((names, -products))[:, : min(top, len(members) - 1)]
+        return members.loc[members.index.repeat(best.shape[1]), ["ticker", "texts"]].assign(
+            similar_ticker=members["ticker"].to_numpy()[best.ravel()],
+            similarity=np.take_along_axis(products, best, axis=1).ravel(),
+        )
+
+    found = (
+        with_overall_position(keyed, ["order", "sides", "ticker"])
+        .groupBy(block.alias("block"))
+        .applyInPandas(best_in_block, _NEIGHBOURS)
+        .groupBy("ticker", "texts", "similar_ticker")
+        .agg(F.max("similarity").alias("similarity"))
+    )
     ranked = top_per_group(found, ["ticker"], [F.desc("similarity"), "similar_ticker"], top)
-    return ranked.select("ticker", "position", "similar_ticker", "similarity")
+    return ranked.select("ticker", "position", "similar_ticker", "similarity", "texts")
 
 
 def _associations(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The `weight` of each term for each ticker beside which it stands more often than by chance."""
+    """The `weight` of each term for each ticker: high if it is salient and stands there more often than by chance."""
     tickers = counts.groupBy("ticker").agg(F.sum("uses").alias("ticker_uses"))
     by_chance = F.col("ticker_uses") / counts.agg(F.sum("uses")).scalar() * F.col("term_uses")
-    return (
-        counts.join(vocabulary, "term")
-        .join(tickers, "ticker")
-        .select("ticker", "index", F.log(F.col("uses") / by_chance).alias("weight"))
-        .where(F.col("weight") > 0)
-    )
+    # With random signs, the terms that share a place cancel out instead of adding up.
+    sign = 2 * F.pmod(F.xxhash64("term"), F.lit(2)) - 1
+    weight = sign * F.col("salience") * F.log1p(F.col("uses") / by_chance)
+    return counts.join(vocabulary, "term").join(tickers, "ticker").select("ticker", "index", weight.alias("weight"))
+
+
+def _literal(planes: np.ndarray) -> Column:
+    return F.from_json(F.lit(str(planes.tolist())), "array<array<array<double>>>")
 
 
-def _best_in_block(vectors: DataFrame, names: np.ndarray, matrix: np.ndarray, top: int) -> DataFrame:
-    block = vectors.sparkSession.sparkContext.broadcast((names, matrix))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        candidates, candidate_vectors = block.value
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_PRODUCT):
-                chunk = batch[start : start + _ROWS_PER_PRODUCT]
-                cosines = np.clip(np.stack(chunk["vector"]) @ candidate_vectors.T, -1, 1)
-                best = np.argsort(-cosines, axis=1, kind="stable")[:, : top + 1]
-                yield pd.DataFrame(
-                    {
-                        "ticker": chunk["ticker"].to_numpy().repeat(best.shape[1]),
-                        "similar_ticker": candidates[best].ravel(),
-                        "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-                    }
-                )
-
-    return vectors.select("ticker", "vector").mapInPandas(search, _NEIGHBOURS).where("ticker != similar_ticker")
+def _is_above(plane: Column) -> Column:
+    return array_sum(F.zip_with(plane, "vector", lambda a, b: a * b)) > 0

@@ -1,8 +1,5 @@
 """A lexicon fitted to readers' labels: ridge regression of the label on a comment's distinct words."""
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +9,8 @@ from tickerpulse.operators.vocabulary import with_labels
 from tickerpulse.operators.word_table import with_word_sums
 from tickerpulse.workspace import materialize
 
-# MLlib sends all weights to every task. Beyond this many words they stay in a table instead.
-VECTOR_LIMIT = 1_000_000
 
-
-def fit_word_weights(
-    comments: DataFrame,
-    labels: DataFrame,
-    penalty: float = 10.0,
-    min_comments: int = 5,
-    vector_limit: int = VECTOR_LIMIT,
-) -> DataFrame:
+def fit_word_weights(comments: DataFrame, labels: DataFrame, penalty: float = 10.0, min_comments: int = 5) -> DataFrame:
     """`token`, `comments` and `weight` for every word in at least `min_comments` labelled comments.
 
     The weights minimise the squared errors plus `penalty` times the squared weights, with no intercept.
@@ -36,12 +24,7 @@ def fit_word_weights(
         .agg(count_rows("comments"), F.sum("label").alias("label_sum"))
         .where(F.col("comments") >= min_comments)
     )
-    count, spread, squares = examples.agg(count_rows("n"), F.stddev("label"), F.sum(F.col("label") ** 2)).first()
-    # MLlib divides the labels by their spread, and so cannot fit labels that are all the same.
-    if spread and 0 < vocabulary.count() <= vector_limit:
-        weights = _fit_as_vector(examples, min_comments, vector_limit, penalty * spread / count)
-    else:
-        weights = _fit_as_table(examples, vocabulary, penalty, squares or 0.0)
+    weights = _solve(examples, vocabulary, penalty)
     return vocabulary.join(weights, "token").select("token", "comments", "weight")
 
 
@@ -50,30 +33,17 @@ def as_lexicon(weights: DataFrame) -> DataFrame:
     return weights.select("token", F.col("weight").alias("valence"))
 
 
-def _fit_as_vector(examples: DataFrame, min_comments: int, limit: int, strength: float) -> DataFrame:
-    vectors = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=min_comments, vocabSize=limit, binary=True
-    ).fit(examples)
-    learner = LinearRegression(
-        regParam=strength, fitIntercept=False, standardization=False, solver="l-bfgs", tol=1e-5, maxIter=1000
-    )
-    weights = learner.fit(vectors.transform(examples)).coefficients.toArray()
-    return examples.sparkSession.createDataFrame(pa.table({"token": vectors.vocabulary, "weight": weights}))
-
-
-def _fit_as_table(
-    examples: DataFrame, vocabulary: DataFrame, penalty: float, loss: float, tolerance: float = 1e-4
-) -> DataFrame:
+def _solve(examples: DataFrame, vocabulary: DataFrame, penalty: float, tolerance: float = 5e-4) -> DataFrame:
     """Conjugate gradients on the normal equations, scaled by their diagonal, with one row per word.
 
-    `loss` starts as that of all-zero weights. It is above its minimum by at most the squared residuals
-    divided by the penalty, which tells when to stop.
+    The loss is above its minimum by at most the squared residuals divided by the penalty, which tells when to stop.
+    In exact arithmetic that takes at most one step per word.
     """
     residual, direction = F.col("residual"), F.col("direction")
     scaled = residual / (F.col("comments") + penalty)
     state = vocabulary.withColumns({"weight": F.lit(0.0), "residual": F.col("label_sum"), "direction": F.lit(0.0)})
-    previous = float("inf")
-    while True:
+    loss, previous = examples.agg(F.sum(F.col("label") ** 2)).first()[0] or 0.0, float("inf")
+    for _ in range(2 * vocabulary.count() + 1):
         squares, progress = state.agg(F.sum(residual**2), F.sum(residual * scaled)).first()
         if (squares or 0.0) / penalty <= tolerance * loss:
             return state.select("token", "weight")
@@ -92,3 +62,4 @@ def _fit_as_table(
             {"weight": F.col("weight") + step * direction, "residual": residual - step * response}
         ).drop("response")
         loss, previous = loss - step * progress, progress
+    raise ArithmeticError("the word weights did not converge")

@@ -2,17 +2,16 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import clock
 from tickerpulse.functions.aggregates import count_rows, percentiles
 from tickerpulse.workspace import materialize
 
-# A frequent-items sketch that tracks m items miscounts by at most 3.5/m of all that it has seen, and
-# Spark lets it track up to a million.
+# A frequent-items sketch that tracks m items miscounts by at most 3.5/m of all that it has seen.
 _FREQUENT_ITEMS_ERROR = 3.5
-_MAX_TRACKED = 1_000_000
+_TRACKED = 1 << 18
 
 
 def daily_author_sketches(mentions: DataFrame, log_registers: int = 14) -> DataFrame:
@@ -43,30 +42,27 @@ def sentiment_quantiles(mentions: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def heavy_tokens(comments: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
+def heavy_tokens(comments: DataFrame, share: float = 0.01, error: float = 0.001, length: int = 500) -> DataFrame:
     """Per week, every token found in at least `share` of the comments.
 
     Counts are off by at most `error` of the week's comments, so no token below `share - 2 * error` appears.
-    The sketch is sized for that from the mean number of tokens per comment. Should that call for more
-    than Spark allows, tokens are counted exactly instead.
+    That holds while a week's comments have at most `length` distinct tokens on average; beyond it, the error grows
+    in proportion. In one pass, tokens go by their hash to a fixed number of sketches of a fixed size per week.
     """
-    weekly = materialize(comments.select(clock.week_start("created_est"), F.array_distinct("tokens").alias("tokens")))
-    weeks = materialize(
-        weekly.groupBy("week_start").agg(count_rows("week_comments"), F.avg(F.size("tokens")).alias("length"))
-    )
-    length = max(weeks.agg(F.max("length")).first()[0] or 0, 1)
-    tracked = math.ceil(_FREQUENT_ITEMS_ERROR * length / error)
-    uses = weekly.select("week_start", F.explode("tokens").alias("token"))
-    if tracked <= _MAX_TRACKED:
-        most_heavy = math.ceil(length / (share - 2 * error))
-        sketched = uses.groupBy("week_start").agg(F.expr(f"approx_top_k(token, {most_heavy}, {tracked})").alias("top"))
-        counts = sketched.select("week_start", F.inline("top").alias("token", "comments"))
-    else:
-        counts = uses.groupBy("week_start", "token").agg(count_rows("comments"))
+    needed = math.ceil(_FREQUENT_ITEMS_ERROR * length / error)
+    shards, tracked = math.ceil(needed / _TRACKED), min(needed, _TRACKED)
+    most_heavy = min(tracked, math.ceil(length / (share - 2 * error)))
+    # One null per comment forms a shard of its own, which counts the week's comments.
+    tokens = F.explode(F.array_append(F.array_distinct("tokens"), F.lit(None).cast("string"))).alias("token")
+    shard = F.when(F.isnotnull("token"), F.pmod(F.hash("token"), F.lit(shards))).alias("shard")
+    top = F.expr(f"approx_top_k(token, {most_heavy}, {tracked})").alias("top")
     return (
-        counts.join(weeks, "week_start")
-        .where(F.col("comments") >= (share - error) * F.col("week_comments"))
-        .select("week_start", "token", "comments", "week_comments")
+        comments.select(clock.week_start("created_est"), tokens)
+        .groupBy("week_start", shard)
+        .agg(top, F.count_if(F.isnull("token")).alias("week_comments"))
+        .withColumn("week_comments", F.sum("week_comments").over(Window.partitionBy("week_start")))
+        .select("week_start", F.inline("top").alias("token", "comments"), "week_comments")
+        .where(F.isnotnull("token") & (F.col("comments") >= (share - error) * F.col("week_comments")))
     )
 
 
