@@ -29,13 +29,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dirs(spark, tmp_path_factory) -> dict[str, Path]:
+def samples() -> Path:
+    """The folder that holds the sample data at each size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dirs(spark, samples, tmp_path_factory) -> dict[str, Path]:
     """Complete folders of input tables: the 'sample' data, small tables of 'odd' rows, and 'empty' ones."""
     odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
     odd_tables.write(odd)
     for table in made_up.TABLES:
         made_up.add_rows(empty, table, [])
-    return {"sample": Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", "odd": odd, "empty": empty}
+    return {"sample": samples / "sf0.01", "odd": odd, "empty": empty}
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
@@ -27,6 +28,8 @@ def test_members_that_are_no_strings_keep_their_text(spark):
         '{"a": 1E+2, "b": null}': ("1E+2", None),
         '{"other": {"a": 9.0}, "b": [1, "]"], "a": true}': ("true", '[1, "]"]'),
         '{"b": "\\"a\\": 2.50", "A": 1}': (None, '"a": 2.50'),
+        '{"a": [[[[[[[[[[1.50 ]]]]]]]]]], "b": 12e3}': ("[[[[[[[[[[1.50 ]]]]]]]]]]", "12e3"),
+        '{"é": "🚀:,", "a": {"x": {"y": [{}, [[[0.10]]]]}} , "b": 1.0}': ('{"x": {"y": [{}, [[[0.10]]]]}}', "1.0"),
         '{"a": 1.10, "a": "last", "b": ""}': ("last", ""),
         ' {"a"\n:\t12345678901234567890123}\r\n': ("12345678901234567890123", None),
     }
@@ -63,3 +66,6 @@ def test_kafka_records_and_messages_map_onto_each_other(spark):
     received = KafkaTopic.from_records(KafkaTopic.to_records(sent).selectExpr("*", *added_by_broker))
     assert_rows(received.select(*sent.columns), sent)
     assert received.select("msg_offset").distinct().count() == 2
+    beyond = KafkaTopic.to_records(sent).selectExpr("*", "5L AS offset", "2000000 AS partition", "now() AS timestamp")
+    with pytest.raises(Exception, match="no unique message offsets"):
+        KafkaTopic.from_records(beyond).collect()

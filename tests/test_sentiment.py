@@ -119,6 +119,8 @@ def test_a_custom_scorer_gets_cleaned_text_and_may_decline(tokenised):
     assert_rows(scored.select("final", "sentiment"), [("zorq", 4.0), ("zorq", 4.0), ("", None)])
 
 
-def test_the_word_balance_scorer_checks_the_size_of_its_lexicon(words):
-    with pytest.raises(ValueError, match="at most 3 words"):
-        sentiment.word_balance_scorer(words.table("sentiment_lexicon"), limit=3)
+def test_the_word_balance_scorer_takes_a_lexicon_of_over_a_million_words(spark):
+    lexicon = spark.range(1_000_010).selectExpr("'w' || id AS token", "id % 2 - 0.5 AS valence")
+    texts = frame(spark, "final string", [("w1 w1000009 w0 other",)])
+    scored = sentiment.with_custom_sentiment(texts, sentiment.word_balance_scorer(lexicon))
+    assert scored.first().sentiment == approx(1 / 3)

@@ -3,7 +3,6 @@
 import dataclasses
 import itertools
 import json
-import shutil
 import threading
 from pathlib import Path
 
@@ -12,8 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_rows, sql_records
 from tests.made_up import add_rows, add_word_tables, at, comment_json, download, message, quote_json, record
-from tickerpulse.operators.word_table import INLINE_LIMIT
-from tickerpulse.plans import feeds, results, trends
+from tickerpulse.plans import results, trends
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.sources import layouts
 from tickerpulse.sources.tables import Table
@@ -77,27 +75,34 @@ def test_facts_wait_for_the_closest_quote_and_late_rows_are_dropped(spark, scene
     scene.quotes("10:00:00", "12:59:50", "15:00:00")
     run(scene.facts())
     assert scene.matches() == [("10:00:30", "10:00:00")]
-    assert spark.read.format("statestore").load(f"{scene.progress}/checkpoint").count() == 3
+    assert scene.facts().settler.waiting().count() == 3
 
     scene.comments("13:00:00", "13:00:01", "13:00:20")
     scene.quotes("13:00:00", "13:00:10")
     (report,) = run(scene.facts(), complete_through=at("15:00:00"))
     assert report.late_rows == 2
     assert scene.matches()[1:] == [("13:00:01", "12:59:50"), ("13:00:20", "13:00:10"), ("15:00:00", "15:00:00")]
-    assert spark.read.format("statestore").load(f"{scene.progress}/checkpoint").isEmpty()
+    assert scene.facts().settler.waiting().isEmpty()
 
     scene.comments("15:00:01")
     run(scene.facts(), complete_through=at("16:00:00"))
     assert scene.matches()[4:] == [("15:00:01", "15:00:00")]
 
 
-def test_a_crash_after_writing_neither_repeats_nor_loses_facts(spark, scene):
+@pytest.mark.parametrize("saved", [False, True], ids=["before the tail is saved", "before the offsets are saved"])
+def test_a_crash_after_writing_neither_repeats_nor_loses_facts(spark, scene, saved):
+    def write_and_fail(rows, delivery: str) -> None:
+        table.append(rows, delivery)
+        raise OSError("lost")
+
     table = Table(spark, scene.folder / "facts", layouts.FACT_LOG).create()
     scene.comments("10:00:00", "10:00:30", "11:00:00")
     scene.quotes("10:00:00", "11:00:00")
     run(scene.facts(table.append), complete_through=at("10:00:10"))
+    scene.comments("14:00:00")
+    scene.quotes("14:00:00")
     with pytest.raises(StreamingQueryException, match="lost"):
-        run(failing_after_delivery(scene.facts(table.append), 3), complete_through=at("12:00"))
+        run(failing_after_delivery(scene.facts(table.append), 1) if saved else scene.facts(write_and_fail))
     assert table.read().count() == 3
     run(scene.facts(table.append))
     assert_rows(table.read().select("id"), [("10:00:00",), ("10:00:30",), ("11:00:00",)])
@@ -106,7 +111,7 @@ def test_a_crash_after_writing_neither_repeats_nor_loses_facts(spark, scene):
 def test_the_board_does_not_count_a_repeated_delivery(spark, data_dirs, tmp_path):
     data = Inputs(spark, data_dirs["odd"])
     table = Table(spark, tmp_path / "board", layouts.TICKER_BOARD).create()
-    stream = board_stream(data.live_mentions(str(tmp_path)), data.quote_topic, table, str(tmp_path))
+    stream = board_stream(data.talk(), data.quote_topic, table, str(tmp_path))
     with pytest.raises(StreamingQueryException, match="lost"):
         run(failing_after_delivery(stream, 0))
     run(stream)
@@ -115,13 +120,13 @@ def test_the_board_does_not_count_a_repeated_delivery(spark, data_dirs, tmp_path
 
 def test_the_restart_rehearsal_reports_late_rows_and_sets_bad_messages_aside(spark, scene):
     early, late = at("14:00"), at("16:00")
-    comments = [comment_json("a", early, "ZORQ"), "{cut off", comment_json("b", at("12:00"), "ZORQ")]
-    add_rows(scene.folder, "comment_topic", map(message, range(3), comments, [early, late, late]))
+    comments = [comment_json("a", early, "ZORQ"), "{cut off", *[comment_json("b", at("12:00"), "ZORQ")] * 3]
+    add_rows(scene.folder, "comment_topic", map(message, range(5), comments, [early, *[late] * 4]))
     add_rows(scene.folder, "quote_topic", [message(0, quote_json(early, "zorq", 50), early)])
     stored = results.stream_restart_resume(spark, str(scene.folder), str(scene.folder / "work"))
     (work,) = (scene.folder / "work").iterdir()
     assert_rows(stored.select("id"), [("a",)])
-    assert [report["late_rows"] for report in json.loads((work / "report.json").read_text())] == [0, 1]
+    assert [report["late_rows"] for report in json.loads((work / "report.json").read_text())] == [0, 3]
     quarantine = Table(spark, work / "quarantine", layouts.REJECTED_MESSAGES).read()
     assert_rows(quarantine, [("comments", 1, b"{cut off", "malformed")])
 
@@ -151,8 +156,8 @@ def test_early_matches_forget_what_the_lateness_has_passed(scene):
     query = stream.start(follow=False)
     query.awaitTermination()
     assert len(scene.emitted) == 2
-    # Only the last comment and quote remain: one of them in each dedup step, and both in the join.
-    assert sorted(step.numRowsTotal for step in query.lastProgress.stateOperators) == [1, 1, 1, 1, 1, 2]
+    # Only the last comment and quote remain: once in each dedup step, and in the joins with the quote's two minutes.
+    assert sorted(step.numRowsTotal for step in query.lastProgress.stateOperators) == [1] * 7 + [2, 3]
 
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
@@ -184,13 +189,6 @@ def test_a_monitor_can_forget_old_comments_and_takes_its_symbols_from_csv(scene)
     assert {(row.symbol, row["name"], row.sector) for row in scene.emitted} == {("zorq", "Zorq, Inc.", None)}
 
 
-@pytest.mark.parametrize("job", [trends.stream_period_totals, feeds.symbol_mention_monitor])
-def test_streams_cope_with_a_symbol_list_beyond_the_inline_limit(spark, data_dirs, tmp_path, job):
-    shutil.copytree(data_dirs["odd"], tmp_path, dirs_exist_ok=True)
-    add_rows(tmp_path, "ticker_symbols", [(f"UNUSED{number}", None, None, None) for number in range(INLINE_LIMIT)])
-    assert_matches_sql(job(spark, str(tmp_path)), job.__name__, data_dirs["odd"])
-
-
 def test_a_timed_run_takes_what_arrives_meanwhile_and_stops(spark, scene):
     scene.quotes("10:00:00")
     threading.Timer(1, scene.quotes, ["10:01:00"]).start()

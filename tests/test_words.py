@@ -47,8 +47,8 @@ def test_propagation_does_not_depend_on_how_much_of_the_vocabulary_is_joined(spa
     assert_matches_sql(valences, "lexicon_propagation", data_dirs["odd"])
 
 
-def test_a_stream_refuses_a_word_table_that_is_too_large(spark, data_dirs):
+def test_a_joined_word_table_points_a_streams_author_to_its_deliveries(spark, data_dirs):
     data = Inputs(spark, data_dirs["odd"])
     bodies = data.comment_topic.stream().select(F.col("value").cast("string").alias("body"))
-    with pytest.raises(ValueError, match="more than 2 entries"):
+    with pytest.raises(ValueError, match="more than 2 entries.*each delivery"):
         text.with_tokens(bodies, text.stop_list(data.table("stop_words"), inline_limit=2))

@@ -7,6 +7,7 @@ import argparse
 import datetime as dt
 import inspect
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from zoneinfo import ZoneInfo
@@ -14,6 +15,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import SparkSession
 
 from tickerpulse.functions.clock import MARKET_ZONE
+from tickerpulse.operators.facts import score_matches
 from tickerpulse.plans.catalog import JOBS
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.session import build_session
@@ -22,8 +24,10 @@ from tickerpulse.sources.quote_csv import QuoteFolder
 from tickerpulse.sources.tables import Table
 from tickerpulse.sources.topics import open_topic
 from tickerpulse.streaming import monitors, publishers
+from tickerpulse.streaming.early_matches import LANES, early_match_stream
 from tickerpulse.streaming.facts import main_job
 from tickerpulse.streaming.market_day import Locations, MarketDays
+from tickerpulse.streaming.provisional import OPEN
 from tickerpulse.streaming.quote_feed import Polling, QuoteFeed
 from tickerpulse.streaming.runner import run_for
 from tickerpulse.workspace import new_folder
@@ -31,11 +35,13 @@ from tickerpulse.workspace import new_folder
 # Options of `run` that are passed on to the job, by the name of its parameter.
 _JOB_OPTIONS = {
     "work_dir": {"help": "where the job keeps its tables and progress"},
-    "input_ended": {"action": argparse.BooleanOptionalAction, "help": "whether no more messages will come"},
+    "input_ended": {"action": argparse.BooleanOptionalAction, "help": "whether to store results that are not final"},
     "stop_at_close": {"action": argparse.BooleanOptionalAction, "help": "whether a day's polls end at the close"},
     "seconds": {"type": float, "help": "how long a monitor follows its topic"},
     "start": {"type": dt.datetime.fromisoformat, "help": "the earliest comment to publish"},
     "days": {"type": dt.date.fromisoformat, "nargs": "+", "help": "the days to backfill anew"},
+    "lanes": {"type": int, "help": "over how many tasks an immediate match spreads one ticker's minute"},
+    "make_scorer": {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION", "help": "makes your own scorer"},
     "test_from": {"type": dt.date.fromisoformat, "help": "the first day that a model is not trained on"},
 }
 
@@ -71,8 +77,9 @@ def market_day(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run trading days from downloads and API comments through both topics into the keyed table."""
     words = Inputs(spark, args.words)
     given = {name: getattr(args, name) for name in ("downloads", "api_comments", "comment_topic", "quote_topic")}
-    days = MarketDays(spark, Locations.below(args.work_dir, **given), words.stop_words, words.rules, args.stop_at_close)
-    days.run(args.dates or [_now().date()], Polling() if args.live else None)
+    locations, scoring = Locations.below(args.work_dir, **given), args.make_scorer or words.rules
+    days = MarketDays(spark, locations, words.stop_words, scoring, args.stop_at_close)
+    days.run(args.dates or [_now().date()], _polling(args))
 
 
 def publish_comments(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,7 +92,7 @@ def publish_quotes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take quote downloads through CSV files to the quote topic."""
     files = QuoteFolder(spark, f"{args.work_dir}/quote_files")
     feed = QuoteFeed(lambda: spark.read.parquet(args.downloads), files, args.stop_at_close)
-    feed.publish(open_topic(spark, args.topic).create(), f"{args.work_dir}/progress", Polling() if args.live else None)
+    feed.publish(open_topic(spark, args.topic).create(), f"{args.work_dir}/progress", _polling(args))
 
 
 def match(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,13 +100,20 @@ def match(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.format:
         sink = sinks.connector(args.format, **dict(option.split("=", 1) for option in args.option))
     else:
-        sink = Table(spark, f"{args.work_dir}/facts", layouts.FACT_LOG).create().append
+        log = Table(spark, f"{args.work_dir}/facts", layouts.FACT_LOG).create()
+        log.withdraw(OPEN)
+        sink = log.append
     words = Inputs(spark, args.words)
     topics = [open_topic(spark, address) for address in (args.comment_topic, args.quote_topic)]
-    streams = main_job(*topics, words.stop_words, words.rules, sink, args.work_dir)
-    for stream in streams:
-        stream.close_through(args.complete_through)
-    run_for(args.seconds, *streams)
+    scoring = args.make_scorer or words.rules
+    if args.at_once:
+        scored = sinks.after(lambda matches: score_matches(matches, scoring), sink)
+        stream = early_match_stream(*topics, words.stop_words, scored, f"{args.work_dir}/at_once", lanes=args.lanes)
+    else:
+        stream = main_job(*topics, words.stop_words, scoring, sink, args.work_dir)
+    run_for(args.seconds, stream)
+    if stream.settler and args.complete_through:
+        stream.settler.close_through(args.complete_through)
 
 
 def watch_quotes(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,8 +125,8 @@ def watch_quotes(spark: SparkSession, args: argparse.Namespace) -> None:
 def watch_mentions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the comment topic's mentions of listed symbols."""
     topic, progress, words = open_topic(spark, args.topic), new_folder(spark, "watch"), Inputs(spark, args.words)
-    sink = sinks.console(spark)
-    run_for(args.seconds, monitors.mention_monitor(topic, args.symbols, words.stop_words, words.rules, sink, progress))
+    sink, scoring = sinks.console(spark), args.make_scorer or words.rules
+    run_for(args.seconds, monitors.mention_monitor(topic, args.symbols, words.stop_words, scoring, sink, progress))
 
 
 def create_table(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,12 +167,15 @@ def _parser() -> argparse.ArgumentParser:
     quotes = command("publish-quotes", publish_quotes, downloads=downloads, topic="the quote topic", work_dir=work)
     for polling in (day, quotes):
         polling.add_argument("--live", action="store_true", help=_LIVE)
+        polling.add_argument("--idle-limit", type=float, help="give up after so many seconds without a new bar")
         polling.add_argument("--stop-at-close", default=True, **_JOB_OPTIONS["stop_at_close"])
 
     comments = command("publish-comments", publish_comments, api_comments=records, topic="the topic", work_dir=work)
     comments.add_argument("--start", type=dt.datetime.fromisoformat, help="the earliest comment; by default, now")
     matcher = command("match", match, comment_topic="a topic", quote_topic="a topic", words=_WORDS, work_dir=work)
     matcher.add_argument("--complete-through", type=dt.datetime.fromisoformat, help="release facts up to this time")
+    matcher.add_argument("--at-once", action="store_true", help="take the first quote that fits, without waiting")
+    matcher.add_argument("--lanes", default=LANES, **_JOB_OPTIONS["lanes"])
     matcher.add_argument("--format", help="a Spark data source to append the facts to")
     matcher.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="for that data source")
     watchers = [
@@ -167,12 +184,18 @@ def _parser() -> argparse.ArgumentParser:
     ]
     for following in (comments, matcher, *watchers):
         following.add_argument("--seconds", type=float, help=_SECONDS)
+    for scoring in (day, matcher, watchers[1]):
+        scoring.add_argument("--make-scorer", **_JOB_OPTIONS["make_scorer"])
 
     command("create-table", create_table, folder="the table's folder")
     command("drop-table", drop_table, folder="the table's folder")
     return parser
 
 
+def _polling(args: argparse.Namespace) -> Polling | None:
+    return Polling(idle_limit=args.idle_limit) if args.live else None
+
+
 def _job_options(args: argparse.Namespace) -> dict[str, object]:
     return {name: value for name in _JOB_OPTIONS if (value := getattr(args, name)) is not None}
 

@@ -44,6 +44,11 @@ def to_seconds(time: Column | str) -> Column:
     return (_column(time) - moment(EPOCH)).cast("bigint")
 
 
+def seconds_of(time: dt.datetime) -> int:
+    """`to_seconds` of a naive Python datetime."""
+    return (time - EPOCH) // dt.timedelta(seconds=1)
+
+
 def from_seconds(seconds: Column | str) -> Column:
     """The inverse of `to_seconds`."""
     return moment(EPOCH) + F.expr("INTERVAL '1' SECOND") * _column(seconds)

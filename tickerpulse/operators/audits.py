@@ -9,7 +9,7 @@ from tickerpulse.functions.aggregates import count_rows, percentiles
 from tickerpulse.operators import quotes, wire
 from tickerpulse.operators.frames import with_columns_once
 from tickerpulse.schemas import QUOTE_FIELDS
-from tickerpulse.sources.quote_csv import DIALECT
+from tickerpulse.sources.quote_csv import DIALECT, lines_of
 from tickerpulse.workspace import materialize
 
 
@@ -22,7 +22,7 @@ def check_lines(files: DataFrame) -> DataFrame:
     lines = files.select(
         "file_path",
         F.col("content").endswith("\n").alias("complete"),
-        F.filter(F.split("content", r"\r?\n"), lambda line: F.trim(line) != "").alias("lines"),
+        lines_of("content").alias("lines"),
     ).select("file_path", "complete", F.posexplode_outer("lines").alias("line_no", "line"))
     schema = schemas.as_text([*QUOTE_FIELDS, "misfit"])
     split = with_columns_once(

@@ -67,6 +67,11 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
     return first_per_group(deliveries, ["id"], [F.desc("seq")]).drop("seq")
 
 
+def current_seqs(deliveries: DataFrame) -> DataFrame:
+    """The `seq` of each of the `current_versions`. Only two narrow columns are read."""
+    return deliveries.groupBy("id").agg(F.max("seq").alias("seq")).select("seq")
+
+
 def current_with_history(deliveries: DataFrame) -> DataFrame:
     """Like `current_versions`, with each comment's number of `deliveries` and of body `versions`."""
     repeated = (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions import clock
 from tickerpulse.functions.aggregates import count_rows
 from tickerpulse.functions.clock import MARKET_CLOSE, MARKET_OPEN, MINUTE
+from tickerpulse.workspace import materialize
 
 
 def candles(bars: DataFrame, units: tuple[str, ...] = ("5min", "hour", "day")) -> DataFrame:
@@ -93,13 +94,29 @@ def overnight_gaps(bars: DataFrame) -> DataFrame:
 
 
 def outages(bars: DataFrame, min_seconds: int) -> DataFrame:
-    """Pauses of `min_seconds` or more between a ticker's bars in one day's trading hours, with the `move` across."""
+    """Pauses of `min_seconds` or more in a ticker's bars during a day's trading, with their `kind`.
+
+    The first and last bar of the whole market bound each day of every quoted ticker. So besides a 'halt', which has
+    a `move` across it, there are a 'late_start', silence 'until_close', and a missing 'whole_day'.
+    """
+    traded = materialize(bars.where(clock.is_trading_time("datetime")).select("ticker", "datetime", "quote"))
+    days = traded.groupBy(clock.date_of("datetime")).agg(F.array(F.min("datetime"), F.max("datetime")).alias("ends"))
+    calendar = days.agg(F.flatten(F.collect_list("ends"))).scalar()
+    bounds = traded.select("ticker").distinct().select("ticker", calendar.alias("ends"))
     same_day = Window.partitionBy("ticker", clock.date_of("datetime")).orderBy("datetime")
-    pauses = bars.where(clock.is_trading_time("datetime")).select(
-        "ticker",
-        F.lag("datetime").over(same_day).alias("last_bar"),
-        F.col("datetime").alias("next_bar"),
-        (F.col("quote") / F.lag("quote").over(same_day) - 1).alias("move"),
+    before, after = F.lag("quote").over(same_day), F.col("quote")
+    kind = F.when(before.isNull(), F.when(after.isNull(), "whole_day").otherwise("late_start"))
+    pauses = (
+        traded.union(bounds.select("ticker", F.explode("ends"), F.lit(None)))
+        .groupBy("ticker", "datetime")
+        .agg(F.max("quote").alias("quote"))
+        .select(
+            "ticker",
+            F.lag("datetime").over(same_day).alias("last_bar"),
+            F.col("datetime").alias("next_bar"),
+            kind.when(after.isNull(), "until_close").otherwise("halt").alias("kind"),
+            (after / before - 1).alias("move"),
+        )
     )
     measured = pauses.withColumn("seconds", clock.seconds_between("last_bar", "next_bar"))
     return measured.where(F.col("seconds") >= min_seconds)

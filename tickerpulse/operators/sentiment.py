@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +11,11 @@ from tickerpulse.functions import polarity, raw_polarity
 from tickerpulse.functions.text import prose, without_single_characters
 from tickerpulse.operators.frames import with_columns_once
 from tickerpulse.operators.word_table import INLINE_LIMIT, WordTable
+from tickerpulse.workspace import materialize
 
 Scorer = Callable[[str], float | None]
+# The `scoring_rules` of a lexicon, or a function that makes the caller's own scorer.
+Scoring = WordTable | Callable[[], Scorer]
 
 
 def scoring_rules(lexicon: DataFrame, modifiers: DataFrame, inline_limit: int = INLINE_LIMIT) -> WordTable:
@@ -140,16 +144,23 @@ def with_custom_sentiment(comments: DataFrame, make_scorer: Callable[[], Scorer]
     return comments.withColumn("sentiment", score(F.coalesce("final", F.lit(""))))
 
 
-def word_balance_scorer(lexicon: DataFrame, limit: int = 10 * INLINE_LIMIT) -> Callable[[], Scorer]:
-    """A scorer for `with_custom_sentiment`: positive minus negative words, divided by their number."""
-    signs = lexicon.where(F.col("valence") != 0).select("token", F.signum("valence"))
-    entries = signs.take(limit + 1)
-    if len(entries) > limit:
-        raise ValueError(f"this scorer keeps its lexicon in memory and takes at most {limit} words")
-    shared = lexicon.sparkSession.sparkContext.broadcast(dict(entries))
+def with_any_sentiment(comments: DataFrame, scoring: Scoring) -> DataFrame:
+    """Add `sentiment` to comments with `tokens` and `final`, by a lexicon's rules or by the caller's scorer."""
+    return (with_sentiment if isinstance(scoring, WordTable) else with_custom_sentiment)(comments, scoring)
+
+
+def word_balance_scorer(lexicon: DataFrame) -> Callable[[], Scorer]:
+    """A scorer for `with_custom_sentiment`: positive minus negative words, divided by their number.
+
+    Its tasks load the lexicon from the shared folder, as they would a model.
+    """
+    signs = materialize(lexicon.where(F.col("valence") != 0).select("token", F.signum("valence").alias("sign")))
+    files = [name.replace("s3a:", "s3:", 1) for name in signs.inputFiles()]
 
     def make_scorer() -> Scorer:
-        sign_of = shared.value
+        sign_of = {}
+        for name in files:
+            sign_of.update(zip(*pq.read_table(name, columns=["token", "sign"]).to_pydict().values()))
 
         def balance(text: str) -> float | None:
             found = [sign_of[word] for word in text.split() if word in sign_of]

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse import schemas
-from tickerpulse.functions.parsing import blank_to_null
 from tickerpulse.operators.frames import with_columns_once
 
 COMMENT_TOPIC = "comments"
@@ -17,8 +16,8 @@ OK = "ok"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_SCALAR = r'[^\s",\[\]{}]++'
-_VERBATIM_DEPTH = 4
+# Everything up to and including the next bracket, comma or colon outside a string.
+_TO_NEXT_MARK = rf'\G(?:{_STRING}|[^"\[\]{{}},:]++)*+[\[\]{{}},:]'
 # Found in every message with a nested member or a number that can be written in several ways.
 _MAY_BE_REFORMATTED = r":\s*+(?:[\[{]|-0|-?\d++[.eE])"
 
@@ -50,11 +49,6 @@ def decode(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     return parsed.selectExpr(*messages.columns, *map(_member_sql, fields), "_members IS NULL AS malformed")
 
 
-def peek(member: str) -> Column:
-    """One member of a message's `value` as text, unchecked. This costs a fraction of `decode`."""
-    return F.from_json(F.col("value").cast("string"), schemas.as_text([member]))[member]
-
-
 def first_fault(**faults: Column) -> Column:
     """A `status`: the name of the first condition that holds, or 'ok'."""
     return F.coalesce(*[F.when(condition, name) for name, condition in faults.items()], F.lit(OK))
@@ -81,9 +75,27 @@ def _members_as_written(message: Column) -> Column:
 
     `from_json` would print these anew, turning `1.50` into `1.5` and dropping the spaces of a nested value.
     """
-    nested = r"(?!)"
-    for _ in range(_VERBATIM_DEPTH):
-        nested = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{nested})*+[\]}}]'
-    member = F.lit(rf"\G\s*+[{{,]\s*+({_STRING})\s*+:\s*+(?:{_STRING}|({_SCALAR}|{nested}))")
-    names, texts = (F.reverse(F.regexp_extract_all(message, member, group)) for group in (1, 2))
-    return F.struct(names.alias("names"), F.transform(texts, blank_to_null).alias("texts"))
+
+    def advance(state: Column, run: Column) -> Column:
+        """Count the depth, and note where the outermost object has its braces, colons and commas."""
+        mark, at = F.right(run, F.lit(1)), state["at"] + F.length(run)
+        depth = state["depth"] + mark.isin("{", "[").cast("int") - mark.isin("}", "]").cast("int")
+        cuts = F.when(F.greatest(depth, state["depth"]) == 1, F.array_append(state["cuts"], at))
+        return F.struct(depth.alias("depth"), at.alias("at"), cuts.otherwise(state["cuts"]).alias("cuts"))
+
+    def members(state: Column) -> Column:
+        def after(cut: Column) -> Column:
+            first, end = F.get(state["cuts"], cut) + 1, F.get(state["cuts"], cut + 1)
+            return F.btrim(message.substr(first, end - first), F.lit(" \t\r\n"))
+
+        def unless_string(value: Column) -> Column:
+            return F.when(~value.startswith('"'), value)
+
+        last_first = F.sequence((F.size(state["cuts"]) / 2).cast("int"), F.lit(0))
+        return F.struct(
+            F.transform(last_first, lambda member: after(2 * member)).alias("names"),
+            F.transform(last_first, lambda member: unless_string(after(2 * member + 1))).alias("texts"),
+        )
+
+    start = F.expr("named_struct('depth', 0, 'at', 0, 'cuts', CAST(array() AS array<int>))")
+    return F.aggregate(F.regexp_extract_all(message, F.lit(_TO_NEXT_MARK), 0), start, advance, members)

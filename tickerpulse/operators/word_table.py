@@ -102,7 +102,7 @@ class WordTable:
         if rows.isStreaming:
             raise ValueError(
                 f"a word table of more than {self.inline_limit} entries cannot be applied to a stream; "
-                "apply it to each delivery, as `streaming.mentions.MentionLog` does"
+                "apply it to each delivery, as `streaming.mentions.Talk` does"
             )
         keyed = rows.withColumn("_words", words).withColumn("_text", fingerprint("_words"))
         found = F.array_sort(F.collect_list(F.struct("place", "word", "value")))

@@ -1,6 +1,7 @@
 """From raw messages, rows and files to clean tables, and audits of what was wrong with them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerpulse.operators import audits, comments, quotes, symbols, wire
 from tickerpulse.plans.inputs import Inputs
@@ -8,26 +9,24 @@ from tickerpulse.schemas import COMMENT_FIELDS, QUOTE_FIELDS
 from tickerpulse.sources.scans import use_all_cores
 from tickerpulse.sources.symbol_csv import read_symbols, write_symbols
 from tickerpulse.streaming.event_time import Lateness
-from tickerpulse.workspace import new_folder
+from tickerpulse.workspace import materialize, new_folder
 
 
 def comments_typed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every comment message with typed fields and a status. Those not ok also go to a quarantine."""
     typed = comments.from_messages(use_all_cores(Inputs(spark, data_dir).comment_topic.read()))
-    _quarantine(wire.rejected(typed), work_dir, "comments")
-    return typed.select("msg_offset", *COMMENT_FIELDS, "status")
+    return _with_quarantine(typed, work_dir, "comments").select("msg_offset", *COMMENT_FIELDS, "status")
 
 
 def quotes_typed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every quote message with typed fields and a status. Those not ok also go to a quarantine."""
     typed = quotes.from_messages(use_all_cores(Inputs(spark, data_dir).quote_topic.read()))
-    _quarantine(wire.rejected(typed), work_dir, "quotes")
-    return typed.select("msg_offset", *QUOTE_FIELDS, "status")
+    return _with_quarantine(typed, work_dir, "quotes").select("msg_offset", *QUOTE_FIELDS, "status")
 
 
 def quote_file_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A verdict on each dropped CSV file before it is published. Bad lines go to a quarantine."""
-    checked = audits.check_lines(use_all_cores(Inputs(spark, data_dir).table("quote_files")))
+    checked = materialize(audits.check_lines(use_all_cores(Inputs(spark, data_dir).table("quote_files"))))
     _quarantine(audits.bad_lines(checked), work_dir, "lines")
     return audits.file_report(checked)
 
@@ -78,5 +77,12 @@ def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.arrivals(data.valid_comments(), data.valid_quotes())
 
 
+def _with_quarantine(typed: DataFrame, work_dir: str | None, label: str) -> DataFrame:
+    """Parse messages once, for both the result and the quarantine."""
+    parsed = materialize(typed.drop("key").withColumn("value", F.when(F.col("status") != wire.OK, F.col("value"))))
+    _quarantine(wire.rejected(parsed), work_dir, label)
+    return parsed
+
+
 def _quarantine(rows: DataFrame, work_dir: str | None, label: str) -> None:
     rows.write.parquet(new_folder(rows.sparkSession, f"quarantine-{label}", work_dir))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions.parsing import parse_int
 from tickerpulse.operators import downloads, quotes, wire
+from tickerpulse.operators.sentiment import Scoring
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.schemas import COMMENT_FIELDS, QUOTE_FIELDS
 from tickerpulse.sources import layouts
-from tickerpulse.sources.quote_csv import QuoteFolder, run_date_of
+from tickerpulse.sources.quote_csv import QuoteFolder, file_no_of, run_date_of
 from tickerpulse.sources.scans import use_all_cores
 from tickerpulse.sources.tables import Table
 from tickerpulse.sources.topics import FolderTopic
@@ -38,9 +39,13 @@ def comment_publish(
 
 
 def quote_download_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the bars beyond each day's high-water mark as CSV files, and return the rows loaded."""
+    """Write the bars beyond each day's high-water mark as CSV files, and read back all rows loaded so far."""
     work = work_dir or new_folder(spark, "quote-load")
-    return _feed(spark, data_dir, work, stop_at_close=False).load()
+    feed = _feed(spark, data_dir, work, stop_at_close=False)
+    feed.load()
+    stored = feed.files.read().withColumn("price", F.col("quote").try_cast("double"))
+    typed = quotes.with_types(stored).withColumn("quote", F.col("price"))
+    return typed.select(run_date_of("origin").alias("run_date"), file_no_of("origin").alias("file_no"), *QUOTE_FIELDS)
 
 
 def quote_file_publish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -90,13 +95,18 @@ def quote_monitor(
 
 
 def symbol_mention_monitor(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, seconds: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    seconds: float | None = None,
+    make_scorer: Scoring | None = None,
 ) -> DataFrame:
     """Follow the comment topic to its end, or for some `seconds`, and store each mention once with its listing."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "mention-monitor")
     table = Table(spark, f"{work}/mentions", layouts.LISTED_MENTIONS).create()
+    scoring = make_scorer or data.rules
     monitor = monitors.mention_monitor(
-        data.comment_topic, data.table("ticker_symbols"), data.stop_words, data.rules, table.append, f"{work}/progress"
+        data.comment_topic, data.table("ticker_symbols"), data.stop_words, scoring, table.append, f"{work}/progress"
     )
     run_for(seconds, monitor)
     return table.read()

@@ -12,8 +12,7 @@ from tickerpulse.operators.word_table import WordTable
 from tickerpulse.sources.files import Location
 from tickerpulse.sources.scans import use_all_cores
 from tickerpulse.sources.topics import FolderTopic
-from tickerpulse.streaming.mentions import MentionLog, live_mentions
-from tickerpulse.streaming.runner import run
+from tickerpulse.streaming.mentions import Talk
 
 logger = logging.getLogger(__name__)
 
@@ -54,11 +53,14 @@ class Inputs:
 
     @cached_property
     def stop_words(self) -> WordTable:
+        return text.stop_list(self.stop_word_rows())
+
+    def stop_word_rows(self) -> DataFrame:
         """The folder's own stop list, or an English one if it has none."""
         if Location(self.spark, self.path("stop_words")).exists():
-            return text.stop_list(self.table("stop_words"))
+            return self.table("stop_words")
         logger.warning("%s does not exist; using the English stop list", self.path("stop_words"))
-        return text.stop_list(text.english_stop_words(self.spark))
+        return text.english_stop_words(self.spark)
 
     @cached_property
     def listed(self) -> WordTable:
@@ -102,14 +104,6 @@ class Inputs:
             rows = sentiment.with_sentiment(rows, self.rules, only_where=F.size("tickers") > 0)
         return symbols.mentions(comments.current_versions(rows))
 
-    def live_mentions(self, work_dir: str, scored: bool = True) -> DataFrame:
-        """The stream of the comment topic's mentions.
-
-        Word tables that are too large for a stream are first applied in a `MentionLog` within `work_dir`.
-        """
-        word_tables = self.stop_words, self.listed, self.rules if scored else None
-        if all(table.is_small for table in word_tables if table):
-            return live_mentions(self.comment_topic.stream(), *word_tables)
-        log = MentionLog(self.spark, f"{work_dir}/mention_log")
-        run(log.writer(self.comment_topic, *word_tables))
-        return log.stream()
+    def talk(self, scored: bool = True) -> Talk:
+        """The comment topic, as the source of a stream's mentions."""
+        return Talk(self.comment_topic, self.stop_words, self.listed, self.rules if scored else None)

@@ -80,7 +80,7 @@ def ticker_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where matching by word misleads: everyday words, symbols on the stop list and unlisted dollar tags."""
     data = Inputs(spark, data_dir)
-    return vocabulary.symbol_usage(current_versions(data.records()), data.listings(), data.table("stop_words"))
+    return vocabulary.symbol_usage(current_versions(data.records()), data.listings(), data.stop_word_rows())
 
 
 def lexicon_propagation(spark: SparkSession, data_dir: str) -> DataFrame:

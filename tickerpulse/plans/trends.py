@@ -1,4 +1,7 @@
-"""Which tickers are talked about and in what mood, from the archive and from the live stream."""
+"""Which tickers are talked about and in what mood, from the archive and from the live stream.
+
+For `input_ended`, see `plans.results`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +12,9 @@ from tickerpulse.sources import layouts
 from tickerpulse.sources.tables import Table
 from tickerpulse.streaming import trends as live
 from tickerpulse.streaming.alerts import price_alert_stream
-from tickerpulse.streaming.backlog import latest_event
 from tickerpulse.streaming.board import BOARD_COLUMNS, board_stream
 from tickerpulse.streaming.bursts import burst_stream
+from tickerpulse.streaming.provisional import run_into_log
 from tickerpulse.streaming.runner import run
 from tickerpulse.workspace import materialize, new_folder
 
@@ -78,8 +81,8 @@ def stream_trending_hourly(
     """The ten most discussed symbols of each hour of the comment stream."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "hourly-ranking")
     table = Table(spark, f"{work}/ranking", layouts.HOURLY_RANKING).create()
-    stream = live.hourly_ranking(data.live_mentions(work), table.append, f"{work}/progress")
-    run(stream, complete_through=latest_event(data.comment_topic) if input_ended else None)
+    stream = live.hourly_ranking(data.talk(), table.append, f"{work}/progress")
+    run_into_log(stream, table, input_ended)
     return table.read()
 
 
@@ -89,8 +92,8 @@ def stream_sliding_sentiment(
     """Each symbol's sentiment over 15 minutes of the comment stream, renewed every 5."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "sliding-sentiment")
     table = Table(spark, f"{work}/windows", layouts.SENTIMENT_WINDOWS).create()
-    stream = live.sliding_sentiment(data.live_mentions(work), table.append, f"{work}/progress")
-    run(stream, complete_through=latest_event(data.comment_topic) if input_ended else None)
+    stream = live.sliding_sentiment(data.talk(), table.append, f"{work}/progress")
+    run_into_log(stream, table, input_ended)
     return table.read()
 
 
@@ -98,15 +101,15 @@ def stream_period_totals(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Running day, week and month totals per symbol, which comments of any lateness still correct."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "period-totals")
     table = Table(spark, f"{work}/totals", layouts.PERIOD_TOTALS).create()
-    run(live.period_totals(data.live_mentions(work), table, f"{work}/progress"))
-    return table.read()
+    run(live.period_totals(data.talk(), table, f"{work}/progress"))
+    return table.read().select(*live.PERIOD_COLUMNS)
 
 
 def stream_ticker_board(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A live board of each ticker's latest price and fading sentiment."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "board")
     table = Table(spark, f"{work}/board", layouts.TICKER_BOARD).create()
-    run(board_stream(data.live_mentions(work), data.quote_topic, table, f"{work}/progress"))
+    run(board_stream(data.talk(), data.quote_topic, table, f"{work}/progress"))
     return table.read().select(*BOARD_COLUMNS)
 
 
@@ -116,8 +119,8 @@ def stream_ticker_bursts(
     """Bursts of unbroken talk about a symbol in the comment stream."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "bursts")
     table = Table(spark, f"{work}/bursts", layouts.BURSTS).create()
-    stream = burst_stream(data.live_mentions(work), table.append, f"{work}/progress")
-    run(stream, complete_through=latest_event(data.comment_topic) if input_ended else None)
+    stream = burst_stream(data.talk(), table.append, f"{work}/progress")
+    run_into_log(stream, table, input_ended)
     return table.read()
 
 
@@ -127,6 +130,6 @@ def stream_price_alerts(
     """An alert for each streamed price that jumps by 1 percent, with the talk of the 15 minutes before."""
     data, work = Inputs(spark, data_dir), work_dir or new_folder(spark, "alerts")
     table = Table(spark, f"{work}/alerts", layouts.PRICE_ALERTS).create()
-    stream = price_alert_stream(data.live_mentions(work), data.quote_topic, table.append, f"{work}/progress")
-    run(stream, complete_through=latest_event(data.comment_topic, data.quote_topic) if input_ended else None)
+    stream = price_alert_stream(data.talk(), data.quote_topic, table.append, f"{work}/progress")
+    run_into_log(stream, table, input_ended)
     return table.read()

@@ -2,7 +2,9 @@
 
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -28,8 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A second session that differs from `spark` in these settings only. The caller's stays as it is."""
     session = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for name, value in {**inherited, **settings}.items():
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder that joins a running session can leave core settings in it, which no session may set.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 

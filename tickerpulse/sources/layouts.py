@@ -1,12 +1,14 @@
 """The tables that the jobs keep."""
 
 from tickerpulse import schemas
-from tickerpulse.sources.tables import Layout, daily_log, one_piece
+from tickerpulse.sources.tables import Layout, daily_log
 
 # Every fact that the stream emits.
 FACT_LOG = daily_log("facts", schemas.FACT, "datetime")
-# The latest fact per ticker and hour. A ticker's partition gains at most one row an hour, however popular it is.
-HOURLY_FACTS = Layout("hourly_facts", schemas.FACT, ("ticker",), ("year", "month", "day", "hour"))
+# The latest fact per ticker and hour. A partition has at most 744 rows, so an upsert costs the same at any age.
+HOURLY_FACTS = Layout("hourly_facts", schemas.FACT, ("ticker", "year", "month"), ("day", "hour"))
+# The facts in the keyed table that are not final yet, and the rows that they displaced.
+OPEN_FACTS = Layout("open_facts", schemas.FACT)
 # All historical facts. Days are of similar size, whereas tickers are not.
 DAILY_FACTS = Layout("daily_facts", schemas.FACT, ("year", "month", "day"), ("ticker", "datetime"))
 
@@ -51,7 +53,7 @@ SENTIMENT_WINDOWS = Layout(
 PERIOD_TOTALS = Layout(
     "period_totals",
     "unit string, period_start date, symbol string, mentions bigint, mean_sentiment double, "
-    "last_mention timestamp_ntz",
+    "last_mention timestamp_ntz, sentiment_sum double, last_delivery string",
     partition_by=("period_month",),
     sort_by=("unit", "period_start", "symbol"),
     derived={"period_month": "trunc(period_start, 'month')"},
@@ -70,16 +72,9 @@ BURSTS = Layout(
     "symbol string, first_at timestamp_ntz, last_at timestamp_ntz, mentions bigint, authors bigint, "
     "mean_sentiment double",
 )
-BURST_AUTHORS = daily_log("burst_authors", "symbol string, author string, first_at timestamp_ntz", "first_at")
 
 PRICE_ALERTS = Layout(
     "price_alerts",
     "ticker string, datetime timestamp_ntz, quote double, previous_quote double, move double, "
     "mentions bigint, mean_sentiment double",
 )
-
-# What streams carry from one delivery to the next.
-RECENT_QUOTES = one_piece("recent_quotes", schemas.QUOTE)
-RECENT_SECONDS = one_piece(
-    "recent_seconds", "ticker string, datetime timestamp_ntz, quote double, mentions bigint, sentiment_sum double"
-)

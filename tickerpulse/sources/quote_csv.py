@@ -27,6 +27,16 @@ def run_date_of(origin: Column | str) -> Column:
     return F.try_to_date(F.regexp_extract(origin, _FILE_NAME, 1), "yyyyMMdd")
 
 
+def file_no_of(origin: Column | str) -> Column:
+    """The number that a quote file is named by."""
+    return F.regexp_extract(origin, _FILE_NAME, 2).try_cast("int")
+
+
+def lines_of(content: Column | str) -> Column:
+    """The non-blank lines of a file. They end in LF, CRLF or with the file; a lone CR is an ordinary character."""
+    return F.filter(F.split(content, r"\r?\n"), lambda line: F.trim(line) != "")
+
+
 class QuoteFolder:
     """Reads give the nine fields as text, bound by position, and the file's path as `origin`."""
 
@@ -79,10 +89,9 @@ class QuoteFolder:
             numbers = [name.removesuffix(".csv") for name in day.names()]
             if last := max((int(number) for number in numbers if number.isdigit()), default=0):
                 newest.append(f"{day}/{last}.csv")
-        file_no = F.regexp_extract("origin", _FILE_NAME, 2).cast("int")
         return (
             self._load(self.spark.read, newest)
-            .groupBy(run_date_of("origin").alias("run_date"), file_no.alias("file_no"))
+            .groupBy(run_date_of("origin").alias("run_date"), file_no_of("origin").alias("file_no"))
             .agg(F.max(parsing.parse_market_time(F.col("datetime"))).alias("mark"))
         )
 
@@ -112,9 +121,12 @@ class QuoteFolder:
 
     @staticmethod
     def _load(reader, paths: str | list[str]) -> DataFrame:
-        options = {**DIALECT, "header": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
-        rows = reader.schema(schemas.as_text(schemas.QUOTE_FIELDS)).options(**options).csv(paths)
-        return rows.select("*", F.col("_metadata.file_path").alias("origin"))
+        """Files hold one poll each and are read whole, since Spark's CSV reader would end a line at a lone CR."""
+        files = reader.text(paths, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+        origin = F.col("_metadata.file_path").alias("origin")
+        lines = files.select(origin, F.posexplode(lines_of("value")).alias("line_no", "line")).where("line_no > 0")
+        fields = F.from_csv("line", schemas.as_text(schemas.QUOTE_FIELDS), DIALECT)
+        return lines.select(F.inline(F.array(fields)), "origin")
 
 
 def _safe_path(path: str) -> Column:

@@ -7,6 +7,8 @@ moment may see some of them old and some new.
 import hashlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,6 @@ from tickerpulse.workspace import unique_name
 
 # The partition column of tables that grow by appending: the name of the write that added the row.
 DELIVERY = "delivery"
-# The only partition of a table in `one_piece`.
-WHOLE = ("whole",)
 
 
 @dataclass(frozen=True)
@@ -40,11 +40,6 @@ def daily_log(name: str, schema: str, time: str) -> Layout:
     return Layout(name, schema, ("event_date", DELIVERY), derived={"event_date": f"CAST({time} AS DATE)"})
 
 
-def one_piece(name: str, schema: str) -> Layout:
-    """The layout of a table that is always rewritten as a whole."""
-    return Layout(name, schema, ("piece",), derived={"piece": _quoted(WHOLE[0])})
-
-
 class Table:
     """An external table whose files lie below `folder`. It is known to the catalog as `name`."""
 
@@ -86,12 +81,29 @@ class Table:
         rows = self.spark.table(self.name)
         return (rows if where is None else rows.where(where)).select(*[column.name for column in self._fields])
 
+    def read_partitions(self, partitions: list[tuple[str, ...]]) -> DataFrame:
+        """The rows of these partitions. The conditions on single columns let the catalog skip the others."""
+        types = dict(self.spark.table(self.name).dtypes)
+        each_column = [
+            F.col(name).isin([F.lit(value).cast(types[name]) for value in sorted(set(values))])
+            for name, values in zip(self.layout.partition_by, zip(*partitions))
+        ]
+        exactly = F.concat_ws("/", *self._partition_values()).isin(["/".join(values) for values in partitions])
+        return self.read(reduce(and_, each_column, exactly))
+
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add rows. A delivery that comes again replaces its own rows. This is a stream sink."""
         if DELIVERY not in self.layout.partition_by:
             raise ValueError(f"table {self.layout.name} is not laid out for appending")
         self._overwrite(self._as_stored(rows, delivery))
 
+    def withdraw(self, delivery: str) -> None:
+        """Take back the rows that `append` added under this name, if any."""
+        self.spark.catalog.refreshTable(self.name)
+        stored = self.spark.table(self.name).where(F.col(DELIVERY) == delivery)
+        for values in stored.select(*self._partition_values()).distinct().collect():
+            self._empty_partition(values)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into, and leave all others alone."""
         self._overwrite(self._as_stored(rows, None))
@@ -114,8 +126,7 @@ class Table:
         if not partitions:
             return
         self._finish_interrupted_rewrites()
-        label = F.concat_ws("/", *self._partition_values())
-        stored = self.read(label.isin(["/".join(values) for values in partitions]))
+        stored = self.read_partitions(partitions)
         if stored.isEmpty():
             self.replace_partitions(change(stored))
             return

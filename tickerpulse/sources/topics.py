@@ -101,7 +101,7 @@ class KafkaTopic:
     messages once, so their results do not change.
     """
 
-    MAX_PARTITIONS = 4096
+    MAX_PARTITIONS = 1 << 20
 
     def __init__(self, spark: SparkSession, servers: str, name: str):
         self.spark = spark
@@ -131,8 +131,10 @@ class KafkaTopic:
     def from_records(cls, records: DataFrame) -> DataFrame:
         """Kafka's rows as messages. `msg_offset` is unique in the topic and keeps each partition's order."""
         origins = F.filter("headers", lambda header: header["key"] == "origin")
+        too_many = F.raise_error(f"a topic of over {cls.MAX_PARTITIONS} partitions has no unique message offsets")
+        partition = F.when(F.col("partition") < cls.MAX_PARTITIONS, F.col("partition")).otherwise(too_many)
         return records.select(
-            (F.col("offset") * cls.MAX_PARTITIONS + F.col("partition")).alias("msg_offset"),
+            (F.col("offset") * cls.MAX_PARTITIONS + partition).alias("msg_offset"),
             "key",
             "value",
             F.col("timestamp").alias("appended_at"),

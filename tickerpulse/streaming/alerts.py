@@ -5,24 +5,19 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions import aggregates
 from tickerpulse.functions.clock import DAY, MINUTE, date_of, slot, to_seconds
-from tickerpulse.operators import quotes
+from tickerpulse.operators.frames import first_per_group
 from tickerpulse.operators.matching import slots_covering
-from tickerpulse.sources import layouts, sinks
 from tickerpulse.sources.sinks import Sink
 from tickerpulse.sources.topics import Topic
-from tickerpulse.streaming.event_time import (
-    EVENT_TIME,
-    EventClock,
-    Lateness,
-    distinct_when_final,
-    to_wall_clock,
-)
-from tickerpulse.streaming.recent import RecentRows, time_span
+from tickerpulse.streaming.event_time import Lateness
+from tickerpulse.streaming.events import quotes_among
+from tickerpulse.streaming.mentions import Talk, mentions_among
 from tickerpulse.streaming.runner import Stream
+from tickerpulse.streaming.settling import Stretch
 
 
 def price_alert_stream(
-    mentions: DataFrame,
+    talk: Talk,
     quote_topic: Topic,
     sink: Sink,
     progress: str,
@@ -32,41 +27,35 @@ def price_alert_stream(
 ) -> Stream:
     """Emit each quote that differs by `min_move` or more from the ticker's previous one of that date.
 
-    The stream settles each ticker's seconds: their price and the totals of their `live_mentions`. These
-    are released in order of event time, and remembered for as long as a later alert can refer to them.
+    A delivery hands on only the last `talk_seconds`, and one older quote per ticker.
     """
 
-    def needed_from(second: int) -> int:
-        return min(second - second % DAY, second - talk_seconds)
+    def alert(stretch: Stretch) -> tuple[DataFrame, DataFrame]:
+        seconds, second = stretch.stored(stretch.with_carried(_by_second(stretch.events))), to_seconds("datetime")
+        jumps = _price_jumps(seconds, min_move).where(second > stretch.after)
+        is_recent = second > stretch.through - talk_seconds
+        older_quotes = seconds.where(~is_recent & (second > stretch.through - DAY) & F.isnotnull("quote"))
+        needed = seconds.where(is_recent).union(first_per_group(older_quotes, ["ticker"], [F.desc("datetime")]))
+        return _with_talk_before(jumps, seconds, talk_seconds), needed
 
-    spark = mentions.sparkSession
-    clock = EventClock(spark, progress, reach=0)
-    history = RecentRows(spark, progress, layouts.RECENT_SECONDS, needed_from)
-    talk = clock.watermarked(mentions, "created_est", lateness.comments).select(
-        EVENT_TIME, F.col("symbol").alias("ticker"), "comment_key", "sentiment"
-    )
-    positive = quotes.valid_quotes(quote_topic.stream()).where(F.col("quote") > 0)
-    prices = clock.watermarked(positive, "datetime", lateness.quotes).select(
-        EVENT_TIME, "ticker", "quote", "msg_offset"
-    )
-    seconds = (
-        distinct_when_final(talk.unionByName(prices, allowMissingColumns=True))
-        .groupBy(EVENT_TIME, "ticker")
+    return talk.settled(alert, sink, progress, lateness, quote_topic)
+
+
+def _by_second(events: DataFrame) -> DataFrame:
+    """Each ticker's price and totals of mentions, for the seconds that have either."""
+    mentions = mentions_among(events, "sentiment").withColumnsRenamed({"symbol": "ticker", "created_est": "datetime"})
+    return (
+        quotes_among(events)
+        .where(F.col("quote") > 0)
+        .unionByName(mentions.withColumn("mentions", F.lit(1)), allowMissingColumns=True)
+        .groupBy("ticker", "datetime")
         .agg(
             F.max_by("quote", "msg_offset").alias("quote"),
-            F.count("comment_key").alias("mentions"),
+            F.count("mentions").alias("mentions"),
             F.sum("sentiment").alias("sentiment_sum"),
         )
     )
 
-    def emit(settled: DataFrame, delivery: str) -> None:
-        first, last = time_span(settled)
-        recent = history.extend(settled.withColumn("datetime", to_wall_clock(EVENT_TIME)).drop(EVENT_TIME), first, last)
-        jumps = _price_jumps(recent, min_move).where(to_seconds("datetime") >= first)
-        sink(_with_talk_before(jumps, recent, talk_seconds), delivery)
-
-    return Stream(seconds, sinks.staged(spark, emit), progress, clock)
-
 
 def _price_jumps(seconds: DataFrame, min_move: float) -> DataFrame:
     same_day = Window.partitionBy("ticker", date_of("datetime")).orderBy("datetime")

@@ -9,43 +9,47 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions import clock
 from tickerpulse.operators import quotes
+from tickerpulse.sources import sinks
 from tickerpulse.sources.tables import Table
 from tickerpulse.sources.topics import Topic
+from tickerpulse.streaming.mentions import Talk, mentions_among
 from tickerpulse.streaming.runner import Stream
-from tickerpulse.streaming.trends import first_mentions
 from tickerpulse.workspace import temporary_table
 
 BOARD_COLUMNS = ("ticker", "quote", "quote_time", "mentions", "last_mention", "heat", "sentiment")
 
 
 def board_stream(
-    mentions: DataFrame,
+    talk: Talk,
     quote_topic: Topic,
     table: Table,
     progress: str,
     half_life: int = clock.HOUR,
     forget_after: int | None = None,
 ) -> Stream:
-    """Keep one row per ticker in `table` from `live_mentions` and quotes.
+    """Keep one row per ticker in `table` from mentions and quotes.
 
     A mention's weight halves every `half_life` seconds. For `forget_after`, see `first_comments`.
     """
-    talk = first_mentions(mentions, forget_after).select(F.col("symbol").alias("ticker"), "created_est", "sentiment")
     prices = quotes.valid_quotes(quote_topic.stream()).select(
         "ticker", "quote", F.col("datetime").alias("quote_time"), F.col("msg_offset").alias("quote_offset")
     )
 
-    def upsert(events: DataFrame, delivery: str) -> None:
+    def upsert(messages: DataFrame, delivery: str) -> None:
         def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
             # Sums must not take a delivery twice, so each row remembers the last one that it has taken.
             done = stored.where(F.col("last_delivery") == delivery)
             pending = new.join(done, "ticker", "left_anti")
             return _combine(stored.unionByName(pending), half_life, delivery)
 
-        with temporary_table(_combine(_summaries(events, half_life), half_life, delivery), table.spark) as changes:
+        mentions = mentions_among(talk.without_text(messages.where(F.isnull("ticker"))), "sentiment")
+        quoted = messages.where(F.isnotnull("ticker")).select(*prices.columns)
+        events = quoted.unionByName(mentions.withColumnRenamed("symbol", "ticker"), allowMissingColumns=True)
+        with temporary_table(_combine(_summaries(events, half_life), half_life, delivery)) as changes:
             table.upsert(changes, merge)
 
-    return Stream(talk.unionByName(prices, allowMissingColumns=True), upsert, progress)
+    both = talk.new_comments(forget_after).unionByName(prices, allowMissingColumns=True)
+    return Stream(both, sinks.staged(table.spark, upsert), progress)
 
 
 def _fade(seconds: Column, half_life: int) -> Column:

@@ -1,75 +1,60 @@
 """Bursts of unbroken talk about a symbol."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import aggregates
-from tickerpulse.functions.clock import HOUR, date_of, moment, slot, to_seconds
-from tickerpulse.operators.matching import slots_covering
-from tickerpulse.sources import layouts, sinks
+from tickerpulse.functions.clock import seconds_between, slot, to_seconds
 from tickerpulse.sources.sinks import Sink
-from tickerpulse.sources.tables import Table
-from tickerpulse.streaming.event_time import EVENT_TIME, EventClock, Lateness
+from tickerpulse.streaming.event_time import Lateness
+from tickerpulse.streaming.mentions import Talk, mentions_among
 from tickerpulse.streaming.runner import Stream
-from tickerpulse.streaming.trends import final_mentions
+from tickerpulse.streaming.settling import Stretch
+
+_BURST = ["symbol", "first_at", "last_at"]
 
 
 def burst_stream(
-    mentions: DataFrame,
-    sink: Sink,
-    progress: str,
-    max_gap: int = 300,
-    min_mentions: int = 5,
-    lateness: Lateness = Lateness(),
+    talk: Talk, sink: Sink, progress: str, max_gap: int = 300, min_mentions: int = 5, lateness: Lateness = Lateness()
 ) -> Stream:
-    """Emit each run of `live_mentions` with pauses of at most `max_gap` seconds, when it cannot grow.
+    """Emit each run of mentions with pauses of at most `max_gap` seconds, when it cannot grow.
 
-    A session window sees one row per symbol and second, so a popular symbol does not flood its task.
-    Its state holds no set of authors either, which would have no bound. The same window also yields
-    each author's own runs. They end no later than their burst, are kept in a table beside the saved
-    progress, and are counted from there.
+    A burst that goes on is handed to the next delivery as one row of totals per author.
     """
-    spark = mentions.sparkSession
-    clock = EventClock(spark, progress, reach=max_gap + 1)
-    author_runs = Table(spark, f"{progress}/authors", layouts.BURST_AUTHORS).create()
-    # A null author stands for everybody: those sessions are the bursts.
-    everybody_and_author = F.explode(F.array_distinct(F.array(F.lit(None), "author")))
-    sessions = (
-        final_mentions(mentions, clock, lateness, "author")
-        .withColumn("author", everybody_and_author)
-        .groupBy(EVENT_TIME, "created_est", "symbol", "author")
-        .agg(*aggregates.mention_totals())
-        .groupBy(F.session_window(EVENT_TIME, f"{max_gap} seconds"), "symbol", "author")
-        .agg(
-            F.min("created_est").alias("first_at"),
-            F.max("created_est").alias("last_at"),
-            *aggregates.added_mention_totals(),
+
+    def close_bursts(stretch: Stretch) -> tuple[DataFrame, DataFrame]:
+        new = mentions_among(stretch.events, "author", "sentiment").selectExpr(
+            "symbol", "created_est AS first_at", "created_est AS last_at", "author", "1L AS mentions", "sentiment"
         )
-        .drop("session_window")
-    )
+        parts = stretch.with_carried(new.withColumnRenamed("sentiment", "sentiment_sum"))
+        by_author = stretch.stored(
+            _widened_to_bursts(parts, max_gap).groupBy(*_BURST, "author").agg(*aggregates.added_mention_totals())
+        )
+        is_over = to_seconds("last_at") + max_gap <= stretch.through
+        bursts = (
+            by_author.where(is_over)
+            .groupBy(*_BURST)
+            .agg(*aggregates.added_mention_totals(), F.count("author").alias("authors"))
+            .where(F.col("mentions") >= min_mentions)
+        )
+        return bursts.select(*_BURST, "mentions", "authors", aggregates.mean_of_totals()), by_author.where(~is_over)
 
-    def emit(closed: DataFrame, delivery: str) -> None:
-        author_runs.append(closed.where(F.isnotnull("author")), delivery)
-        bursts = closed.where(F.isnull("author") & (F.col("mentions") >= min_mentions)).drop("author")
-        if earliest := bursts.agg(F.min("first_at")).first()[0]:
-            runs_since = author_runs.read(F.col("event_date") >= date_of(moment(earliest)))
-            sink(_with_authors(bursts, runs_since), delivery)
+    return talk.settled(close_bursts, sink, progress, lateness)
 
-    return Stream(sessions, sinks.staged(spark, emit), progress, clock)
 
+def _widened_to_bursts(parts: DataFrame, max_gap: int) -> DataFrame:
+    """Give each part the `first_at` and `last_at` of its whole burst.
 
-def _with_authors(bursts: DataFrame, author_runs: DataFrame) -> DataFrame:
-    covered = slots_covering(to_seconds("first_at"), to_seconds("last_at"), HOUR)
-    hours = bursts.select("symbol", "first_at", "last_at", covered.alias("hour"))
-    authors = (
-        author_runs.select("symbol", "author", F.col("first_at").alias("at"), slot("first_at", HOUR).alias("hour"))
-        .join(hours, ["symbol", "hour"])
-        .where(F.col("at").between(F.col("first_at"), F.col("last_at")))
-        .groupBy("symbol", "first_at")
-        .agg(F.count_distinct("author").alias("authors"))
-    )
-    return (
-        bursts.join(authors, ["symbol", "first_at"], "left")
-        .fillna(0, "authors")
-        .select("symbol", "first_at", "last_at", "mentions", "authors", aggregates.mean_of_totals())
+    No burst ends within a slot of `max_gap` seconds. Only slots are sorted, so a popular symbol floods no task.
+    """
+    slotted = parts.withColumn("slot", slot("last_at", max_gap))
+    in_order = Window.partitionBy("symbol").orderBy("slot")
+    continues = seconds_between(F.lag("until").over(in_order), "since") <= max_gap
+    bursts = (
+        slotted.groupBy("symbol", "slot")
+        .agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
+        .withColumn("first_at", F.when(continues, None).otherwise(F.col("since")))
+        .withColumn("first_at", F.max("first_at").over(in_order))
+        .select("symbol", "slot", "first_at", F.max("until").over(Window.partitionBy(*_BURST[:2])).alias("last_at"))
     )
+    return slotted.drop("first_at", "last_at").join(bursts, ["symbol", "slot"])

@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions import clock
-from tickerpulse.functions.text import fingerprint
-from tickerpulse.operators import comments, quotes, symbols
+from tickerpulse.functions import clock, text
+from tickerpulse.operators import comments, quotes
+from tickerpulse.operators.frames import with_columns_once
 from tickerpulse.operators.matching import LOOK_BACK, slots_covering
 from tickerpulse.operators.text import one_row_per_word, with_tokens
 from tickerpulse.operators.word_table import WordTable
-from tickerpulse.schemas import COMMENT_FIELDS
+from tickerpulse.schemas import COMMENT_FIELDS, QUOTE_FIELDS
+from tickerpulse.sources import sinks
 from tickerpulse.sources.sinks import Sink
 from tickerpulse.sources.topics import Topic
-from tickerpulse.streaming import backlog
 from tickerpulse.streaming.event_time import EVENT_TIME, Lateness, first_copies, with_watermark
 from tickerpulse.streaming.runner import Stream
+from tickerpulse.workspace import materialize
 
-_SLOT_SECONDS = 5 * clock.MINUTE
+LANES = 4
+_SLOT_SECONDS = clock.MINUTE
 
 
 def early_match_stream(
@@ -26,25 +28,31 @@ def early_match_stream(
     sink: Sink,
     progress: str,
     lateness: Lateness = Lateness(),
-    lanes: int = 4,
+    lanes: int = LANES,
 ) -> Stream:
-    """Emit each distinct comment and ticker once, with the first quote that is found to fit.
+    """Emit each distinct comment and ticker once, with the first quote that is found to fit: facts without sentiment.
 
-    The join's key is the ticker, a five-minute slot and one of `lanes` lanes. Each quote goes to every
-    lane and each comment to one, which spreads a popular ticker's present minute over as many tasks.
-    `lanes` must stay the same for the life of the saved progress.
+    The join's key is the ticker, the minute and one of `lanes` lanes. Each quote goes to every lane and each comment
+    to one, which spreads a popular ticker's present minute over as many tasks. `lanes` must stay the same for the
+    life of the saved progress. Words wait without their comment, whose text is kept once and attached to a match.
     """
-    written = with_tokens(comments.valid_comments(comment_topic.stream()), stop_words)
-    keyed = written.withColumn("comment_key", fingerprint(*COMMENT_FIELDS))
-    possible = _one_row_per_possible_ticker(keyed, comment_topic, quote_topic, lateness)
-    mention_key = ["comment_key", "word", EVENT_TIME]
-    words = first_copies(with_watermark(possible, "created_est", lateness.comments), mention_key).withColumns(
-        {"word_lane": F.pmod(F.hash("comment_key"), lanes), "word_slot": clock.slot("created_est", _SLOT_SECONDS)}
+    comment = ["comment_key", EVENT_TIME]
+    keyed = _with_possible_tickers(comment_topic, quote_topic, stop_words, lateness).select(
+        "msg_offset", text.fingerprint(*COMMENT_FIELDS).alias("comment_key"), *COMMENT_FIELDS, "possible"
     )
-    quoted = quotes.valid_quotes(quote_topic.stream()).select(
-        "msg_offset", "ticker", "datetime", F.col("quote").cast("float")
+    written = with_watermark(keyed, "created_est", lateness.comments)
+    # A filter that did not name the event time would be pushed in front of the watermark, and hold that back.
+    waiting = written.where((F.size("possible") > 0) | F.isnull(EVENT_TIME))
+    texts = first_copies(waiting.drop("possible"), comment)
+    words = one_row_per_word(first_copies(waiting.select("msg_offset", *comment, "possible"), comment), "possible", "word")
+    placed = words.select(
+        *comment,
+        "word",
+        F.pmod(F.hash("comment_key"), lanes).alias("word_lane"),
+        F.floor(F.unix_seconds(EVENT_TIME) / _SLOT_SECONDS).alias("word_slot"),
     )
-    second = clock.to_seconds("datetime")
+    quoted = quotes.valid_quotes(quote_topic.stream()).select("msg_offset", *QUOTE_FIELDS)
+    second = F.unix_seconds("quoted_at")
     prices = (
         first_copies(with_watermark(quoted, "datetime", lateness.quotes), ["ticker", EVENT_TIME])
         .withColumnRenamed(EVENT_TIME, "quoted_at")
@@ -56,28 +64,36 @@ def early_match_stream(
         f"quoted_at <= {EVENT_TIME} AND quoted_at >= {EVENT_TIME} - INTERVAL {LOOK_BACK} SECONDS"
     )
     # Only one watermarked column may reach the next stateful step; `datetime` still tells the quote's time.
-    matches = words.join(prices, is_current).drop("quoted_at").dropDuplicates(mention_key)
-    described = with_tokens(matches, stop_words).select(*COMMENT_FIELDS, "final", "ticker", "datetime", "quote")
-    return Stream(described, sink, progress)
+    matches = placed.join(prices, is_current).select(*comment, *QUOTE_FIELDS).dropDuplicates([*comment, "ticker"])
 
+    def described(delivery: DataFrame) -> DataFrame:
+        named = with_tokens(delivery, stop_words).where(F.array_contains("tokens", F.col("ticker")))
+        return named.select(*COMMENT_FIELDS, "final", *QUOTE_FIELDS)
 
-def _one_row_per_possible_ticker(
-    written: DataFrame, comment_topic: Topic, quote_topic: Topic, lateness: Lateness
+    return Stream(matches.join(texts, comment), sinks.staged(comment_topic.spark, sinks.after(described, sink)), progress)
+
+
+def _with_possible_tickers(
+    comment_topic: Topic, quote_topic: Topic, stop_words: WordTable, lateness: Lateness
 ) -> DataFrame:
-    """Each comment once per `word` that has to wait for a quote.
+    """The stream of valid comments, with the words that are `possible` tickers and have to wait for a quote.
 
-    In a recent comment that is every token, since any may yet be quoted. But no new quote can be in time
-    for the older part of a backlog, so there only the tickers that the quote topic already holds count.
+    In a recent comment that is every token, since any may yet be quoted. But no new quote can be in time for what
+    lies behind the watermark of the backlog's valid messages, so there only the backlog's tickers count. A word
+    table that is too large for the plan removes nothing here; each delivery is checked against it afterwards.
     """
-    possible = F.col("tokens")
-    last_comment, last_quote = backlog.latest_event(comment_topic), backlog.latest_event(quote_topic=quote_topic)
-    quoted = backlog.quoted_tickers(quote_topic)
-    if last_comment and last_quote and quoted.is_small:
-        watermark = F.least(
-            clock.shift(clock.moment(last_comment), -lateness.comments),
-            clock.shift(clock.moment(last_quote), -lateness.quotes),
-        )
-        written = symbols.with_tickers(written, quoted)
-        possible = F.when(F.col("created_est") <= watermark, F.col("tickers")).otherwise(possible)
-    words = one_row_per_word(written.withColumn("possible", possible), "possible", "word")
-    return words.select("msg_offset", "comment_key", *COMMENT_FIELDS, "word")
+    rows = comments.valid_comments(comment_topic.stream()).withColumn("possible", text.split_words(text.prose("body")))
+    if stop_words.is_small:
+        rows = stop_words.drop_known(rows, F.col("possible"), "possible")
+    backlog = materialize(
+        quotes.valid_quotes(quote_topic.read()).groupBy("ticker").agg(F.max(clock.to_seconds("datetime")).alias("last"))
+    )
+    quoted = WordTable.of_words(backlog, F.col("ticker"))
+    last_quote = backlog.agg(F.max("last")).first()[0]
+    last_comment = comments.valid_comments(comment_topic.read()).agg(F.max(clock.to_seconds("created_est"))).first()[0]
+    possible = F.col("possible")
+    if None not in (last_comment, last_quote) and quoted.is_small:
+        watermark = min(last_comment - lateness.comments, last_quote - lateness.quotes)
+        rows = quoted.keep_known(rows, possible, "quoted")
+        possible = F.when(clock.to_seconds("created_est") <= watermark, F.col("quoted")).otherwise(possible)
+    return with_columns_once(rows, possible=possible)

@@ -1,19 +1,11 @@
-"""Event time for streams: watermarks on the market's wall clock, and a way to say that input has ended.
+"""Event time in Spark's stateful operators: watermarks on the market's wall clock, and dropping of copies."""
 
-A watermark only moves when newer messages arrive. When the market closes, the quotes stop, and the last
-two hours of results would wait until the next morning. An `EventClock` therefore mixes ticks from a
-folder of its own into each input. They move the watermark, and are removed before anything is computed.
-"""
-
-import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import clock
-from tickerpulse.sources.files import Location
-from tickerpulse.workspace import unique_name
 
 EVENT_TIME = "event_time"
 
@@ -32,67 +24,10 @@ class Lateness:
     quotes: int = 2 * clock.HOUR
 
 
-def to_event_time(time: Column | str) -> Column:
-    return F.timestamp_seconds(clock.to_seconds(time) + _AHEAD)
-
-
-def to_wall_clock(event_time: Column | str) -> Column:
-    return clock.from_seconds(F.unix_seconds(event_time) - _AHEAD)
-
-
-class EventClock:
-    """The ticks of one stream. `reach` is how many seconds after an event its last result is complete."""
-
-    def __init__(self, spark: SparkSession, progress: str, reach: int):
-        self._folder = (Location(spark, progress) / "ticks").ensure_folder()
-        self._reach = reach
-        self._ticks = spark.readStream.schema("tick bigint").json(str(self._folder))
-
-    def watermarked(self, rows: DataFrame, time: str, lateness: int) -> DataFrame:
-        """Add `event_time`, taken from the column `time`, with a watermark `lateness` seconds behind."""
-        tick = F.timestamp_seconds(F.col("tick") + (self._reach + lateness + _AHEAD))
-        ticks = self._ticks.select(tick.alias("_tick"), tick.alias(EVENT_TIME))
-        # A batch without ticks is planned without their nulls, and saved state may not change its nullability.
-        nullable = {
-            field.name: F.when(F.isnotnull(time), F.col(field.name)) for field in rows.schema if not field.nullable
-        }
-        timed = rows.withColumns({**nullable, EVENT_TIME: to_event_time(time)})
-        mixed = timed.unionByName(ticks, allowMissingColumns=True)
-        # A filter that did not name the event time would be pushed in front of the watermark.
-        is_tick = F.col(EVENT_TIME).eqNullSafe(F.col("_tick"))
-        return mixed.withWatermark(EVENT_TIME, f"{lateness} seconds").where(~is_tick).drop("_tick")
-
-    def close_through(self, time: dt.datetime) -> None:
-        """Declare that all messages up to this wall-clock time have arrived, and release their results.
-
-        The stream stays usable for messages from more than `reach` seconds later. Older ones are late.
-        """
-        closed = self.closed_through()
-        if closed is None or closed < time.replace(microsecond=0):
-            seconds = (time - clock.EPOCH) // dt.timedelta(seconds=1)
-            staged = self._folder / unique_name("_staged")
-            staged.write_json({"tick": seconds})
-            staged.move_to(self._folder / f"{seconds + _AHEAD:012d}.json")
-
-    def closed_through(self) -> dt.datetime | None:
-        """The latest time given to `close_through`, in this run or an earlier one."""
-        names = self._folder.names()
-        if not names:
-            return None
-        return clock.EPOCH + dt.timedelta(seconds=(self._folder / names[-1]).read_json()["tick"])
-
-
 def with_watermark(rows: DataFrame, time: str, lateness: int) -> DataFrame:
-    """Like `EventClock.watermarked`, for streams that hold no result back and so need no ticks."""
-    return rows.withColumn(EVENT_TIME, to_event_time(time)).withWatermark(EVENT_TIME, f"{lateness} seconds")
-
-
-def distinct_when_final(rows: DataFrame) -> DataFrame:
-    """Each distinct watermarked row once, with its number of `copies`, when the watermark has passed it.
-
-    Deliveries thus follow each other in event time. Copies are merged before the shuffle.
-    """
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Add `event_time`, taken from the column `time`, with a watermark `lateness` seconds behind."""
+    event_time = F.timestamp_seconds(clock.to_seconds(time) + _AHEAD)
+    return rows.withColumn(EVENT_TIME, event_time).withWatermark(EVENT_TIME, f"{lateness} seconds")
 
 
 def first_copies(messages: DataFrame, key: list[str]) -> DataFrame:

@@ -1,82 +1,72 @@
 """The main job: match streamed comments with the quote of their moment.
 
-The closest quote is only known once no closer one can arrive, so comments have to wait. A join of the
-two streams would keep every comment once per word, and key its state by ticker, which is skewed.
-Here each comment and quote waits just once, keyed by its own content, until the watermark passes it.
-A delivery then holds a stretch of time in full. With the last minute of quotes before it, it is
+The closest quote is only known once no closer one can arrive, so recent comments have to wait. A join of the two
+streams would keep every comment once per word, and key its state by ticker, which is skewed. Here each recent
+message waits just once. The stretch of time behind the watermark, with the last minute of quotes before it, is
 complete in itself, and the batch matcher turns it into facts.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickerpulse.operators import comments, facts, matching, quotes, wire
+from tickerpulse.functions.clock import to_seconds
+from tickerpulse.operators import facts, matching
 from tickerpulse.operators.matching import LOOK_BACK
+from tickerpulse.operators.sentiment import Scoring
+from tickerpulse.operators.text import one_row_per_word
 from tickerpulse.operators.word_table import WordTable
-from tickerpulse.schemas import COMMENT_FIELDS, QUOTE_FIELDS
-from tickerpulse.sources import layouts, sinks
+from tickerpulse.sources import layouts
 from tickerpulse.sources.sinks import Sink
 from tickerpulse.sources.tables import Table
 from tickerpulse.sources.topics import Topic
-from tickerpulse.streaming.event_time import EVENT_TIME, EventClock, Lateness, distinct_when_final
-from tickerpulse.streaming.recent import RecentRows, time_span
+from tickerpulse.streaming.event_time import Lateness
+from tickerpulse.streaming.events import comments_among, quotes_among, settled_stream
+from tickerpulse.streaming.mentions import Talk
 from tickerpulse.streaming.runner import Stream
+from tickerpulse.streaming.settling import Stretch
 from tickerpulse.workspace import temporary_table
 
 
 def main_job(
-    comment_topic: Topic, quote_topic: Topic, stop_words: WordTable, rules: WordTable, sink: Sink, folder: str
-) -> list[Stream]:
-    """The `fact_stream` and the `quarantine_stream`. Their progress and the quarantine lie in `folder`."""
+    comment_topic: Topic, quote_topic: Topic, stop_words: WordTable, scoring: Scoring, sink: Sink, folder: str
+) -> Stream:
+    """The `fact_stream` with a quarantine for invalid messages. Its progress and the quarantine lie in `folder`."""
     quarantine = Table(comment_topic.spark, f"{folder}/quarantine", layouts.REJECTED_MESSAGES).create()
-    return [
-        fact_stream(comment_topic, quote_topic, stop_words, rules, sink, f"{folder}/progress/matching"),
-        quarantine_stream(comment_topic, quote_topic, quarantine.append, f"{folder}/progress/quarantine"),
-    ]
+    progress = f"{folder}/progress"
+    return fact_stream(comment_topic, quote_topic, stop_words, scoring, sink, progress, set_aside=quarantine.append)
 
 
 def fact_stream(
     comment_topic: Topic,
     quote_topic: Topic,
     stop_words: WordTable,
-    rules: WordTable,
+    scoring: Scoring,
     sink: Sink,
     progress: str,
     lateness: Lateness = Lateness(),
     prefer: tuple[str, ...] = facts.LATEST_MESSAGE,
+    set_aside: Sink | None = None,
 ) -> Stream:
     """Emit one fact per distinct comment and ticker with a current quote, once it is final."""
 
-    def to_facts(final_comments: DataFrame, bars: DataFrame) -> DataFrame:
-        return facts.score_matches(facts.match_comments(final_comments, bars, stop_words), rules)
+    def match(stretch: Stretch) -> tuple[DataFrame, DataFrame]:
+        bars, last_minute = _bars(stretch, prefer)
+        matches = facts.match_comments(comments_among(stretch.events), bars, stop_words).distinct()
+        return facts.score_matches(matches, scoring), last_minute
 
-    written = comments.valid_comments(comment_topic.stream()).select(*COMMENT_FIELDS)
-    return _match_when_final(written, quote_topic, to_facts, sink, progress, lateness, prefer)
+    return settled_stream(comment_topic, quote_topic, match, sink, progress, lateness, set_aside=set_aside)
 
 
 def unmatched_stream(
-    mentions: DataFrame, quote_topic: Topic, sink: Sink, progress: str, lateness: Lateness = Lateness()
+    talk: Talk, quote_topic: Topic, sink: Sink, progress: str, lateness: Lateness = Lateness()
 ) -> Stream:
-    """Emit `id`, `created_est` and `symbol` of the `live_mentions` for which no quote can arrive any more."""
-
-    def without_quote(final_mentions: DataFrame, bars: DataFrame) -> DataFrame:
-        lost = matching.current_quote(final_mentions, bars, how="left_anti")
-        return lost.withColumnRenamed("ticker", "symbol")
-
-    named = mentions.select("id", "created_est", F.col("symbol").alias("ticker"))
-    return _match_when_final(named, quote_topic, without_quote, sink, progress, lateness, facts.LATEST_MESSAGE)
+    """Emit `id`, `created_est` and `symbol` of the mentions for which no quote can arrive any more."""
 
+    def without_quote(stretch: Stretch) -> tuple[DataFrame, DataFrame]:
+        bars, last_minute = _bars(stretch, facts.LATEST_MESSAGE)
+        named = one_row_per_word(stretch.events, "tickers", "ticker").select("id", "created_est", "ticker").distinct()
+        return matching.current_quote(named, bars, how="left_anti").withColumnRenamed("ticker", "symbol"), last_minute
 
-def quarantine_stream(comment_topic: Topic, quote_topic: Topic, sink: Sink, progress: str) -> Stream:
-    """Emit the invalid messages of both topics, which every other stream skips."""
-    bad_comments = wire.rejected(comments.from_messages(comment_topic.stream()))
-    bad_quotes = wire.rejected(quotes.from_messages(quote_topic.stream()))
-    rejected = bad_comments.withColumn("topic", F.lit(wire.COMMENT_TOPIC)).unionByName(
-        bad_quotes.withColumn("topic", F.lit(wire.QUOTE_TOPIC))
-    )
-    return Stream(rejected, sink, progress)
+    return talk.settled(without_quote, sink, progress, lateness, quote_topic)
 
 
 def hourly_upsert(table: Table) -> Sink:
@@ -89,31 +79,7 @@ def hourly_upsert(table: Table) -> Sink:
     return upsert
 
 
-def _match_when_final(
-    written: DataFrame,
-    quote_topic: Topic,
-    match: Callable[[DataFrame, DataFrame], DataFrame],
-    sink: Sink,
-    progress: str,
-    lateness: Lateness,
-    prefer: tuple[str, ...],
-) -> Stream:
-    """Emit `match` of the distinct `written` rows that are final, and of all bars that could fit them."""
-    spark = written.sparkSession
-    clock = EventClock(spark, progress, reach=0)
-    last_minute = RecentRows(spark, progress, layouts.RECENT_QUOTES, lambda second: second - LOOK_BACK)
-    comment_rows = clock.watermarked(written, "created_est", lateness.comments).select(
-        EVENT_TIME, F.struct(*written.columns).alias("comment")
-    )
-    quote_rows = clock.watermarked(quotes.valid_quotes(quote_topic.stream()), "datetime", lateness.quotes).select(
-        EVENT_TIME, F.struct(*QUOTE_FIELDS, "msg_offset").alias("quote")
-    )
-
-    def emit(released: DataFrame, delivery: str) -> None:
-        final_comments = released.select("comment.*").where(F.isnotnull("created_est"))
-        final_quotes = released.select("quote.*").where(F.isnotnull("datetime"))
-        with temporary_table(facts.one_quote_per_time(final_quotes, prefer)) as bars:
-            sink(match(final_comments, last_minute.extend(bars, *time_span(released))), delivery)
-
-    final = distinct_when_final(comment_rows.unionByName(quote_rows, allowMissingColumns=True))
-    return Stream(final, sinks.staged(spark, emit), progress, clock)
+def _bars(stretch: Stretch, prefer: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """All bars that can fit a comment of the stretch, and those of them that can fit a later one."""
+    bars = stretch.stored(stretch.with_carried(facts.one_quote_per_time(quotes_among(stretch.events), prefer)))
+    return bars, bars.where(to_seconds("datetime") > stretch.through - LOOK_BACK)

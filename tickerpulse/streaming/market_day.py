@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions import clock
 from tickerpulse.operators import comments, facts, quotes
+from tickerpulse.operators.sentiment import Scoring
 from tickerpulse.operators.word_table import WordTable
 from tickerpulse.sources import layouts
 from tickerpulse.sources.quote_csv import QuoteFolder
@@ -19,7 +20,7 @@ from tickerpulse.streaming.publishers import api_comment_stream, comment_publish
 from tickerpulse.streaming.quote_feed import Polling, QuoteFeed
 from tickerpulse.streaming.runner import Stream, run, running
 
-# Days that are caught up together. This bounds the number of streams and the matcher's state.
+# Days that are caught up together. This bounds the number of streams.
 _DAYS_AT_ONCE = 5
 
 
@@ -49,13 +50,13 @@ class MarketDays:
         spark: SparkSession,
         locations: Locations,
         stop_words: WordTable,
-        rules: WordTable,
+        scoring: Scoring,
         stop_at_close: bool = True,
     ):
         self.spark = spark
         self.locations = locations
         self.stop_words = stop_words
-        self.rules = rules
+        self.scoring = scoring
         self.stop_at_close = stop_at_close
         self.files = QuoteFolder(spark, locations.quote_files)
         self.comment_topic = open_topic(spark, locations.comment_topic).create()
@@ -67,7 +68,7 @@ class MarketDays:
             self.comment_topic,
             self.quote_topic,
             stop_words,
-            rules,
+            scoring,
             hourly_upsert(self.table),
             f"{locations.progress}/matching",
             prefer=facts.HIGHEST_PRICE,
@@ -97,9 +98,9 @@ class MarketDays:
             with running(self.quote_publisher, comment_publishers[-1], self.matcher) as streams:
                 feed.load_until_close(polling, streams)
             run(self.quote_publisher, comment_publishers[-1])
-        closed = self.matcher.clock.closed_through()
+        closed = self.matcher.settler.watermark
         run(self.matcher, complete_through=dt.datetime.combine(days[-1], dt.time.max))
-        if passed := [day for day in days if closed and day <= closed.date()]:
+        if passed := [day for day in days if clock.seconds_of(dt.datetime.combine(day, dt.time())) <= closed]:
             self._match_as_batch(passed)
 
     def _downloads(self, days: list[dt.date]) -> DataFrame:
@@ -118,11 +119,16 @@ class MarketDays:
         )
 
     def _match_as_batch(self, days: list[dt.date]) -> None:
-        """Match days that the stream's watermark has already passed from the topics directly."""
+        """Match days that the stream's watermark has already passed from the topics directly.
+
+        The publishers write dates as plain text, so a search of the bytes spares parsing the other days.
+        """
+        names_a_day = F.col("value").cast("string").rlike("|".join(day.isoformat() for day in days))
+        written, quoted = (topic.read().where(names_a_day) for topic in (self.comment_topic, self.quote_topic))
         replayed = facts.replay(
-            comments.valid_comments(self.comment_topic.read()).where(clock.is_on("created_est", days)),
-            quotes.valid_quotes(self.quote_topic.read()).where(clock.is_on("datetime", days)),
+            comments.valid_comments(written).where(clock.is_on("created_est", days)),
+            quotes.valid_quotes(quoted).where(clock.is_on("datetime", days)),
             self.stop_words,
             prefer=facts.HIGHEST_PRICE,
         )
-        hourly_upsert(self.table)(facts.score_matches(replayed, self.rules), "replay")
+        hourly_upsert(self.table)(facts.score_matches(replayed, self.scoring), "replay")

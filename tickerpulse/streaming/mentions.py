@@ -1,6 +1,8 @@
-"""The stream that the trend jobs start from: one narrow row per comment message and symbol that it names."""
+"""What the trend streams start from: the listed symbols that streamed comments name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.text import fingerprint
@@ -9,48 +11,54 @@ from tickerpulse.operators.sentiment import with_sentiment
 from tickerpulse.operators.text import one_row_per_word, with_tokens
 from tickerpulse.operators.word_table import WordTable
 from tickerpulse.schemas import COMMENT_FIELDS
-from tickerpulse.sources import sinks
-from tickerpulse.sources.files import Location
+from tickerpulse.sources.sinks import Sink
 from tickerpulse.sources.topics import Topic
+from tickerpulse.streaming.event_time import Lateness, first_comments
+from tickerpulse.streaming.events import settled_stream
 from tickerpulse.streaming.runner import Stream
-
-_MENTION = (
-    "msg_offset bigint, comment_key binary, id string, symbol string, author string, "
-    "created_est timestamp_ntz, sentiment double"
-)
+from tickerpulse.streaming.settling import Step
 
 
-def live_mentions(messages: DataFrame, stop_words: WordTable, listed: WordTable, rules: WordTable | None) -> DataFrame:
-    """The mentions in comment messages, with a null sentiment if there are no `rules`.
+@dataclass(frozen=True)
+class Talk:
+    """A comment topic with the word tables that find its mentions. Without `rules`, they get no sentiment.
 
-    Copies of a comment share their `comment_key`. The text itself goes no further than the scan.
+    The tables are applied to each delivery as a batch, so they may be of any size, and may change between runs.
     """
-    naming = symbols.naming_any(with_tokens(comments.valid_comments(messages), stop_words), listed)
-    scored = with_sentiment(naming, rules) if rules else naming.withColumn("sentiment", F.lit(None).cast("double"))
-    keyed = scored.withColumn("comment_key", fingerprint(*COMMENT_FIELDS))
-    return one_row_per_word(keyed, "tickers", "symbol").select(
-        "msg_offset", "comment_key", "id", "symbol", "author", "created_est", "sentiment"
-    )
 
+    topic: Topic
+    stop_words: WordTable
+    listed: WordTable
+    rules: WordTable | None
 
-class MentionLog:
-    """`live_mentions` kept in a folder, so that several trend streams share one pass over the texts.
+    def settled(
+        self, step: Step, sink: Sink, progress: str, lateness: Lateness, quote_topic: Topic | None = None
+    ) -> Stream:
+        """A `settled_stream` whose comments wait without their texts. Its step reads them with `mentions_among`."""
+        return settled_stream(self.topic, quote_topic, step, sink, progress, lateness, self.without_text)
 
-    The word tables are applied to each delivery as a batch, and may therefore be of any size. A delivery
-    that is written twice does no harm, since every reader counts the copies of a comment once.
-    """
+    def new_comments(self, forget_after: int | None) -> DataFrame:
+        """A stream with each comment that names a symbol once, at once. For `forget_after`, see `first_comments`.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self._rows = str((Location(spark, folder) / "rows").ensure_folder())
-        self._progress = f"{folder}/progress"
+        Word tables that fit into the plan remove the other comments within the scan. Larger ones let them pass,
+        which changes neither the results nor the form of the saved state.
+        """
+        written = comments.valid_comments(self.topic.stream())
+        if self.stop_words.is_small and self.listed.is_small:
+            written = symbols.naming_any(with_tokens(written, self.stop_words), self.listed)
+        keyed = written.select("msg_offset", fingerprint(*COMMENT_FIELDS).alias("comment_key"), *COMMENT_FIELDS)
+        return first_comments(keyed, ["comment_key"], forget_after)
 
-    def writer(self, comment_topic: Topic, stop_words: WordTable, listed: WordTable, rules: WordTable | None) -> Stream:
-        def to_mentions(messages: DataFrame) -> DataFrame:
-            return live_mentions(messages, stop_words, listed, rules)
+    def without_text(self, delivery: DataFrame) -> DataFrame:
+        """Replace each comment's text by its `tickers`, its `sentiment` and a `comment_key` that copies share."""
+        rows = symbols.with_tickers(with_tokens(delivery, self.stop_words), self.listed)
+        if self.rules:
+            rows = with_sentiment(rows, self.rules, only_where=F.size("tickers") > 0)
+        key = F.when(F.size("tickers") > 0, fingerprint(*COMMENT_FIELDS))
+        return rows.withColumn("comment_key", key).drop("score", "permalink", "body", "tokens", "final", "value")
 
-        sink = sinks.after(to_mentions, sinks.connector("parquet", path=self._rows))
-        return Stream(comment_topic.stream(), sink, self._progress)
 
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(_MENTION).parquet(self._rows)
+def mentions_among(rows: DataFrame, *columns: str) -> DataFrame:
+    """From rows `without_text`: `symbol`, `created_est` and the given columns, once per comment and symbol."""
+    named = one_row_per_word(rows, "tickers", "symbol").select("comment_key", "symbol", "created_est", *columns)
+    return named.distinct().drop("comment_key")

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.text import fingerprint
 from tickerpulse.operators import comments, symbols, wire
 from tickerpulse.operators.frames import first_per_group
-from tickerpulse.operators.sentiment import with_sentiment
+from tickerpulse.operators.sentiment import Scoring, with_any_sentiment
 from tickerpulse.operators.text import with_tokens
 from tickerpulse.operators.word_table import WordTable
 from tickerpulse.schemas import COMMENT_FIELDS, QUOTE_FIELDS
 from tickerpulse.sources import sinks
 from tickerpulse.sources.sinks import Sink
 from tickerpulse.sources.symbol_csv import read_symbols
-from tickerpulse.sources.tables import DELIVERY, Table
+from tickerpulse.sources.tables import Table
 from tickerpulse.sources.topics import Topic
-from tickerpulse.streaming.event_time import first_comments
+from tickerpulse.streaming.event_time import first_copies
+from tickerpulse.streaming.mentions import Talk
 from tickerpulse.streaming.runner import Stream
 from tickerpulse.workspace import materialize
 
@@ -30,7 +30,7 @@ def mention_monitor(
     comment_topic: Topic,
     symbol_list: DataFrame | str,
     stop_words: WordTable,
-    rules: WordTable,
+    scoring: Scoring,
     sink: Sink,
     progress: str,
     forget_after: int | None = None,
@@ -43,32 +43,26 @@ def mention_monitor(
     listed, listings = symbols.listed_tickers(symbol_rows), materialize(symbols.listings(symbol_rows))
 
     def to_mentions(new_comments: DataFrame) -> DataFrame:
-        scored = with_sentiment(symbols.naming_any(with_tokens(new_comments, stop_words), listed), rules)
+        scored = with_any_sentiment(symbols.naming_any(with_tokens(new_comments, stop_words), listed), scoring)
         return symbols.mentions_with_listing(scored, listings).select(
             *COMMENT_FIELDS, "final", "symbol", "name", "sector", "venue", "sentiment"
         )
 
-    written = comments.valid_comments(comment_topic.stream()).select(
-        "msg_offset", fingerprint(*COMMENT_FIELDS).alias("comment_key"), *COMMENT_FIELDS
-    )
-    distinct = first_comments(written, ["comment_key"], forget_after)
-    if all(table.is_small for table in (stop_words, listed, rules)):
-        return Stream(to_mentions(distinct), sink, progress)
-    return Stream(distinct, sinks.staged(comment_topic.spark, sinks.after(to_mentions, sink)), progress)
+    naming = Talk(comment_topic, stop_words, listed, None).new_comments(forget_after)
+    return Stream(naming, sinks.staged(comment_topic.spark, sinks.after(to_mentions, sink)), progress)
 
 
 def comment_landing(comment_topic: Topic, table: Table, progress: str) -> Stream:
     """Append the first valid message of each comment id to `table`, however much later a repeat comes.
 
-    The table itself is the memory of which ids were seen. Ids grow over time, so asking only for the
-    range of a delivery's ids lets Parquet's statistics skip nearly all of it.
+    The state holds the ids alone and tells which are new. Which of an id's messages it saw first is arbitrary, so
+    the messages pass beside it, and the one with the lowest offset is chosen within the delivery.
     """
 
-    def land(messages: DataFrame, delivery: str) -> None:
-        lowest, highest = messages.agg(F.min("id"), F.max("id")).first()
-        known = table.read((F.col(DELIVERY) != delivery) & F.col("id").between(lowest, highest))
-        firsts = first_per_group(messages, ["id"], ["msg_offset"])
-        table.append(firsts.join(known, "id", "left_anti"), delivery)
+    def land(rows: DataFrame, delivery: str) -> None:
+        firsts = first_per_group(rows.where(F.isnotnull("created_est")), ["id"], ["msg_offset"])
+        table.append(firsts.join(rows.where(F.isnull("created_est")), "id", "left_semi"), delivery)
 
     valid = comments.valid_comments(comment_topic.stream()).select(*COMMENT_FIELDS, "msg_offset")
-    return Stream(valid, sinks.staged(table.spark, land), progress)
+    new_ids = first_copies(valid.select("id", "msg_offset"), ["id"])
+    return Stream(valid.unionByName(new_ids, allowMissingColumns=True), sinks.staged(table.spark, land), progress)

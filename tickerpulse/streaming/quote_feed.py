@@ -14,15 +14,16 @@ from tickerpulse.sources.quote_csv import QuoteFolder
 from tickerpulse.sources.topics import Topic
 from tickerpulse.streaming.publishers import quote_publisher
 from tickerpulse.streaming.runner import RunningStreams, run, running
-from tickerpulse.workspace import materialize
+from tickerpulse.workspace import temporary_table
 
 
 @dataclass(frozen=True)
 class Polling:
-    """Look for new downloads `every` so many seconds. `idle_limit` seconds without a new bar end the input."""
+    """Look for new downloads `every` so many seconds. A halt of any length is waited out, unless an
+    `idle_limit` is set: so many seconds without a new bar then end the input."""
 
     every: float = 10
-    idle_limit: float = 900
+    idle_limit: float | None = None
 
 
 class QuoteFeed:
@@ -34,21 +35,19 @@ class QuoteFeed:
         self.stop_at_close = stop_at_close
         self._run_dates: list[dt.date] = []
 
-    def load(self, since: dt.date | None = None) -> DataFrame:
-        """Write a file for each poll that goes beyond the stored marks, and return the rows written.
+    def load(self, since: dt.date | None = None) -> None:
+        """Write a file for each poll that goes beyond the stored marks.
 
         With `since`, the polls of earlier dates are not read.
         """
         polled = self.read_downloads()
         if since:
             polled = polled.where(F.col("polled_at") >= moment(since))
-        polls = materialize(downloads.newest_per_poll(polled))
-        self._run_dates = sorted(polls.agg(F.collect_set("run_date")).first()[0])
-        stored_marks = self.files.marks(self._run_dates)
-        loading = materialize(downloads.loading_polls(polls, stored_marks, self.stop_at_close))
-        rows = downloads.loaded_rows(polled, loading)
-        self.files.write(rows)
-        return rows
+        with temporary_table(downloads.newest_per_poll(polled)) as polls:
+            self._run_dates = sorted(polls.agg(F.collect_set("run_date")).first()[0])
+            stored_marks = self.files.marks(self._run_dates)
+            with temporary_table(downloads.loading_polls(polls, stored_marks, self.stop_at_close)) as loading:
+                self.files.write(downloads.loaded_rows(polled, loading))
 
     def runs(self) -> DataFrame:
         """Per `run_date` of the last load: its last `file_no`, its `mark` and `stopped_at_close`."""
@@ -63,7 +62,8 @@ class QuoteFeed:
             previous, latest = latest, self.runs().orderBy(F.desc("run_date")).first()
             if latest != previous:
                 idle_since = time.monotonic()
-            if (latest and latest.stopped_at_close) or time.monotonic() - idle_since >= polling.idle_limit:
+            is_idle = polling.idle_limit is not None and time.monotonic() - idle_since >= polling.idle_limit
+            if is_idle or (latest and latest.stopped_at_close):
                 return
             streams.wait(polling.every)
 

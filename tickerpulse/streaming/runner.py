@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerpulse.sources.sinks import Sink
-from tickerpulse.streaming.event_time import EventClock
+from tickerpulse.streaming.settling import Settler
 
 logger = logging.getLogger(__name__)
 
@@ -20,22 +20,19 @@ _CHECK_EVERY_SECONDS = 1
 
 @dataclass(frozen=True)
 class Stream:
-    """A streaming result, its sink, and the folder where its offsets and state are saved."""
+    """A streaming result, its sink, and the folder where its offsets and state are saved.
+
+    A stream whose results wait for late messages has a `settler` behind its sink.
+    """
 
     rows: DataFrame
     sink: Sink
     progress: str
-    clock: EventClock | None = None
-    output_mode: str = "append"
-
-    def close_through(self, time: dt.datetime | None) -> None:
-        """Release what waits for messages up to this time; see `EventClock.close_through`."""
-        if self.clock and time:
-            self.clock.close_through(time)
+    settler: Settler | None = None
 
     def start(self, follow: bool) -> StreamingQuery:
         """Start from the saved progress. Unless it is to `follow`, the query ends with its input."""
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._deliver)
+        writer = self.rows.writeStream.outputMode("append").foreachBatch(self._deliver)
         writer = writer.option("checkpointLocation", f"{self.progress}/checkpoint")
         return (writer if follow else writer.trigger(availableNow=True)).start()
 
@@ -47,7 +44,7 @@ class Stream:
 
 @dataclass(frozen=True)
 class Report:
-    """What one stream did in one run. `input_rows` includes the ticks that close its input."""
+    """How many messages one stream read in one run, and how many of them it dropped as late."""
 
     input_rows: int
     late_rows: int
@@ -58,8 +55,12 @@ class RunningStreams:
 
     def __init__(self) -> None:
         self._queries: list[tuple[StreamingQuery, dict[int, Report]]] = []
+        self._settlers: list[Settler | None] = []
 
     def add(self, stream: Stream, follow: bool) -> None:
+        if stream.settler:
+            stream.settler.late_rows = 0
+        self._settlers.append(stream.settler)
         self._queries.append((stream.start(follow), {}))
 
     def wait(self, seconds: float = float("inf")) -> None:
@@ -85,8 +86,11 @@ class RunningStreams:
 
     def reports(self) -> list[Report]:
         return [
-            Report(sum(b.input_rows for b in batches.values()), sum(b.late_rows for b in batches.values()))
-            for _, batches in self._queries
+            Report(
+                sum(batch.input_rows for batch in batches.values()),
+                settler.late_rows if settler else sum(batch.late_rows for batch in batches.values()),
+            )
+            for (_, batches), settler in zip(self._queries, self._settlers)
         ]
 
     def _take_stock(self) -> None:
@@ -119,11 +123,12 @@ def run(*streams: Stream, complete_through: dt.datetime | None = None) -> list[R
     Results that later messages could still change stay in the saved state, unless `complete_through`
     declares that no more will come up to that wall-clock time.
     """
-    for stream in streams:
-        stream.close_through(complete_through)
     with running(*streams, follow=False) as started:
         started.wait()
-        return started.reports()
+    for stream in streams:
+        if stream.settler and complete_through:
+            stream.settler.close_through(complete_through)
+    return started.reports()
 
 
 def run_for(seconds: float | None, *streams: Stream) -> list[Report]:

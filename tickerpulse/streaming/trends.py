@@ -3,56 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.aggregates import count_rows, mean_sentiment, opinion_counts
-from tickerpulse.functions.clock import CALENDAR_UNITS, HOUR, MINUTE, each_period
-from tickerpulse.operators.frames import first_per_group, top_per_group
+from tickerpulse.functions import aggregates
+from tickerpulse.functions.aggregates import mean_of_totals
+from tickerpulse.functions.clock import CALENDAR_UNITS, HOUR, MINUTE, each_period, from_seconds, to_seconds
+from tickerpulse.operators.frames import top_per_group
+from tickerpulse.operators.matching import slots_covering
 from tickerpulse.sources import sinks
 from tickerpulse.sources.sinks import Sink
 from tickerpulse.sources.tables import Table
-from tickerpulse.streaming.event_time import (
-    EVENT_TIME,
-    EventClock,
-    Lateness,
-    distinct_when_final,
-    first_comments,
-    to_wall_clock,
-)
+from tickerpulse.streaming.event_time import Lateness
+from tickerpulse.streaming.mentions import Talk, mentions_among
 from tickerpulse.streaming.runner import Stream
+from tickerpulse.streaming.settling import Stretch
+from tickerpulse.workspace import temporary_table
 
+_PERIOD_KEY = ["unit", "period_start", "symbol"]
+PERIOD_COLUMNS = (*_PERIOD_KEY, "mentions", "mean_sentiment", "last_mention")
 
-def final_mentions(mentions: DataFrame, clock: EventClock, lateness: Lateness, *more_columns: str) -> DataFrame:
-    """Each of the `live_mentions` once, as soon as no earlier one can arrive."""
-    needed = mentions.select("comment_key", "symbol", "created_est", "sentiment", *more_columns)
-    return distinct_when_final(clock.watermarked(needed, "created_est", lateness.comments))
 
-
-def first_mentions(mentions: DataFrame, forget_after: int | None) -> DataFrame:
-    """Each of the `live_mentions` once, at once and however late. For `forget_after`, see `first_comments`."""
-    needed = mentions.select("msg_offset", "comment_key", "symbol", "created_est", "sentiment")
-    return first_comments(needed, ["comment_key", "symbol"], forget_after)
-
-
-def hourly_ranking(
-    mentions: DataFrame, sink: Sink, progress: str, top: int = 10, lateness: Lateness = Lateness()
-) -> Stream:
+def hourly_ranking(talk: Talk, sink: Sink, progress: str, top: int = 10, lateness: Lateness = Lateness()) -> Stream:
     """Emit the most discussed symbols of each hour when the hour is complete."""
-    clock = EventClock(mentions.sparkSession, progress, reach=HOUR)
-    hours = (
-        final_mentions(mentions, clock, lateness)
-        .groupBy(F.window(EVENT_TIME, "1 hour"), "symbol")
-        .agg(count_rows("mentions"), mean_sentiment())
-        .select(to_wall_clock("window.start").alias("hour_start"), "symbol", "mentions", "mean_sentiment")
-    )
 
-    def rank(complete_hours: DataFrame) -> DataFrame:
-        ranked = top_per_group(complete_hours, ["hour_start"], [F.desc("mentions"), "symbol"], top)
-        return ranked.select("hour_start", "position", "symbol", "mentions", "mean_sentiment")
+    def rank(stretch: Stretch) -> tuple[DataFrame, DataFrame]:
+        hours, unfinished = _windows(stretch, HOUR, HOUR)
+        ranked = top_per_group(hours, ["window_start"], [F.desc("mentions"), "symbol"], top)
+        hour_start = F.col("window_start").alias("hour_start")
+        return ranked.select(hour_start, "position", "symbol", "mentions", "mean_sentiment"), unfinished
 
-    return Stream(hours, sinks.after(rank, sink), progress, clock)
+    return talk.settled(rank, sink, progress, lateness)
 
 
 def sliding_sentiment(
-    mentions: DataFrame,
+    talk: Talk,
     sink: Sink,
     progress: str,
     length: int = 15 * MINUTE,
@@ -60,39 +42,60 @@ def sliding_sentiment(
     lateness: Lateness = Lateness(),
 ) -> Stream:
     """Emit each symbol's mentions and mood for windows of `length` seconds, one starting `every` so many."""
-    clock = EventClock(mentions.sparkSession, progress, reach=length)
-    windows = (
-        final_mentions(mentions, clock, lateness)
-        .groupBy("symbol", F.window(EVENT_TIME, f"{length} seconds", f"{every} seconds"))
-        .agg(count_rows("mentions"), *opinion_counts(), mean_sentiment())
-        .select(
-            "symbol",
-            to_wall_clock("window.start").alias("window_start"),
-            to_wall_clock("window.end").alias("window_end"),
-            "mentions",
-            "positive",
-            "negative",
-            "mean_sentiment",
-        )
-    )
-    return Stream(windows, sink, progress, clock)
+    if every > length:
+        raise ValueError("windows must not leave gaps between them")
+    return talk.settled(lambda stretch: _windows(stretch, length, every), sink, progress, lateness)
 
 
-def period_totals(mentions: DataFrame, table: Table, progress: str, forget_after: int | None = None) -> Stream:
+def period_totals(talk: Talk, table: Table, progress: str, forget_after: int | None = None) -> Stream:
     """Keep day, week and month totals per symbol in `table`. Late comments still correct them.
 
-    A delivery carries whole totals, not increments, so applying it twice does no harm.
     For `forget_after`, see `first_comments`.
     """
-    key = ["unit", "period_start", "symbol"]
-    totals = (
-        first_mentions(mentions, forget_after)
-        .select("symbol", "created_est", "sentiment", each_period("created_est", CALENDAR_UNITS, "date"))
-        .groupBy(*key)
-        .agg(count_rows("mentions"), mean_sentiment(), F.max("created_est").alias("last_mention"))
-    )
 
-    def upsert(changed: DataFrame, _delivery: str) -> None:
-        table.upsert(changed, lambda stored, new: first_per_group(stored.unionByName(new), key, [F.desc("mentions")]))
+    def add(new_comments: DataFrame, delivery: str) -> None:
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            # Sums must not take a delivery twice, so each row remembers the last one that it has taken.
+            pending = new.join(stored.where(F.col("last_delivery") == delivery), _PERIOD_KEY, "left_anti")
+            return _period_sums(stored.unionByName(pending), delivery)
 
-    return Stream(totals, sinks.staged(table.spark, upsert), progress, output_mode="update")
+        each = mentions_among(talk.without_text(new_comments), "sentiment").select(
+            each_period("created_est", CALENDAR_UNITS, "date"),
+            "symbol",
+            F.lit(1).alias("mentions"),
+            F.col("sentiment").alias("sentiment_sum"),
+            F.col("created_est").alias("last_mention"),
+        )
+        with temporary_table(_period_sums(each, delivery)) as changes:
+            table.upsert(changes, merge)
+
+    return Stream(talk.new_comments(forget_after), sinks.staged(table.spark, add), progress)
+
+
+def _period_sums(parts: DataFrame, delivery: str) -> DataFrame:
+    sums = parts.groupBy(*_PERIOD_KEY).agg(*aggregates.added_mention_totals(), F.max("last_mention").alias("last_mention"))
+    return sums.select("*", mean_of_totals(), F.lit(delivery).alias("last_delivery"))
+
+
+def _windows(stretch: Stretch, length: int, every: int) -> tuple[DataFrame, DataFrame]:
+    """The figures of the windows that end within the stretch, and the totals so far of those that go on."""
+    second, start = to_seconds("created_est"), F.col("slot") * every
+    new = (
+        mentions_among(stretch.events, "sentiment")
+        .withColumn("slot", slots_covering(second - length + every, second, every))
+        .groupBy("symbol", "slot")
+        .agg(*aggregates.mention_totals(), *aggregates.opinion_counts())
+    )
+    added_up = [F.sum(name).alias(name) for name in ("mentions", "sentiment_sum", "positive", "negative")]
+    totals = stretch.stored(stretch.with_carried(new).groupBy("symbol", "slot").agg(*added_up))
+    is_complete = start + length - 1 <= stretch.through
+    complete = totals.where(is_complete).select(
+        "symbol",
+        from_seconds(start).alias("window_start"),
+        from_seconds(start + length).alias("window_end"),
+        "mentions",
+        "positive",
+        "negative",
+        mean_of_totals(),
+    )
+    return complete, totals.where(~is_complete)
