@@ -1,9 +1,9 @@
 """A SentencePiece model compiled to a weighted finite-state transducer over the tropical semiring.
 
-The cascade is normaliser ∘ lexicon* ∘ merge filter. The normaliser rewrites white space. The lexicon is a trie
-over bytes that emits a piece at the cost of its negated score, with a costly fallback that spells a character
-outside the vocabulary in bytes. Only BPE models have the merge filter. Composing an input with the cascade gives
-an acyclic lattice, whose shortest path is the encoding. Each step runs for a whole batch of inputs at once.
+The cascade is normaliser ∘ lexicon* ∘ merge filter. The lexicon is a trie over bytes that emits a piece at the
+cost of its negated score, with a costly fallback that spells a character outside the vocabulary in bytes. Only
+BPE models have the merge filter. Composing an input with the cascade gives an acyclic lattice, whose shortest path
+is the encoding. Each step runs for a whole batch of inputs at once.
 """
 
 import re
@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 
 from tickerpulse.llm.buffers import from_bytes, offsets_of, run_offsets, to_bytes
 from tickerpulse.llm.merge_filter import MergeFilter
+from tickerpulse.llm.normaliser import SPACE_MARK, Normaliser
 
 # The numbers of the piece and model types in a SentencePiece model file.
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 
-_SPACE_MARK = "▁"
 _FALLBACK_PENALTY = 10
 
 
@@ -30,9 +30,8 @@ class PieceTransducer:
 
     def __init__(self, model):
         _check_supported(model)
-        self._adds_prefix = model.normalizer_spec.add_dummy_prefix
-        self._trims = model.normalizer_spec.remove_extra_whitespaces
-        texts = [piece.piece.replace(_SPACE_MARK, " ") for piece in model.pieces]
+        self._normaliser = Normaliser(model.normalizer_spec)
+        texts = [piece.piece.replace(SPACE_MARK, " ") for piece in model.pieces]
         kinds = np.array([piece.type for piece in model.pieces])
         ids = {texts[number]: int(number) for number in np.flatnonzero(kinds == _NORMAL)}
         self._unknown = int(np.argmax(kinds == _UNKNOWN))
@@ -47,7 +46,7 @@ class PieceTransducer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Every path meets where no piece spans two bytes, so the input is cut there,
         and equal stretches share one lattice."""
-        data, offsets = to_bytes(self._normalise(texts))
+        data, offsets = to_bytes(self._normaliser.apply(texts))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._never_joined[(data[:-1].astype(np.uint16) << 8) | data[1:]]
         is_cut[offsets] = True
@@ -62,9 +61,8 @@ class PieceTransducer:
         flat = ids.flatten().fill_null(self._unknown).to_numpy()
         flat = np.where((flat >= 0) & (flat < size), flat, self._unknown)
         rows = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
-        visible = np.append(np.flatnonzero(self._is_visible[flat]), len(flat))
-        first = visible[np.searchsorted(visible, rows[:-1])]
-        flat[first[first < rows[1:]]] += size
+        begun = offsets_of(self._begins_text[flat])
+        flat[begun[:-1] == np.repeat(begun[rows[:-1]], np.diff(rows))] += size
         data, offsets = to_bytes(self._surfaces.take(flat))
         spelled = from_bytes(data, offsets[rows])
         try:
@@ -91,21 +89,13 @@ class PieceTransducer:
         """The bytes of each id, followed by the bytes of each id at the start of a text."""
         fixed = {int(number): bytes([value]) for value, number in enumerate(self._byte_ids)}
         fixed[self._unknown] = unknown_surface.encode()
-        prefix = " " if self._adds_prefix or self._trims else ""
+        prefix = " " if self._normaliser.adds_prefix or self._normaliser.trims else ""
         inner = fixed | {number: text.encode() for text, number in ids.items()}
         leading = fixed | {number: text.removeprefix(prefix).encode() for text, number in ids.items()}
         numbers = range(len(self._costs))
         self._surfaces = pa.array([surfaces.get(number, b"") for surfaces in (inner, leading) for number in numbers])
-        self._is_visible = np.array([number in inner for number in numbers])
-
-    def _normalise(self, texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        if self._trims:
-            texts = pc.replace_substring_regex(pc.ascii_ltrim(texts, " "), "  +", " ")
-        if self._adds_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        texts = pc.replace_substring(texts, _SPACE_MARK, " ")
-        return pc.ascii_rtrim(texts, " ") if self._trims else texts
+        skipped = [None, b""] if self._normaliser.trims else [None]
+        self._begins_text = np.array([leading.get(number) not in skipped for number in numbers])
 
     def _transduce(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         ends, pieces = self._shortest_paths(offsets, *self._lattice(data, offsets))
@@ -181,7 +171,7 @@ def _check_supported(model) -> None:
         "be of type unigram or BPE": trainer.model_type in (_UNIGRAM, _BPE),
         "have byte fallback": trainer.byte_fallback,
         "mark spaces before words": normaliser.escape_whitespaces and not trainer.treat_whitespace_as_suffix,
-        "normalise nothing but white space": not normaliser.precompiled_charsmap,
+        "have no rules for decoding": not model.denormalizer_spec.precompiled_charsmap,
         "have no user-defined or unused pieces": all(
             piece.type in (_NORMAL, _UNKNOWN, _CONTROL, _BYTE) for piece in model.pieces
         ),
