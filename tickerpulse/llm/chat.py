@@ -20,6 +20,9 @@ from tickerpulse.llm.row_streams import map_rows
 TEMPLATE = ChatTemplate()
 ASSISTANT = "assistant"
 
+_PART = "conv_id long, section long, part long, formatted string, loss_mask array<struct<start: long, end: long>>"
+_SUMMARY = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+
 
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = TEMPLATE, section_turns: int | None = 4096, part_chars: int = 1 << 20
@@ -49,8 +52,7 @@ def format_conversations(
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", F.substring("formatted", 1, F.col("end")))
     )
-    schema = "conv_id long, section long, part long, formatted string, loss_mask array<struct<start: long, end: long>>"
-    return map_rows(ordered, lambda rows: _parts(rows, part_chars), schema)
+    return map_rows(ordered, lambda rows: _parts(rows, part_chars), _PART)
 
 
 def read_back(parts: DataFrame, template: ChatTemplate = TEMPLATE, in_order: bool = False) -> DataFrame:
@@ -62,13 +64,12 @@ def read_back(parts: DataFrame, template: ChatTemplate = TEMPLATE, in_order: boo
     """
     if not in_order:
         parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
     def summaries(rows: Iterator[dict]) -> Iterator[dict]:
         for conv_id, own in groupby(rows, itemgetter("conv_id")):
             yield {"conv_id": conv_id} | _summary(own, template)
 
-    return map_rows(parts.select("conv_id", "formatted", "loss_mask"), summaries, schema)
+    return map_rows(parts.select("conv_id", "formatted", "loss_mask"), summaries, _SUMMARY)
 
 
 def _parts(rows: Iterable[dict], part_chars: int) -> Iterator[dict]:

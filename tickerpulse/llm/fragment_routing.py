@@ -151,7 +151,8 @@ def _answer(reports: pa.Table) -> pa.Table:
     earliest = order[offsets_of(sizes)[:-1]]
     place, in_several = np.divmod(entries["place"][earliest], 2)
     homes = np.empty(len(entries), np.int64)
-    homes[order] = np.repeat(np.where(sizes + in_several > 1, slabs[earliest] * _HOMES_PER_SLAB + place, _NO_HOME), sizes)
+    is_shared = sizes + in_several > 1
+    homes[order] = np.repeat(np.where(is_shared, slabs[earliest] * _HOMES_PER_SLAB + place, _NO_HOME), sizes)
     shared = np.flatnonzero(homes != _NO_HOME)
     answers = np.empty(len(shared), _ANSWER)
     answers["anchor"] = reports["bucket"][0].as_py() << 32 | entries["anchor"][shared].astype(np.int64)

@@ -18,6 +18,7 @@ from tickerpulse.llm.row_streams import map_rows
 from tickerpulse.llm.skew import BROADCAST_ROWS
 from tickerpulse.llm.wrapper import extract_articles
 
+_ARTICLE = "page_id long, url string, text string"
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -44,7 +45,7 @@ def extract_text(pages: DataFrame, cohort_pages: int = 32, lane_pages: int = 128
         .repartition("host", "lane")
         .sortWithinPartitions("host", "lane", "draw")
     )
-    extracted = map_rows(dealt, lambda lanes: _with_articles(lanes, cohort_pages), "page_id long, url string, text string")
+    extracted = map_rows(dealt, lambda lanes: _with_articles(lanes, cohort_pages), _ARTICLE)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -50,8 +50,9 @@ class Rule:
         return [match.span() for match in matches if len(match[self.group]) >= self.min_chars]
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    Rule("assign", _ASSIGNMENT, min_chars=6, group=2),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -110,7 +111,8 @@ def _findings(rules: Sequence[Rule]) -> Column:
             asked = texts if len(due) == len(texts) else texts.take(due)
             for row in np.asarray(due.filter(pc.match_substring_regex(asked, rule.pattern))):
                 found[row] += [(rule.version, *span) for span in rule.spans(texts[row].as_py())]
-        return pa.array(found, pa.list_(pa.struct({"rule_version": pa.string(), "start": pa.int64(), "end": pa.int64()})))
+        finding = pa.struct({"rule_version": pa.string(), "start": pa.int64(), "end": pa.int64()})
+        return pa.array(found, pa.list_(finding))
 
     return findings(whole_text(), "rule_versions")
 

@@ -43,7 +43,8 @@ def encode(docs: DataFrame, model: PieceTransducer) -> DataFrame:
             yield pa.StructArray.from_arrays([ids, pc.equal(model.decode(ids), texts)], ["ids", "round_trips"])
 
     rows = docs.select("doc_id", encoded(whole_text()).alias("pieces"))
-    return rows.select("doc_id", "pieces.ids", F.size("pieces.ids").cast("long").alias("n_tokens"), "pieces.round_trips")
+    n_tokens = F.size("pieces.ids").cast("long").alias("n_tokens")
+    return rows.select("doc_id", "pieces.ids", n_tokens, "pieces.round_trips")
 
 
 def decode(rows: DataFrame, model: PieceTransducer) -> DataFrame:

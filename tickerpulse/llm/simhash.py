@@ -113,7 +113,8 @@ def _with_tile(routed: DataFrame, task_points: int) -> DataFrame:
     oversized = materialize(sizes.where("lanes > 1"))
     lanes = F.coalesce("lanes", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), lanes)
-    tiles = F.transform(F.sequence(F.lit(0), lanes - 1), lambda lane: F.least(own, lane) * lanes + F.greatest(own, lane))
+    every_lane = F.sequence(F.lit(0), lanes - 1)
+    tiles = F.transform(every_lane, lambda lane: F.least(own, lane) * lanes + F.greatest(own, lane))
     sized = lookup(routed, oversized, "shard", ["fingerprint"], oversized.count())
     return sized.select("fingerprint", "shard", F.explode(tiles).alias("tile"))
 
