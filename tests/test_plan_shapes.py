@@ -12,6 +12,7 @@ from tickerpulse.operators import comments, matching
 from tickerpulse.plans.catalog import JOBS
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.session import with_settings
+from tickerpulse.sources.tables import Table
 
 
 @pytest.fixture
@@ -47,6 +48,14 @@ def test_a_publishers_time_range_reaches_the_scan(spark, data_dirs, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_utc.*LessThan\(created_utc", plan)
 
 
+def test_a_backfill_of_one_day_scans_only_that_days_bodies(spark, data_dirs, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Table, "rewrite", lambda _table, _partitions, change: plans.append(plan_of(change(None))))
+    JOBS["archive_backfill"](spark, str(data_dirs["odd"]), days=[at("10:00").date()])
+    (filters,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*body", plans[0])
+    assert re.search(r"GreaterThanOrEqual\(created_utc.*LessThan\(created_utc", filters)
+
+
 def test_one_crowded_minute_is_split_over_tasks(spark, plan_of):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -12,9 +12,11 @@ from tickerpulse import workspace
 from tickerpulse.operators import mention_table
 from tickerpulse.plans import cleaning, results
 from tickerpulse.plans.inputs import Inputs
+from tickerpulse.schemas import FACT
 from tickerpulse.sources import layouts, sinks
 from tickerpulse.sources.symbol_csv import read_symbols
 from tickerpulse.sources.tables import Layout, Table
+from tickerpulse.streaming.facts import hourly_upsert
 
 SCHEMA = "part string, number int"
 
@@ -64,6 +66,19 @@ def test_an_interrupted_rewrite_is_completed_once(table, rows, monkeypatch, go_o
     assert_rows(table.create().read(), [("a", 3), ("b", 1)])
 
 
+def test_an_upsert_leaves_a_tickers_other_months_untouched(spark, tmp_path):
+    def fact(time: str):
+        quote = at(time), "zorq", 1.0, *at(time).timetuple()[:6]
+        return frame(spark, FACT, [("a", None, at(time), *[None] * 4, *quote, 0.0)])
+
+    table = Table(spark, tmp_path, layouts.HOURLY_FACTS).create()
+    hourly_upsert(table)(fact("2023-09-29 10:00").union(fact("10:00")), "first")
+    september = [name for name in table.read().inputFiles() if "month=9" in name]
+    hourly_upsert(table)(fact("10:30"), "second")
+    assert len(september) == 1 and september[0] in table.read().inputFiles()
+    assert_rows(table.read().select("month", "minute"), [(9, 0), (10, 30)])
+
+
 def test_sinks_can_be_combined(spark, tmp_path, rows, capsys):
     sink = sinks.all_of(spark, sinks.console(spark), sinks.connector("json", path=str(tmp_path)))
     sink(rows(("shown", 1)), "first")

@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_rows, sql_records
 from tests.made_up import add_rows, add_word_tables, at, comment_json, download, message, quote_json, record
-from tickerpulse.plans import results, trends
+from tickerpulse.operators.word_table import INLINE_LIMIT
+from tickerpulse.plans import cleaning, feeds, results, trends
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.sources import layouts
 from tickerpulse.sources.tables import Table
@@ -41,6 +42,11 @@ class Scene:
     def quotes(self, *times: str, ticker: str = "zorq") -> None:
         self._publish("quote_topic", [quote_json(at(time), ticker, 50) for time in times])
 
+    def invalid_messages(self) -> None:
+        """Corrupted messages, made up for the tests, whose times lie far ahead."""
+        self._publish("comment_topic", [comment_json(None, "2033-01-01 00:00:00", "ZORQ")])
+        self._publish("quote_topic", ['{"datetime":"9999-12-31 23:59:59-08:00"}', quote_json(at("23:00"), "k", "n/a")])
+
     def sink(self, rows, _delivery: str) -> None:
         self.emitted += rows.collect()
 
@@ -108,6 +114,94 @@ def test_a_crash_after_writing_neither_repeats_nor_loses_facts(spark, scene, sav
     assert_rows(table.read().select("id"), [("10:00:00",), ("10:00:30",), ("11:00:00",)])
 
 
+def test_of_a_backlog_of_days_only_the_open_tail_is_kept(spark, scene):
+    times = [f"2023-10-0{day} {hour}:00:00" for day in (2, 3, 4) for hour in range(10, 16)]
+    scene.comments(*times)
+    scene.quotes(*times)
+    run(scene.facts())
+    assert len(scene.emitted) == 16
+    # Two comments and two quotes wait, and one quote is carried over.
+    assert spark.read.parquet(f"{scene.progress}/open/*").count() == 5
+
+
+def test_invalid_messages_move_no_watermark_and_a_restart_keeps_what_is_on_time(spark, scene):
+    scene.comments("10:00:50")
+    scene.quotes("10:00:00")
+    scene.invalid_messages()
+    assert results.comment_quote_stream(spark, str(scene.folder), scene.progress).count() == 1
+    scene.comments("10:00:10", "2023-10-03 10:00:00")
+    scene.quotes("10:00:40", "2023-10-03 10:00:00")
+    stored = results.comment_quote_stream(spark, str(scene.folder), scene.progress)
+    assert_rows(stored.select("id", "second"), [("10:00:10", 0), ("10:00:50", 40), ("2023-10-03 10:00:00", 0)])
+
+
+def test_a_fact_that_moves_to_the_next_hour_gives_its_key_back(spark, scene):
+    def stored():
+        return results.hourly_table_upsert(spark, str(scene.folder), scene.progress).select("hour", "id")
+
+    scene.comments("10:10:00", "11:00:20", "12:30:00")
+    scene.quotes("10:10:00", "10:59:50", "12:20:00")
+    assert_rows(stored(), [(10, "11:00:20")])
+    scene.quotes("11:00:10")
+    assert_rows(stored(), [(10, "10:10:00"), (11, "11:00:20")])
+
+
+@pytest.mark.parametrize(
+    "job, grown, expected",
+    [
+        (trends.stream_trending_hourly, "ticker_symbols", {"mentions": [1, 2]}),
+        (trends.stream_period_totals, "ticker_symbols", {"mentions": [3, 3, 3]}),
+        (feeds.symbol_mention_monitor, "ticker_symbols", {"id": ["10:10:00", "10:20:00", "11:05:00"]}),
+        (results.match_any_quote, "stop_words", {"id": ["10:10:00", "10:20:00", "11:05:00"]}),
+    ],
+)
+def test_a_stream_resumes_after_a_word_list_has_outgrown_the_plan(spark, scene, job, grown, expected):
+    scene.comments("10:10:00", body="the ZORQ")
+    scene.quotes("10:10:00", "10:20:00", "11:05:00")
+    scene.quotes("10:20:00", ticker="the")
+    job(spark, str(scene.folder), scene.progress)
+    scene.comments("10:10:00", "10:20:00", "11:05:00", body="the ZORQ")
+    blanks = [None] * (len(scene.data.table(grown).columns) - 1)
+    add_rows(scene.folder, grown, [(f"unused{number}", *blanks) for number in range(INLINE_LIMIT)])
+    rows = job(spark, str(scene.folder), scene.progress).collect()
+    assert {name: sorted(row[name] for row in rows) for name in expected} == expected
+
+
+def test_immediate_facts_are_whole_and_take_the_callers_scorer(spark, scene):
+    scene.comments("10:00:30", "10:00:40")
+    scene.quotes("10:00:00")
+    stored = results.immediate_facts(spark, str(scene.folder), scene.progress, make_scorer=lambda: len)
+    assert_rows(stored.select("id", "hour", "sentiment"), [("10:00:30", 10, 9.0), ("10:00:40", 10, 9.0)])
+    hourly = Table(spark, f"{scene.progress}/hourly_facts", layouts.HOURLY_FACTS)
+    assert_rows(hourly.read(), stored.where("id > '10:00:30'"))
+
+
+def test_the_monitor_keeps_no_state_for_comments_without_a_symbol(spark, scene):
+    scene.comments("10:00:00")
+    scene.comments("10:00:01", "10:00:02", body="good morning")
+    stored = feeds.symbol_mention_monitor(spark, str(scene.folder), scene.progress, make_scorer=lambda: len)
+    assert_rows(stored.select("id", "sentiment"), [("10:00:00", 9.0)])
+    for step in (0, 1):
+        state = spark.read.format("statestore").option("operatorId", step)
+        assert state.load(f"{scene.progress}/progress/checkpoint").count() == 1
+
+
+def test_publisher_and_audit_agree_that_a_lone_carriage_return_ends_no_line(spark, scene):
+    add_rows(scene.folder, "quote_files", [("a/20231002/1.csv", at("10:00"), "header\r\nnow,zo\rrq\r\n")])
+    assert_rows(feeds.quote_file_publish(spark, str(scene.folder)), [(r'{"datetime":"now","ticker":"zo\rrq"}',)])
+    assert cleaning.quote_file_audit(spark, str(scene.folder)).first().data_lines == 1
+
+
+@pytest.mark.parametrize("job", [feeds.quote_file_publish, feeds.quote_feed_run, results.market_day_run])
+def test_feeds_run_in_a_session_that_a_second_builder_has_joined(spark, data_dirs, job):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    try:
+        joined = type(spark).builder.config("spark.checkpoint.dir", f"{shared}/second").getOrCreate()
+        assert job(joined, str(data_dirs["empty"])).isEmpty()
+    finally:
+        type(spark).builder.config("spark.checkpoint.dir", shared).getOrCreate()
+
+
 def test_the_board_does_not_count_a_repeated_delivery(spark, data_dirs, tmp_path):
     data = Inputs(spark, data_dirs["odd"])
     table = Table(spark, tmp_path / "board", layouts.TICKER_BOARD).create()
@@ -136,8 +230,9 @@ def test_early_matches_come_at_once_and_only_once(scene):
         run(early_match_stream(*scene.topics, scene.data.stop_words, scene.sink, scene.progress))
 
     scene.comments("10:04:59", body="ZORQ NEWCO")
-    scene.comments("10:05:30")
+    scene.comments("10:05:30", "23:00:00")
     scene.quotes("10:04:30")
+    scene.invalid_messages()
     run_early()
     assert scene.matches() == [("10:04:59", "10:04:30"), ("10:05:30", "10:04:30")]
 

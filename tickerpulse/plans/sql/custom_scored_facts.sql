@@ -1,7 +1,8 @@
 -- uses: comment_quote_stream
 WITH balances AS (
     SELECT final, avg(sign(valence))::FLOAT AS balance
-    FROM (SELECT final, unnest(string_split(final, ' ')) AS token FROM (SELECT DISTINCT final FROM comment_quote_stream))
+    FROM (SELECT final, unnest(string_split(final, ' ')) AS token
+          FROM (SELECT DISTINCT final FROM comment_quote_stream))
     JOIN sentiment_lexicon USING (token)
     WHERE valence != 0
     GROUP BY final

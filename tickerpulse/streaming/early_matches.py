@@ -44,8 +44,8 @@ def early_match_stream(
     # A filter that did not name the event time would be pushed in front of the watermark, and hold that back.
     waiting = written.where((F.size("possible") > 0) | F.isnull(EVENT_TIME))
     texts = first_copies(waiting.drop("possible"), comment)
-    words = one_row_per_word(first_copies(waiting.select("msg_offset", *comment, "possible"), comment), "possible", "word")
-    placed = words.select(
+    words = first_copies(waiting.select("msg_offset", *comment, "possible"), comment)
+    placed = one_row_per_word(words, "possible", "word").select(
         *comment,
         "word",
         F.pmod(F.hash("comment_key"), lanes).alias("word_lane"),
@@ -70,7 +70,8 @@ def early_match_stream(
         named = with_tokens(delivery, stop_words).where(F.array_contains("tokens", F.col("ticker")))
         return named.select(*COMMENT_FIELDS, "final", *QUOTE_FIELDS)
 
-    return Stream(matches.join(texts, comment), sinks.staged(comment_topic.spark, sinks.after(described, sink)), progress)
+    emit = sinks.staged(comment_topic.spark, sinks.after(described, sink))
+    return Stream(matches.join(texts, comment), emit, progress)
 
 
 def _with_possible_tickers(

@@ -73,7 +73,8 @@ def period_totals(talk: Talk, table: Table, progress: str, forget_after: int | N
 
 
 def _period_sums(parts: DataFrame, delivery: str) -> DataFrame:
-    sums = parts.groupBy(*_PERIOD_KEY).agg(*aggregates.added_mention_totals(), F.max("last_mention").alias("last_mention"))
+    last = F.max("last_mention").alias("last_mention")
+    sums = parts.groupBy(*_PERIOD_KEY).agg(*aggregates.added_mention_totals(), last)
     return sums.select("*", mean_of_totals(), F.lit(delivery).alias("last_delivery"))
 
 
