@@ -147,6 +147,13 @@ def test_a_temporary_table_lies_in_the_shared_folder_until_its_block_ends(spark)
     assert not file.exists()
 
 
+def test_a_loop_keeps_only_its_newest_table(spark):
+    store = workspace.successive_tables()
+    first = store(spark.range(3))
+    file = Path(first.inputFiles()[0].removeprefix("file://"))
+    assert store(first.where("id > 0")).count() == 2 and not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

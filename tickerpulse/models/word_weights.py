@@ -7,7 +7,7 @@ from tickerpulse.functions.aggregates import count_rows
 from tickerpulse.functions.text import without_single_characters
 from tickerpulse.operators.vocabulary import with_labels
 from tickerpulse.operators.word_table import with_word_sums
-from tickerpulse.workspace import materialize
+from tickerpulse.workspace import materialize, successive_tables
 
 
 def fit_word_weights(comments: DataFrame, labels: DataFrame, penalty: float = 10.0, min_comments: int = 5) -> DataFrame:
@@ -43,6 +43,7 @@ def _solve(examples: DataFrame, vocabulary: DataFrame, penalty: float, tolerance
     scaled = residual / (F.col("comments") + penalty)
     state = vocabulary.withColumns({"weight": F.lit(0.0), "residual": F.col("label_sum"), "direction": F.lit(0.0)})
     loss, previous = examples.agg(F.sum(F.col("label") ** 2)).first()[0] or 0.0, float("inf")
+    store = successive_tables()
     for _ in range(2 * vocabulary.count() + 1):
         squares, progress = state.agg(F.sum(residual**2), F.sum(residual * scaled)).first()
         if (squares or 0.0) / penalty <= tolerance * loss:
@@ -55,7 +56,7 @@ def _solve(examples: DataFrame, vocabulary: DataFrame, penalty: float, tolerance
             .groupBy("token")
             .agg(F.sum("predicted").alias("response"))
         )
-        state = materialize(state.join(responses, "token"))
+        state = store(state.join(responses, "token"))
         response = F.col("response") + penalty * direction
         step = progress / state.agg(F.sum(direction * response)).first()[0]
         state = state.withColumns(

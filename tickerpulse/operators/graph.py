@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.aggregates import count_rows
-from tickerpulse.workspace import materialize
+from tickerpulse.workspace import materialize, successive_tables
 
 _STEPS_PER_TABLE = 4
 
@@ -19,8 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("a", "b")
     edges = ends.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    store = successive_tables()
     while True:
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = store(_small_star(store(_large_star(edges))))
         if _are_stars(edges):
             break
     nodes = ends.select(F.explode(F.array("a", "b")).alias("node")).withColumn("component", F.col("node"))
@@ -50,6 +51,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     ranks = nodes.select("node", start.alias("rank"), start.alias("previous"))
     is_own = F.isnull("share")
     plain_step = (1 - damping) / count + damping * F.sum(F.col("rank") * F.col("share"))
+    store = successive_tables()
     for step, push in enumerate(_chebyshev_weights(damping, tolerance), 1):
         ranks = (
             shares.join(ranks, "node")
@@ -60,7 +62,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
             )
         )
         if step % _STEPS_PER_TABLE == 0:
-            ranks = materialize(ranks)
+            ranks = store(ranks)
     return nodes.join(ranks.drop("previous"), "node")
 
 

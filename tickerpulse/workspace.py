@@ -3,7 +3,7 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -66,6 +66,21 @@ def temporary_table(rows: DataFrame, spark: SparkSession | None = None) -> Itera
         Location(spark, path).remove()
 
 
+def successive_tables() -> Callable[[DataFrame], DataFrame]:
+    """A `materialize` for loops in which each table supersedes the one before, which is then removed."""
+    written: list[Location] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = _scratch_path(rows.sparkSession)
+        table = _written(rows, rows.sparkSession, path)
+        if written:
+            written.pop().remove()
+        written.append(Location(rows.sparkSession, path))
+        return table
+
+    return store
+
+
 def _written(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
