@@ -67,6 +67,7 @@ def test_a_lone_page_and_its_copies_keep_their_article():
 def test_a_paragraph_that_some_articles_share_is_no_template():
     pages = [f"<article><p>{prose(n, 30)}<p>{'A famous line.' if n % 2 else n}</article>" for n in range(10)]
     assert sum(article.endswith("\nA famous line.") for article in articles_of(*pages)) == 5
+    assert all(article.endswith("\nA famous line.") for article in articles_of(pages[1], pages[3]))
 
 
 @pytest.mark.parametrize(

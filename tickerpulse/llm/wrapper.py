@@ -127,8 +127,9 @@ def _article(page: Filled, root: Slot) -> list[str]:
         inside |= {slot for slot in slots if slot.tag == "h1" and slot.varying_chars}
     blocks = [(slot, block.text) for slot, block in page if slot in inside]
     varying = [text for slot, text in blocks if not slot.is_constant(text, main.pages)]
-    # An article whose prose is mostly constant is a near copy of the other pages, not their template.
-    if sum(len(text) for slot, text in blocks if slot.tag in _PROSE) > 2 * sum(map(len, varying)):
+    # Constant prose is no template if it is most of the article, or if just two declared articles share it.
+    is_near_copy = sum(len(text) for slot, text in blocks if slot.tag in _PROSE) > 2 * sum(map(len, varying))
+    if is_near_copy or (main.tag == "article" and main.pages <= 2):
         return [text for slot, text in blocks if slot.tag in _PROSE or not slot.is_constant(text, main.pages)]
     return varying
 
