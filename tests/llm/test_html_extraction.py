@@ -79,8 +79,10 @@ def test_a_paragraph_that_some_articles_share_is_no_template():
         ("<p title='a>b'>1 < 2 <!-- <p>no --> <span hidden>no</span><button>no</button><a href=", "1 < 2"),
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul></p></div>", "a\nb\nc\nd"),
         ("<div>" * 5000 + "deep", "deep"),
+        (f"&#{'9' * 5000};&#xD800;", "\ufffd" * 2),
+        ("".join(f"<div id={chr(0x4E00 + number)}>x</div>" for number in range(20_000)), "\n".join("x" * 20_000)),
     ],
-    ids=["references", "white space", "blocks", "markup", "lists", "nesting"],
+    ids=["references", "white space", "blocks", "markup", "lists", "nesting", "impossible characters", "many ids"],
 )
 def test_text_is_decoded_and_joined_by_block(markup, text):
     assert articles_of(f"<article>{markup}") == [text]

@@ -32,16 +32,19 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# No code point has this many digits, and Python refuses to read thousands of them.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{20,};?")
 # As in browsers, elements nested deeper than this stop nesting. Their text stays.
 _MAX_DEPTH = 200
 
 
 @dataclass(eq=False)
 class Node:
-    """A block element. Its `label` is its tag with its classes and id, without the digits that number pages."""
+    """A block element. Its `classes` and its `anchor`, the id, lack the digits that number pages."""
 
     tag: str
-    label: str
+    classes: str
+    anchor: str
     parent: "Node | None"
     is_furniture: bool = False
     seems_furniture: bool = False
@@ -85,14 +88,14 @@ def parse(markup: str) -> Page:
 
 class _Builder:
     def __init__(self):
-        self.page = Page([Node("", "", None)], [])
+        self.page = Page([Node("", "", "", None)], [])
         self._open = [_Open("", self.page.nodes[0], False, False)]
         self._texts: list[str] = []
         self._link_chars = 0
 
     def add_text(self, text: str) -> None:
         if text and not self._open[-1].is_mute:
-            self._texts.append(html.unescape(text))
+            self._texts.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
             self._link_chars += len(self._texts[-1]) * self._open[-1].is_link
 
     def end_block(self) -> None:
@@ -110,10 +113,10 @@ class _Builder:
         is_empty = tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS)
         if is_empty or tag in ("html", "head", "body") or len(self._open) > _MAX_DEPTH:
             return
-        names, is_furniture, seems_furniture = _describe(tag, attributes)
+        classes, anchor, is_furniture, seems_furniture = _describe(tag, attributes)
         _, node, is_mute, is_link = self._open[-1]
         if tag in _BLOCKS:
-            child = Node(tag, f"{tag} {names}", node, is_furniture, seems_furniture or is_mute)
+            child = Node(tag, classes, anchor, node, is_furniture, seems_furniture or is_mute)
             node.children.append(child)
             self.page.nodes.append(child)
             self._open.append(_Open(tag, child, False, is_link))
@@ -132,16 +135,17 @@ class _Builder:
                 return
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's names, whether it is furniture for certain, and whether it only looks like it."""
+def _describe(tag: str, attributes: str) -> tuple[str, str, bool, bool]:
+    """An element's classes and id, whether it is furniture for certain, and whether it only looks like it."""
     if not attributes:
-        return "", tag in _FURNITURE, tag == "form"
+        return "", "", tag in _FURNITURE, tag == "form"
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    anchor = values.get("id", "") if tag not in HEADINGS else ""
-    names = " ".join(re.sub(r"\d+", "", f"{values.get('class', '')} {anchor}").split())
+    classes, anchor = (re.sub(r"\d+", "", values.get(name, "")) for name in ("class", "id"))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_furniture = is_hidden or tag in _FURNITURE or values.get("role") in _FURNITURE_ROLES
-    return names, is_furniture, tag == "form" or (tag not in HEADINGS and bool(_FURNITURE_NAME.search(names)))
+    if tag in HEADINGS:
+        return classes, "", is_furniture, False
+    return classes, anchor, is_furniture, tag == "form" or bool(_FURNITURE_NAME.search(f"{classes} {anchor}"))
 
 
 def _spread_furniture(nodes: list[Node]) -> None:

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from tickerpulse.llm.dom import HEADINGS, Block, Page
+from tickerpulse.llm.dom import HEADINGS, Block, Node, Page
 
 _CONSTANT_SHARE = 0.8
 _MAIN_SHARE = 2 / 3
@@ -19,6 +19,7 @@ _DECLARED_SHARE = 1 / 5
 _MENU_LINK_SHARE = 0.8
 # Constant text counts for a little, so that copies of one page still have a main slot.
 _CONSTANT_WEIGHT = 0.01
+_LAYOUT_SIBLINGS = 32
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
 
 
@@ -55,7 +56,7 @@ Filled = list[tuple[Slot, Block]]
 
 def extract_articles(pages: Sequence[Page]) -> list[str]:
     """The article of each page of one site. Pages with the same text count once in the template."""
-    root = Slot("", "", None)
+    root = Slot("", ".#", None)
     placements: dict[Shape, dict] = {}
     filled = [_fill(page, root, placements) for page in pages]
     distinct = {tuple(block.text for _, block in page): page for page in filled}.values()
@@ -95,7 +96,7 @@ def _fill(page: Page, root: Slot, placements: dict[Shape, dict]) -> Filled:
     """Align a page, and give the slot of each block that its markup does not declare to be furniture."""
     shapes = {}
     for node in reversed(page.nodes):
-        shapes[node] = Shape(node.tag, node.label, tuple(dict.fromkeys(shapes[child] for child in node.children)))
+        shapes[node] = Shape(node.tag, _label(node), tuple(dict.fromkeys(shapes[child] for child in node.children)))
     top = shapes[page.nodes[0]]
     if top not in placements:
         placements[top] = _graft(top, root, match(top, root)[1])
@@ -105,6 +106,12 @@ def _fill(page: Page, root: Slot, placements: dict[Shape, dict]) -> Filled:
     return [(places[block.node][0], block) for block in page.blocks if not block.node.is_furniture]
 
 
+def _label(node: Node) -> str:
+    """Ids name the few parts of a layout. On prose and in long lists they only tell like items apart."""
+    is_layout = node.tag not in _PROSE and (not node.parent or len(node.parent.children) <= _LAYOUT_SIBLINGS)
+    return f"{node.tag}.{node.classes}#{node.anchor if is_layout else ''}"
+
+
 def _graft(shape: Shape, slot: Slot, pairs: tuple) -> dict:
     """Give every child of `shape` a slot, adding those that had no partner. Maps it to (slot, the same for it)."""
     partners = {child: (other, below) for child, other, below in pairs}
