@@ -54,6 +54,12 @@ def test_any_text_gets_the_librarys_ids(variant, texts):
     assert transducer.decode(ids).to_pylist() == [library.decode(row) or "" for row in ids.to_pylist()]
 
 
+def test_long_texts_that_cannot_be_cut_get_the_librarys_ids(variant):
+    transducer, library = variant
+    texts = ["a" * 30_001, " " * 3000 + "x", prose(1, 3000).replace(" ", ""), "=-" * 999]
+    assert transducer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.integers(0, 300) | st.integers(0, 31_999), min_size=1))
 def test_any_ids_get_the_librarys_text(library, ids):

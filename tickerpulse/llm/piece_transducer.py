@@ -7,6 +7,7 @@ is the encoding. Each step runs for a whole batch of inputs at once.
 """
 
 import re
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,8 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 
 _FALLBACK_PENALTY = 10
+# Array operations pay off only while this many inputs are still unfinished.
+_FEWEST_AT_ONCE = 8
 
 
 class PieceTransducer:
@@ -141,7 +144,9 @@ class PieceTransducer:
         depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))
         order = np.argsort(depths, kind="stable")
         distance, came_from, last = np.full(size, np.inf), np.zeros(size, np.int32), np.zeros(size, np.int32)
-        for low, high in pairwise(run_offsets(depths[order])):
+        lengths = np.sort(np.diff(offsets, prepend=[0] * _FEWEST_AT_ONCE))
+        together = np.count_nonzero(depths <= max(int(lengths[-_FEWEST_AT_ONCE]), 64))
+        for low, high in pairwise(run_offsets(depths[order[:together]])):
             arcs = order[low:high]
             start, end, piece = starts[arcs], ends[arcs], pieces[arcs]
             weight = self._costs[piece]
@@ -150,16 +155,29 @@ class PieceTransducer:
             better = np.flatnonzero(weight < distance[end])
             end = end[better]
             distance[end], came_from[end], last[end] = weight[better], start[better], piece[better]
-        on_path = np.zeros(size, bool)
-        on_path[0] = True
-        at = offsets[1:]
-        while len(at):
-            on_path[at] = True
-            at = came_from[at]
-            at = at[~on_path[at]]
-        path = np.flatnonzero(on_path)[1:]
+        weight_after = cache(self._weight_after)
+        best, origin, reached_by = map(memoryview, (distance, came_from, last))
+        for start, end, piece in zip(*[memoryview(part[order[together:]]) for part in (starts, ends, pieces)]):
+            if (weight := best[start] + weight_after(reached_by[start], piece)) < best[end]:
+                best[end], origin[end], reached_by[end] = weight, start, piece
+        path = _traced_back(came_from, offsets[1:])
         return path, last[path]
 
+    def _weight_after(self, before: int, piece: int) -> float:
+        passage = self._filter.weights(np.array([before]), np.array([piece]))[0] if self._filter else 0
+        return float(self._costs[piece] + passage)
+
+
+def _traced_back(came_from: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The positions on the ways back from `at`, in ascending order."""
+    on_path = np.zeros(len(came_from), bool)
+    on_path[0] = True
+    while len(at):
+        on_path[at] = True
+        at = came_from[at]
+        at = at[~on_path[at]]
+    return np.flatnonzero(on_path)[1:]
+
 
 def _starts_character(values: np.ndarray) -> np.ndarray:
     return values & 0xC0 != 0x80
