@@ -116,7 +116,7 @@ class Settler:
             newest |= {topic.topic: max(topic.last, newest[topic.topic]) for topic in timed}
             watermark = max(self.watermark, min(newest[name] - allowed for name, allowed in self._lateness.items()))
             waiting = dict(self._saved.waiting)
-            if timed and (last := max(topic.last for topic in timed)) > watermark:
+            if timed and ((last := max(topic.last for topic in timed)) > watermark or not waiting):
                 waiting[self._write(events.where(second > watermark))] = [min(topic.first for topic in timed), last]
             self._advance(events, delivery=delivery, watermark=watermark, newest=newest, waiting=waiting)
         if late := sum(topic.late for topic in timed):
