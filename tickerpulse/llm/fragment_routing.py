@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.buffers import from_bytes, offsets_of, run_offsets, to_bytes
+from tickerpulse.llm.skew import numbered_groups
 
 FRAGMENT = "doc_id long, text_hash long, start long, data binary"
 FRAGMENT_WINDOWS = 1 << 14
@@ -41,11 +42,11 @@ def shared_fragments(fragments: DataFrame, window: int, anchor_bytes: int, slab_
     rows, size = fragments.agg(F.count("*"), F.coalesce(F.sum(F.length("data")), F.lit(0))).first()
     anchors = (size - rows * (window - 1)) * 2 / (window - anchor_bytes + 2)
     router = _Router(window, anchor_bytes, buckets=int(anchors // _ANCHORS_PER_TASK) + 1)
-    slab = F.pmod(F.xxhash64("doc_id"), F.lit(max(router.buckets, math.ceil(size / slab_bytes))))
-    slabs = fragments.withColumn("slab", slab).groupBy("slab")
+    count = max(router.buckets, math.ceil(size / slab_bytes))
+    slabs = numbered_groups(fragments.withColumn("slab", F.pmod(F.xxhash64("doc_id"), F.lit(count))), "slab", count)
     reports = slabs.applyInArrow(lambda texts: router.report(texts), "bucket long, slab long, anchors binary")
-    answers = reports.groupBy("bucket").applyInArrow(_answer, "slab long, homes binary")
-    return slabs.cogroup(answers.groupBy("slab")).applyInArrow(
+    answers = numbered_groups(reports, "bucket", router.buckets).applyInArrow(_answer, "slab long, homes binary")
+    return slabs.cogroup(numbered_groups(answers, "slab", count)).applyInArrow(
         lambda texts, homes: router.cut(texts, homes), f"{FRAGMENT}, home long"
     )
 
@@ -97,7 +98,7 @@ class _Router:
         entries["place"] = first[earliest] // _HOME_BYTES % _HOMES_PER_SLAB * 2 + (doc_ids[earliest] != doc_ids[latest])
         buckets = anchors[earliest] >> 32
         edges = run_offsets(buckets)
-        number = pa.repeat(slab["slab"][0], len(edges) - 1)
+        number = np.full(len(edges) - 1, slab["slab"][0].as_py())
         return pa.table({"bucket": buckets[edges[:-1]], "slab": number, "anchors": from_bytes(entries, edges)})
 
     def cut(self, slab: pa.Table, answers: pa.Table) -> pa.Table:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.columns import spare_name
@@ -33,6 +33,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]
     return salted_lookup(rows, table, key, spread_by)
 
 
+def numbered_groups(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a `number` below `groups`. The groups go to tasks in turn; hashing would give some tasks several."""
+    partitions = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.withColumn(number, F.col(number).cast("int")).repartitionById(partitions, number)
+    return dealt.groupBy(number)
+
+
 def one_row_per(rows: DataFrame, key: str, order: Column) -> DataFrame:
     """The first row of each key. Every task passes at most one row per key to the shuffle."""
     place = spare_name(rows, "place")

@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already has (Lee et al., 2022), by merging shard transforms.
 
 One transform of a whole corpus would have to be shuffled once per symbol of a passage. So `fragment_routing`
-first deals the text that can repeat to independent groups of about a megabyte, such that equal strings share a
+first deals the text that can repeat to independent groups of under a megabyte, such that equal strings share a
 group. There `bwt_merge` merges the transforms of the group's shards, and in each interval of equal strings all
 but those of the earliest document are marked.
 
@@ -15,21 +15,24 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.buffers import run_offsets
 from tickerpulse.llm.bwt_merge import SHARD_SYMBOLS, repeat_intervals
 from tickerpulse.llm.columns import let, row_key, whole_text
 from tickerpulse.llm.fragment_routing import FRAGMENT, FRAGMENT_WINDOWS, Fragments, shared_fragments
-from tickerpulse.llm.skew import lookup
+from tickerpulse.llm.skew import lookup, numbered_groups
+from tickerpulse.session import in_session, with_settings
 from tickerpulse.workspace import materialize
 
 MIN_BYTES = 50
+# Every step ends in a written table. Its shuffle files, as large as the corpus, need not outlast it.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, group_bytes: int = 1 << 20, slab_bytes: int = 1 << 23
+    docs: DataFrame, min_bytes: int = MIN_BYTES, group_bytes: int = 1 << 19, slab_bytes: int = 1 << 23
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes`, the removed `spans` and the `kept` bytes.
 
@@ -47,8 +50,9 @@ def remove_repeats(
     )
     whole = texts.select("key.*", F.lit(0).cast("long").alias("start"), "data")
     searched = whole.where(F.isnotnull("doc_id") & (F.length("data") >= min_bytes))
+    session = with_settings(docs.sparkSession, _PROMPT_CLEANUP)
     removed = (
-        _marked_spans(searched, min_bytes, group_bytes, slab_bytes)
+        in_session(docs.sparkSession, _marked_spans(in_session(session, searched), min_bytes, group_bytes, slab_bytes))
         .groupBy(F.struct("doc_id", "text_hash").alias("key"))
         .agg(let(F.sort_array(F.collect_set(F.struct("start", "end"))), _maximal_runs).alias("spans"))
     )
@@ -60,10 +64,10 @@ def remove_repeats(
 def _marked_spans(fragments: DataFrame, window: int, group_bytes: int, slab_bytes: int) -> DataFrame:
     """Rows whose `start` and `end` cover a run of repeated windows. Runs of one document may overlap."""
     marked = []
-    anchor_bytes, lane_bytes = max(8, window * 2 // 3 // 8 * 8), group_bytes
+    anchor_bytes, lane_bytes = max(8, window * 2 // 3 // 8 * 8), group_bytes // 2
     while True:
         routed = materialize(shared_fragments(fragments, window, anchor_bytes, slab_bytes))
-        groups = _with_group(routed, group_bytes, lane_bytes).groupBy("group")
+        groups = _grouped(routed, group_bytes, lane_bytes)
         outcome = materialize(groups.applyInArrow(lambda group: _mark(group, window), f"{FRAGMENT}, end long"))
         marked.append(outcome.where("end IS NOT NULL").drop("data"))
         fragments = outcome.where("end IS NULL").drop("end")
@@ -73,17 +77,19 @@ def _marked_spans(fragments: DataFrame, window: int, group_bytes: int, slab_byte
         anchor_bytes, lane_bytes = window, 4 * lane_bytes
 
 
-def _with_group(routed: DataFrame, group_bytes: int, lane_bytes: int) -> DataFrame:
-    """Deal homes to groups that are half full on average. A home above `lane_bytes` `is_split` over several."""
+def _grouped(routed: DataFrame, group_bytes: int, lane_bytes: int) -> GroupedData:
+    """Deal homes to groups of `group_bytes` on average. A home above `lane_bytes` `is_split` over several."""
     homes = materialize(routed.groupBy("home").agg(F.sum(F.length("data")).alias("size")))
     is_full = F.col("size") > lane_bytes
     size, full_homes = homes.agg(F.sum("size"), F.count_if(is_full)).first()
     lanes = homes.where(is_full).select("home", F.ceil(F.col("size") / lane_bytes).alias("lanes"))
     lane = F.pmod(F.xxhash64("doc_id", "start", F.lit(lane_bytes)), F.col("lanes"))
-    group = F.pmod(F.xxhash64("home", lane), F.lit(math.ceil(2 * (size or 1) / group_bytes)))
-    return lookup(routed, lanes, "home", ["doc_id", "start"], full_homes).select(
+    groups = math.ceil((size or 1) / group_bytes)
+    group = F.pmod(F.xxhash64("home", lane), F.lit(groups))
+    dealt = lookup(routed, lanes, "home", ["doc_id", "start"], full_homes).select(
         "doc_id", "text_hash", "start", "data", group.alias("group"), F.isnotnull("lanes").alias("is_split")
     )
+    return numbered_groups(dealt, "group", groups)
 
 
 def _mark(group: pa.Table, window: int) -> pa.Table:
