@@ -14,7 +14,6 @@ HOURLY_KEY = ("ticker", "year", "month", "day", "hour")
 MESSAGE = "msg_offset bigint, key binary, value binary, appended_at timestamp, origin string"
 COMMENT = "id string, author string, created_est timestamp_ntz, score int, permalink string, body string"
 _TYPED_PARTS = ", ".join(f"{name} int" for name in TIME_PARTS)
-QUOTE = f"datetime timestamp_ntz, ticker string, quote double, {_TYPED_PARTS}"
 FACT = f"{COMMENT}, final string, datetime timestamp_ntz, ticker string, quote float, {_TYPED_PARTS}, sentiment float"
 API_COMMENT = (
     "seq bigint, id string, author string, created_utc double, score int, permalink string, body string"
