@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.chat_template import ChatTemplate, Turn
-from tickerpulse.llm.columns import whole_text
+from tickerpulse.llm.columns import readable_text
 from tickerpulse.llm.row_streams import map_rows
 
 TEMPLATE = ChatTemplate()
@@ -46,7 +46,7 @@ def format_conversations(
     role = F.coalesce("role", F.lit(""))
     section = F.floor(F.col("turn") / section_turns) if section_turns else F.lit(0)
     ordered = (
-        turns.select("conv_id", section.alias("section"), "turn", role.alias("role"), whole_text().alias("text"))
+        turns.select("conv_id", section.alias("section"), "turn", role.alias("role"), readable_text().alias("text"))
         .withColumn("text", rendered("role", "text"))
         .select("conv_id", "section", "turn", "role", "text.*")
         .repartition("conv_id", "section")

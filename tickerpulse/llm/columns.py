@@ -13,6 +13,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def readable_text() -> Column:
+    """The `whole_text` for code that decodes it: bytes that are no valid UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

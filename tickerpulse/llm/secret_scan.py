@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.columns import whole_text
+from tickerpulse.llm.columns import readable_text, whole_text
 from tickerpulse.llm.skew import salted_lookup
 from tickerpulse.sources.files import Location
 from tickerpulse.workspace import materialize
@@ -114,7 +114,7 @@ def _findings(rules: Sequence[Rule]) -> Column:
         finding = pa.struct({"rule_version": pa.string(), "start": pa.int64(), "end": pa.int64()})
         return pa.array(found, pa.list_(finding))
 
-    return findings(whole_text(), "rule_versions")
+    return findings(readable_text(), "rule_versions")
 
 
 def _current_findings(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tickerpulse.llm.buffers import small_slices
-from tickerpulse.llm.columns import whole_text
+from tickerpulse.llm.columns import readable_text
 from tickerpulse.llm.piece_transducer import PieceTransducer
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -42,7 +42,7 @@ def encode(docs: DataFrame, model: PieceTransducer) -> DataFrame:
             ids = model.encode(texts)
             yield pa.StructArray.from_arrays([ids, pc.equal(model.decode(ids), texts)], ["ids", "round_trips"])
 
-    rows = docs.select("doc_id", encoded(whole_text()).alias("pieces"))
+    rows = docs.select("doc_id", encoded(readable_text()).alias("pieces"))
     n_tokens = F.size("pieces.ids").cast("long").alias("n_tokens")
     return rows.select("doc_id", "pieces.ids", n_tokens, "pieces.round_trips")
 

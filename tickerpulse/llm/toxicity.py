@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.buffers import small_slices
-from tickerpulse.llm.columns import whole_text
+from tickerpulse.llm.columns import readable_text
 from tickerpulse.llm.skew import with_totals_before
 from tickerpulse.llm.subword_model import SubwordModel, train
 from tickerpulse.workspace import materialize
@@ -29,7 +29,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_byte
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("label"))
     known = verdicts.join(docs.select("doc_id").distinct(), "doc_id").withColumn("draw", F.xxhash64("doc_id"))
     harmless, toxic = (known.where(f"label = {label}").orderBy("draw").limit(max_examples // 2) for label in (0, 1))
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select("doc_id", readable_text().alias("text"))
     examples = materialize(texts.join(F.broadcast(harmless.union(toxic)), "doc_id").distinct())
     size = F.octet_length("text") + 1
     lined_up = with_totals_before(examples.where(size <= max_bytes // 2), ["draw", "text"], {"before": size}, ["label"])
@@ -49,7 +49,7 @@ def score(docs: DataFrame, model: SubwordModel) -> DataFrame:
         for texts in small_slices(batches, _SLICE_BYTES):
             yield pa.array(model.scores(texts), pa.float64())
 
-    scored = docs.select("doc_id", scores(whole_text()).alias("score"))
+    scored = docs.select("doc_id", scores(readable_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
