@@ -37,21 +37,29 @@ class Talk:
         """A `settled_stream` whose comments wait without their texts. Its step reads them with `mentions_among`."""
         return settled_stream(self.topic, quote_topic, step, sink, progress, lateness, self.without_text)
 
-    def new_comments(self, forget_after: int | None) -> DataFrame:
+    def new_comments(self, forget_after: int | None, keep_text: bool = False) -> DataFrame:
         """A stream with each comment that names a symbol once, at once. For `forget_after`, see `first_comments`.
 
-        Word tables that fit into the plan remove the other comments within the scan. Larger ones let them pass,
-        which changes neither the results nor the form of the saved state.
+        Word tables that fit into the plan remove the other comments within the scan, and the text unless it is to
+        be kept. Larger ones let both pass, which changes neither the results nor the form of the saved state.
         """
         written = comments.valid_comments(self.topic.stream())
-        if self.stop_words.is_small and self.listed.is_small:
+        fit_the_plan = all(table.is_small for table in (self.stop_words, self.listed, self.rules) if table)
+        if fit_the_plan:
             written = symbols.naming_any(with_tokens(written, self.stop_words), self.listed)
-        keyed = written.select("msg_offset", fingerprint(*COMMENT_FIELDS).alias("comment_key"), *COMMENT_FIELDS)
+        if fit_the_plan and not keep_text:
+            keyed = self._summarised(written)
+        else:
+            keyed = written.select("msg_offset", fingerprint(*COMMENT_FIELDS).alias("comment_key"), *COMMENT_FIELDS)
         return first_comments(keyed, ["comment_key"], forget_after)
 
     def without_text(self, delivery: DataFrame) -> DataFrame:
         """Replace each comment's text by its `tickers`, its `sentiment` and a `comment_key` that copies share."""
-        rows = symbols.with_tickers(with_tokens(delivery, self.stop_words), self.listed)
+        if "body" not in delivery.columns:
+            return delivery
+        return self._summarised(symbols.with_tickers(with_tokens(delivery, self.stop_words), self.listed))
+
+    def _summarised(self, rows: DataFrame) -> DataFrame:
         if self.rules:
             rows = with_sentiment(rows, self.rules, only_where=F.size("tickers") > 0)
         key = F.when(F.size("tickers") > 0, fingerprint(*COMMENT_FIELDS))

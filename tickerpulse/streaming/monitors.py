@@ -48,7 +48,7 @@ def mention_monitor(
             *COMMENT_FIELDS, "final", "symbol", "name", "sector", "venue", "sentiment"
         )
 
-    naming = Talk(comment_topic, stop_words, listed, None).new_comments(forget_after)
+    naming = Talk(comment_topic, stop_words, listed, None).new_comments(forget_after, keep_text=True)
     return Stream(naming, sinks.staged(comment_topic.spark, sinks.after(to_mentions, sink)), progress)
 
 
