@@ -15,8 +15,7 @@ from tickerpulse.sources.scans import use_all_cores
 from tickerpulse.workspace import materialize
 
 # The weight of a term that is used alike beside all tickers, where the most telling ones have 1.
-_LEAST_SALIENCE = 0.02
-_HALF_SALIENT_EVIDENCE = 5
+_LEAST_SALIENCE = 0.005
 
 
 def term_counts(mentions: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,6 +28,7 @@ def vocabulary(counts: DataFrame, size: int) -> DataFrame:
 
     Salience grows with the evidence that a term's use differs between tickers: the log-likelihood ratio of its own
     spread over them against that of all terms, less the Bayesian information criterion's charge for each ticker.
+    It is about a half at the root mean square of all terms' evidence, whatever the size of the corpus.
     """
     uses = F.sum("uses")
     pairs = counts.groupBy("ticker", "term").agg(uses.alias("uses"))
@@ -36,13 +36,13 @@ def vocabulary(counts: DataFrame, size: int) -> DataFrame:
     shares = tickers.select("ticker", (F.col("ticker_uses") / counts.agg(uses).scalar()).alias("share"))
     gain = F.sum(F.col("uses") * F.log(F.col("uses") / F.col("share"))) - uses * F.log(uses)
     evidence = F.greatest(gain - F.count("ticker") * F.log(uses) / 2 + F.log(F.min("share")), F.lit(0.0))
-    salience = _LEAST_SALIENCE + (1 - _LEAST_SALIENCE) * evidence / (evidence + _HALF_SALIENT_EVIDENCE)
-    return (
-        pairs.join(shares, "ticker")
-        .groupBy("term")
-        .agg(uses.alias("term_uses"), salience.alias("salience"))
-        .withColumn("index", F.pmod(F.hash("term"), F.lit(size)))
+    terms = materialize(
+        pairs.join(shares, "ticker").groupBy("term").agg(uses.alias("term_uses"), (evidence**2).alias("strength"))
     )
+    relative = F.col("strength") / (F.col("strength") + terms.agg(F.avg("strength")).scalar() + 1)
+    salience = _LEAST_SALIENCE + (1 - _LEAST_SALIENCE) * relative
+    index = F.pmod(F.hash("term"), F.lit(size))
+    return terms.select("term", "term_uses", salience.alias("salience"), index.alias("index"))
 
 
 def as_vectors(weights: DataFrame, key: Sequence[str], size: int) -> DataFrame:

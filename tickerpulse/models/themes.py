@@ -50,7 +50,8 @@ def weekly_themes(
 
     weights = counts.join(vocabulary, "term").withColumn("weight", F.col("salience") * F.log2(1 + F.col("uses")))
     documents = contexts.as_vectors(weights, _DOCUMENT, places)
-    learner = LDA(k=themes, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=1)
+    # Summed over so many places, the default prior and the random start would outweigh a small theme's words.
+    learner = LDA(k=themes, maxIter=passes, subsamplingRate=1.0, learningOffset=0.001, topicConcentration=0.01, seed=1)
     model = folder.keep_model(learner.fit(documents))
     weeks = mentions.where(F.col("ticker") != _NO_TICKER).groupBy(*_DOCUMENT).agg(count_rows("mentions"))
     mixes = model.transform(documents).select(*_DOCUMENT, vector_to_array("topicDistribution").alias("shares"))
