@@ -1,10 +1,11 @@
 """The joins and running totals for crowded keys give what the plain forms give, from evenly filled tasks."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tickerpulse.llm import skew
+from tickerpulse.llm import key_filter, skew
 from tickerpulse.session import with_settings
 
 
@@ -27,3 +28,11 @@ def test_totals_before_equal_a_window(spark):
     rows, earlier = crowded(spark), Window.partitionBy("key").orderBy(F.desc("id"))
     found = skew.with_totals_before(rows, [F.desc("id")], {"total": F.col("id")}, within=["key"])
     assert_rows(found.select("id", "key", "total"), rows.withColumn("total", F.sum("id").over(earlier) - F.col("id")))
+
+
+@pytest.mark.parametrize("max_words, least_passed", [(key_filter.MAX_WORDS, 8900), (1, 0)])
+def test_a_key_filter_of_any_size_misses_no_key(spark, monkeypatch, max_words, least_passed):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", max_words)
+    passed, doubtful = key_filter.split_by_keys(spark.range(10_000), spark.range(1000), "id")
+    assert doubtful.where("id < 1000").count() == 1000
+    assert least_passed <= passed.count() == 10_000 - doubtful.count()

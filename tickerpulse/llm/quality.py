@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.llm import robust_covariance
 from tickerpulse.llm.columns import WORD, let, row_key, spare_name, whole_text, words
+from tickerpulse.llm.key_filter import split_by_keys
 from tickerpulse.llm.skew import lookup
 from tickerpulse.workspace import materialize
 
@@ -39,10 +40,11 @@ def assess(docs: DataFrame, tail: float = 1e-9, min_group: int = 20) -> DataFram
 
 
 def drop_rejected(docs: DataFrame, tail: float = 1e-9, min_group: int = 20) -> DataFrame:
-    """The rows that `assess` keeps, with all their columns."""
+    """The rows that `assess` keeps, with all their columns. Only texts that may be rejected are shuffled."""
     key = spare_name(docs, "key")
     rejected = materialize(_verdicts(docs, tail, min_group).where("NOT kept").select(F.col("key").alias(key)))
-    return docs.withColumn(key, row_key("lang", "source")).join(rejected, key, "left_anti").drop(key)
+    accepted, doubtful = split_by_keys(docs.withColumn(key, row_key("lang", "source")), rejected, key)
+    return accepted.drop(key).union(doubtful.join(rejected.hint("merge"), key, "left_anti").drop(key))
 
 
 def text_statistics(text: Column) -> Column:

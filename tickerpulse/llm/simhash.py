@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.columns import row_key, spare_name, whole_text
+from tickerpulse.llm.key_filter import split_by_keys
 from tickerpulse.llm.skew import lookup, one_row_per, salted_lookup
 from tickerpulse.llm.vantage_tree import ShardTree, component_roots
 from tickerpulse.operators.graph import connected_components
@@ -45,12 +46,18 @@ def near_copy_groups(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group of `near_copy_groups`, that with the smallest id, with all its columns."""
+    """Exactly one row of each group of `near_copy_groups`, that with the smallest id, with all its columns.
+
+    Only the texts that may have to go are shuffled.
+    """
     key = spare_name(docs, "key")
     grouped = _with_leader(docs, shingle_words, max_distance)
-    leaders = materialize(grouped.where("key = leader.key").select(F.col("key").alias(key)))
-    once = one_row_per(docs.withColumn(key, row_key()), key, F.col("doc_id"))
-    return once.join(leaders.distinct(), key).drop(key)
+    verdicts = grouped.groupBy(F.col("key").alias(key), F.expr("key = leader.key").alias("leads")).count()
+    surplus = materialize(verdicts.where("NOT leads OR count > 1"))
+    single, doubtful = split_by_keys(docs.withColumn(key, row_key()), surplus, key)
+    followers = surplus.where("NOT leads").select(key).hint("merge")
+    leading = one_row_per(doubtful, key, F.col("doc_id")).join(followers, key, "left_anti")
+    return single.drop(key).union(leading.drop(key))
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
