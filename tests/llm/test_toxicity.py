@@ -18,15 +18,15 @@ INSULTS = ["blockheaded", "nincompoop", "dunderhead"]
 TRAINING = [(n, f"{prose(n, 30)} {INSULTS[n % 3] if n % 5 == 0 else ''}", int(n % 5 == 0)) for n in range(600)]
 
 
-def fitted(spark, rows: list[tuple], **options) -> SubwordModel:
+def docs_and_labels(spark, rows: list[tuple]) -> tuple:
     labels = with_clashing_columns(frame(spark, LABELS, [(doc_id, label) for doc_id, _, label in rows]))
-    return toxicity.fit(documents(spark, [row[:2] for row in rows]), labels, **options)
+    return documents(spark, [row[:2] for row in rows]), labels
 
 
 @pytest.fixture(scope="module")
 def model(spark) -> SubwordModel:
     odd = [(None, "no id", 1), (700, None, 0), (701, "", 0), (702, "undecided", None), *TRAINING[:9]]
-    return fitted(spark, TRAINING + odd)
+    return toxicity.fit(*docs_and_labels(spark, TRAINING + odd))
 
 
 def test_gradients_agree_with_finite_differences():
@@ -60,16 +60,16 @@ def test_odd_rows_are_scored_on_their_whole_text_alone(spark, model):
     assert 0 <= scores[1] == scores[2] == scores[3] and scores[None] == scores[4] <= 1
 
 
-def test_the_sample_of_examples_keeps_to_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda texts, labels: list(zip(texts.to_pylist(), labels)))
-    assert sorted(label for _, label in fitted(spark, TRAINING, max_examples=10)) == [0] * 5 + [1] * 5
-    examples = fitted(spark, TRAINING, max_bytes=4000)
+def test_the_sample_of_examples_keeps_to_its_bounds(spark):
+    tables = docs_and_labels(spark, TRAINING)
+    assert sorted(row.label for row in toxicity.training_sample(*tables, 10, 10**6).collect()) == [0] * 5 + [1] * 5
+    examples = [row[:2] for row in toxicity.training_sample(*tables, 1000, 4000).collect()]
     assert 3000 < sum(len(text.encode()) for text, _ in examples) <= 4000
     assert set(examples) <= {row[1:] for row in TRAINING}
 
 
 def test_without_examples_nothing_is_toxic_and_no_rows_give_no_rows(spark):
-    model = fitted(spark, [])
+    model = toxicity.fit(*docs_and_labels(spark, []))
     assert toxicity.score(documents(spark, [(1, "dunderhead")]), model).first().predicted == 0
     assert toxicity.score(documents(spark, []), model).collect() == []
 

@@ -1,10 +1,12 @@
 """Score documents for toxicity with the classifier of `subword_model`.
 
-It is fitted on a bounded sample of labelled documents. Scoring covers every whole text within the scan.
+One task fits it on a bounded sample of labelled documents, and returns only the model, whose size is fixed.
+Scoring covers every whole text within the scan.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from tickerpulse.workspace import materialize
 
 THRESHOLD = 0.5
 _SLICE_BYTES = 1 << 21
+_PARAMETERS = "values array<float>, shape array<int>"
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_bytes: int = 1 << 25) -> SubwordModel:
@@ -26,15 +29,34 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_byte
     each label may take half. Null labels and ids are left out. If an id has several labels, 1 wins, and repeated
     rows count once. Without any example, every score is just below the threshold.
     """
-    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("label"))
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        examples = pa.Table.from_batches(held)
+        model = train(examples["text"].combine_chunks(), examples["label"].to_numpy())
+        parts = model.embeddings, model.weights, model.bias
+        shapes = pa.array([part.shape for part in parts], pa.list_(pa.int32()))
+        yield pa.record_batch({"values": pa.array([part.ravel() for part in parts]), "shape": shapes})
+
+    # The draws' high bits chose the examples, so their low bits give an order that mixes the labels.
+    sample = training_sample(docs, labels, max_examples, max_bytes).repartition(1)
+    mixed = sample.sortWithinPartitions(F.col("draw").bitwiseAND(0xFFFFFFFF), "draw", "text").drop("draw")
+    values, shapes = mixed.mapInArrow(fit_in_task, _PARAMETERS).toArrow().columns
+    return SubwordModel(*map(np.reshape, values.to_numpy(), shapes.to_pylist())) if len(values) else train([], [])
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+    """The `text` and `label` of the examples that `fit` learns from, with the `draw` that chose them."""
+    label = F.col("toxic").cast("int")
+    verdicts = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
     known = verdicts.join(docs.select("doc_id").distinct(), "doc_id").withColumn("draw", F.xxhash64("doc_id"))
     harmless, toxic = (known.where(f"label = {label}").orderBy("draw").limit(max_examples // 2) for label in (0, 1))
     texts = docs.select("doc_id", readable_text().alias("text"))
     examples = materialize(texts.join(F.broadcast(harmless.union(toxic)), "doc_id").distinct())
     size = F.octet_length("text") + 1
     lined_up = with_totals_before(examples.where(size <= max_bytes // 2), ["draw", "text"], {"before": size}, ["label"])
-    sample = lined_up.where(F.col("before") + size <= max_bytes // 2).select("draw", "text", "label").toArrow()
-    return train(*_shuffled(sample))
+    return lined_up.where(F.col("before") + size <= max_bytes // 2).select("text", "label", "draw")
 
 
 def score(docs: DataFrame, model: SubwordModel) -> DataFrame:
@@ -51,10 +73,3 @@ def score(docs: DataFrame, model: SubwordModel) -> DataFrame:
 
     scored = docs.select("doc_id", scores(readable_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
-
-
-def _shuffled(sample: pa.Table) -> tuple:
-    """Texts and labels in a fixed order that mixes the labels. The draws' high bits chose them, so the low ones do."""
-    mixed = sample.append_column("low_bits", pa.array(sample["draw"].to_numpy() & 0xFFFFFFFF))
-    ordered = mixed.sort_by([(name, "ascending") for name in ("low_bits", "draw", "text")])
-    return ordered["text"].combine_chunks(), ordered["label"].to_numpy()
