@@ -19,6 +19,7 @@ from tickerpulse.llm.skew import BROADCAST_ROWS
 from tickerpulse.llm.wrapper import extract_articles
 
 _ARTICLE = "page_id long, url string, text string"
+_PAGES_PER_TASK = 1024
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -35,14 +36,16 @@ def extract_text(pages: DataFrame, cohort_pages: int = 32, lane_pages: int = 128
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
+    count = pages.count()
+    tasks = max(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // _PAGES_PER_TASK)
     # With lanes of this size, fewer than BROADCAST_ROWS hosts can need more than one.
-    lane_pages = max(lane_pages, math.ceil(pages.count() / BROADCAST_ROWS))
+    lane_pages = max(lane_pages, math.ceil(count / BROADCAST_ROWS))
     large_hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / lane_pages).alias("lanes")).where("lanes > 1")
     draw = F.xxhash64("page_id", "url", "html")
     dealt = (
         rows.join(F.broadcast(large_hosts), "host", "left")
         .withColumns({"draw": draw, "lane": F.pmod(draw, F.coalesce("lanes", F.lit(1)))})
-        .repartition("host", "lane")
+        .repartition(tasks, "host", "lane")
         .sortWithinPartitions("host", "lane", "draw")
     )
     extracted = map_rows(dealt, lambda lanes: _with_articles(lanes, cohort_pages), _ARTICLE)
