@@ -87,10 +87,11 @@ class Mix:
         start, end, block_start = F.col("start"), F.col("end"), F.col("block") * self.block_tokens
         touched = F.sequence(whole_division(start, self.block_tokens), whole_division(end - 1, self.block_tokens))
         first, last = F.greatest(start, block_start), F.least(end, block_start + self.block_tokens)
+        # The seats grow with the corpus, but compress so well that Spark would take them for small and broadcast.
         return (
             _epochs(self.layout, self.max_epochs)
             .withColumn("block", F.explode(touched))
-            .join(selected, ["origin", "block"])
+            .join(selected.hint("merge"), ["origin", "block"])
             .withColumns({"first_word": first - start, "words": last - first})
         )
 
