@@ -55,7 +55,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_b
     texts = docs.select("doc_id", readable_text().alias("text"))
     examples = materialize(texts.join(F.broadcast(harmless.union(toxic)), "doc_id").distinct())
     size = F.octet_length("text") + 1
-    lined_up = with_totals_before(examples.where(size <= max_bytes // 2), ["draw", "text"], {"before": size}, ["label"])
+    order = ["draw", F.xxhash64("text")]
+    lined_up = with_totals_before(examples.where(size <= max_bytes // 2), order, {"before": size}, ["label"])
     return lined_up.where(F.col("before") + size <= max_bytes // 2).select("text", "label", "draw")
 
 
