@@ -51,6 +51,12 @@ def test_unseen_misspellings_are_caught_and_new_harmless_texts_are_not(model):
     assert np.mean(model.scores(pa.array([prose(n, 30) for n in range(1000, 1200)])) >= 0.5) < 0.02
 
 
+def test_no_harmless_word_lowers_the_score_of_a_short_insult(model):
+    padded = [f"dunderhead {word}" for word in " ".join(text for _, text, _ in TRAINING[:50]).split()]
+    assert model.scores(pa.array(padded)).min() >= model.scores(pa.array(["dunderhead"]))[0] > 0.5
+    assert model.evidence().min() >= 0
+
+
 def test_odd_rows_are_scored_on_their_whole_text_alone(spark, model):
     rant = f"{prose(1, 150_000)} {'nincompoop ' * 20_000}"
     rows = [(1, None), (2, ""), (3, " \n"), (None, "dunderhead"), (4, "dunderhead", None, None), (5, rant), (5, rant)]

@@ -2,6 +2,9 @@
 
 A word's subwords are itself and its character 3- to 5-grams, hashed to rows of one embedding table. A misspelling
 that training never saw still shares most rows with the word it stands for.
+
+Label 1 marks texts that contain something, and label 0 those that lack it. So a subword may speak for label 1 or
+stay silent, but never against it: no choice of harmless words can cancel an insult.
 """
 
 import string
@@ -16,6 +19,8 @@ from tickerpulse.llm.buffers import offsets_of, small_slices, to_bytes
 _GRAM_SIZES = (3, 4, 5)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_BYTES = 1 << 19
+# About a hundred words. Shorter texts are padded with zero vectors, so that one doubtful word cannot decide them.
+_LEAST_SUBWORDS = 1500
 _MEAN_GAIN, _SQUARE_GAIN, _NEGLIGIBLE_GRADIENT = 0.1, 0.02, 1e-5
 
 
@@ -28,7 +33,7 @@ class SubwordBags:
         self._buckets = buckets
         self._words, self._words_per_text = words.indices.to_numpy(), np.diff(split.offsets)
         self._subwords, self._subwords_per_word = _hashed_subwords(words.dictionary, buckets)
-        self._sizes = np.maximum(1, _sums(self._subwords_per_word[self._words], self._words_per_text))
+        self._sizes = np.maximum(_LEAST_SUBWORDS, _sums(self._subwords_per_word[self._words], self._words_per_text))
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """From one value per bucket, the mean over each text's subwords. Without subwords it is 0."""
@@ -55,9 +60,13 @@ class SubwordModel:
 
     def probabilities(self, bags: SubwordBags) -> np.ndarray:
         """The softmax of two logits depends on their difference, and the linear layer commutes with averaging."""
-        margins = bags.average(self.embeddings @ np.diff(self.weights)[:, 0]) + np.diff(self.bias)
+        margins = bags.average(self.evidence()) + np.diff(self.bias)
         return (1 + np.tanh(margins / 2)) / 2
 
+    def evidence(self) -> np.ndarray:
+        """How far each bucket's vector lifts the logit of label 1 above that of label 0."""
+        return self.embeddings @ np.diff(self.weights)[:, 0]
+
     def gradients(self, bags: SubwordBags, labels: np.ndarray, shares: np.ndarray) -> list[np.ndarray]:
         """Of the cross-entropy, weighted by `shares`, with respect to embeddings, weights and bias."""
         errors = (self.probabilities(bags) - labels) * shares
@@ -70,7 +79,7 @@ def train(
     texts: pa.Array,
     labels: np.ndarray,
     buckets: int = 1 << 17,
-    dimensions: int = 8,
+    dimensions: int = 4,
     steps: int = 200,
     learning_rate: float = 0.2,
     shrinkage: float = 0.3,
@@ -79,6 +88,7 @@ def train(
 
     Every step also shrinks the embeddings by `shrinkage` times the largest move that it can make. A subword thus
     keeps a vector only if the batches agree on it, which stops the model from memorising harmless rare words.
+    Vectors that would speak for label 0 are set to zero.
     """
     weights = np.random.default_rng(0).normal(size=(dimensions, 2)).astype(np.float32)
     model = SubwordModel(np.zeros((buckets, dimensions), np.float32), weights, np.array([0.01, 0], np.float32))
@@ -100,6 +110,7 @@ def train(
             square += (gradient * gradient - square) * max(1 / (step + 1), _SQUARE_GAIN)
             values -= rate * mean / (np.sqrt(square) + _NEGLIGIBLE_GRADIENT)
         model.embeddings[:] -= np.clip(model.embeddings, -rate * shrinkage, rate * shrinkage)
+        model.embeddings[model.evidence() < 0] = 0
     return model
 
 

@@ -63,8 +63,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_b
 def score(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """One row per input row: `doc_id`, the `score` from 0 to 1, and `predicted`, which is 1 from 0.5 on.
 
-    Null, empty and blank texts get the score of the model's bias alone. A long text is averaged over all its words.
-    Repeated rows each get their row, and an empty table gives none.
+    Null, empty and blank texts get the score of the model's bias alone. A long text is averaged over all its words,
+    and a short one is padded to about a hundred. Repeated rows each get their row, and an empty table gives none.
     """
 
     @F.arrow_udf("double")
