@@ -9,7 +9,7 @@ import pytest
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, prose
 from tests.made_up import frame
-from tickerpulse.llm import queries, secret_scan
+from tickerpulse.llm import key_filter, queries, secret_scan
 
 ACCESS, HEX = "AKIA" + "EXAMPLE0" * 2, "0123456789abcdef" * 2
 ODD_TEXTS = [
@@ -76,3 +76,13 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert scan([access, hex_digits]) == (leaks | {("a", 3): ["hex"]}, 4)
     history += [("b", 1, ACCESS)]
     assert scan([access, replace(hex_digits, min_chars=40)]) == ({("b", 1): ["access"]}, 4 + 2 + 2)
+
+
+@pytest.mark.parametrize("filter_words", [8, key_filter.MAX_WORDS], ids=["overfull", "roomy"])
+def test_every_blob_is_scanned_once_however_full_the_filters_are(spark, tmp_path, monkeypatch, filter_words):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", filter_words)
+    history = [(n, f"{n if n % 3 else 0} {HEX}") for n in range(600)]
+    for known in (history[:300], history):
+        found = secret_scan.scan(documents(spark, known), str(tmp_path)).select("path.doc_id", "findings")
+        assert_rows(found, [(n, [("hex", len(text) - len(HEX), len(text))]) for n, text in known])
+        assert secret_scan.read_ledger(spark, str(tmp_path)).count() == len({text for _, text in known})

@@ -5,6 +5,9 @@ versions have seen a blob, and where they matched; it never holds a secret itsel
 blob and rule version that the ledger lacks, then joins the findings back to every path that has the blob. So an
 unchanged or copied file costs one hash, and a changed rule costs a scan with that rule alone. A ledger row is
 complete in itself: after an interrupted run, the next one scans what is missing.
+
+Most texts never leave the task that reads them. A new blob with a single path is scanned there, and one that all
+rules have seen is dropped there. Only the rest is shuffled, so that each blob is scanned once.
 """
 
 import hashlib
@@ -19,7 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.columns import readable_text, whole_text
+from tickerpulse.llm.key_filter import split_by_keys
 from tickerpulse.llm.skew import salted_lookup
+from tickerpulse.operators.frames import with_columns_once
 from tickerpulse.sources.files import Location
 from tickerpulse.workspace import materialize
 
@@ -77,14 +82,12 @@ def scan(
     repeated rows each get their row, though a blob is scanned once. An empty table gives no rows.
     """
     spark = versions.sparkSession
-    blob = F.unhex(F.sha2(whole_text(), 256)).alias("blob")
-    paths = materialize(versions.select(F.struct(*path).alias("path"), blob))
-    unseen = materialize(_unseen(paths, read_ledger(spark, ledger_dir), rules))
-    if not unseen.isEmpty():
-        # Spark moves the semi-join into the scan if few blobs are unseen. Then no known text is shuffled.
-        texts = versions.select(blob, "text").dropDuplicates(["blob"]).join(unseen, "blob", "left_semi")
-        scanned = texts.join(unseen, "blob").select("blob", "rule_versions", _findings(rules).alias("findings"))
-        scanned.write.mode("append").parquet(ledger_dir)
+    blob = F.unhex(F.sha2(whole_text(), 256))
+    paths = materialize(versions.select(F.struct(*path).alias("path"), blob.alias("blob")))
+    blobs = materialize(_blob_states(paths, read_ledger(spark, ledger_dir), rules))
+    if not blobs.where("is_due").isEmpty():
+        due = _due_texts(with_columns_once(versions.select("text"), blob=blob), blobs, rules)
+        due.select("blob", "rule_versions", _findings(rules).alias("findings")).write.mode("append").parquet(ledger_dir)
     found = salted_lookup(paths, _current_findings(read_ledger(spark, ledger_dir), rules), "blob", ["path"])
     return found.select("path", "blob", F.coalesce("findings", F.array()).alias("findings"))
 
@@ -94,12 +97,30 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return spark.read.schema(_LEDGER).parquet(str(Location(spark, ledger_dir).ensure_folder()))
 
 
-def _unseen(paths: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The blobs that some of the rules have not seen, with those `rule_versions`."""
+def _blob_states(paths: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each blob with the `rule_versions` that have not seen it. It `is_single` if it is new and has one path."""
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
-    missing = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
-    blobs = paths.select("blob").distinct().join(seen, "blob", "left")
-    return blobs.select("blob", missing.alias("rule_versions")).where(F.size("rule_versions") > 0)
+    missing = F.array_except(_versions(rules), F.coalesce("seen", F.array()))
+    blobs = paths.groupBy("blob").count().join(seen, "blob", "left")
+    return blobs.select(
+        "blob",
+        missing.alias("rule_versions"),
+        (F.size(missing) > 0).alias("is_due"),
+        (F.isnull("seen") & (F.col("count") == 1)).alias("is_single"),
+    )
+
+
+def _due_texts(texts: DataFrame, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One `text` for each `blob` that is due, with the `rule_versions` that have to see it."""
+    due = blobs.where("is_due").select("blob", "rule_versions")
+    single, others = split_by_keys(texts, blobs.where("NOT is_single"), "blob")
+    _, possibly_due = split_by_keys(others, due, "blob")
+    shuffled = possibly_due.dropDuplicates(["blob"]).join(due.hint("merge"), "blob")
+    return single.withColumn("rule_versions", _versions(rules)).unionByName(shuffled)
+
+
+def _versions(rules: Sequence[Rule]) -> Column:
+    return F.lit([rule.version for rule in rules])
 
 
 def _findings(rules: Sequence[Rule]) -> Column:
@@ -119,8 +140,8 @@ def _findings(rules: Sequence[Rule]) -> Column:
 
 def _current_findings(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The ordered findings of these rules, for the blobs that have any. A pair scanned twice counts once."""
-    versions, kinds = F.lit([rule.version for rule in rules]), F.lit([rule.kind for rule in rules])
-    rule = F.array_position(versions, F.col("rule_version")).cast("int")
+    kinds = F.lit([rule.kind for rule in rules])
+    rule = F.array_position(_versions(rules), F.col("rule_version")).cast("int")
     each = ledger.select("blob", F.inline("findings")).withColumn("rule", rule).where("rule > 0")
     ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "end")))
     named = F.transform(ordered, lambda one: F.struct(kinds[one["rule"] - 1], one["start"], one["end"]))
