@@ -3,10 +3,16 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerpulse.llm import exact_dedup, mixing, quality, sentence_pieces, simhash
-from tickerpulse.workspace import materialize
+from tickerpulse.sources.files import Location
+from tickerpulse.workspace import successive_tables, unique_name
+
+_COMPLETE = "_COMPLETE"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,12 +49,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the folder's documents, each written to the shared folder and read back for the next.
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the `STAGES` to the folder's documents, each written as Parquet and read back for the next.
+
+    By default a stage's table lies in the shared folder until the next one is complete. In a `work_dir` all of them
+    stay, and a run that is given the same folder continues after the last complete one. New input needs a new folder.
 
     Texts of any length stay whole, extra columns pass through all but the last stage, and no rows give no rows.
     """
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, store = spark.read.parquet(f"{sf_dir}/documents.parquet"), successive_tables()
+    for name, stage in STAGES:
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = _written_once(spark, f"{work_dir}/{name}", compute) if work_dir else store(compute())
     return docs
+
+
+def _written_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table of the folder's complete attempt, which is made now if there is none."""
+    attempts = Location(spark, folder)
+    complete = next((name for name in attempts.names() if (attempts / name / _COMPLETE).exists()), None)
+    if complete is None:
+        complete = unique_name("attempt")
+        compute().write.parquet(str(attempts / complete))
+        (attempts / complete / _COMPLETE).touch()
+    return spark.read.parquet(str(attempts / complete))
