@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import assert_passed_through, documents, prose
 from tickerpulse.workspace import materialize
@@ -29,3 +31,17 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
 def test_no_documents_give_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_failed_run_continues_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    def run_with(*conditions: str) -> list[int]:
+        stages = [lambda _spark, docs, _folder, kept=kept: docs.where(kept) for kept in conditions]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second"), stages)))
+        return [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work")).collect()]
+
+    documents(spark, [(1, "a"), (2, "b"), (3, "c")]).write.parquet(str(tmp_path / "documents.parquet"))
+    fails = "CAST(raise_error('interrupted') AS boolean)"
+    with pytest.raises(Exception, match="interrupted"):
+        run_with("doc_id > 1", fails)
+    assert run_with(fails, "doc_id < 3") == [2]
+    assert run_with(fails, fails) == [2]

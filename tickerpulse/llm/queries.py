@@ -90,6 +90,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs)).usage()
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with a loss mask over the assistant's words."""
+    return chat.format_conversations(table(spark, data_dir, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format these conversations and read them back. One shuffle orders the turns for both steps."""
     return chat.read_back(chat.format_conversations(turns, section_turns=None), in_order=True)
