@@ -91,10 +91,20 @@ def _with_possible_tickers(
     )
     quoted = WordTable.of_words(backlog, F.col("ticker"))
     last_quote = backlog.agg(F.max("last")).first()[0]
-    last_comment = comments.valid_comments(comment_topic.read()).agg(F.max(clock.to_seconds("created_est"))).first()[0]
+    last_comment = _last_comment_second(comment_topic)
     possible = F.col("possible")
     if None not in (last_comment, last_quote) and quoted.is_small:
         watermark = min(last_comment - lateness.comments, last_quote - lateness.quotes)
         rows = quoted.keep_known(rows, possible, "quoted")
         possible = F.when(clock.to_seconds("created_est") <= watermark, F.col("quoted")).otherwise(possible)
     return with_columns_once(rows, possible=possible)
+
+
+def _last_comment_second(topic: Topic) -> int | None:
+    """A time that the topic's valid comments have reached, judging by the last hour of its log.
+
+    Older messages are not parsed. Should one of them hold a later time, more words wait and the matches are the same.
+    """
+    last_hour = topic.read().agg(F.max("appended_at") - F.expr("INTERVAL 1 HOUR")).scalar()
+    newest = topic.read().where(F.isnull("appended_at") | (F.col("appended_at") >= last_hour))
+    return comments.valid_comments(newest).agg(F.max(clock.to_seconds("created_est"))).first()[0]
