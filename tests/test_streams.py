@@ -16,6 +16,7 @@ from tickerpulse.plans import cleaning, feeds, results, trends
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.sources import layouts
 from tickerpulse.sources.tables import Table
+from tickerpulse.sources.topics import FolderTopic
 from tickerpulse.streaming import monitors
 from tickerpulse.streaming.board import BOARD_COLUMNS, board_stream
 from tickerpulse.streaming.early_matches import early_match_stream
@@ -255,6 +256,66 @@ def test_early_matches_forget_what_the_lateness_has_passed(scene):
     assert sorted(step.numRowsTotal for step in query.lastProgress.stateOperators) == [1] * 7 + [2, 3]
 
 
+def test_a_backlog_is_matched_without_entering_the_state(scene):
+    def rows_put_into_state(progress: str) -> int:
+        query = early_match_stream(*scene.topics, scene.data.stop_words, scene.sink, progress).start(follow=False)
+        query.awaitTermination()
+        return sum(step.numRowsUpdated for batch in query.recentProgress for step in batch.stateOperators)
+
+    # The backlog ends at 12:00:00, and one quote serves comments on both sides of that.
+    scene.comments("11:59:59", "12:00:00", "12:00:01", "14:00:00")
+    scene.quotes("11:59:00", "14:00:00")
+    without_history = rows_put_into_state(f"{scene.progress}/short")
+    recent = [("11:59:59", "11:59:00"), ("12:00:00", "11:59:00"), ("14:00:00", "14:00:00")]
+    assert scene.matches() == recent
+
+    scene.emitted.clear()
+    history = [f"2023-09-{day} 10:00:00" for day in range(10, 30)]
+    scene.comments(*history, *history)
+    scene.quotes(*history, *history)
+    assert rows_put_into_state(f"{scene.progress}/long") == without_history
+    assert scene.matches() == recent + [(time, "10:00:00") for time in history]
+
+
+def test_a_backlog_that_failed_comes_again_and_its_copies_do_not(spark, scene):
+    def stream() -> Stream:
+        return early_match_stream(*scene.topics, scene.data.stop_words, table.append, scene.progress)
+
+    table = Table(spark, scene.folder / "matches", layouts.EARLY_MATCHES).create()
+    scene.comments("10:00:00", "13:30:00", "14:00:00")
+    scene.quotes("10:00:00", "14:00:00")
+    with pytest.raises(StreamingQueryException, match="lost"):
+        run(failing_after_delivery(stream(), 0))
+    for _ in range(2):
+        scene.comments("10:00:00", "18:00:00")
+        scene.quotes("10:00:00", "13:30:00", "18:00:00")
+        (report,) = run(stream())
+        assert_rows(table.read().select("id"), [("10:00:00",), ("13:30:00",), ("14:00:00",), ("18:00:00",)])
+    assert report.late_rows > 0
+
+
+def test_a_backlog_in_several_deliveries_loses_no_match(spark, scene):
+    scene.comments("10:00:00", "11:00:00", "15:00:00")
+    scene.quotes("10:00:00")
+    scene.quotes("11:00:00", "15:00:00")
+    file_by_file = FolderTopic(spark, scene.data.path("quote_topic"), files_per_delivery=1)
+    run(early_match_stream(scene.topics[0], file_by_file, scene.data.stop_words, scene.sink, scene.progress))
+    assert scene.matches() == [(time, time) for time in ("10:00:00", "11:00:00", "15:00:00")]
+
+
+def test_early_matches_wait_on_disk_in_a_session_that_names_no_state_store(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    scene, settings = Scene(session, tmp_path), session.conf.getAll
+    scene.comments("10:00:00")
+    scene.quotes("10:00:00")
+    query = early_match_stream(*scene.topics, scene.data.stop_words, scene.sink, scene.progress).start(follow=False)
+    assert session.conf.getAll == settings
+    query.awaitTermination()
+    assert scene.matches() == [("10:00:00", "10:00:00")]
+    assert all("rocksdbSstFileSize" in step.customMetrics for step in query.lastProgress.stateOperators)
+
+
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_early_matches_are_the_facts_with_any_fitting_quote(spark, data_dirs, data):
     matches = results.match_any_quote(spark, str(data_dirs[data]))

@@ -10,9 +10,11 @@ from tickerpulse.operators.matching import LOOK_BACK, slots_covering
 from tickerpulse.operators.text import one_row_per_word, with_tokens
 from tickerpulse.operators.word_table import WordTable
 from tickerpulse.schemas import COMMENT_FIELDS, QUOTE_FIELDS
+from tickerpulse.session import state_on_disk
 from tickerpulse.sources import sinks
 from tickerpulse.sources.sinks import Sink
 from tickerpulse.sources.topics import Topic
+from tickerpulse.streaming import backlog
 from tickerpulse.streaming.event_time import EVENT_TIME, Lateness, first_copies, with_watermark
 from tickerpulse.streaming.runner import Stream
 from tickerpulse.workspace import materialize
@@ -35,9 +37,39 @@ def early_match_stream(
     The join's key is the ticker, the minute and one of `lanes` lanes. Each quote goes to every lane and each comment
     to one, which spreads a popular ticker's present minute over as many tasks. `lanes` must stay the same for the
     life of the saved progress. Words wait without their comment, whose text is kept once and attached to a match.
+
+    The `backlog` of a first start has nothing to wait for. It enters no state, and gets the latest quote that fits.
     """
+
+    def described(delivery: DataFrame) -> DataFrame:
+        named = with_tokens(delivery, stop_words).where(F.array_contains("tokens", F.col("ticker")))
+        return named.select(*COMMENT_FIELDS, "final", *QUOTE_FIELDS)
+
+    spark, end = comment_topic.spark, backlog.backlog_end(comment_topic, quote_topic, progress, lateness)
+    written, quoted = comments.valid_comments(comment_topic.stream()), quotes.valid_quotes(quote_topic.stream())
+    written_at, quoted_at = clock.to_seconds("created_est"), clock.to_seconds("datetime")
+    if end in (None, backlog.PASSED):
+        named = _without_unquoted(_with_possible_tickers(written, stop_words), comment_topic, quote_topic, lateness)
+        rows = _first_matches(named, quoted, lateness, lanes)
+        emit = sinks.after(described, sink)
+    else:
+        named = _with_possible_tickers(written.where(written_at >= end), stop_words)
+        rows = _first_matches(named, quoted.where(quoted_at >= end - LOOK_BACK), lateness, lanes)
+        emit = backlog.matching_backlog(stop_words, described, sink)
+    if end is not None:
+        # These stay, without rows, once the backlog has passed: saved progress fixes a stream's number of sources.
+        for part in (
+            written.where(written_at < end).select(*COMMENT_FIELDS),
+            quoted.where(quoted_at < end).select("msg_offset", *QUOTE_FIELDS),
+        ):
+            rows = rows.unionByName(part, allowMissingColumns=True)
+    return Stream(rows, sinks.staged(spark, emit), progress, settings=state_on_disk(spark))
+
+
+def _first_matches(named: DataFrame, quoted: DataFrame, lateness: Lateness, lanes: int) -> DataFrame:
+    """Join streams of comments, with their `possible` tickers, and quotes: one row per distinct comment and ticker."""
     comment = ["comment_key", EVENT_TIME]
-    keyed = _with_possible_tickers(comment_topic, quote_topic, stop_words, lateness).select(
+    keyed = with_columns_once(named, possible=F.col("possible")).select(
         "msg_offset", text.fingerprint(*COMMENT_FIELDS).alias("comment_key"), *COMMENT_FIELDS, "possible"
     )
     written = with_watermark(keyed, "created_est", lateness.comments)
@@ -51,10 +83,10 @@ def early_match_stream(
         F.pmod(F.hash("comment_key"), lanes).alias("word_lane"),
         F.floor(F.unix_seconds(EVENT_TIME) / _SLOT_SECONDS).alias("word_slot"),
     )
-    quoted = quotes.valid_quotes(quote_topic.stream()).select("msg_offset", *QUOTE_FIELDS)
+    offered = quoted.select("msg_offset", *QUOTE_FIELDS)
     second = F.unix_seconds("quoted_at")
     prices = (
-        first_copies(with_watermark(quoted, "datetime", lateness.quotes), ["ticker", EVENT_TIME])
+        first_copies(with_watermark(offered, "datetime", lateness.quotes), ["ticker", EVENT_TIME])
         .withColumnRenamed(EVENT_TIME, "quoted_at")
         .withColumn("slot", slots_covering(second, second + LOOK_BACK, _SLOT_SECONDS))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
@@ -65,46 +97,28 @@ def early_match_stream(
     )
     # Only one watermarked column may reach the next stateful step; `datetime` still tells the quote's time.
     matches = placed.join(prices, is_current).select(*comment, *QUOTE_FIELDS).dropDuplicates([*comment, "ticker"])
+    return matches.join(texts, comment).select(*COMMENT_FIELDS, *QUOTE_FIELDS)
 
-    def described(delivery: DataFrame) -> DataFrame:
-        named = with_tokens(delivery, stop_words).where(F.array_contains("tokens", F.col("ticker")))
-        return named.select(*COMMENT_FIELDS, "final", *QUOTE_FIELDS)
 
-    emit = sinks.staged(comment_topic.spark, sinks.after(described, sink))
-    return Stream(matches.join(texts, comment), emit, progress)
+def _with_possible_tickers(written: DataFrame, stop_words: WordTable) -> DataFrame:
+    """Add the words that are `possible` tickers and have to wait for a quote: every token, since any may yet be quoted.
 
+    A word table that is too large for the plan removes nothing here; each delivery is checked against it afterwards.
+    """
+    rows = written.withColumn("possible", text.split_words(text.prose("body")))
+    return stop_words.drop_known(rows, F.col("possible"), "possible") if stop_words.is_small else rows
 
-def _with_possible_tickers(
-    comment_topic: Topic, quote_topic: Topic, stop_words: WordTable, lateness: Lateness
-) -> DataFrame:
-    """The stream of valid comments, with the words that are `possible` tickers and have to wait for a quote.
 
-    In a recent comment that is every token, since any may yet be quoted. But no new quote can be in time for what
-    lies behind the watermark of the backlog's valid messages, so there only the backlog's tickers count. A word
-    table that is too large for the plan removes nothing here; each delivery is checked against it afterwards.
-    """
-    rows = comments.valid_comments(comment_topic.stream()).withColumn("possible", text.split_words(text.prose("body")))
-    if stop_words.is_small:
-        rows = stop_words.drop_known(rows, F.col("possible"), "possible")
-    backlog = materialize(
+def _without_unquoted(rows: DataFrame, comment_topic: Topic, quote_topic: Topic, lateness: Lateness) -> DataFrame:
+    """Narrow `possible` to the tickers quoted so far, in the comments for which no new quote can be in time."""
+    tickers = materialize(
         quotes.valid_quotes(quote_topic.read()).groupBy("ticker").agg(F.max(clock.to_seconds("datetime")).alias("last"))
     )
-    quoted = WordTable.of_words(backlog, F.col("ticker"))
-    last_quote = backlog.agg(F.max("last")).first()[0]
-    last_comment = _last_comment_second(comment_topic)
-    possible = F.col("possible")
-    if None not in (last_comment, last_quote) and quoted.is_small:
-        watermark = min(last_comment - lateness.comments, last_quote - lateness.quotes)
-        rows = quoted.keep_known(rows, possible, "quoted")
-        possible = F.when(clock.to_seconds("created_est") <= watermark, F.col("quoted")).otherwise(possible)
-    return with_columns_once(rows, possible=possible)
-
-
-def _last_comment_second(topic: Topic) -> int | None:
-    """A time that the topic's valid comments have reached, judging by the last hour of its log.
-
-    Older messages are not parsed. Should one of them hold a later time, more words wait and the matches are the same.
-    """
-    last_hour = topic.read().agg(F.max("appended_at") - F.expr("INTERVAL 1 HOUR")).scalar()
-    newest = topic.read().where(F.isnull("appended_at") | (F.col("appended_at") >= last_hour))
-    return comments.valid_comments(newest).agg(F.max(clock.to_seconds("created_est"))).first()[0]
+    quoted = WordTable.of_words(tickers, F.col("ticker"))
+    last_quote = tickers.agg(F.max("last")).first()[0]
+    last_comment = backlog.last_second(comment_topic, comments.valid_comments, "created_est")
+    if None in (last_comment, last_quote) or not quoted.is_small:
+        return rows
+    watermark = min(last_comment - lateness.comments, last_quote - lateness.quotes)
+    possible = F.when(clock.to_seconds("created_est") <= watermark, F.col("quoted")).otherwise(F.col("possible"))
+    return quoted.keep_known(rows, F.col("possible"), "quoted").withColumn("possible", possible)
