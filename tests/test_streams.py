@@ -10,14 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_rows, sql_records
-from tests.made_up import add_rows, add_word_tables, at, comment_json, download, message, quote_json, record
+from tests.made_up import add_rows, add_word_tables, at, comment_json, download, frame, message, quote_json, record
+from tickerpulse.functions import clock
+from tickerpulse.operators import matching
 from tickerpulse.operators.word_table import INLINE_LIMIT
 from tickerpulse.plans import cleaning, feeds, results, trends
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.sources import layouts
 from tickerpulse.sources.tables import Table
 from tickerpulse.sources.topics import FolderTopic
-from tickerpulse.streaming import monitors
+from tickerpulse.streaming import backlog, monitors
 from tickerpulse.streaming.board import BOARD_COLUMNS, board_stream
 from tickerpulse.streaming.early_matches import early_match_stream
 from tickerpulse.streaming.facts import fact_stream
@@ -303,6 +305,25 @@ def test_a_backlog_in_several_deliveries_loses_no_match(spark, scene):
     assert scene.matches() == [(time, time) for time in ("10:00:00", "11:00:00", "15:00:00")]
 
 
+def test_only_messages_that_may_follow_the_backlog_are_parsed_for_the_state(spark):
+    recent = comment_json("a", at("12:00"), "ZORQ since 2020-01-01")
+    kept = [
+        recent,
+        recent.replace("2023", r"202\u0033"),
+        recent.replace("2023-", r"2023\u002D"),
+        quote_json(at("12:00"), "zorq", 50, datetime="2023-10-01 22:00:00-18:00"),
+    ]
+    old = [comment_json("b", at("2023-09-29 12:00"), "ZORQ"), quote_json(at("2023-09-29 12:00"), "zorq", 50), None]
+    messages = frame(spark, "comment_topic", itertools.starmap(message, enumerate(kept + old)))
+    assert_rows(backlog.possibly_after(messages, clock.seconds_of(at("12:00"))), messages.where("msg_offset < 4"))
+
+
+def test_comments_from_times_without_any_quote_are_dropped_before_matching(spark):
+    times = [(at(time),) for time in ("03:00:00", "09:29:59", "09:30:00", "15:59:30", "16:00:00", "16:15:00")]
+    bars = frame(spark, "datetime timestamp_ntz", [(at("09:30"),), (at("09:30"),), (at("15:59"),)])
+    assert_rows(matching.while_quoted(frame(spark, "created_est timestamp_ntz", times), bars), times[2:5])
+
+
 def test_early_matches_wait_on_disk_in_a_session_that_names_no_state_store(spark, tmp_path):
     session = spark.newSession()
     session.conf.unset("spark.sql.streaming.stateStore.providerClass")

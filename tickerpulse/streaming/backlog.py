@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import clock
-from tickerpulse.operators import comments, facts, quotes
+from tickerpulse.operators import comments, facts, matching, quotes
 from tickerpulse.operators.word_table import WordTable
 from tickerpulse.sources.files import Location
 from tickerpulse.sources.sinks import Sink
@@ -53,18 +53,27 @@ def last_second(topic: Topic, valid: Callable[[DataFrame], DataFrame], time: str
     The log's last hour may hold only stragglers, so all that was appended since their time is parsed as well.
     Should a still older message hold a later time, more rows wait and the matches are the same.
     """
+    log = topic.read()
+    messages, appended = valid(log), F.col("appended_at")
 
-    def appended_since(start: Column) -> DataFrame:
-        return topic.read().where(F.isnull("appended_at") | (F.col("appended_at") >= start))
+    def last_since(start: Column | None) -> int | None:
+        recent = messages if start is None else messages.where(appended.isNull() | (appended >= start))
+        return recent.agg(F.max(clock.to_seconds(time))).first()[0]
 
-    def last_of(messages: DataFrame) -> int | None:
-        return valid(messages).agg(F.max(clock.to_seconds(time))).first()[0]
+    last_hour = log.agg(F.max(appended) - F.expr("INTERVAL 1 HOUR")).scalar()
+    reached = last_since(last_hour)
+    return last_since(None if reached is None else F.least(last_hour, F.timestamp_seconds(F.lit(reached))))
 
-    last_hour = topic.read().agg(F.max("appended_at") - F.expr("INTERVAL 1 HOUR")).scalar()
-    reached = last_of(appended_since(last_hour))
-    if reached is None:
-        return last_of(topic.read())
-    return last_of(appended_since(F.least(last_hour, F.timestamp_seconds(F.lit(reached)))))
+
+def possibly_after(messages: DataFrame, end: int) -> DataFrame:
+    """The raw messages without those that surely lie days before the second `end`. None is parsed for this.
+
+    A valid message spells out its date, unless it escapes a digit or hyphen. An offset moves it by less than a day.
+    """
+    text = F.col("value").cast("string")
+    last_date = F.array_max(F.regexp_extract_all(text, F.lit(r"\d{4}-\d\d-\d\d"), 0))
+    first_date = clock.date_of(clock.from_seconds(F.lit(end - 2 * clock.DAY))).cast("string")
+    return messages.where((last_date >= first_date) | text.contains(r"\u002") | text.contains(r"\u003"))
 
 
 def matching_backlog(stop_words: WordTable, describe: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
@@ -77,7 +86,7 @@ def matching_backlog(stop_words: WordTable, describe: Callable[[DataFrame], Data
         matches = describe(rows.where(F.isnotnull("id") & F.isnotnull("ticker")))
         if is_first_delivery(delivery):
             with temporary_table(facts.one_quote_per_time(rows.where(F.isnull("id")))) as bars:
-                written = rows.where(F.isnull("ticker"))
+                written = matching.while_quoted(rows.where(F.isnull("ticker")), bars)
                 sink(matches.unionByName(facts.match_comments(written, bars, stop_words).distinct()), delivery)
             return
         if late := rows.where(F.isnull("id") | F.isnull("ticker")).count():

@@ -46,15 +46,17 @@ def early_match_stream(
         return named.select(*COMMENT_FIELDS, "final", *QUOTE_FIELDS)
 
     spark, end = comment_topic.spark, backlog.backlog_end(comment_topic, quote_topic, progress, lateness)
-    written, quoted = comments.valid_comments(comment_topic.stream()), quotes.valid_quotes(quote_topic.stream())
+    comment_log, quote_log = comment_topic.stream(), quote_topic.stream()
+    written, quoted = comments.valid_comments(comment_log), quotes.valid_quotes(quote_log)
     written_at, quoted_at = clock.to_seconds("created_est"), clock.to_seconds("datetime")
     if end in (None, backlog.PASSED):
         named = _without_unquoted(_with_possible_tickers(written, stop_words), comment_topic, quote_topic, lateness)
         rows = _first_matches(named, quoted, lateness, lanes)
         emit = sinks.after(described, sink)
     else:
-        named = _with_possible_tickers(written.where(written_at >= end), stop_words)
-        rows = _first_matches(named, quoted.where(quoted_at >= end - LOOK_BACK), lateness, lanes)
+        recent = comments.valid_comments(backlog.possibly_after(comment_log, end)).where(written_at >= end)
+        current = quotes.valid_quotes(backlog.possibly_after(quote_log, end)).where(quoted_at >= end - LOOK_BACK)
+        rows = _first_matches(_with_possible_tickers(recent, stop_words), current, lateness, lanes)
         emit = backlog.matching_backlog(stop_words, described, sink)
     if end is not None:
         # These stay, without rows, once the backlog has passed: saved progress fixes a stream's number of sources.
