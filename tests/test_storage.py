@@ -14,9 +14,12 @@ from tickerpulse.plans import cleaning, results
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.schemas import FACT
 from tickerpulse.sources import layouts, sinks
+from tickerpulse.sources.quote_csv import QuoteFolder
 from tickerpulse.sources.symbol_csv import read_symbols
 from tickerpulse.sources.tables import Layout, Table
+from tickerpulse.sources.topics import FolderTopic
 from tickerpulse.streaming.facts import hourly_upsert
+from tickerpulse.streaming.publishers import quote_publisher
 
 SCHEMA = "part string, number int"
 
@@ -100,6 +103,20 @@ def test_redoing_a_backfill_day_replaces_only_that_day(spark, tmp_path):
     assert_rows(redone.select("id", "body"), [("c2", "ZORQ edited"), ("c4", "ZORQ")])
 
 
+def test_tiny_quote_files_are_published_by_few_tasks_and_listed_by_none(spark, tmp_path):
+    count, tracker = 80 * spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    archive = [(f"desk{no % 40}/20231002/{no}.csv", at("10:00"), f"header\n{no}") for no in range(count)]
+    files = QuoteFolder(spark, str(tmp_path / "files"))
+    files.restore(frame(spark, "quote_files", archive))
+    topic = FolderTopic(spark, str(tmp_path / "topic")).create()
+    query = quote_publisher(files, topic, str(tmp_path / "progress")).start(follow=False)
+    query.awaitTermination()
+    assert topic.read().select("value").distinct().count() == count
+    (job,) = tracker.getJobIdsForGroup(query.runId)
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks <= count / 40
+
+
 def test_merging_edits_twice_changes_nothing_more(spark, tmp_path):
     add_word_tables(tmp_path)
     day, next_day = at("2023-10-02 10:00"), at("2023-10-03 10:00")
