@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.made_up import at
+from tests.comparing import assert_rows
+from tests.made_up import at, frame, record
 from tickerpulse.functions.clock import moment, shift
-from tickerpulse.operators import comments, matching
+from tickerpulse.operators import comments, facts, matching
 from tickerpulse.plans.catalog import JOBS
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.session import with_settings
@@ -56,6 +57,19 @@ def test_a_backfill_of_one_day_scans_only_that_days_bodies(spark, data_dirs, pla
     assert re.search(r"GreaterThanOrEqual\(created_utc.*LessThan\(created_utc", filters)
 
 
+def test_archived_texts_are_shuffled_once_however_many_tickers_they_name(spark, words, plan_of):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    both, edited = record(1, "a", at("10:00"), "ZORQ VUXL"), record(2, "b", at("10:00"), "ZORQ")
+    records = frame(session, "forum_comments", [both, both, edited, record(3, "b", at("10:00"), "VUXL")])
+    prices = [(at("09:59"), "zorq", 1.0), (at("10:00"), "vuxl", 2.0)]
+    bars = frame(session, "datetime timestamp_ntz, ticker string, quote double", prices)
+    deliveries, current = comments.with_market_time(records), comments.current_seqs(records)
+    matches = facts.from_archives(deliveries, current, bars, words.stop_words)
+    (with_text,) = re.findall(r"Exchange\nInput .*(?:body|final|tokens).*", plan_of(matches))
+    assert not re.search("ticker|final|tokens", with_text)
+    assert_rows(matches.select("id", "quote"), [("a", 1.0), ("a", 2.0)] * 2 + [("b", 2.0)])
+
+
 def test_one_crowded_minute_is_split_over_tasks(spark, plan_of):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
