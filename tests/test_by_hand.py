@@ -4,9 +4,11 @@ import datetime as dt
 
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import add_rows, add_word_tables, at, comment_json, message, quote_json, quote_texts, record
 from tickerpulse.plans import community, market, results, trends
+from tickerpulse.sources import layouts
+from tickerpulse.sources.tables import Table
 
 # The sentiment of the single words "good" and "bad": 1.9 / sqrt(1.9² + 15) and -2.5 / sqrt(2.5² + 15).
 GOOD, BAD = 0.4404, -0.5423
@@ -204,6 +206,31 @@ def test_a_replay_takes_each_comment_once_with_the_newest_current_quote(spark, t
     assert_rows(found, [("a", "zorq", 40.0), ("a", "vuxl", 8.0), ("b", "zorq", 50.0)])
 
 
+def test_a_rebuild_stores_each_hours_latest_fact_among_copies_edits_and_nulls(spark, tmp_path):
+    written = [comment_json("a", at("10:00"), "The VUXL is good", author=None, score=None)] * 2
+    written += [comment_json("b", at("11:00"), body) for body in ("ZORQ bad", "ZORQ a good", "", None)]
+    written += [comment_json(name, at(time), "ZORQ.B") for name, time in [("c", "11:00:01"), (None, "11:00")]]
+    written += [comment_json("d", at("12:00"), "ZORQ"), comment_json("e", at("13:00"), "ZORQ"), None]
+    quotes = [("10:00", "vuxl", 8), ("10:59", "zorq", 50), ("11:00", "zorq.b", 1), ("11:00", None, 1)]
+    quoted = [quote_json(at(time), *rest) for time, *rest in quotes] + [quote_json(at("12:00"), "zorq", 60, hour="9")]
+    add_word_tables(tmp_path)
+    for named_by_the_sql in ("forum_comments", "quote_rows", "quote_files"):
+        add_rows(tmp_path, named_by_the_sql, [])
+    add_rows(tmp_path, "comment_topic", [message(*numbered) for numbered in enumerate(written)])
+    add_rows(tmp_path, "quote_topic", [message(*numbered) for numbered in enumerate(quoted)])
+    results.result_table_rebuild(spark, str(tmp_path), str(tmp_path))
+    stored = Table(spark, f"{tmp_path}/hourly_facts", layouts.HOURLY_FACTS).read()
+    assert_rows(
+        stored.select("ticker", "hour", "id", "author", "final", "quote"),
+        [
+            ("vuxl", 10, "a", None, "vuxl good", 8.0),
+            ("zorq", 10, "b", "ann", "zorq bad", 50.0),
+            ("zorq", 9, "d", "ann", "zorq", 60.0),
+        ],
+    )
+    assert_matches_sql(stored, "hourly_table_upsert", tmp_path)
+
+
 def test_trends_of_stored_facts_show_the_price_beside_the_rank(spark, topics):
     found = results.stored_fact_trends(spark, topics).where("unit = 'hour'").drop("unit", "period_start")
     assert_rows(found, [(1, "zorq", 2, 0.0, 40.0, 50.0, 0.25), (2, "vuxl", 1, 0.0, 8.0, 8.0, 0.0)])

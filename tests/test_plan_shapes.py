@@ -70,6 +70,16 @@ def test_archived_texts_are_shuffled_once_however_many_tickers_they_name(spark,
     assert_rows(matches.select("id", "quote"), [("a", 1.0), ("a", 2.0)] * 2 + [("b", 2.0)])
 
 
+def test_a_rebuild_shuffles_bodies_only_to_match_them_and_to_keep_one_per_hour(spark, data_dirs, plan_of, monkeypatch):
+    session, plans = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), []
+    monkeypatch.setattr(Table, "replace_partitions", lambda _table, rows: plans.append(plan_of(rows)))
+    JOBS["result_table_rebuild"](session, str(data_dirs["odd"]))
+    with_text = re.findall(r"Exchange\nInput (.*(?:body|final|tokens).*)\nArguments: hashpartitioning", plans[0])
+    assert len(with_text) == 2
+    assert not re.search("final|tokens", str(with_text))
+    assert "BroadcastHashJoin LeftSemi" in plans[0]
+
+
 def test_one_crowded_minute_is_split_over_tasks(spark, plan_of):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

result_table_rebuild: shuffle comment texts less often

Symptom: Rebuilding the keyed table shuffled 203 MB for 51 MB of topics.
Evidence: Each body and its cleaned copy went through the quote join (78 MB, including comments written while nothing was quoted), a distinct (61 MB) and the choice of each hour's latest fact (18 MB).
Fix: A replay drops messages that cannot match before the join and derives the cleaned text after its last shuffle. The rebuild removes copies in the same step that picks each hour's latest fact, and scores afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1065 -> 1024 s, shuffle 2.33 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 285 -> 302 MB; at 6 GB of input CPU 4119 -> 3677 s, shuffle 14.60 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.71 GB, longest task 47 -> 50 s, peak JVM execution memory of a task 285 -> 302 MB; with hot keys, at 1 GB of input CPU 1178 -> 1074 s, shuffle 2.33 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 285 -> 302 MB.

@@ -41,6 +41,11 @@ def split_words(text: Column | str, keep_case: bool = False) -> Column:
     return F.array_remove(F.split(spaced if keep_case else F.lower(spaced), " "), "")
 
 
+def is_one_word(text: Column | str) -> Column:
+    """Whether `split_words` leaves the text whole. No other text can be among a comment's words."""
+    return F.rlike(text, F.lit(r"\A\w+\z"))
+
+
 def join_words(words: Column | str) -> Column:
     return F.array_join(words, " ")
 
