@@ -166,6 +166,16 @@ def test_a_forward_return_needs_a_current_price_at_its_horizon(report):
     assert_rows(found.select("horizon_minutes", "forward_return"), [(5, 0.1), (30, None), (60, -0.1)])
 
 
+def test_forward_returns_follow_a_comments_newest_delivery_also_into_the_night(report):
+    bars = [("09:59:30", "zorq", 100), ("10:05", "zorq", 1), ("10:05", "zorq", 110), ("10:00", None, 1)]
+    comments = [("10:00:30", "ZORQ VUXL", None), ("10:00", "ZORQ"), ("10:00", "ZORQ"), ("10:00", None), ("10:00", "")]
+    again = [record(7, "c0", at("10:00:30"), "ZORQ VUXL", None)] * 2
+    again += [record(8, "c1", at("23:00"), "ZORQ"), (9, "c2", None, None, None, None, "ZORQ")]
+    found = report(market.mention_forward_returns, comments, bars, again)
+    expected = [("c0", 5, 0.1), ("c0", 30, None), ("c0", 60, None)]
+    assert_rows(found.select("id", "horizon_minutes", "forward_return"), expected)
+
+
 def test_outages_include_late_starts_silence_until_the_close_and_missing_days(report):
     bars = [("09:30", "zorq", 50), ("09:39:59", "zorq", 50), ("09:49:59", "zorq", 55), ("15:55", "vuxl", 7)]
     bars += [("16:00", "vuxl", 7), ("16:30", "vuxl", 7)]

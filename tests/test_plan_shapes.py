@@ -80,6 +80,14 @@ def test_a_rebuild_shuffles_bodies_only_to_match_them_and_to_keep_one_per_hour(s
     assert "BroadcastHashJoin LeftSemi" in plans[0]
 
 
+def test_forward_returns_shuffle_bare_bars_and_only_mentions_of_quoted_times(spark, data_dirs, plan_of):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(JOBS["mention_forward_returns"](session, str(data_dirs["odd"])))
+    by_hour = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning\(ticker#\d+, _hour", plan)
+    assert set(re.findall(r"(\w+)#", str(by_hour))) == {"ticker", "datetime", "quote", "_hour"}
+    assert plan.index("SortMergeJoin Inner") < plan.index("BroadcastHashJoin LeftSemi")
+
+
 def test_one_crowded_minute_is_split_over_tasks(spark, plan_of):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

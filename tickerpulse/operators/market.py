@@ -61,7 +61,7 @@ def forward_returns(mentions: DataFrame, bars: DataFrame, horizons: Sequence[int
     """For each mention with a current price, and each horizon in minutes: the price then, and the return."""
     bars = _price_table(bars)
     based = (
-        matching.current_quote(mentions, bars)
+        matching.current_quote(matching.while_quoted(mentions, bars), bars)
         .select(*mentions.columns, F.col("quote").alias("base_quote"))
         .withColumn("horizon_minutes", F.explode(F.lit(list(horizons))))
         .withColumn("later", clock.shift("created_est", F.col("horizon_minutes") * MINUTE))
